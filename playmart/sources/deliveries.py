@@ -1,0 +1,121 @@
+"""Screen a delivery: split it into the rows that can be loaded and those to set aside."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from playmart.functions.events import is_play, play_fault
+from playmart.functions.nulls import all_present, first_missing
+from playmart.schema import ARRIVAL, EVENT_FIELDS, PLAY_FIELDS, RECORD_FIELDS, SONGPLAYS
+from playmart.scratch import materialize
+from playmart.sources.delimited import parse_delimited
+from playmart.sources.files import JSON_SUFFIX, is_json_file, read_files, read_lines
+from playmart.sources.json_records import parse_log_lines, parse_song_files
+from playmart.star.catalog import NEEDED_RECORD_FIELDS, complete_records
+from playmart.star.plays import valid_plays
+
+# The faults of text that yields no record or event at all.
+UNREADABLE = ("not_json", "wrong_type")
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """The ``accepted`` rows, the ``rejected`` ones as the rejects table holds them, and their ``files``."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+    files: DataFrame
+
+
+def _set_aside(rows: DataFrame, source: str, reason: Column, content: Column) -> DataFrame:
+    place = (
+        F.col(name) if name in rows.columns else F.lit(None).cast(data_type).alias(name)
+        for name, data_type in ARRIVAL.items()
+    )
+    return rows.where(reason.isNotNull()).select(
+        F.lit(source).alias("source"), *place, reason.alias("reason"), content.alias("content")
+    )
+
+
+def _files(rows: DataFrame) -> DataFrame:
+    return rows.select("file_path").distinct()
+
+
+def _judged(parsed: DataFrame, text_column: str, *other_faults: Column) -> DataFrame:
+    """Complete the ``fault`` of parsed rows, and keep the raw text of the faulty ones only."""
+    judged = parsed.withColumn("fault", F.coalesce("fault", *other_faults))
+    return judged.withColumn(text_column, F.when(F.col("fault").isNotNull(), F.col(text_column)))
+
+
+def judge_log_lines(lines: DataFrame) -> DataFrame:
+    """Parse log lines and name the first ``fault`` of each: not_json, wrong_type, bad_time or bad_user."""
+    return _judged(parse_log_lines(lines), "line", play_fault())
+
+
+def screen_song_records(records: DataFrame) -> Delivery:
+    """Accept the parsed records that can fill both a song and an artist."""
+    rejected = _set_aside(
+        records, "catalog", first_missing(*NEEDED_RECORD_FIELDS), F.to_json(F.struct(*RECORD_FIELDS))
+    )
+    return Delivery(complete_records(records), rejected, _files(records))
+
+
+def screen_song_files(files: DataFrame) -> Delivery:
+    """Accept the ``.json`` files that are sound and complete. They are parsed once, into scratch."""
+    judged = _judged(parse_song_files(files), "content", first_missing(*NEEDED_RECORD_FIELDS))
+    judged = materialize(judged, "catalog")
+    return Delivery(
+        judged.where(F.col("fault").isNull()).select("file_path", *RECORD_FIELDS),
+        _set_aside(judged, "catalog", F.col("fault"), F.col("content")),
+        _files(files.where(is_json_file())),
+    )
+
+
+def screen_log_events(events: DataFrame) -> Delivery:
+    """Accept the plays that have a valid time and user. Other pages are neither accepted nor rejected."""
+    rejected = _set_aside(events, "logs", play_fault(), F.to_json(F.struct(*EVENT_FIELDS)))
+    return Delivery(valid_plays(events), rejected, _files(events))
+
+
+def screen_log_lines(lines: DataFrame) -> Delivery:
+    """Accept the valid plays among raw lines. Every line is parsed once, so no broken one hides."""
+    judged = materialize(judge_log_lines(lines).where(is_play() | F.col("fault").isNotNull()), "logs")
+    return Delivery(
+        valid_plays(judged.where(F.col("fault").isNull())),
+        _set_aside(judged, "logs", F.col("fault"), F.col("line")),
+        _files(lines.where(is_json_file())),
+    )
+
+
+def screen_transfer_lines(lines: DataFrame) -> Delivery:
+    """Accept the delimited lines that hold the nine fields of a play, with a time and a user."""
+    parsed = parse_delimited(lines, PLAY_FIELDS, required=("start_time", "user_id"))
+    judged = materialize(_judged(parsed, "line"), "transfer")
+    return Delivery(
+        judged.where(F.col("fault").isNull()).select(*ARRIVAL, *PLAY_FIELDS),
+        _set_aside(judged, "transfer", F.col("fault"), F.col("line")),
+        _files(lines),
+    )
+
+
+def screen_facts(offered: DataFrame) -> Delivery:
+    """Accept the ready-made facts that have an id, a time and a user. Each batch counts as a file."""
+    placed = offered.withColumns(
+        {"file_path": F.concat(F.lit("batch "), F.col("batch_id")), "line_no": F.col("entry_no")}
+    )
+    content = F.to_json(F.struct(*SONGPLAYS.columns))
+    rejected = _set_aside(placed, "facts", first_missing(*SONGPLAYS.required), content)
+    return Delivery(offered.where(all_present(*SONGPLAYS.required)), rejected, _files(placed))
+
+
+def open_catalog(spark: SparkSession, source: str) -> Delivery:
+    """Screen a folder tree of song files, or a ``.parquet`` table of such files or of parsed records."""
+    rows = read_files(spark, source, JSON_SUFFIX)
+    return screen_song_files(rows) if "content" in rows.columns else screen_song_records(rows)
+
+
+def open_logs(spark: SparkSession, source: str) -> Delivery:
+    """Screen a folder tree of log files, or a ``.parquet`` table of their lines or of parsed events."""
+    rows = read_lines(spark, source, JSON_SUFFIX)
+    return screen_log_lines(rows) if "line" in rows.columns else screen_log_events(rows)
