@@ -1,0 +1,24 @@
+"""Compare the values of a column with the keys of a table."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def profile_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Count, in one line, the ``rows``, ``null_rows`` and distinct ``keys`` of a column.
+
+    ``stored_rows`` and ``stored_keys`` count those whose value is a key of ``stored``. Values are counted
+    before the join, so a frequent one, or null, meets it only once.
+    """
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+
+    values = rows.groupBy(key).count().join(stored.select(key, F.lit(True).alias("is_stored")), key, "left")
+    return values.agg(
+        rows_where(F.lit(True)).alias("rows"),
+        rows_where(F.col(key).isNull()).alias("null_rows"),
+        rows_where(F.col("is_stored")).alias("stored_rows"),
+        F.count(key).alias("keys"),
+        F.count("is_stored").alias("stored_keys"),
+    )
