@@ -109,7 +109,8 @@ def nearest_songs(events: DataFrame, count: int = 10) -> DataFrame:
 
 def like_minded_users(songplays: DataFrame, threshold: Fraction = Fraction(1, 2), min_artists: int = 5) -> DataFrame:
     """Find every pair of users who share at least this part of the artists that either has played."""
-    return similar_sets(heard_artists(songplays), threshold, min_artists).toDF("user_a", "user_b", "shared", "similarity")
+    pairs = similar_sets(heard_artists(songplays), threshold, min_artists)
+    return pairs.toDF("user_a", "user_b", "shared", "similarity")
 
 
 def recommend_artists(spark: SparkSession, data_dir: str, history_end: date = DEFAULT_HISTORY_END) -> DataFrame:

@@ -21,7 +21,7 @@ def segment_listeners(songplays: DataFrame, segments: int = 4, seed: int = 1) ->
     hour = F.hour("start_time")
     shares = (F.avg(hour.between(*hours).cast("int")).alias(name) for name, hours in DAY_PARTS.items())
     users = materialize(songplays.groupBy("user_id").agg(*shares), "shares")
-    if users.isEmpty():
+    if users.select(*DAY_PARTS).distinct().limit(2).count() < 2:
         return users.withColumn("segment", F.lit(0))
     points = users.withColumn("features", array_to_vector(F.array(*DAY_PARTS)))
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment").fit(points)

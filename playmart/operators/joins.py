@@ -3,7 +3,6 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,9 +39,11 @@ class HotKeys:
         loads = work.withColumn("load", F.col("work") / work.agg(F.sum("work")).scalar() * slots)
         return cls({row.key_hash: math.ceil(row.load) for row in loads.where(F.col("load") > 1).collect()})
 
-    def pieces_for(self, key_hash: Column) -> Column:
-        table = F.create_map(*(F.lit(number) for number in chain.from_iterable(self.pieces.items())))
-        return F.when(key_hash.isin(list(self.pieces)), table[key_hash]).otherwise(1)
+    def with_pieces(self, rows: DataFrame, key_hash: Column) -> DataFrame:
+        """Add ``_pieces``, which is null for a key of ordinary size."""
+        listed = ", ".join(f"({hot_hash}L, {pieces})" for hot_hash, pieces in self.pieces.items())
+        table = rows.sparkSession.sql(f"VALUES {listed} AS hot(_hot_hash, _pieces)")
+        return rows.join(F.broadcast(table), key_hash == F.col("_hot_hash"), "left").drop("_hot_hash")
 
 
 def skew_join(
@@ -74,10 +75,10 @@ def skew_join(
     matched = list(keys)
     if hot.pieces:
         key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-        pieces = hot.pieces_for(key_hash)
-        salt = F.when(pieces > 1, F.pmod(F.hash(*rows.columns), pieces)).otherwise(0)
-        rows = rows.withColumn("_salt", salt)
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        salt = F.coalesce(F.pmod(F.hash(*rows.columns), "_pieces"), F.lit(0))
+        every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_pieces") - 1, F.lit(0))))
+        rows = hot.with_pieces(rows, key_hash).withColumn("_salt", salt).drop("_pieces")
+        lookup = hot.with_pieces(lookup, key_hash).withColumn("_salt", every_salt).drop("_pieces")
         matched.append("_salt")
 
     renamed = {key: f"_lookup_{key}" for key in matched}

@@ -40,17 +40,27 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
 
 def without_keys(rows: DataFrame, taken: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the rows whose key is not in ``taken``; nulls in a key are equal.
+    """Keep the rows whose key is not in ``taken``. Keys should be unique on both sides, and not null."""
+    return rows.join(taken.select(*keys), list(keys), "left_anti").select(*rows.columns)
 
-    Both sides should hold each key about once, which makes the join even.
+
+def first_of_new_keys(rows: DataFrame, taken: DataFrame, keys: Sequence[str], order: Iterable[str] = ()) -> DataFrame:
+    """Keep the first row of each key that is not in ``taken``. Keys may repeat, and nulls are equal.
+
+    Taken keys compete as rows that come before all others, so one aggregation does both jobs.
     """
-    taken_keys = taken.select(*(F.col(key).alias(f"_taken_{key}") for key in keys))
-    return rows.join(taken_keys, [F.col(key).eqNullSafe(F.col(f"_taken_{key}")) for key in keys], "left_anti")
+    entries = union_all([rows.withColumn("_new", F.lit(True)), taken.select(*keys, F.lit(False).alias("_new"))])
+    if set(keys) == set(rows.columns):
+        winners = entries.groupBy(*keys).agg(F.min("_new").alias("_new"))
+    else:
+        winners = first_per_key(entries, keys, ["_new", *order])
+    return winners.where("_new").select(*rows.columns)
 
 
 def overwrite_keys(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return the stored rows, with those that share a key with an update giving way to it."""
-    return without_keys(stored, updates, keys).unionByName(updates)
+    """Return the stored rows, with those that share a key with an update giving way to it. Nulls are equal."""
+    entries = stored.withColumn("_update", F.lit(False)).unionByName(updates.withColumn("_update", F.lit(True)))
+    return last_per_key(entries, keys, ["_update"]).drop("_update")
 
 
 def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -37,6 +37,9 @@ from playmart.warehouse.store import Snapshot
 # An event is late if one that arrived before it is newer by more than this many milliseconds.
 LATE_AFTER = DAY
 
+# Files are audited in blocks of 2^14 lines, so that no file, however long, is sorted by one task.
+_BLOCK_BITS = 14
+
 
 def count_files(rows: DataFrame, text_column: str) -> DataFrame:
     """Count per folder the ``.json`` files, the empty ones among them, other files, and non-blank rows."""
@@ -139,16 +142,23 @@ def count_key_clashes(star: Snapshot, offers: Mapping[Table, DataFrame]) -> Data
     )
 
 
+def _late_events(events: DataFrame) -> DataFrame:
+    """Find the late events. Each block of lines needs only one number from all the blocks before it."""
+    block = ["file_path", "block"]
+    timed = events.where(has_valid_time()).select(*ARRIVAL, "ts", F.shiftright("line_no", _BLOCK_BITS).alias("block"))
+    blocks = with_earlier_maximum(timed.groupBy(*block).agg(F.max("ts").alias("newest")), block, "newest", "before")
+    newest = F.greatest("before", F.max("ts").over(Window.partitionBy(*block).orderBy("line_no")))
+    return timed.join(blocks, block).withColumn("delay", newest - F.col("ts")).where(F.col("delay") > LATE_AFTER)
+
+
 def audit_arrivals(events: DataFrame) -> DataFrame:
     """Count per file the events that repeat an earlier row, lack a valid time, or come a day late."""
     first_copies = events.groupBy(*EVENT_FIELDS).agg(F.min("file_path").alias("file_path"))
-    timed = events.where(has_valid_time()).select(*ARRIVAL, "ts")
-    late = with_earlier_maximum(timed, list(ARRIVAL), "ts", "newest").where(F.col("ts") < F.col("newest") - LATE_AFTER)
     marks = union_all(
         [
             events.select("file_path", (~has_valid_time()).alias("is_untimed")),
             first_copies.select("file_path", F.lit(True).alias("is_first")),
-            late.select("file_path", F.lit(True).alias("is_late")),
+            _late_events(events).select("file_path", F.lit(True).alias("is_late")),
         ]
     )
     return marks.groupBy("file_path").agg(

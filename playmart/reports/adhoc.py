@@ -11,17 +11,21 @@ from playmart.warehouse.store import Snapshot
 Values = Mapping[str, object] | Sequence[object]
 
 LATE_WEEK_LISTENING_BY_RELEASE_YEAR = """
+    WITH listening AS (
+        SELECT song_id, user_id, artist_id, count(*) AS plays
+        FROM songplays JOIN time USING (start_time)
+        WHERE level = :level AND weekday >= :first_weekday
+        GROUP BY song_id, user_id, artist_id
+    )
     SELECT songs.year,
-           count(*) AS plays,
+           sum(plays) AS plays,
            count(DISTINCT users.user_id) AS listeners,
            count(DISTINCT artists.artist_id) AS artists,
-           sum(songs.duration) AS seconds
-    FROM songplays
-    JOIN time ON time.start_time = songplays.start_time
-    JOIN songs ON songs.song_id = songplays.song_id
-    LEFT JOIN users ON users.user_id = songplays.user_id
-    LEFT JOIN artists ON artists.artist_id = songplays.artist_id
-    WHERE songplays.level = :level AND time.weekday >= :first_weekday
+           sum(plays * songs.duration) AS seconds
+    FROM listening
+    JOIN songs ON songs.song_id = listening.song_id
+    LEFT JOIN users ON users.user_id = listening.user_id
+    LEFT JOIN artists ON artists.artist_id = listening.artist_id
     GROUP BY songs.year
 """
 

@@ -9,12 +9,17 @@ from playmart.functions.times import SECOND, utc_day, week_start
 from playmart.reports.sessions import session_events
 from playmart.schema import LOG_EVENTS
 from playmart.scratch import scratch_path, write_table
+from playmart.session import shuffle_partitions
 from playmart.sources.tables import read_table
 from playmart.star.plays import read_plays
 
-# HyperLogLog sketches with 2^14 registers take at most 16 KB and have a standard error under 1%.
+# A theta sketch keeps the 2^14 smallest hashes, in at most 128 KB. It is exact up to that many values, has
+# a standard error under 1% beyond, and does not depend on the order or repetition of rows.
 SKETCH_BITS = 14
 
+# A frequent-items sketch that tracks this many songs miscounts by less than 0.035% of all plays.
+TRACKED_SONGS = 10_000
+
 # An estimated quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -29,8 +34,8 @@ def artist_reach(plays: DataFrame) -> DataFrame:
         .groupBy("artist")
         .agg(
             F.count("*").alias("plays"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS)).alias("listeners"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(title, SKETCH_BITS)).alias("songs"),
+            F.theta_sketch_estimate(F.theta_sketch_agg("user_id", SKETCH_BITS)).alias("listeners"),
+            F.theta_sketch_estimate(F.theta_sketch_agg(title, SKETCH_BITS)).alias("songs"),
         )
     )
 
@@ -40,7 +45,7 @@ def daily_audience_sketches(plays: DataFrame) -> DataFrame:
     return (
         plays.where(all_present("level"))
         .groupBy(utc_day(F.col("ts")).alias("day"), "level")
-        .agg(F.count("*").alias("plays"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("listeners"))
+        .agg(F.count("*").alias("plays"), F.theta_sketch_agg("user_id", SKETCH_BITS).alias("listeners"))
     )
 
 
@@ -50,15 +55,14 @@ def rolling_listeners(sketches: DataFrame) -> DataFrame:
     A day may have several sketches, so those of later deliveries can simply be appended.
     """
     by_day = Window.partitionBy("level").orderBy(F.unix_date("day"))
+    united = F.theta_union_agg("listeners", SKETCH_BITS)
     estimates = (
-        F.hll_sketch_estimate(F.hll_union_agg("listeners").over(by_day.rangeBetween(1 - days, 0))).alias(
-            f"listeners_{days}d"
-        )
+        F.theta_sketch_estimate(united.over(by_day.rangeBetween(1 - days, 0))).alias(f"listeners_{days}d")
         for days in (7, 28)
     )
     return (
         sketches.groupBy("day", "level")
-        .agg(F.sum("plays").alias("plays"), F.hll_union_agg("listeners").alias("listeners"))
+        .agg(F.sum("plays").alias("plays"), united.alias("listeners"))
         .select("day", "level", "plays", *estimates)
     )
 
@@ -82,21 +86,31 @@ def session_duration_quantiles(events: DataFrame) -> DataFrame:
 
 
 def hit_songs(events: DataFrame, min_share: float = 0.002) -> DataFrame:
-    """Find the songs with at least ``min_share`` of all plays, without shuffling the long tail.
+    """Estimate the plays of the songs with at least ``min_share`` of all plays, in a single pass.
 
-    A frequent-items sketch names at most ``2 / min_share`` suspects, among them every hit. A second pass
-    counts just those.
+    Each task sends on one frequent-items sketch instead of its long tail of songs, and the sketches are
+    merged in two steps. Estimates are never too low, so no hit is missed.
     """
-    plays = events.where(is_play() & all_present("artist", "song")).select(
-        "artist", "song", F.xxhash64("artist", "song").alias("song_hash")
+    if min_share * TRACKED_SONGS < 7:
+        raise ValueError("min_share is too small to tell from the sketch's error")
+    sketches = (
+        events.where(is_play() & all_present("artist", "song"))
+        .select(
+            (F.spark_partition_id() % shuffle_partitions(events.sparkSession)).alias("merger"),
+            F.to_json(F.array("artist", "song")).alias("item"),
+        )
+        .groupBy("merger")
+        .agg(F.expr(f"approx_top_k_accumulate(item, {TRACKED_SONGS})").alias("sketch"), F.count("*").alias("plays"))
+    )
+    # Grouping by a constant keeps tasks without rows from sending a sketch of no type, which cannot be merged.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {TRACKED_SONGS})").alias("sketch"), F.sum("plays").alias("all_plays")
     )
-    suspects = plays.freqItems(["song_hash"], min_share / 2)
-    suspects = suspects.select(F.explode(suspects.columns[0]).alias("song_hash"))
+    names = F.from_json("item", "array<string>")
     return (
-        plays.join(F.broadcast(suspects), "song_hash", "left_semi")
-        .groupBy("artist", "song")
-        .agg(F.count("*").alias("plays"))
-        .where(F.col("plays") / plays.agg(F.count("*")).scalar() >= min_share)
+        merged.select("all_plays", F.inline(F.expr(f"approx_top_k_estimate(sketch, {TRACKED_SONGS})")))
+        .where(F.col("count") / F.col("all_plays") >= min_share)
+        .select(names[0].alias("artist"), names[1].alias("song"), F.col("count").alias("plays"))
     )
 
 

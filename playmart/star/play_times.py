@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions.times import CALENDAR_PARTS, utc_day, utc_time
+from playmart.functions.times import CALENDAR_PARTS, utc_day
 from playmart.star.plays import read_plays
 
 
 def time_rows(plays: DataFrame) -> DataFrame:
-    """Return one row per distinct play time. Only the bare milliseconds are shuffled."""
-    moments = plays.select("ts").distinct().select(utc_time(F.col("ts")).alias("start_time"))
+    """Return one row per distinct play time. Only the bare times are shuffled."""
+    moments = plays.select("start_time").distinct()
     return moments.withColumns({name: part("start_time") for name, part in CALENDAR_PARTS.items()})
 
 

@@ -54,7 +54,7 @@ def land_log_files(spark: SparkSession, source: str, target: str, interval: str
     """
 
     def land(blocks: DataFrame, batch_no: int) -> None:
-        folder = f"{target}/batch-{batch_no:012d}"
+        folder = f"{target}/batch={batch_no}"
         if filesystem.exists(spark, folder):
             return
         draft = filesystem.FreshFolder(spark, target, "_draft").path

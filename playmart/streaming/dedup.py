@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.events import EVENT_COLUMN_NAMES
 from playmart.functions.times import DAY, LAST_MILLISECOND_OF_2099
-from playmart.operators.keyed import without_keys
+from playmart.operators.keyed import first_of_new_keys
 from playmart.schema import EVENT_FIELDS, Table
 from playmart.streaming.arrivals import stream_events
 from playmart.streaming.sink import stream_into
@@ -33,7 +33,7 @@ def _add_unseen(change: Transaction, events: DataFrame) -> None:
     suspects = change.read(DISTINCT_EVENTS, days).join(
         events.select(event_hash.alias("event_hash")).distinct(), event_hash == F.col("event_hash"), "left_semi"
     )
-    change.append(DISTINCT_EVENTS, without_keys(events.distinct(), suspects, events.columns))
+    change.append(DISTINCT_EVENTS, first_of_new_keys(events, suspects, events.columns))
 
 
 def follow_distinct_events(warehouse: Warehouse, events: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -83,8 +83,9 @@ def _update_charts(change: Transaction, plays: DataFrame) -> None:
         .groupBy("period_start", "artist", "song")
         .agg(F.sum("plays").alias("plays"))
     )
+    charts = top_per_key(totals, ["period_start"], [F.desc("plays"), "artist", "song"], CHART_PLACES)
     change.drop_days(TRENDING_SONGS, chart_days)
-    change.append(TRENDING_SONGS, top_per_key(totals, ["period_start"], [F.desc("plays"), "artist", "song"], CHART_PLACES))
+    change.append(TRENDING_SONGS, charts)
 
 
 def follow_trending_songs(warehouse: Warehouse, events: DataFrame, interval: str | None = None) -> StreamingQuery:

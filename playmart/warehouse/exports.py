@@ -7,29 +7,26 @@ from playmart.scratch import scratch_path
 from playmart.warehouse.store import Manifest, Part, Snapshot, StoredTable, Warehouse
 
 
-def export_path(data_dir: str, table: Table) -> str:
-    return f"{data_dir}/stored_{table.name}.parquet"
-
-
 def open_star(spark: SparkSession, location: str) -> Snapshot:
     """Return the five tables at a location, be it a warehouse or a folder of exported tables."""
     warehouse = Warehouse(spark, location)
     if version := warehouse.version():
         return warehouse.snapshot(version)
     tables = {
-        table.name: StoredTable.of(table, Part(export_path(warehouse.root, table), adopted=True))
+        table.name: StoredTable.of(table, Part(f"{warehouse.root}/stored_{table.name}.parquet", adopted=True))
         for table in STAR
     }
     return Snapshot(spark, warehouse.root, Manifest(tables=tables))
 
 
 def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
-    """Make a scratch warehouse that starts with the given exported tables.
+    """Make a scratch warehouse that starts with the given tables of the star in a data folder.
 
     It shares their files, so the copy costs nothing and the originals cannot change.
     """
+    original = open_star(spark, data_dir)
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
     with warehouse.transaction() as change:
         for table in tables:
-            change.adopt(table, export_path(data_dir, table))
+            change.adopt(table, original)
     return warehouse

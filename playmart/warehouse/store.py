@@ -173,10 +173,10 @@ class Transaction(Snapshot):
         """Remove the table if it exists. Its files stay for readers of older versions."""
         self.manifest.tables.pop(table_name, None)
 
-    def adopt(self, table: Table, path: str) -> None:
-        """Make existing Parquet data the table's contents, without copying or ever changing it."""
-        part = Part(filesystem.qualified(self.spark, path), adopted=True)
-        self.manifest.tables[table.name] = StoredTable.of(table, part)
+    def adopt(self, table: Table, source: Snapshot) -> None:
+        """Give the table the contents that it has elsewhere, without copying or ever changing the files."""
+        parts = (Part(source.location(part), part.days, part.dropped_days, True) for part in source.parts(table))
+        self.manifest.tables[table.name] = StoredTable.of(table, *parts)
 
     def append(self, table: Table, rows: DataFrame) -> Contents:
         """Add rows, which must keep the table's constraints among themselves.
