@@ -1,21 +1,25 @@
 """Load, check and query a music listening warehouse."""
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from playmart.jobs import JOBS
-from playmart.plans import incremental, landing, rebuild, strict, transfer
+from playmart.plans import corrections, incremental, landing, rebuild, strict, transfer
 from playmart.plans.reset import reset
 from playmart.quality.warehouse import check_star
 from playmart.reports.adhoc import run_sql
 from playmart.schema import LOG_EVENTS, REJECTS, STAR
+from playmart.scratch import scratch_scope
 from playmart.session import build_session
 from playmart.sources.database import Database
+from playmart.sources.deliveries import open_logs
 from playmart.star.facts import MATCHERS
 from playmart.streaming import arrivals, dedup, live, loads
 from playmart.warehouse.exports import open_star
@@ -88,8 +92,16 @@ def _merge(args: Arguments) -> None:
 
 
 def _import_plays(args: Arguments) -> None:
-    """Load pipe-delimited plays into the staging table."""
-    transfer.import_plays(_warehouse(args), args.source)
+    """Stage pipe-delimited plays, then add the new ones to time and songplays."""
+    warehouse = _warehouse(args)
+    transfer.import_plays(warehouse, args.source)
+    transfer.load_staged_plays(warehouse, MATCHERS[args.match])
+
+
+def _reload_day(args: Arguments) -> None:
+    """Replace one UTC day of facts from redelivered logs."""
+    warehouse = _warehouse(args)
+    corrections.reload_day(warehouse, open_logs(warehouse.spark, args.logs).accepted, args.day, MATCHERS[args.match])
 
 
 def _land(args: Arguments) -> None:
@@ -146,7 +158,15 @@ def _compact(args: Arguments) -> None:
 
 def _run(args: Arguments) -> None:
     """Run a ready-made job on a data folder or a warehouse."""
-    _deliver(JOBS[args.job](build_session(), args.folder), args)
+    job = JOBS[args.job]
+    parameters = inspect.signature(job).parameters
+    parsers = {int: int, date: date.fromisoformat}
+    settings = {}
+    for name, _, text in (setting.partition("=") for setting in args.set):
+        if name not in list(parameters)[2:]:
+            raise SystemExit(f"{args.job} has no setting {name}")
+        settings[name] = parsers.get(parameters[name].annotation, str)(text)
+    _deliver(job(build_session(), args.folder, **settings), args)
 
 
 def _jobs(_: Arguments) -> None:
@@ -159,6 +179,8 @@ OPTIONS = {
     "what": {"choices": LANDINGS},
     "stream": {"choices": ["catalog", *EVENT_STREAMS]},
     "job": {"choices": JOBS, "metavar": "job", "help": "a name that the jobs command lists"},
+    "day": {"type": date.fromisoformat, "help": "as YYYY-MM-DD"},
+    "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "such as cutoff=2025-06-02"},
     "--namespace": {"help": "a namespace in Spark's catalog to drop and create as well"},
     "--resume": {"action": "store_true", "help": "go on after the last commit of an interrupted load"},
     "--strict": {"action": "store_true", "help": "fail on a faulty row instead of setting it aside"},
@@ -179,7 +201,8 @@ COMMANDS: dict[str, tuple[Callable[[Arguments], int | None], Sequence[str]]] = {
     "load-logs": (_load_logs, ["warehouse", "logs", "--strict", "--match"]),
     "load-faultless": (_load_faultless, ["warehouse", "logs", *_RESULT]),
     "merge": (_merge, ["warehouse", "catalog", "logs", "--match"]),
-    "import-plays": (_import_plays, ["warehouse", "source"]),
+    "import-plays": (_import_plays, ["warehouse", "source", "--match"]),
+    "reload-day": (_reload_day, ["warehouse", "logs", "day", "--match"]),
     "land": (_land, ["what", "source", "target"]),
     "watch-logs": (_watch_logs, ["source", "target", "--interval"]),
     "follow": (_follow, ["stream", "warehouse", "source", "--interval"]),
@@ -188,7 +211,7 @@ COMMANDS: dict[str, tuple[Callable[[Arguments], int | None], Sequence[str]]] = {
     "register": (_register, ["warehouse", "namespace"]),
     "publish": (_publish, ["warehouse", "url", "--properties", "--connections"]),
     "compact": (_compact, ["warehouse"]),
-    "run": (_run, ["job", "folder", *_RESULT]),
+    "run": (_run, ["job", "folder", "--set", *_RESULT]),
     "jobs": (_jobs, []),
 }
 
@@ -205,4 +228,5 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("playmart").setLevel(logging.INFO)
-    return args.handler(args) or 0
+    with scratch_scope():
+        return args.handler(args) or 0

@@ -42,6 +42,13 @@ def user_number() -> Column:
     return F.when(has_valid_user(), F.col("userId").try_cast("bigint"))
 
 
+def event_digest() -> Column:
+    """A SHA-256 digest of the 18 fields, which tells events apart in a tenth of their size."""
+    # Adding zero turns -0.0 into the 0.0 that it equals.
+    fields = (F.col(name) + 0.0 if kind == "double" else F.col(name) for name, kind in EVENT_FIELDS.items())
+    return F.unhex(F.sha2(F.to_json(F.array(*(field.cast("string") for field in fields))), 256))
+
+
 def play_fault() -> Column:
     """Why a play cannot become a fact; null for good plays and for all other pages."""
     return F.when(is_play(), F.when(~has_valid_time(), "bad_time").when(~has_valid_user(), "bad_user"))

@@ -51,6 +51,7 @@ _ALL = (
     strict.bulk_append_facts,
     transfer.export_delimited_plays,
     transfer.import_delimited_plays,
+    transfer.load_delimited_facts,
     transfer.publish_to_database,
     deliveries.count_source_files,
     deliveries.log_field_drift,
@@ -60,10 +61,13 @@ _ALL = (
     deliveries.log_delivery_audit,
     matching.match_quality_daily,
     matching.missing_catalog_songs,
+    matching.fact_artist_conflicts,
     matching.fuzzy_catalog_match,
     matching.artist_name_groups,
     warehouse.check_warehouse,
     warehouse.orphan_audit,
+    warehouse.time_table_audit,
+    warehouse.reconcile_daily_plays,
     warehouse.replay_check,
     adhoc.sql_over_star,
     audience.top_users,

@@ -6,6 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.functions.events import is_play
 from playmart.functions.nulls import all_present
 from playmart.functions.times import HOUR, floor_to
 from playmart.models.artists import group_artists, heard_artists
@@ -76,34 +77,41 @@ def suggest_artists(history: DataFrame, count: int = 10) -> DataFrame:
     return best.select("user_id", "position", "artist_id", "score")
 
 
+def _meetings(events: DataFrame) -> DataFrame:
+    """Weigh how often, and how closely, two different songs follow each other in either order."""
+    here, there = F.col("song_hash"), F.col("there")
+    plays, hour = session_plays(events, "song_hash"), floor_to(F.col("ts"), HOUR)
+    return (
+        with_following(plays, ["session_id"], ["ts"], hour, ["song_hash"], CONTEXT_STEPS)
+        .select(here, F.posexplode("following.song_hash").alias("between", "there"))
+        .where(here != there)
+        .groupBy(F.least(here, there).alias("this"), F.greatest(here, there).alias("other"))
+        .agg(F.sum(1 / (F.col("between") + 1)).alias("weight"))
+    )
+
+
 def nearest_songs(events: DataFrame, count: int = 10) -> DataFrame:
     """List for each song, a pair of artist and title, the songs most often played close to it.
 
     ``similarity`` is the weight of their meetings over the geometric mean of either song's total, so hits
-    are not everybody's neighbour. A song that was only ever played alone has no row.
+    are not everybody's neighbour. A song that was only ever played alone has no row. Songs pass through
+    the shuffles as hashes and get their names back at the end.
     """
-    plays = session_plays(events.where(all_present("artist", "song")), "artist", "song")
-    here, there = F.struct("artist", "song"), F.col("there")
-    meetings = (
-        with_following(plays, ["session_id"], ["ts"], floor_to(F.col("ts"), HOUR), ["artist", "song"], CONTEXT_STEPS)
-        .select("artist", "song", F.posexplode("following").alias("between", "there"))
-        .where(here != there)
-        .groupBy(F.least(here, there).alias("this"), F.greatest(here, there).alias("other"))
-        .agg(F.sum(1 / (F.col("between") + 1)).alias("weight"))
+    events = events.where(is_play() & all_present("artist", "song"))
+    events = events.withColumn("song_hash", F.xxhash64("artist", "song"))
+    meetings = materialize(_meetings(events), "meetings")
+    both_ways = meetings.union(meetings.select("other", "this", "weight"))
+    totals = materialize(both_ways.groupBy("this").agg((F.sum("weight") + SHRINKAGE).alias("total")), "totals")
+    names = materialize(events.select(F.col("song_hash").alias("this"), "artist", "song").distinct(), "names")
+
+    # A song's own total is the same for all its neighbours, so it can wait until they are chosen.
+    scaled = skew_join(both_ways, totals.withColumnRenamed("this", "other"), ["other"]).select(
+        "this", "other", (F.col("weight") / F.sqrt("total")).alias("weight")
     )
-    meetings = materialize(meetings, "meetings")
-    scored = both_ways = meetings.union(meetings.select("other", "this", "weight"))
-    totals = both_ways.groupBy("this").agg(F.sum("weight") + SHRINKAGE)
-    for end in ("this", "other"):
-        scored = skew_join(scored, totals.toDF(end, f"{end}_total"), [end], counted_on=both_ways)
-    scored = scored.withColumn("similarity", F.col("weight") / F.sqrt(F.col("this_total") * F.col("other_total")))
-    return top_per_key(scored, ["this"], [F.desc("similarity"), "other"], count).select(
-        "this.artist",
-        "this.song",
-        "position",
-        F.col("other.artist").alias("similar_artist"),
-        F.col("other.song").alias("similar_song"),
-        "similarity",
+    nearest = top_per_key(scaled, ["this"], [F.desc("weight"), "other"], count).join(totals, "this").join(names, "this")
+    similar = ("similar_artist", "similar_song")
+    return skew_join(nearest, names.toDF("other", *similar), ["other"], counted_on=both_ways).select(
+        "artist", "song", "position", *similar, (F.col("weight") / F.sqrt("total")).alias("similarity")
     )
 
 

@@ -12,6 +12,9 @@ from playmart.session import fits_broadcast, shuffle_partitions
 # A hot key is cut into pieces of at most a quarter of an average shuffle partition.
 PIECES_PER_PARTITION = 4
 
+# Fewer rows than this are no burden to one task, whatever their share.
+SMALLEST_PIECE = 1_000
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -27,6 +30,8 @@ class HotKeys:
         oversized if it has more than one part in ``slots`` of all work. Fewer than ``slots`` keys can have
         that, so the result is bounded by the number of shuffle partitions and not by the data.
         """
+        if partners is None and fits_broadcast(rows):
+            return cls({})
 
         def per_key(side: DataFrame, name: str) -> DataFrame:
             return side.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").cast("double").alias(name))
@@ -36,7 +41,8 @@ class HotKeys:
             work = work.join(per_key(partners, "partners"), "key_hash")
             work = work.select("key_hash", (F.col("work") * F.col("partners")).alias("work"))
         slots = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        loads = work.withColumn("load", F.col("work") / work.agg(F.sum("work")).scalar() * slots)
+        piece = F.greatest(work.agg(F.sum("work")).scalar() / slots, F.lit(SMALLEST_PIECE))
+        loads = work.withColumn("load", F.col("work") / piece)
         return cls({row.key_hash: math.ceil(row.load) for row in loads.where(F.col("load") > 1).collect()})
 
     def with_pieces(self, rows: DataFrame, key_hash: Column) -> DataFrame:

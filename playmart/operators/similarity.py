@@ -1,6 +1,6 @@
 """Similarity joins that find every match without comparing everything with everything."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +11,18 @@ from playmart.operators.ordered import with_position
 from playmart.scratch import materialize
 
 
-def _segment(text: Column, length: Column, number: int, segments: int, shift: int = 0) -> Column:
-    """Cut from ``text``, ``shift`` places along, what is segment ``number`` in a text of ``length``."""
+def _with_segments(rows: DataFrame, text: str, segments: int, cuts: Iterable[tuple[int, int, int]]) -> DataFrame:
+    """Repeat each row with the hash of each cut of its text.
+
+    A cut ``(number, growth, shift)`` takes what is segment ``number`` in a text that is ``growth`` shorter,
+    from ``shift`` places further along.
+    """
+    number, growth, shift = (F.col("_cut")[index] for index in range(3))
+    length = F.length(text) - growth
     start, end = (F.floor(length * edge / segments).cast("int") for edge in (number, number + 1))
-    return F.xxhash64(length, F.lit(number), F.substr(text, start + 1 + shift, end - start))
+    segment = F.xxhash64(length, number, F.substr(F.col(text), start + 1 + shift, end - start))
+    every_cut = F.explode(F.lit([list(cut) for cut in cuts]))
+    return rows.withColumn("_cut", every_cut).withColumn("_segment", segment).drop("_cut")
 
 
 def near_texts(left: DataFrame, right: DataFrame, keys: Sequence[str], texts: tuple[str, str], edits: int) -> DataFrame:
@@ -22,27 +30,22 @@ def near_texts(left: DataFrame, right: DataFrame, keys: Sequence[str], texts: tu
 
     Each right text is cut into one more segment than there are edits, so one segment must survive, close
     to its old place (Li and others, "Pass-Join", 2011). Only texts that share such a segment are compared.
-    A pair comes once for each segment that it shares.
+    A pair may come several times, once for each place where they agree.
     """
-    asked, known = map(F.col, texts)
+    asked, known = texts
     segments = edits + 1
-    kept = (_segment(known, F.length(known), number, segments) for number in range(segments))
+    kept = [(number, 0, 0) for number in range(segments)]
     # Some surviving segment has no more edits before it, nor after it, than it has segments there.
-    sought = (
-        _segment(asked, F.length(asked) - growth, number, segments, shift)
-        for growth in range(-edits, edits + 1)
+    sought = [
+        (number, growth, shift)
         for number in range(segments)
+        for growth in range(-edits, edits + 1)
         for shift in range(-number, number + 1)
         if abs(growth - shift) <= edits - number
-    )
+    ]
     distance = F.levenshtein(asked, known, edits)
-    joined = pair_join(
-        left.withColumn("_segment", F.explode(F.array_distinct(F.array(*sought)))),
-        right.withColumn("_segment", F.explode(F.array(*kept))),
-        [*keys, "_segment"],
-        distance >= 0,
-    )
-    return joined.drop("_segment").withColumn("distance", distance)
+    sides = _with_segments(left, asked, segments, sought), _with_segments(right, known, segments, kept)
+    return pair_join(*sides, [*keys, "_segment"], distance >= 0).drop("_segment").withColumn("distance", distance)
 
 
 def _at_least(count: Column, share: Fraction, of: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from playmart.operators.keyed import first_per_key, without_keys
 from playmart.schema import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Table
 from playmart.star.catalog import first_offers
-from playmart.star.facts import Matcher, build_facts, match_loosely, unseen_plays
+from playmart.star.facts import Matcher, build_facts, match_loosely
 from playmart.star.play_times import time_rows
 from playmart.star.users import merge_users, user_offers
 from playmart.warehouse.store import Transaction
@@ -41,17 +41,13 @@ def add_given_facts(change: Transaction, offered: DataFrame) -> int:
     return add_unless_stored(change, SONGPLAYS, first_per_key(offered, SONGPLAYS.key, ["entry_no"]))
 
 
-def add_facts(change: Transaction, plays: DataFrame, match: Matcher = match_loosely) -> int:
-    """Match all the plays, seen before or not, and append their facts under the next free ids."""
-    facts = build_facts(plays, change.read(SONGS), change.read(ARTISTS), change.last_id(SONGPLAYS), match)
-    return change.append(SONGPLAYS, facts).rows
-
-
 def add_unseen_plays(
     change: Transaction, plays: DataFrame, days: Collection[str], match: Matcher = match_loosely
 ) -> int:
-    """Add facts for the plays that have none yet. ``days`` are the days of the plays."""
-    return add_facts(change, unseen_plays(plays, change.read(SONGPLAYS, days)), match)
+    """Add facts, under the next free ids, for the plays that have none yet. ``days`` are the plays' days."""
+    songs, artists, stored_facts = change.read(SONGS), change.read(ARTISTS), change.read(SONGPLAYS, days)
+    facts = build_facts(plays, songs, artists, change.last_id(SONGPLAYS), match, stored_facts)
+    return change.append(SONGPLAYS, facts).rows
 
 
 def update_users(change: Transaction, plays: DataFrame) -> int:

@@ -1,8 +1,3 @@
 -- songplay_id is left out, since facts may be numbered in any order.
-WITH plays AS (
-    SELECT p.*
-    FROM ($valid_plays) p
-    ANTI JOIN stored_songplays f ON f.start_time = p.start_time AND f.session_id IS NOT DISTINCT FROM p.session_id
-    QUALIFY row_number() OVER (PARTITION BY p.session_id, p.start_time ORDER BY file_path, line_no) = 1
-)
-$loose_facts
+WITH delivered AS ($valid_plays)
+SELECT * FROM ($unseen_facts)

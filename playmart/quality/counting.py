@@ -1,9 +1,16 @@
-"""Compare the values of a column with the keys of a table."""
+"""Ways of counting that several checks share."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def tally(rows: DataFrame, lines: Iterable[Column]) -> DataFrame:
+    """Work out several structs of aggregates in one pass, and return each as a row, even for no input."""
+    return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+
+
 def profile_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Count, in one line, the ``rows``, ``null_rows`` and distinct ``keys`` of a column.
 

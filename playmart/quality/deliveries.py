@@ -2,15 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.events import has_valid_time, is_play, is_user_number, user_number
+from playmart.functions.events import event_digest, has_valid_time, is_play, is_user_number, user_number
 from playmart.functions.json_text import fitting_values, is_blank, is_infinite, object_entries, text_object
 from playmart.functions.times import DAY, utc_time
 from playmart.operators.keyed import union_all
 from playmart.operators.ordered import with_earlier_maximum
-from playmart.quality.keys import profile_keys
+from playmart.quality.counting import profile_keys, tally
 from playmart.schema import (
     ARRIVAL,
     ARTISTS,
@@ -28,7 +28,7 @@ from playmart.schema import (
     Table,
 )
 from playmart.scratch import materialize
-from playmart.sources.files import is_json_file
+from playmart.sources.files import is_json_file, spread_for_parsing
 from playmart.sources.json_records import parsed_once
 from playmart.sources.tables import read_table
 from playmart.warehouse.exports import open_star
@@ -62,13 +62,15 @@ def field_usage(lines: DataFrame) -> DataFrame:
     # Each line also yields one nameless entry, so that the same pass counts the lines.
     whole_line = F.lit(None).cast("struct<key: string, value: string>")
     usage = (
-        lines.where(is_json_file())
+        spread_for_parsing(lines.where(is_json_file()))
         .select("file_path", F.inline(F.array_append(object_entries(F.col("line")), whole_line)))
-        .groupBy(F.col("key").alias("field"))
+        .groupBy(F.col("key").alias("field"), "file_path")
+        .agg(F.count("*").alias("lines"), F.count_if(F.col("value").isNull()).alias("nulls"))
+        .groupBy("field")
         .agg(
-            F.count("*").alias("lines_present"),
-            F.count_if(F.col("value").isNull()).alias("lines_null"),
-            F.count_distinct("file_path").alias("files"),
+            F.sum("lines").alias("lines_present"),
+            F.sum("nulls").alias("lines_null"),
+            F.count("*").alias("files"),
             F.min("file_path").alias("first_file"),
             F.max("file_path").alias("last_file"),
         )
@@ -97,7 +99,7 @@ def count_misfits(rows: DataFrame, text_column: str, fields: Mapping[str, str])
 
     raw = F.col(text_column)
     objects = (
-        rows.where(is_json_file())
+        spread_for_parsing(rows.where(is_json_file()))
         .select(raw, parsed_once(text_object(raw, misfit)).alias("text"))
         .where(text.isNotNull())
         .select(text, parsed_once(fitting_values(raw, numbers)).alias("typed"))
@@ -110,7 +112,7 @@ def count_misfits(rows: DataFrame, text_column: str, fields: Mapping[str, str])
         )
         for name, condition in misfit.items()
     )
-    return objects.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+    return tally(objects, tallies)
 
 
 def count_missing(rows: DataFrame, sources: Mapping[tuple[Table, str], Column]) -> DataFrame:
@@ -124,7 +126,7 @@ def count_missing(rows: DataFrame, sources: Mapping[tuple[Table, str], Column])
         )
         for (table, column), source in sources.items()
     )
-    return rows.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+    return tally(rows, tallies)
 
 
 def count_key_clashes(star: Snapshot, offers: Mapping[Table, DataFrame]) -> DataFrame:
@@ -153,7 +155,7 @@ def _late_events(events: DataFrame) -> DataFrame:
 
 def audit_arrivals(events: DataFrame) -> DataFrame:
     """Count per file the events that repeat an earlier row, lack a valid time, or come a day late."""
-    first_copies = events.groupBy(*EVENT_FIELDS).agg(F.min("file_path").alias("file_path"))
+    first_copies = events.groupBy(event_digest()).agg(F.min("file_path").alias("file_path"))
     marks = union_all(
         [
             events.select("file_path", (~has_valid_time()).alias("is_untimed")),

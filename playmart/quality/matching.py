@@ -11,7 +11,7 @@ from playmart.operators.joins import skew_join
 from playmart.operators.keyed import first_per_key, union_all
 from playmart.operators.ordered import with_running_total
 from playmart.operators.similarity import near_texts
-from playmart.schema import ARTISTS, LOG_EVENTS, SONG_RECORDS, SONGS
+from playmart.schema import ARTISTS, LOG_EVENTS, SONG_RECORDS, SONGPLAYS, SONGS
 from playmart.scratch import materialize
 from playmart.sources.tables import read_table
 from playmart.star.catalog import credited_songs
@@ -86,6 +86,20 @@ def unmet_demand(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> Data
     return flagged
 
 
+def conflicting_credits(songplays: DataFrame, songs: DataFrame) -> DataFrame:
+    """Count the facts whose artist is not the artist of their song, per song and wrongly named artist."""
+    pairings = (
+        songplays.where(all_present("song_id", "artist_id"))
+        .groupBy("song_id", F.col("artist_id").alias("fact_artist_id"))
+        .agg(F.count("*").alias("facts"), F.max("start_time").alias("last_seen"))
+    )
+    own = songs.select("song_id", "title", F.col("artist_id").alias("song_artist_id"))
+    differs = F.col("fact_artist_id") != F.col("song_artist_id")
+    return skew_join(pairings, own, SONGS.key, where=differs, counted_on=songplays).select(
+        "song_id", "title", "song_artist_id", "fact_artist_id", "facts", "last_seen"
+    )
+
+
 def _normalised(name: str) -> Column:
     return F.lower(F.trim(name))
 
@@ -144,6 +158,12 @@ def missing_catalog_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmet_demand(read_plays(spark, data_dir), star.read(SONGS), star.read(ARTISTS))
 
 
+def fact_artist_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where loose matching has paired a song with someone else's artist in the stored facts."""
+    star = open_star(spark, data_dir)
+    return conflicting_credits(star.read(SONGPLAYS), star.read(SONGS))
+
+
 def fuzzy_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose catalog songs for played titles that miss only by case, padding or a small misspelling."""
     star = open_star(spark, data_dir)

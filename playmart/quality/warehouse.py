@@ -6,15 +6,18 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.functions.times import CALENDAR_PARTS
 from playmart.operators.keyed import differing_rows, union_all
 from playmart.plans import merge
-from playmart.quality.keys import profile_keys
+from playmart.quality.counting import profile_keys, tally
 from playmart.schema import ARTISTS, SONGPLAY_BATCHES, SONGPLAYS, SONGS, STAR, TIME, USERS, Table
 from playmart.scratch import materialize
 from playmart.session import run_together
 from playmart.sources.deliveries import screen_facts
 from playmart.sources.tables import read_table
 from playmart.star.catalog import read_records
+from playmart.star.facts import PLAY_IDENTITY
+from playmart.star.play_times import play_days
 from playmart.star.plays import read_plays
 from playmart.warehouse.exports import open_star, working_copy
 from playmart.warehouse.store import Snapshot
@@ -50,7 +53,7 @@ def check_table(table: Table, rows: DataFrame) -> DataFrame:
     checks += [check("required", name, F.count("*") - F.count(name)) for name in table.required if name != key]
     for name, accepted in ACCEPTED_TYPES.get(table, {}).items():
         checks.append(check("type", name, F.lit(stored_types.get(name) not in accepted)))
-    return rows.agg(F.array(*checks).alias("checks")).select(F.lit(table.name).alias("table_name"), F.inline("checks"))
+    return tally(rows, checks).select(F.lit(table.name).alias("table_name"), "*")
 
 
 def check_star(star: Snapshot) -> DataFrame:
@@ -82,10 +85,46 @@ def count_orphans(star: Snapshot) -> DataFrame:
     )
 
 
+def count_wrong_parts(time: DataFrame) -> DataFrame:
+    """Count, for each calendar part, the rows where it is missing or does not follow from ``start_time``."""
+    tallies = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("rows_checked"),
+            F.count_if(F.col(name).isNull()).alias("null_rows"),
+            F.count_if(F.col(name) != part("start_time")).alias("wrong_rows"),
+        )
+        for name, part in CALENDAR_PARTS.items()
+    )
+    return tally(time, tallies)
+
+
+def reconcile(plays: DataFrame, songplays: DataFrame) -> DataFrame:
+    """Count per day the distinct plays that are logged, that are stored, and that only one side has."""
+    sides = {"logged": plays, "stored": songplays}
+    marked = union_all(rows.select(*PLAY_IDENTITY, F.lit(True).alias(side)) for side, rows in sides.items())
+    logged, stored = F.col("logged"), F.col("stored")
+    return (
+        marked.groupBy(*PLAY_IDENTITY)
+        .agg(*((F.count(side) > 0).alias(side) for side in sides))
+        .groupBy(F.col("start_time").cast("date").alias("day"))
+        .agg(
+            F.count_if(logged).alias("logged_plays"),
+            F.count_if(stored).alias("stored_plays"),
+            F.count_if(logged & ~stored).alias("not_stored"),
+            F.count_if(stored & ~logged).alias("not_logged"),
+        )
+    )
+
+
 def compare_replay(table: Table, before: Snapshot, once: Snapshot, twice: Snapshot) -> DataFrame:
-    """Count a table's rows in three versions, and the rows in which the last two differ."""
+    """Count a table's rows in three versions, and the rows that only one of the last two has.
+
+    Files never change, so those that both versions read cancel out and need no comparing.
+    """
+    differing = differing_rows(once.not_shared_with(twice, table), twice.not_shared_with(once, table))
     counted = {"rows_before": before, "rows_once": once, "rows_twice": twice}
-    return differing_rows(once.read(table), twice.read(table)).agg(F.count("*").alias("differing_rows")).select(
+    return differing.agg(F.count("*").alias("differing_rows")).select(
         F.lit(table.name).alias("table_name"),
         *(state.read(table).agg(F.count("*")).scalar().alias(name) for name, state in counted.items()),
         "differing_rows",
@@ -102,6 +141,17 @@ def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_orphans(open_star(spark, data_dir))
 
 
+def time_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the stored calendar parts, which every report by hour or weekday trusts, against their times."""
+    return count_wrong_parts(open_star(spark, data_dir).read(TIME))
+
+
+def reconcile_daily_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, for each day that the log touches, how completely the fact table holds its plays."""
+    plays = read_plays(spark, data_dir)
+    return reconcile(plays, open_star(spark, data_dir).read(SONGPLAYS, play_days(plays)))
+
+
 def replay_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the four conflict-handling inserts twice to a copy, to prove that the second time is harmless."""
     tables = (SONGS, ARTISTS, USERS, SONGPLAYS)

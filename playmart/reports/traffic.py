@@ -1,6 +1,6 @@
 """When the service is busy."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.events import has_valid_time, is_play
@@ -43,34 +43,61 @@ def calendar_breakdown(songplays: DataFrame, time: DataFrame) -> DataFrame:
     )
 
 
-def hourly_peaks(events: DataFrame) -> DataFrame:
-    """Find the most plays running at once at any start time of each hour, and when that first happens.
+def _changes_in_listeners(events: DataFrame) -> DataFrame:
+    """Give, for each millisecond ``at`` which it changes, the ``step`` in running plays and the ``starts``.
 
-    A play adds one listener when it starts and at each full hour that it lasts into, and takes one away
-    when it ends. Every hour can so be summed by itself, over at most one row per millisecond.
+    A play steps up when it starts and again at each full hour that it lasts into, and down when it ends.
+    So every hour counts from zero and needs nothing from the hours before it.
     """
-    length, start, end, at = F.col("length"), F.col("ts"), F.col("end"), F.col("at")
-    plays = events.where(is_play() & has_valid_time() & (length > 0) & (length <= LONGEST_PLAY_SECONDS))
+    length, start, end = F.col("length"), F.col("ts"), F.col("end")
+
+    def change(at: Column, step: int) -> Column:
+        return F.struct(at.alias("at"), F.lit(step).alias("step"))
+
     hours = F.sequence(floor_to(start, HOUR), floor_to(end, HOUR), F.lit(HOUR).cast("bigint"))
-    arrivals = F.transform(hours, lambda hour: F.struct(F.greatest(hour, start).alias("at"), F.lit(1).alias("step")))
-    departure = F.struct(end.alias("at"), F.lit(-1).alias("step"))
-    moments = (
-        plays.select(start, (start + F.ceil(length) * SECOND).alias("end"))
-        .select(start, F.inline(F.array_append(arrivals, departure)))
+    changes = F.array_append(F.transform(hours, lambda hour: change(F.greatest(hour, start), 1)), change(end, -1))
+    return (
+        events.where(is_play() & has_valid_time() & (length > 0) & (length <= LONGEST_PLAY_SECONDS))
+        .select(start, (start + F.ceil(length) * SECOND).alias("end"))
+        .select(start, F.inline(changes))
         .groupBy("at")
-        .agg(F.sum("step").alias("step"), F.count_if(at == start).alias("starts"))
-        .withColumn("hour", floor_to(at, HOUR))
+        .agg(F.sum("step").alias("step"), F.count_if(F.col("at") == start).alias("starts"))
     )
+
+
+def hourly_peaks(events: DataFrame) -> DataFrame:
+    """Find the most plays running at once at any start time of each hour, and when that first happens.
+
+    Each ten seconds are summed by themselves and reduced to their own peak, so even the busiest hour is
+    shared out among 360 groups.
+    """
+    at, starts = F.col("at"), F.col("starts")
+    # The greatest of these pairs has the most plays and, among equals, the earliest time.
+    candidate = F.struct("running", (-at).alias("earliness"))
+    slices = (
+        _changes_in_listeners(events)
+        .withColumn("slice", floor_to(at, 10 * SECOND))
+        .withColumn("running", F.sum("step").over(Window.partitionBy("slice").orderBy(at)))
+        .groupBy("slice")
+        .agg(
+            F.sum("step").alias("step"),
+            F.sum(starts).alias("starts"),
+            F.max(F.when(starts > 0, candidate)).alias("best"),
+        )
+        .withColumn("hour", floor_to(F.col("slice"), HOUR))
+    )
+    carried = F.sum("step").over(Window.partitionBy("hour").orderBy("slice")) - F.col("step")
     return (
-        moments.withColumn("running", F.sum("step").over(Window.partitionBy("hour").orderBy("at")))
-        .where(F.col("starts") > 0)
+        slices.withColumns({"running": carried + F.col("best.running"), "at": -F.col("best.earliness")})
+        .where(starts > 0)
         .groupBy("hour")
-        .agg(
-            F.sum("starts").alias("starts"),
-            F.max("running").alias("peak"),
-            utc_time(F.min_by("at", F.struct(-F.col("running"), "at"))).alias("peak_at"),
+        .agg(F.sum(starts).alias("starts"), F.max(candidate).alias("best"))
+        .select(
+            utc_time(F.col("hour")).alias("hour_start"),
+            starts,
+            F.col("best.running").alias("peak"),
+            utc_time(-F.col("best.earliness")).alias("peak_at"),
         )
-        .select(utc_time(F.col("hour")).alias("hour_start"), "starts", "peak", "peak_at")
     )
 
 

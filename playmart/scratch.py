@@ -53,16 +53,16 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def write_table(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
+def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows to a new Parquet folder and return them as read from there."""
     rows.write.parquet(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once into a scratch table.
 
     This cuts the lineage, freezes anything that depends on partitioning, and gives Spark a true size to
     plan the next join with.
     """
-    return write_table(rows, scratch_path(rows.sparkSession, label), reader)
+    return write_table(rows, scratch_path(rows.sparkSession, label))

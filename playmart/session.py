@@ -9,6 +9,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+K = TypeVar("K")
 T = TypeVar("T")
 
 # No job depends on these for its result. Sizes and counts are left to the cluster's own settings.
@@ -48,7 +49,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+def run_together(spark: SparkSession, steps: Mapping[K, Callable[[], T]]) -> dict[K, T]:
     """Run independent Spark actions side by side, so that one's last tasks overlap another's first.
 
     Every step has ended by the time this returns or raises.

@@ -4,10 +4,16 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from playmart.schema import ARRIVAL
 from playmart.scratch import materialize
+from playmart.session import estimated_bytes
 
 JSON_SUFFIX = ".json"
 
+# Sizes of compressed text: the least that is worth a task, and enough for the scan to split by itself.
+_LEAST_BYTES_PER_TASK = 2**19
+_AMPLE_BYTES_PER_CORE = 2**23
+
 Reader = DataFrameReader | DataStreamReader
 
 
@@ -54,6 +60,15 @@ def number_lines(blocks: DataFrame) -> DataFrame:
     )
 
 
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
+    """Deal out text that is packed into too few files to keep every core busy. Large inputs stay put."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    if tasks < 2 or size >= cores * _AMPLE_BYTES_PER_CORE:
+        return rows
+    return rows.repartition(tasks, *(name for name in ARRIVAL if name in rows.columns))
+
+
 def is_landed(source: str) -> bool:
     """Tell a Parquet table of delivered rows from a folder tree of the delivered files themselves."""
     return source.rstrip("/").endswith(".parquet")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.json_text import is_blank, text_object, typed_object
 from playmart.schema import EVENT_FIELDS, RECORD_FIELDS
-from playmart.sources.files import is_json_file
+from playmart.sources.files import is_json_file, spread_for_parsing
 
 
 def parsed_once(value: Column) -> Column:
@@ -22,7 +22,8 @@ def _parse(rows: DataFrame, text_column: str, fields: Mapping[str, str]) -> Data
         F.col("_record").isNull(),
         F.when(text_object(text, fields).isNull(), "not_json").otherwise("wrong_type"),
     )
-    parsed = rows.where(is_json_file()).withColumn("_record", parsed_once(typed_object(text, fields)))
+    wanted = spread_for_parsing(rows.where(is_json_file()))
+    parsed = wanted.withColumn("_record", parsed_once(typed_object(text, fields)))
     return parsed.select(*rows.columns, "_record.*", fault.alias("fault"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions.times import CALENDAR_PARTS, utc_day
+from playmart.functions.times import CALENDAR_PARTS
 from playmart.star.plays import read_plays
 
 
@@ -14,8 +14,8 @@ def time_rows(plays: DataFrame) -> DataFrame:
 
 
 def play_days(plays: DataFrame) -> list[str]:
-    """List the UTC days that valid plays fall on. The years 1970 to 2099 have fewer than 48,000."""
-    days = plays.select(utc_day(F.col("ts")).alias("day")).distinct()
+    """List the UTC days that the plays fall on. The calendar bounds their number, whatever the traffic."""
+    days = plays.select(F.col("start_time").cast("date").alias("day")).distinct()
     return sorted(row.day.isoformat() for row in days.collect())
 
 

@@ -13,6 +13,7 @@ from playmart.functions.events import EVENT_COLUMN_NAMES
 from playmart.functions.times import DAY, LAST_MILLISECOND_OF_2099
 from playmart.operators.keyed import first_of_new_keys
 from playmart.schema import EVENT_FIELDS, Table
+from playmart.scratch import materialize
 from playmart.streaming.arrivals import stream_events
 from playmart.streaming.sink import stream_into
 from playmart.warehouse.exports import working_copy
@@ -26,14 +27,22 @@ DISTINCT_EVENTS = Table(
 )
 
 
-def _add_unseen(change: Transaction, events: DataFrame) -> None:
-    days = [str(day) for (day,) in events.select(F.expr(DISTINCT_EVENTS.day)).distinct().collect()]
-    # A small batch's hashes are broadcast, so that only the stored events it may repeat are shuffled.
+def _possible_originals(change: Transaction, events: DataFrame) -> DataFrame:
+    """Read the stored events that share their day and hash with one of the batch.
+
+    The hashes of a small batch are broadcast, so the stored days are scanned but not shuffled.
+    """
+    if not change.parts(DISTINCT_EVENTS):
+        return change.read(DISTINCT_EVENTS)
     event_hash = F.xxhash64(*events.columns)
-    suspects = change.read(DISTINCT_EVENTS, days).join(
-        events.select(event_hash.alias("event_hash")).distinct(), event_hash == F.col("event_hash"), "left_semi"
-    )
-    change.append(DISTINCT_EVENTS, first_of_new_keys(events, suspects, events.columns))
+    traces = events.select(F.expr(DISTINCT_EVENTS.day).alias("day"), event_hash.alias("event_hash"))
+    traces = materialize(traces.distinct(), "hashes")
+    days = [row.day.isoformat() for row in traces.select("day").distinct().collect()]
+    return change.read(DISTINCT_EVENTS, days).join(traces, event_hash == F.col("event_hash"), "left_semi")
+
+
+def _add_unseen(change: Transaction, events: DataFrame) -> None:
+    change.append(DISTINCT_EVENTS, first_of_new_keys(events, _possible_originals(change, events), events.columns))
 
 
 def follow_distinct_events(warehouse: Warehouse, events: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -12,6 +12,7 @@ from playmart.functions.nulls import all_present
 from playmart.functions.times import DAY, HOUR, MINUTE, epoch_millis, floor_to, utc_day, utc_time
 from playmart.operators.keyed import overwrite_keys, top_per_key
 from playmart.schema import Table
+from playmart.scratch import materialize
 from playmart.star.plays import valid_plays
 from playmart.streaming.arrivals import stream_events
 from playmart.streaming.sink import stream_into
@@ -70,15 +71,17 @@ def _with_neighbours(days: Iterable[str], step: int) -> set[str]:
 
 
 def _update_charts(change: Transaction, plays: DataFrame) -> None:
+    """Store the batch's counts and redo its charts. Counts are shuffled before each goes to four periods."""
     slot_start = utc_time(floor_to(F.col("ts"), CHART_REFRESH)).alias("slot_start")
     counted = change.append(SONG_COUNTS, plays.groupBy(slot_start, "artist", "song").agg(F.count("*").alias("plays")))
 
     # A play counts in the charts that start on its day or the day before, and those reach into the next.
     chart_days = _with_neighbours(counted.days, -1)
-    period = F.window("slot_start", f"{DAY} milliseconds", f"{CHART_REFRESH} milliseconds")
+    starts = (F.timestamp_add("MILLISECOND", F.lit(-back), "slot_start") for back in range(0, DAY, CHART_REFRESH))
     totals = (
         change.read(SONG_COUNTS, _with_neighbours(chart_days, 1))
-        .withColumn("period_start", period["start"])
+        .repartition("artist", "song")
+        .withColumn("period_start", F.explode(F.array(*starts)))
         .where(day_condition(TRENDING_SONGS, chart_days))
         .groupBy("period_start", "artist", "song")
         .agg(F.sum("plays").alias("plays"))
@@ -115,17 +118,18 @@ def _update_sessions(change: Transaction, plays: DataFrame) -> None:
     Plays within one stretch as long as the gap always share a session and are first reduced to a span. So
     the busiest account brings at most one span and one stored session per half hour to the merge.
     """
-    first_day = plays.agg(utc_day(F.min("ts") - SESSION_GAP)).first()[0]
-    if first_day is None:
-        return
-    open_days = [day for day in change.days(LISTENING_SESSIONS) if day >= str(first_day)]
-    times = ("started", "ended")
-    stored = change.read(LISTENING_SESSIONS, open_days).withColumns({name: epoch_millis(F.col(name)) for name in times})
     spans = (
         plays.groupBy("user_id", floor_to(F.col("ts"), SESSION_GAP))
         .agg(F.min("ts").alias("started"), F.max("ts").alias("ended"), F.count("*").alias("plays"))
-        .select(*stored.columns)
+        .select(*LISTENING_SESSIONS.columns)
     )
+    spans = materialize(spans, "spans")
+    first_day = spans.agg(utc_day(F.min("started") - SESSION_GAP)).first()[0]
+    if first_day is None:
+        return
+    open_days = [day for day in change.days(LISTENING_SESSIONS) if day >= first_day.isoformat()]
+    times = ("started", "ended")
+    stored = change.read(LISTENING_SESSIONS, open_days).withColumns({name: epoch_millis(F.col(name)) for name in times})
     sessions = merge_spans(stored.union(spans)).withColumns({name: utc_time(F.col(name)) for name in times})
     change.drop_days(LISTENING_SESSIONS, open_days)
     change.append(LISTENING_SESSIONS, sessions)

@@ -9,11 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from playmart.functions.events import is_play
 from playmart.operators.keyed import overwrite_keys, without_keys
 from playmart.plans import merge
-from playmart.plans.reporting import write_delivery
-from playmart.schema import ARTISTS, SONG_FILES, SONGPLAYS, SONGS, TIME, USERS, Table
+from playmart.schema import ARTISTS, REJECTS, SONG_FILES, SONGPLAYS, SONGS, TIME, USERS, Table
+from playmart.scratch import materialize
+from playmart.session import run_together
 from playmart.sources.deliveries import screen_log_events, screen_song_files
 from playmart.sources.tables import table_path
 from playmart.star.catalog import credited_songs, first_offers
+from playmart.star.facts import build_facts
 from playmart.star.play_times import play_days
 from playmart.star.plays import valid_plays
 from playmart.star.users import merge_users, user_offers
@@ -25,12 +27,14 @@ from playmart.warehouse.store import Transaction, Warehouse
 
 def _add_plays(change: Transaction, events: DataFrame) -> None:
     delivery = screen_log_events(events)
-    plays = delivery.accepted
+    facts = build_facts(delivery.accepted, change.read(SONGS), change.read(ARTISTS), change.last_id(SONGPLAYS))
+    # The facts lie in scratch by now, so their times are cheaper to read than those of the batch.
     writes = {
-        SONGPLAYS.name: lambda: merge.add_facts(change, plays),
-        TIME.name: lambda: merge.add_times(change, plays, play_days(plays)),
+        SONGPLAYS.name: lambda: change.append(SONGPLAYS, facts),
+        TIME.name: lambda: merge.add_times(change, facts, play_days(facts)),
+        REJECTS.name: lambda: change.append(REJECTS, delivery.rejected.hint("rebalance")),
     }
-    write_delivery(change, "logs", delivery, writes)
+    run_together(change.spark, writes)
 
 
 def follow_plays(warehouse: Warehouse, events: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -40,6 +44,7 @@ def follow_plays(warehouse: Warehouse, events: DataFrame, interval: str | None =
 
 def _upsert_users(change: Transaction, offers: DataFrame) -> None:
     """Upsert the offers. A user whom the stream added is added anew, as an earlier play may have come."""
+    offers = materialize(offers, "offers")
     stored = change.read(USERS, lineage=True).alias("stored")
     offered_again = F.col("stored.streamed") & (F.col("stored.user_id") == F.col("offer.user_id"))
     merged = merge_users(stored.join(offers.alias("offer"), offered_again, "left_anti"), offers)
@@ -73,7 +78,8 @@ def _keep_first_offers(change: Transaction, table: Table, records: DataFrame) ->
 def _add_catalog(change: Transaction, files: DataFrame) -> None:
     delivery = screen_song_files(files)
     writes = {table.name: partial(_keep_first_offers, change, table, delivery.accepted) for table in (SONGS, ARTISTS)}
-    write_delivery(change, "catalog", delivery, writes)
+    writes[REJECTS.name] = partial(change.append, REJECTS, delivery.rejected.hint("rebalance"))
+    run_together(change.spark, writes)
 
 
 def follow_catalog(warehouse: Warehouse, files: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from playmart.scratch import materialize, scratch_scope
+from playmart.scratch import scratch_scope
 from playmart.warehouse.store import Transaction, Warehouse
 
 BatchHandler = Callable[[Transaction, DataFrame], None]
@@ -40,17 +40,18 @@ def stream_into(
     checkpoint = warehouse.snapshot().manifest.notes[note]["checkpoint"]
 
     def commit_batch(batch: DataFrame, batch_no: int) -> None:
+        change = warehouse.begin()
+        progress = change.manifest.notes.get(note)
+        if progress is None or progress["checkpoint"] != checkpoint:
+            raise RuntimeError(f"The warehouse was reset while the stream {name} was running.")
+        if batch_no <= progress["batch"]:
+            # The rows are in already, but only computing them saves the state of an aggregation.
+            batch.write.format("noop").mode("overwrite").save()
+            return
         with scratch_scope():
-            # A replayed batch is computed too, because that is what saves the state of an aggregation.
-            rows = materialize(batch, "batch", reader=warehouse.spark)
-            change = warehouse.begin()
-            progress = change.manifest.notes.get(note)
-            if progress is None or progress["checkpoint"] != checkpoint:
-                raise RuntimeError(f"The warehouse was reset while the stream {name} was running.")
-            if batch_no > progress["batch"]:
-                apply_batch(change, rows)
-                progress["batch"] = batch_no
-                change.commit()
+            apply_batch(change, batch)
+        progress["batch"] = batch_no
+        change.commit()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch)
     return start(writer, f"{warehouse.root}/{checkpoint}", interval)

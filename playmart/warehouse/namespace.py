@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from playmart.filesystem import FreshFolder
 from playmart.operators.keyed import union_all
 from playmart.schema import STAR, Table
-from playmart.warehouse.store import Snapshot, day_condition
+from playmart.warehouse.store import Snapshot, day_condition, empty_query
+
+_OWN_COMMENT = "Views of a playmart warehouse"
 
 
 def register_session_views(star: Snapshot) -> None:
@@ -24,21 +26,31 @@ def _literal(text: str) -> str:
 
 
 def _view_query(star: Snapshot, table: Table) -> str:
-    typed = ", ".join(f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in table.columns.items())
     scans = [
         f"SELECT {', '.join(table.columns)} FROM parquet.{_identifier(star.location(part))} "
         f"WHERE NOT ({day_condition(table, part.dropped_days)})"
         for part in star.parts(table)
     ]
-    return " UNION ALL ".join([f"SELECT {typed} WHERE false", *scans])
+    return " UNION ALL ".join([empty_query(table.columns), *scans])
+
+
+def table_names(spark: SparkSession, namespace: str) -> list[str]:
+    listed = spark.sql(f"SHOW TABLES IN {_identifier(namespace)}").collect()
+    return [row.tableName for row in listed if not row.isTemporary]
 
 
 def drop_namespace(spark: SparkSession, namespace: str) -> None:
-    """Drop the five views and the namespace, if present. One that holds anything else is refused."""
-    if spark.catalog.databaseExists(_identifier(namespace)):
-        for table in STAR:
-            spark.sql(f"DROP VIEW IF EXISTS {_identifier(namespace)}.{table.name}")
-        spark.sql(f"DROP NAMESPACE {_identifier(namespace)} RESTRICT")
+    """Drop the five views and the namespace, if present.
+
+    A namespace that someone else created, or that holds other things, stays: Spark would take its folder too.
+    """
+    quoted = _identifier(namespace)
+    if not spark.catalog.databaseExists(quoted):
+        return
+    for table in STAR:
+        spark.sql(f"DROP VIEW IF EXISTS {quoted}.{table.name}")
+    if spark.catalog.getDatabase(quoted).description == _OWN_COMMENT and not table_names(spark, namespace):
+        spark.sql(f"DROP NAMESPACE {quoted} RESTRICT")
 
 
 def register_namespace(star: Snapshot, namespace: str) -> None:
@@ -49,7 +61,7 @@ def register_namespace(star: Snapshot, namespace: str) -> None:
     """
     spark, quoted = star.spark, _identifier(namespace)
     own_folder = FreshFolder(spark, f"{star.root}/_namespaces", "empty").path
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted} LOCATION {_literal(own_folder)}")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted} COMMENT '{_OWN_COMMENT}' LOCATION {_literal(own_folder)}")
     for table in STAR:
         rules = f"'key' = '{','.join(table.key)}', 'required' = '{','.join(table.required)}'"
         query = _view_query(star, table)
@@ -76,5 +88,4 @@ def _describe_table(spark: SparkSession, namespace: str, table_name: str) -> Dat
 
 def describe_namespace(spark: SparkSession, namespace: str) -> DataFrame:
     """List every column of every table, as the catalog itself knows it, with the table's row count."""
-    listed = spark.sql(f"SHOW TABLES IN {_identifier(namespace)}").collect()
-    return union_all(_describe_table(spark, namespace, row.tableName) for row in listed if not row.isTemporary)
+    return union_all(_describe_table(spark, namespace, name) for name in table_names(spark, namespace))

@@ -8,7 +8,7 @@ so they never see a load that failed or is still running. No file is ever change
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
@@ -86,6 +86,12 @@ class Manifest:
         return cls(saved["version"], tables, saved["notes"])
 
 
+def empty_query(columns: Mapping[str, str]) -> str:
+    """Return SQL for no rows with the given columns, which Spark prunes from any plan that uses it."""
+    typed = ", ".join(f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in columns.items())
+    return f"SELECT {typed} WHERE false"
+
+
 def day_condition(table: Table, days: Collection[str]) -> str:
     """Return SQL that is true for the table's rows of the given ISO dates."""
     dates = ", ".join(f"DATE '{day}'" for day in sorted(days))
@@ -135,6 +141,11 @@ class Snapshot:
         written = [part for part in self.parts(table) if part.path not in old_paths]
         return self._scan(table, kept), self._scan(table, written)
 
+    def not_shared_with(self, other: "Snapshot", table: Table) -> DataFrame:
+        """Return a table's rows except those of the folders that another version reads in just the same way."""
+        shared = {(part.path, *part.dropped_days) for part in other.parts(table)}
+        return self._scan(table, [part for part in self.parts(table) if (part.path, *part.dropped_days) not in shared])
+
     def days(self, table: Table) -> set[str]:
         """Return the days for which the warehouse's own folders hold rows of the table."""
         return {day for part in self.parts(table) for day in part.may_hold(part.days or ())}
@@ -142,7 +153,7 @@ class Snapshot:
     def _scan(self, table: Table, parts: list[Part], lineage: bool = False) -> DataFrame:
         columns = {**table.columns, **(table.lineage if lineage else {})}
         if not parts:
-            return self.spark.range(0).selectExpr(*(f"CAST(NULL AS {t}) `{c}`" for c, t in columns.items()))
+            return self.spark.sql(empty_query(columns))
         alike = defaultdict(list)
         for part in parts:
             alike[part.adopted, tuple(part.dropped_days)].append(self.location(part))

@@ -11,6 +11,8 @@ from playmart.expected import expected_sql
 
 SQL = expected_sql()
 
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """Open a connection in which each Parquet table of the folder is a view."""
@@ -43,14 +45,13 @@ def assert_rows(frame: DataFrame, expected: list[tuple]) -> None:
 
 
 def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
-    """Assert that the frame agrees with a named statement in all the columns that both have.
+    """Assert that the frame has the columns, types and rows of a named statement.
 
     Only generated ids and JSON text may be missing from the statement.
     """
     with duck(data_dir) as connection:
         expected = connection.sql(SQL[statement])
-        assert set(frame.columns) - set(expected.columns) <= {"songplay_id", "row_json"}
-        shared = [name for name in expected.columns if name in frame.columns]
-        assert shared == [name for name in frame.columns if name in shared]
-        assert set(expected.columns) - set(shared) <= {"file_path", "line_no"}
-        assert_rows(frame.select(*shared), expected.select(*shared).fetchall())
+        stated = frame.drop(*{"songplay_id", "row_json"}.difference(expected.columns))
+        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+        assert stated.dtypes == list(zip(expected.columns, types))
+        assert_rows(stated, expected.fetchall())

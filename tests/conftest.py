@@ -4,6 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from playmart.operators import joins
 from playmart.session import build_session
 from playmart.warehouse.store import Warehouse
 from tests.awkward import write_awkward_tables
@@ -34,9 +35,10 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Plan as for large data: nothing fits a broadcast, so keys are salted, and slices are not merged."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    monkeypatch.setattr(joins, "SMALLEST_PIECE", 1)
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

@@ -23,7 +23,8 @@ def exact_page_rank(nodes: list, moves: dict[tuple, int]) -> dict:
     for (source, target), count in moves.items():
         flow[place[target], place[source]] = count
     flow[:, flow.sum(axis=0) == 0] = 1
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * flow / flow.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes)))
+    flow /= flow.sum(axis=0)
+    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * flow, np.full(len(nodes), 0.15 / len(nodes)))
     return dict(zip(nodes, scores))
 
 

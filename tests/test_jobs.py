@@ -1,13 +1,31 @@
 """Every job that SQL can state, against that SQL."""
 
+import json
+
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from playmart.jobs import JOBS
+from playmart.schema import STAR
 from tests.compare import SQL, assert_matches_sql
+from tests.plans import scaling_faults
 
 STATED = [name for name in JOBS if name in SQL]
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Collect the frames that a job writes on its way to the result."""
+    frames, make_writer = [], DataFrameWriter.__init__
+
+    def record(writer: DataFrameWriter, rows: DataFrame) -> None:
+        frames.append(rows)
+        make_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return frames
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_sql(spark, small_dir, name):
     assert_matches_sql(JOBS[name](spark, small_dir), name, small_dir)
@@ -15,5 +33,13 @@ def test_job_matches_its_sql(spark, small_dir, name):
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql_on_awkward_rows_with_large_data_plans(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), name, awkward_dir)
+def test_job_matches_its_sql_on_awkward_rows_with_plans_that_scale(spark, awkward_dir, written, name):
+    result = JOBS[name](spark, awkward_dir)
+    assert_matches_sql(result, name, awkward_dir)
+    assert [fault for rows in (*written, result) for fault in scaling_faults(rows)] == []
+
+
+def test_previewed_rows_have_every_column_even_where_it_is_null(spark, awkward_dir):
+    columns = {table.name: list(table.columns) for table in STAR}
+    for row in JOBS["dimension_preview"](spark, awkward_dir).collect():
+        assert list(json.loads(row.row_json)) == columns[row.table_name]

@@ -28,12 +28,13 @@ RECORDS = [
     record("SO4", "Tide", 100.0, "AR2", "Birch", artist_location="Bergen"),
 ]
 BO = {"userId": "2", "firstName": "Bo", "lastName": "Ray", "gender": "M", "artist": "Nobody"}
+CY = {"userId": "3", "firstName": "Cy", "gender": None, "sessionId": 30}
 EVENTS = [
     play(ts=millis("2018-12-31 00:00:00.123")),
     play(ts=millis("2018-12-31 00:00:00.123"), sessionId=20, song="Tide", length=99.0, **BO),
     play(ts=millis("2018-12-31 01:00"), firstName="Anna", level="paid", song="Tide", length=100.5),
     play(ts=millis("2018-12-31 01:00"), page="Home"),
-    play(ts=millis("2021-01-01"), userId="3", gender=None, sessionId=30, song="It's Late", artist="Cedar", length=180.0),
+    play(ts=millis("2021-01-01"), song="It's Late", artist="Cedar", length=180.0, **CY),
     {"page": "Home", "ts": millis("2021-01-01 00:01"), "userId": ""},
     play(ts=millis("2018-12-30"), sessionId=21, level="paid", song="Unknown", **BO),
 ]

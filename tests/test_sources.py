@@ -42,7 +42,8 @@ def test_only_one_standard_object_with_fitting_numbers_is_sound(spark):
 def test_text_fields_keep_their_text_and_take_any_value(spark):
     line = '{"song": "0042", "artist": "A\\/B \\u00e9", "userId": 17, "level": {"a":[true]}, "extra": 1}'
     parsed = parse_log_lines(log_lines(spark, [line]))
-    assert rows_of(parsed, "song", "artist", "userId", "level", "page") == [("0042", "A/B é", "17", '{"a":[true]}', None)]
+    fields = parsed.select("song", "artist", "userId", "level", "page")
+    assert_rows(fields, [("0042", "A/B é", "17", '{"a":[true]}', None)])
 
 
 def test_a_name_given_twice_is_one_field_with_its_last_value(spark):
@@ -82,7 +83,8 @@ def test_every_value_survives_a_delimited_export(spark, tmp_path):
 
 def test_exported_files_are_spelt_as_the_format_says(spark, tmp_path):
     row = (datetime(2025, 1, 5, 17, 38, 9, 120000), "it's", "a|b", None, ' "q" ')
-    write_delimited(frame(spark, "a timestamp_ntz, b string, c string, d string, e string", [row]), str(tmp_path / "out"))
+    layout = "a timestamp_ntz, b string, c string, d string, e string"
+    write_delimited(frame(spark, layout, [row]), str(tmp_path / "out"))
     text = "".join(path.read_text() for path in (tmp_path / "out").glob("*.csv"))
     assert text == """2025-01-05 17:38:09.120|'it''s'|'a|b'|NaN| "q" \n"""
 

@@ -79,7 +79,8 @@ def test_facts_and_times_are_written_exactly_once(run_roughly, awkward_dir):
 
 def test_the_first_catalog_file_wins_even_if_it_arrives_last(run_roughly, awkward_dir):
     star = run_roughly(loads.follow_catalog, SONG_FILES)
-    assert_matches_sql(credited_songs(star.read(SONGS), star.read(ARTISTS), "left"), "stream_ingest_catalog", awkward_dir)
+    songs = credited_songs(star.read(SONGS), star.read(ARTISTS), "left")
+    assert_matches_sql(songs, "stream_ingest_catalog", awkward_dir)
 
 
 def test_a_late_play_unites_two_sessions_across_midnight(spark, warehouse, tmp_path):

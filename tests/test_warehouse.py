@@ -4,7 +4,6 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from playmart import scratch
 from playmart.plans.reset import reset
@@ -15,7 +14,7 @@ from playmart.schema import SONGPLAYS, SONGS, STAR, USERS, Table
 from playmart.warehouse.constraints import ConstraintViolation
 from playmart.warehouse.exports import working_copy
 from playmart.warehouse.maintenance import compact, unused_folders
-from playmart.warehouse.namespace import describe_namespace, register_namespace
+from playmart.warehouse.namespace import describe_namespace, drop_namespace, register_namespace, table_names
 from playmart.warehouse.store import Warehouse
 from tests.builders import frame, write_rows
 from tests.compare import assert_rows, rows_of
@@ -121,12 +120,21 @@ def test_a_reset_is_the_same_for_an_absent_and_a_full_warehouse_and_removes_no_f
     assert_rows(full.read(USERS), [ANN])
 
 
-def test_a_reset_does_not_drop_a_namespace_that_holds_other_things(spark, warehouse):
+def test_a_reset_spares_other_things_in_the_namespace(spark, warehouse):
     reset(warehouse, "shared")
     spark.sql("CREATE VIEW shared.theirs AS SELECT 1 AS one")
-    with pytest.raises(AnalysisException):
-        reset(warehouse, "shared")
-    assert spark.catalog.tableExists("shared.theirs")
+    reset(warehouse, "shared")
+    assert set(table_names(spark, "shared")) == {"theirs", *(table.name for table in STAR)}
+
+
+def test_only_a_namespace_that_the_library_made_is_dropped(spark, warehouse, tmp_path):
+    spark.sql(f"CREATE NAMESPACE theirs LOCATION '{tmp_path}/theirs'")
+    (tmp_path / "theirs/notes.txt").touch()
+    for namespace in ("theirs", "ours"):
+        reset(warehouse, namespace)
+        drop_namespace(spark, namespace)
+    assert (tmp_path / "theirs/notes.txt").exists()
+    assert not spark.catalog.databaseExists("ours")
 
 
 def test_sql_sees_exactly_the_star_and_binds_values_as_data(spark, warehouse):
@@ -142,12 +150,11 @@ def test_checks_report_and_warn_about_a_broken_export(spark, tmp_path, caplog):
     for table in STAR:
         write_rows(tmp_path / f"stored_{table.name}.parquet", table, [])
     mistyped = Table("users", {**USERS.columns, "user_id": "string"})
-    write_rows(tmp_path / "stored_users.parquet", mistyped, [("1", "", *ANN[2:]), ("1", *ANN[1:]), (None, None, *ANN[2:])])
+    users = [("1", "", *ANN[2:]), ("1", *ANN[1:]), (None, None, *ANN[2:])]
+    write_rows(tmp_path / "stored_users.parquet", mistyped, users)
     failed = check_warehouse(spark, str(tmp_path)).where("violations > 0")
-    assert_rows(
-        failed,
-        [("users", "key", "user_id", 3, 2), ("users", "required", "first_name", 3, 1), ("users", "type", "user_id", 3, 1)],
-    )
+    expected = [("key", "user_id", 3, 2), ("required", "first_name", 3, 1), ("type", "user_id", 3, 1)]
+    assert_rows(failed, [("users", *check) for check in expected])
     assert sum("fails the" in message for message in caplog.messages) == 3
 
 
