@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 from playmart.jobs import JOBS
 from playmart.plans import corrections, incremental, landing, rebuild, strict, transfer
 from playmart.plans.reset import reset
+from playmart.plans.screening import open_logs
 from playmart.quality.warehouse import check_star
 from playmart.reports.adhoc import run_sql
 from playmart.schema import LOG_EVENTS, REJECTS, STAR
 from playmart.scratch import scratch_scope
 from playmart.session import build_session
 from playmart.sources.database import Database
-from playmart.sources.deliveries import open_logs
 from playmart.star.facts import MATCHERS
 from playmart.streaming import arrivals, dedup, live, loads
 from playmart.warehouse.exports import open_star

@@ -1,9 +1,13 @@
 """Small file operations on whatever storage the Spark session is configured for."""
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file, but a local disk does not, so threads take turns.
+_renaming = threading.Lock()
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -42,8 +46,10 @@ def move_into_place(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished draft its final name, which must still be free."""
     storage, source = _resolve(spark, draft)
     _, target = _resolve(spark, path)
-    if storage.exists(target) or not storage.rename(source, target):
-        raise FileExistsError(path)
+    with _renaming:
+        moved = not storage.exists(target) and storage.rename(source, target)
+    if not moved:
+        raise FileExistsError(path) if storage.exists(target) else OSError(f"Could not move {draft} to {path}")
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:

@@ -39,8 +39,11 @@ def utc_time(millis: Column) -> Column:
 
 
 def epoch_millis(time: Column) -> Column:
-    """Turn a UTC timestamp without zone into epoch milliseconds."""
-    return F.timestamp_diff("MILLISECOND", _epoch(), time)
+    """Turn a UTC timestamp without zone into epoch milliseconds.
+
+    ``timestamp_diff`` would pass through the session's zone and move times in a daylight-saving gap.
+    """
+    return F.call_function("div", time - _epoch(), F.expr("INTERVAL '0.001' SECOND"))
 
 
 def floor_to(millis: Column, width: int) -> Column:

@@ -74,10 +74,9 @@ def compare_songs(records: DataFrame, stored_songs: DataFrame) -> DataFrame:
 def replace_day_facts(spark: SparkSession, data_dir: str, day: date = DEFAULT_RELOAD_DAY) -> DataFrame:
     """Reload one day in a copy of the stored facts, and return the table with ``kept`` or ``reloaded``."""
     warehouse = working_copy(spark, data_dir, SONGPLAYS, SONGS, ARTISTS)
-    before = warehouse.snapshot()
     reload_day(warehouse, read_plays(spark, data_dir), day)
-    kept, reloaded = warehouse.snapshot().changes_since(before, SONGPLAYS)
-    return kept.withColumn("action", F.lit("kept")).unionByName(reloaded.withColumn("action", F.lit("reloaded")))
+    action = F.when(F.expr(SONGPLAYS.day) == day, "reloaded").otherwise("kept")
+    return warehouse.snapshot().read(SONGPLAYS).withColumn("action", action)
 
 
 def repair_unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playmart.operators.keyed import union_all
 from playmart.plans import merge
 from playmart.plans.reporting import LoadReport, loading, write_delivery
+from playmart.plans.screening import open_catalog, open_logs, screen_facts
 from playmart.schema import (
     ARTISTS,
     LOG_EVENTS,
@@ -20,7 +21,6 @@ from playmart.schema import (
     USERS,
     Table,
 )
-from playmart.sources.deliveries import open_catalog, open_logs, screen_facts
 from playmart.sources.tables import read_table, table_path
 from playmart.star.facts import Matcher, match_loosely
 from playmart.star.play_times import play_days
@@ -73,7 +73,7 @@ def rows_with_action(before: Snapshot, after: Snapshot, table: Table) -> DataFra
     """Return a table after a merge, each row marked as ``kept``, ``inserted`` or ``updated``."""
     if table is USERS:
         return merge_users(before.read(USERS), after.read(USERS))
-    kept, inserted = after.changes_since(before, table)
+    kept, inserted = after.split_against(before, table)
     return kept.withColumn("action", F.lit("kept")).unionByName(inserted.withColumn("action", F.lit("inserted")))
 
 
@@ -149,5 +149,5 @@ def append_new_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     before, plays = warehouse.snapshot(), read_plays(spark, data_dir)
     with warehouse.transaction() as change:
         merge.add_unseen_plays(change, plays, play_days(plays))
-    _, appended = warehouse.snapshot().changes_since(before, SONGPLAYS)
+    _, appended = warehouse.snapshot().split_against(before, SONGPLAYS)
     return appended

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.events import EVENT_COLUMN_NAMES
+from playmart.plans.screening import judge_log_lines
 from playmart.schema import ARRIVAL, LOG_EVENTS, LOG_LINES, SONG_FILES, SONG_RECORDS
 from playmart.scratch import scratch_path, scratch_scope, write_table
-from playmart.sources.deliveries import judge_log_lines
 from playmart.sources.files import JSON_SUFFIX, read_files, read_lines
 from playmart.sources.json_records import parse_log_lines, parse_song_files
 from playmart.sources.tables import table_path
@@ -21,14 +21,14 @@ def land_song_records(spark: SparkSession, source: str, target: str) -> DataFram
 def land_log_events(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Write the sound log lines at ``source`` to a new table, each with its file and line number."""
     with scratch_scope():
-        sound = parse_log_lines(read_lines(spark, source, JSON_SUFFIX)).where(F.col("fault").isNull())
+        sound = read_lines(spark, source, JSON_SUFFIX, parse_log_lines).where(F.col("fault").isNull())
         return write_table(sound.select(*LOG_EVENTS.columns), target)
 
 
 def quarantine(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Write the log lines at ``source`` that would fail a load to a new table, with the reason."""
     with scratch_scope():
-        faulty = judge_log_lines(read_lines(spark, source, JSON_SUFFIX)).where(F.col("fault").isNotNull())
+        faulty = read_lines(spark, source, JSON_SUFFIX, judge_log_lines).where(F.col("fault").isNotNull())
         return write_table(faulty.select(*ARRIVAL, F.col("fault").alias("reason"), "line").hint("rebalance"), target)
 
 

@@ -6,21 +6,11 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import skew_join
 from playmart.plans.reporting import LoadReport, Writes, loading, write_delivery
 from playmart.plans.reset import reset
+from playmart.plans.screening import Delivery, open_catalog, open_logs
 from playmart.reports.overview import count_rows
-from playmart.schema import (
-    ARTISTS,
-    LOG_EVENTS,
-    LOG_LINES,
-    SONG_FILES,
-    SONG_RECORDS,
-    SONGPLAYS,
-    SONGS,
-    TIME,
-    USERS,
-)
+from playmart.schema import ARTISTS, LOG_EVENTS, LOG_LINES, SONG_FILES, SONG_RECORDS, SONGPLAYS, SONGS, TIME, USERS
 from playmart.scratch import materialize, scratch_scope
 from playmart.session import run_together
-from playmart.sources.deliveries import Delivery, open_catalog, open_logs
 from playmart.sources.tables import table_path
 from playmart.star.catalog import current_records, latest_artists
 from playmart.star.facts import Matcher, build_facts, describe_facts, match_loosely

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from playmart.plans.screening import Delivery
 from playmart.schema import REJECTS
 from playmart.session import run_together
-from playmart.sources.deliveries import Delivery
 from playmart.warehouse.store import Transaction, Warehouse
 
 log = logging.getLogger(__name__)

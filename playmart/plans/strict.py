@@ -15,9 +15,10 @@ from playmart.operators.keyed import union_all
 from playmart.operators.ordered import with_serial_number
 from playmart.plans.rebuild import log_table_writes
 from playmart.plans.reporting import loading, write_delivery
+from playmart.plans.screening import Delivery, open_logs
 from playmart.schema import ARTISTS, LOG_LINES, SONGPLAY_BATCHES, SONGPLAYS, SONGS, Table
 from playmart.scratch import materialize
-from playmart.sources.deliveries import UNREADABLE, Delivery, open_logs
+from playmart.sources.json_records import NOT_JSON, WRONG_TYPE
 from playmart.sources.tables import read_table, table_path
 from playmart.warehouse.constraints import ConstraintViolation, conform
 from playmart.warehouse.exports import working_copy
@@ -51,7 +52,7 @@ def judge_log_files(delivery: Delivery) -> DataFrame:
             delivery.rejected.select("file_path", F.col("reason").alias("outcome")),
         ]
     )
-    unreadable = F.col("outcome").isin(*UNREADABLE)
+    unreadable = F.col("outcome").isin(NOT_JSON, WRONG_TYPE)
     counts = outcomes.groupBy("file_path").agg(
         F.count_if(unreadable).alias("bad_lines"),
         F.count_if(~unreadable).alias("plays"),

@@ -28,9 +28,9 @@ from playmart.schema import (
     Table,
 )
 from playmart.scratch import materialize
-from playmart.sources.files import is_json_file, spread_for_parsing
+from playmart.sources.files import is_json_file, read_files, read_lines
 from playmart.sources.json_records import parsed_once
-from playmart.sources.tables import read_table
+from playmart.sources.tables import read_table, table_path
 from playmart.warehouse.exports import open_star
 from playmart.warehouse.store import Snapshot
 
@@ -62,7 +62,7 @@ def field_usage(lines: DataFrame) -> DataFrame:
     # Each line also yields one nameless entry, so that the same pass counts the lines.
     whole_line = F.lit(None).cast("struct<key: string, value: string>")
     usage = (
-        spread_for_parsing(lines.where(is_json_file()))
+        lines.where(is_json_file())
         .select("file_path", F.inline(F.array_append(object_entries(F.col("line")), whole_line)))
         .groupBy(F.col("key").alias("field"), "file_path")
         .agg(F.count("*").alias("lines"), F.count_if(F.col("value").isNull()).alias("nulls"))
@@ -99,7 +99,7 @@ def count_misfits(rows: DataFrame, text_column: str, fields: Mapping[str, str])
 
     raw = F.col(text_column)
     objects = (
-        spread_for_parsing(rows.where(is_json_file()))
+        rows.where(is_json_file())
         .select(raw, parsed_once(text_object(raw, misfit)).alias("text"))
         .where(text.isNotNull())
         .select(text, parsed_once(fitting_values(raw, numbers)).alias("typed"))
@@ -186,14 +186,14 @@ def count_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields the raw logs really carry, so that new and vanished ones are noticed."""
-    return field_usage(read_table(spark, data_dir, LOG_LINES))
+    return field_usage(read_lines(spark, table_path(data_dir, LOG_LINES)))
 
 
 def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw JSON values that do not fit their column's type."""
     return _per_source(
-        count_misfits(read_table(spark, data_dir, SONG_FILES), "content", RECORD_FIELDS),
-        count_misfits(read_table(spark, data_dir, LOG_LINES), "line", EVENT_FIELDS),
+        count_misfits(read_files(spark, table_path(data_dir, SONG_FILES)), "content", RECORD_FIELDS),
+        count_misfits(read_lines(spark, table_path(data_dir, LOG_LINES)), "line", EVENT_FIELDS),
     )
 
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from playmart.functions.times import CALENDAR_PARTS
 from playmart.operators.keyed import differing_rows, union_all
 from playmart.plans import merge
+from playmart.plans.screening import screen_facts
 from playmart.quality.counting import profile_keys, tally
 from playmart.schema import ARTISTS, SONGPLAY_BATCHES, SONGPLAYS, SONGS, STAR, TIME, USERS, Table
 from playmart.scratch import materialize
 from playmart.session import run_together
-from playmart.sources.deliveries import screen_facts
 from playmart.sources.tables import read_table
 from playmart.star.catalog import read_records
 from playmart.star.facts import PLAY_IDENTITY
@@ -122,7 +122,8 @@ def compare_replay(table: Table, before: Snapshot, once: Snapshot, twice: Snapsh
 
     Files never change, so those that both versions read cancel out and need no comparing.
     """
-    differing = differing_rows(once.not_shared_with(twice, table), twice.not_shared_with(once, table))
+    (_, only_once), (_, only_twice) = once.split_against(twice, table), twice.split_against(once, table)
+    differing = differing_rows(only_once, only_twice)
     counted = {"rows_before": before, "rows_once": once, "rows_twice": twice}
     return differing.agg(F.count("*").alias("differing_rows")).select(
         F.lit(table.name).alias("table_name"),

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from playmart.functions.events import is_user_number
 from playmart.functions.json_text import is_infinite
 from playmart.schema import ddl
-from playmart.sources.files import spread_for_parsing
 from playmart.sources.json_records import parsed_once
 
 NULL_TOKEN = "NaN"
@@ -75,7 +74,7 @@ def parse_delimited(lines: DataFrame, columns: Mapping[str, str], required: Coll
     """
     line = F.col("line")
     fields = parsed_once(F.from_csv(line, _text_layout(columns), _DIALECT))
-    split = spread_for_parsing(lines).withColumn("_fields", fields)
+    split = lines.withColumn("_fields", fields)
     texts = {name: _field_text(F.col("_fields")[name]) for name in columns}
     typed = split.withColumns({name: _strict_value(texts[name], kind) for name, kind in columns.items()})
 

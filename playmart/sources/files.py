@@ -1,20 +1,23 @@
 """Read folder trees of text files into rows that remember where they came from."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from playmart.schema import ARRIVAL
+from playmart.schema import ARRIVAL, LOG_LINES, SONG_FILES, Table, ddl
 from playmart.scratch import materialize
 from playmart.session import estimated_bytes
 
 JSON_SUFFIX = ".json"
 
 # Sizes of compressed text: the least that is worth a task, and enough for the scan to split by itself.
-_LEAST_BYTES_PER_TASK = 2**19
+_LEAST_BYTES_PER_TASK = 2**18
 _AMPLE_BYTES_PER_CORE = 2**23
 
 Reader = DataFrameReader | DataStreamReader
+Parser = Callable[[DataFrame], DataFrame]
 
 
 def is_json_file() -> Column:
@@ -44,43 +47,57 @@ def scan_blocks(reader: Reader, root: str, suffix: str = "") -> DataFrame:
 
 
 def number_lines(blocks: DataFrame) -> DataFrame:
-    """Turn the unshuffled output of ``scan_blocks`` into ``file_path``, ``line_no`` and ``line``.
+    """Store the rows of ``scan_blocks``, parsed or not, and give them ``line_no`` in place of ``block``.
 
-    Each block counts its own lines, and only those counts are added up along a file.
+    They must be neither filtered nor shuffled: each block counts its own lines, and only those counts are
+    added up along a file.
     """
-    placed = materialize(blocks.withColumn("place", F.monotonically_increasing_id()), "lines")
+    block = ["file_path", "block"]
+    placed = materialize(blocks.withColumn("_place", F.monotonically_increasing_id()), "lines")
     lines_through_block = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
     shifts = (
-        placed.groupBy("file_path", "block")
-        .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
-        .select("file_path", "block", (lines_through_block - F.col("last_place")).alias("shift"))
+        placed.groupBy(*block)
+        .agg(F.count("*").alias("lines"), F.max("_place").alias("last_place"))
+        .select(*block, (lines_through_block - F.col("last_place")).alias("_shift"))
     )
-    return placed.join(materialize(shifts, "blocks"), ["file_path", "block"]).select(
-        "file_path", (F.col("place") + F.col("shift")).alias("line_no"), "line"
+    return placed.join(materialize(shifts, "blocks"), block).select(
+        "file_path", (F.col("_place") + F.col("_shift")).alias("line_no"), *blocks.drop(*block).columns
     )
 
 
-def spread_for_parsing(rows: DataFrame) -> DataFrame:
-    """Deal out text that is packed into too few files to keep every core busy. Large inputs stay put."""
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
-    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    if tasks < 2 or size >= cores * _AMPLE_BYTES_PER_CORE:
-        return rows
-    return rows.repartition(tasks, *(name for name in ARRIVAL if name in rows.columns))
-
-
 def is_landed(source: str) -> bool:
     """Tell a Parquet table of delivered rows from a folder tree of the delivered files themselves."""
     return source.rstrip("/").endswith(".parquet")
 
 
+def _read_landed_text(spark: SparkSession, source: str, table: Table) -> DataFrame:
+    """Read a table of raw text. If it packs into too few files to keep every core parsing, deal it out."""
+    rows = spark.read.schema(ddl(table.columns)).parquet(source)
+    cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(rows)
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    if tasks < 2 or size >= cores * _AMPLE_BYTES_PER_CORE:
+        return rows
+    return rows.repartition(tasks, *(name for name in ARRIVAL if name in table.columns))
+
+
 def read_files(spark: SparkSession, source: str, suffix: str = "") -> DataFrame:
-    """Read one row per file from a folder tree, or read the table that it was landed in."""
-    return spark.read.parquet(source) if is_landed(source) else scan_whole_files(spark.read, source, suffix)
+    """Read one row per file from a folder tree, or from the table that it was landed in."""
+    if is_landed(source):
+        return _read_landed_text(spark, source, SONG_FILES)
+    return scan_whole_files(spark.read, source, suffix)
 
 
-def read_lines(spark: SparkSession, source: str, suffix: str = "") -> DataFrame:
-    """Read one numbered row per line from a folder tree, or read the table that it was landed in."""
+def read_lines(spark: SparkSession, source: str, suffix: str = "", parse: Parser = lambda lines: lines) -> DataFrame:
+    """Read one numbered row per line from a folder tree, or from the table that it was landed in.
+
+    ``parse`` adds columns to the lines. It runs before they are numbered, so raw text is not stored first.
+    """
     if is_landed(source):
-        return spark.read.parquet(source)
-    return number_lines(scan_blocks(spark.read, source, suffix))
+        return parse(_read_landed_text(spark, source, LOG_LINES))
+    return number_lines(parse(scan_blocks(spark.read, source, suffix)))
+
+
+def stage_lines(spark: SparkSession, source: str, suffix: str, parse: Parser) -> DataFrame:
+    """Like ``read_lines``, but the parsed lines always lie in scratch and can be read many times."""
+    lines = read_lines(spark, source, suffix, parse)
+    return materialize(lines, "lines") if is_landed(source) else lines

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from playmart.functions.json_text import is_blank, text_object, typed_object
 from playmart.schema import EVENT_FIELDS, RECORD_FIELDS
-from playmart.sources.files import is_json_file, spread_for_parsing
+from playmart.sources.files import is_json_file
+
+# Why a text yields no record or event.
+BLANK = "blank"
+NOT_JSON = "not_json"
+WRONG_TYPE = "wrong_type"
 
 
 def parsed_once(value: Column) -> Column:
@@ -20,11 +25,10 @@ def _parse(rows: DataFrame, text_column: str, fields: Mapping[str, str]) -> Data
     text = F.col(text_column)
     fault = F.when(
         F.col("_record").isNull(),
-        F.when(text_object(text, fields).isNull(), "not_json").otherwise("wrong_type"),
+        F.when(is_blank(text), BLANK).when(text_object(text, fields).isNull(), NOT_JSON).otherwise(WRONG_TYPE),
     )
-    wanted = spread_for_parsing(rows.where(is_json_file()))
-    parsed = wanted.withColumn("_record", parsed_once(typed_object(text, fields)))
-    return parsed.select(*rows.columns, "_record.*", fault.alias("fault"))
+    parsed = rows.where(is_json_file()).withColumn("_record", parsed_once(typed_object(text, fields)))
+    return parsed.select(*rows.columns, "_record.*", parsed_once(fault).alias("fault"))
 
 
 def parse_song_files(files: DataFrame) -> DataFrame:
@@ -33,5 +37,5 @@ def parse_song_files(files: DataFrame) -> DataFrame:
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
-    """Add the event fields and ``fault`` to every line of a ``.json`` file that is not blank."""
-    return _parse(lines.where(~is_blank(F.col("line"))), "line", EVENT_FIELDS)
+    """Add the event fields and ``fault`` to every line of a ``.json`` file."""
+    return _parse(lines, "line", EVENT_FIELDS)

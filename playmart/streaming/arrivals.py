@@ -10,9 +10,9 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from playmart import filesystem
 from playmart.schema import ARRIVAL, LOG_EVENTS, SONG_FILES, Table, ddl
-from playmart.scratch import materialize, scratch_scope
-from playmart.sources.deliveries import UNREADABLE, judge_log_lines
+from playmart.scratch import scratch_scope
 from playmart.sources.files import JSON_SUFFIX, is_landed, number_lines, scan_blocks, scan_whole_files
+from playmart.sources.json_records import BLANK, parse_log_lines
 from playmart.sources.tables import table_path
 from playmart.streaming.sink import start
 
@@ -59,10 +59,10 @@ def land_log_files(spark: SparkSession, source: str, target: str, interval: str
             return
         draft = filesystem.FreshFolder(spark, target, "_draft").path
         with scratch_scope():
-            judged = materialize(judge_log_lines(number_lines(blocks)), "logs")
-            unreadable = F.coalesce(F.col("fault").isin(*UNREADABLE), F.lit(False))
-            judged.where(~unreadable).select(*LOG_EVENTS.columns).write.parquet(draft)
-            judged.where(unreadable).select(*ARRIVAL, "fault", "line").write.parquet(f"{draft}/_unreadable")
+            lines, fault = number_lines(parse_log_lines(blocks)), F.col("fault")
+            lines.where(fault.isNull()).select(*LOG_EVENTS.columns).write.parquet(draft)
+            unreadable = lines.where(fault != BLANK).select(*ARRIVAL, fault, "line")
+            unreadable.hint("rebalance").write.parquet(f"{draft}/_unreadable")
         filesystem.move_into_place(spark, draft, folder)
 
     blocks = scan_blocks(_reader(spark, None), source, JSON_SUFFIX)

@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.events import is_play
-from playmart.operators.keyed import overwrite_keys, without_keys
 from playmart.plans import merge
+from playmart.plans.screening import screen_log_events, screen_song_files
 from playmart.schema import ARTISTS, REJECTS, SONG_FILES, SONGPLAYS, SONGS, TIME, USERS, Table
 from playmart.scratch import materialize
 from playmart.session import run_together
-from playmart.sources.deliveries import screen_log_events, screen_song_files
 from playmart.sources.tables import table_path
 from playmart.star.catalog import credited_songs, first_offers
 from playmart.star.facts import build_facts
 from playmart.star.play_times import play_days
 from playmart.star.plays import valid_plays
-from playmart.star.users import merge_users, user_offers
+from playmart.star.users import user_offers
 from playmart.streaming.arrivals import stream_events, stream_song_files
 from playmart.streaming.sink import stream_into
 from playmart.warehouse.exports import working_copy
@@ -43,12 +42,18 @@ def follow_plays(warehouse: Warehouse, events: DataFrame, interval: str | None =
 
 
 def _upsert_users(change: Transaction, offers: DataFrame) -> None:
-    """Upsert the offers. A user whom the stream added is added anew, as an earlier play may have come."""
+    """Write just the users that the offers change.
+
+    One whom the stream itself added is taken whole from the offer, as an earlier play may have come since.
+    """
     offers = materialize(offers, "offers")
-    stored = change.read(USERS, lineage=True).alias("stored")
-    offered_again = F.col("stored.streamed") & (F.col("stored.user_id") == F.col("offer.user_id"))
-    merged = merge_users(stored.join(offers.alias("offer"), offered_again, "left_anti"), offers)
-    change.replace(USERS, merged.withColumn("streamed", F.col("streamed") | (F.col("action") == "inserted")))
+    known = change.read(USERS, lineage=True).join(offers, "user_id", "left_semi")
+    paired = offers.alias("new").join(known.alias("old"), F.col("new.user_id") == F.col("old.user_id"), "left")
+    streamed = F.col("old.user_id").isNull() | F.col("old.streamed").eqNullSafe(True)
+    offered, stored = (F.struct(*(f"{side}.{name}" for name in USERS.columns)) for side in ("new", "old"))
+    wanted = F.when(streamed, offered).otherwise(stored.withField("level", F.col("new.level")))
+    changed = paired.where(wanted != stored).select(wanted.alias("user"), streamed.alias("streamed"))
+    change.upsert(USERS, changed.select("user.*", "streamed"))
 
 
 def follow_users(warehouse: Warehouse, events: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -60,19 +65,14 @@ def follow_users(warehouse: Warehouse, events: DataFrame, interval: str | None =
     return stream_into(warehouse, "users", offers, _upsert_users, output_mode="update", interval=interval)
 
 
-def _keep_first_offers(change: Transaction, table: Table, records: DataFrame) -> int:
-    """Add new ids, and let a record from an earlier file displace a row that the stream itself added.
-
-    The table is rewritten only if that happens; otherwise rows are just appended.
-    """
+def _keep_first_offers(change: Transaction, table: Table, records: DataFrame) -> None:
+    """Add new ids, and let a record from an earlier file displace a row that the stream itself added."""
     offers = first_offers(records, table).withColumnRenamed("file_path", "streamed_from")
-    stored = change.read(table, lineage=True)
-    holders = stored.select(*table.key, F.col("streamed_from").alias("held_by"))
-    earlier = offers.join(holders, list(table.key)).where(F.col("streamed_from") < F.col("held_by")).drop("held_by")
-    if earlier.isEmpty():
-        return merge.add_unless_stored(change, table, offers)
-    updates = earlier.unionByName(without_keys(offers, stored, table.key))
-    return change.replace(table, overwrite_keys(stored, updates, table.key)).rows
+    holders = change.read(table, lineage=True).select(*table.key, F.col("streamed_from").alias("held_by"))
+    earlier = offers.join(holders, list(table.key)).where(F.col("streamed_from") < F.col("held_by"))
+    if not earlier.isEmpty():
+        change.upsert(table, earlier)
+    merge.add_unless_stored(change, table, offers)
 
 
 def _add_catalog(change: Transaction, files: DataFrame) -> None:

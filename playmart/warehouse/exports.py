@@ -4,7 +4,8 @@ from pyspark.sql import SparkSession
 
 from playmart.schema import STAR, Table
 from playmart.scratch import scratch_path
-from playmart.warehouse.store import Manifest, Part, Snapshot, StoredTable, Warehouse
+from playmart.warehouse.manifest import Manifest, Part, StoredTable
+from playmart.warehouse.store import Snapshot, Warehouse
 
 
 def open_star(spark: SparkSession, location: str) -> Snapshot:

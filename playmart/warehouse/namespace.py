@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playmart.filesystem import FreshFolder
 from playmart.operators.keyed import union_all
 from playmart.schema import STAR, Table
+from playmart.warehouse.manifest import Part
 from playmart.warehouse.store import Snapshot, day_condition, empty_query
 
 _OWN_COMMENT = "Views of a playmart warehouse"
@@ -26,12 +27,19 @@ def _literal(text: str) -> str:
 
 
 def _view_query(star: Snapshot, table: Table) -> str:
-    scans = [
-        f"SELECT {', '.join(table.columns)} FROM parquet.{_identifier(star.location(part))} "
-        f"WHERE NOT ({day_condition(table, part.dropped_days)})"
-        for part in star.parts(table)
-    ]
-    return " UNION ALL ".join([empty_query(table.columns), *scans])
+    def rows_of(parts: list[Part]) -> str:
+        scans = (
+            f"SELECT {', '.join(table.columns)} FROM parquet.{_identifier(star.location(part))} "
+            f"WHERE NOT ({day_condition(table, part.dropped_days)})"
+            for part in parts
+        )
+        return " UNION ALL ".join([empty_query(table.columns), *scans])
+
+    stored = star.stored(table)
+    rows, updates = rows_of(stored.parts), rows_of(stored.updates)
+    if not stored.updates:
+        return rows
+    return f"SELECT * FROM ({rows}) ANTI JOIN ({updates}) USING ({', '.join(table.key)}) UNION ALL {updates}"
 
 
 def table_names(spark: SparkSession, namespace: str) -> list[str]:

@@ -5,87 +5,27 @@ folders of every table, is published under the next version number. Readers foll
 so they never see a load that failed or is still running. No file is ever changed or removed.
 """
 
-import json
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
-from dataclasses import asdict, dataclass, field
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import filesystem
-from playmart.operators.keyed import union_all
+from playmart.operators.keyed import overwrite_keys, union_all, without_keys
 from playmart.schema import Table, ddl
 from playmart.scratch import scratch_scope
-from playmart.session import estimated_bytes
+from playmart.session import estimated_bytes, fits_broadcast
 from playmart.warehouse.constraints import Contents, conform, verify
+from playmart.warehouse.manifest import Manifest, Part, StoredTable
 
 # Writes above this size get a folder per day. Smaller ones would only break into tiny files.
 DAY_SPLIT_BYTES = 2**30
 
 
-@dataclass
-class Part:
-    """A folder of rows. ``days`` lists the days in it, if known; readers skip its ``dropped_days``.
-
-    The path is relative to the warehouse, unless the folder was ``adopted`` from elsewhere.
-    """
-
-    path: str
-    days: list[str] | None = None
-    dropped_days: list[str] = field(default_factory=list)
-    adopted: bool = False
-
-    def may_hold(self, days: Collection[str]) -> set[str]:
-        """Return those of the days that the folder may have visible rows for."""
-        present = set(days) if self.days is None else set(days) & set(self.days)
-        return present - set(self.dropped_days)
-
-
-@dataclass
-class StoredTable:
-    """A table as the manifest records it. ``last_id`` is its greatest numeric key so far, if known."""
-
-    columns: dict[str, str]
-    key: list[str]
-    required: list[str]
-    parts: list[Part] = field(default_factory=list)
-    last_id: int | None = None
-
-    @classmethod
-    def of(cls, table: Table, *parts: Part) -> "StoredTable":
-        return cls(dict(table.columns), list(table.key), list(table.required), list(parts))
-
-    def add(self, parts: list[Part], last_id: int | None) -> None:
-        if self.last_id is not None and last_id is not None:
-            self.last_id = max(self.last_id, last_id)
-        elif self.last_id is None and not self.parts:
-            self.last_id = last_id
-        self.parts.extend(parts)
-
-
-@dataclass
-class Manifest:
-    """One version of the warehouse. Loads and streams keep their progress in ``notes``."""
-
-    version: int = 0
-    tables: dict[str, StoredTable] = field(default_factory=dict)
-    notes: dict[str, Any] = field(default_factory=dict)
-
-    @classmethod
-    def from_json(cls, text: str) -> "Manifest":
-        saved = json.loads(text)
-        tables = {
-            name: StoredTable(**{**table, "parts": [Part(**part) for part in table["parts"]]})
-            for name, table in saved["tables"].items()
-        }
-        return cls(saved["version"], tables, saved["notes"])
-
-
 def empty_query(columns: Mapping[str, str]) -> str:
     """Return SQL for no rows with the given columns, which Spark prunes from any plan that uses it."""
     typed = ", ".join(f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in columns.items())
@@ -102,6 +42,10 @@ def _on_days(table: Table, days: Collection[str]) -> Column:
     return F.expr(day_condition(table, days))
 
 
+def _manifest_path(root: str, version: int) -> str:
+    return f"{root}/_versions/{version:012d}.json"
+
+
 class Snapshot:
     """All tables at one version. Later commits do not affect it."""
 
@@ -110,19 +54,25 @@ class Snapshot:
         self.root = root
         self.manifest = manifest
 
+    def stored(self, table: Table) -> StoredTable:
+        """Return the manifest's entry for a table. One that was never written counts as empty."""
+        return self.manifest.tables.get(table.name) or StoredTable.of(table)
+
     def parts(self, table: Table) -> list[Part]:
-        stored = self.manifest.tables.get(table.name)
-        return stored.parts if stored else []
+        return self.stored(table).parts
 
     def location(self, part: Part) -> str:
         return part.path if part.adopted else f"{self.root}/{part.path}"
 
+    def days(self, table: Table) -> set[str]:
+        """Return the days for which the table is known to have rows."""
+        return {day for part in self.parts(table) for day in part.may_hold(part.days or ())}
+
     def read(self, table: Table, days: Collection[str] | None = None, *, lineage: bool = False) -> DataFrame:
         """Return a table's rows. With ``days``, folders that hold none of them are not even listed."""
-        if days is None:
-            return self._scan(table, self.parts(table), lineage)
-        parts = [part for part in self.parts(table) if part.may_hold(days)]
-        return self._scan(table, parts, lineage).where(_on_days(table, days))
+        parts = [part for part in self.parts(table) if days is None or part.may_hold(days)]
+        rows = self._updated(table, self._scan(table, parts, lineage), lineage)
+        return rows if days is None else rows.where(_on_days(table, days))
 
     def read_as_stored(self, table: Table) -> DataFrame:
         """Return a table's rows with the types that adopted files really have, which nothing has checked."""
@@ -132,23 +82,22 @@ class Snapshot:
             for part in self.parts(table)
             if part.adopted
         ]
-        return union_all([*frames, self._scan(table, own)] if own or not frames else frames)
-
-    def changes_since(self, earlier: "Snapshot", table: Table) -> tuple[DataFrame, DataFrame]:
-        """Split a table into the rows kept from an earlier snapshot and the rows written since."""
-        old_paths = {part.path for part in earlier.parts(table)}
-        kept = [part for part in self.parts(table) if part.path in old_paths]
-        written = [part for part in self.parts(table) if part.path not in old_paths]
-        return self._scan(table, kept), self._scan(table, written)
-
-    def not_shared_with(self, other: "Snapshot", table: Table) -> DataFrame:
-        """Return a table's rows except those of the folders that another version reads in just the same way."""
-        shared = {(part.path, *part.dropped_days) for part in other.parts(table)}
-        return self._scan(table, [part for part in self.parts(table) if (part.path, *part.dropped_days) not in shared])
-
-    def days(self, table: Table) -> set[str]:
-        """Return the days for which the warehouse's own folders hold rows of the table."""
-        return {day for part in self.parts(table) for day in part.may_hold(part.days or ())}
+        return self._updated(table, union_all([*frames, self._scan(table, own)] if own or not frames else frames))
+
+    def split_against(self, other: "Snapshot", table: Table) -> tuple[DataFrame, DataFrame]:
+        """Split a table into the rows that another version reads from the very same files, and the rest."""
+        if self.stored(table).updates != other.stored(table).updates:
+            return self._scan(table, []), self.read(table)
+        theirs = {(part.path, *part.dropped_days) for part in other.parts(table)}
+        shared = [part for part in self.parts(table) if (part.path, *part.dropped_days) in theirs]
+        rest = [part for part in self.parts(table) if (part.path, *part.dropped_days) not in theirs]
+        return self._updated(table, self._scan(table, shared)), self._scan(table, rest)
+
+    def _updated(self, table: Table, rows: DataFrame, lineage: bool = False) -> DataFrame:
+        if not self.stored(table).updates:
+            return rows
+        updates = self._scan(table, self.stored(table).updates, lineage)
+        return union_all([without_keys(rows, updates, table.key), updates])
 
     def _scan(self, table: Table, parts: list[Part], lineage: bool = False) -> DataFrame:
         columns = {**table.columns, **(table.lineage if lineage else {})}
@@ -161,7 +110,7 @@ class Snapshot:
             self.spark.read.schema(ddl(columns))
             .parquet(*paths, recursiveFileLookup=not adopted)
             .where(~_on_days(table, dropped_days))
-            .select(*columns)
+            .selectExpr(*columns)
             for (adopted, dropped_days), paths in alike.items()
         )
 
@@ -172,9 +121,10 @@ class Transaction(Snapshot):
     Different tables may be written from different threads at the same time.
     """
 
-    def __init__(self, base: Snapshot, day_split_bytes: int):
-        super().__init__(base.spark, base.root, deepcopy(base.manifest))
-        self._day_split_bytes = day_split_bytes
+    def __init__(self, warehouse: "Warehouse"):
+        self._warehouse = warehouse
+        self._base = warehouse.snapshot().manifest
+        super().__init__(warehouse.spark, warehouse.root, deepcopy(self._base))
 
     def create(self, table: Table) -> StoredTable:
         """Add the table, empty, unless it exists."""
@@ -186,28 +136,16 @@ class Transaction(Snapshot):
 
     def adopt(self, table: Table, source: Snapshot) -> None:
         """Give the table the contents that it has elsewhere, without copying or ever changing the files."""
-        parts = (Part(source.location(part), part.days, part.dropped_days, True) for part in source.parts(table))
-        self.manifest.tables[table.name] = StoredTable.of(table, *parts)
+        stored = self.manifest.tables[table.name] = deepcopy(source.stored(table))
+        for part in (*stored.parts, *stored.updates):
+            part.path, part.adopted = source.location(part), True
 
     def append(self, table: Table, rows: DataFrame) -> Contents:
         """Add rows, which must keep the table's constraints among themselves.
 
         The caller answers for their keys being new to the table.
         """
-        folder = f"{table.name}/{uuid.uuid4().hex}"
-        rows = conform(table, rows)
-        by_day = table.day is not None and estimated_bytes(rows) > self._day_split_bytes
-        if by_day:
-            dated = rows.withColumn("on_day", F.expr(table.day)).hint("rebalance", "on_day")
-            dated.write.partitionBy("on_day").parquet(f"{self.root}/{folder}")
-        else:
-            rows.write.parquet(f"{self.root}/{folder}")
-
-        contents = verify(table, self._scan(table, [Part(folder)]))
-        if by_day:
-            parts = [Part(f"{folder}/on_day={day}", [day]) for day in contents.days]
-        else:
-            parts = [Part(folder, contents.days)] if contents.rows else []
+        parts, contents = self._write(table, rows)
         self.create(table).add(parts, contents.last_id)
         return contents
 
@@ -216,6 +154,22 @@ class Transaction(Snapshot):
         self.drop(table.name)
         return self.append(table, rows)
 
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Add rows, each in place of any stored row with its key.
+
+        A trickle of changes does not rewrite the table. They gather beside it for as long as they fit a
+        broadcast, so that readers apply them without a shuffle, and are then worked in.
+        """
+        if table.day:
+            raise ValueError(f"{table.name} is filed by day; replace whole days instead")
+        stored = self.create(table)
+        if stored.updates:
+            rows = overwrite_keys(self._scan(table, stored.updates, lineage=True), conform(table, rows), table.key)
+        stored.updates, _ = self._write(table, rows)
+        stored.last_id = None
+        if stored.updates and not fits_broadcast(self._scan(table, stored.updates)):
+            self.replace(table, self.read(table, lineage=True))
+
     def drop_days(self, table: Table, days: Collection[str]) -> None:
         """Remove the rows of some days without rewriting those of any other."""
         stored = self.create(table)
@@ -226,28 +180,45 @@ class Transaction(Snapshot):
     def last_id(self, table: Table) -> int:
         """Return the greatest key that the table has held, or 0. Adopted data is scanned for it once."""
         stored = self.create(table)
-        if stored.last_id is None and stored.parts:
+        if stored.last_id is None and (stored.parts or stored.updates):
             stored.last_id = self.read(table).agg(F.max(table.key[0])).first()[0]
         return stored.last_id or 0
 
     def commit(self) -> None:
-        """Publish all changes. Raises ``FileExistsError`` if another writer has committed meanwhile."""
-        self.manifest.version += 1
-        path = _manifest_path(self.root, self.manifest.version)
-        filesystem.publish_text(self.spark, path, json.dumps(asdict(self.manifest)))
-
+        """Publish all changes. Raises ``WriteConflict`` if another writer changed the same tables meanwhile."""
+        while True:
+            proposed = self._warehouse.snapshot().manifest.successor(self._base, self.manifest)
+            try:
+                filesystem.publish_text(self.spark, _manifest_path(self.root, proposed.version), proposed.to_json())
+            except FileExistsError:
+                continue
+            self.manifest = proposed
+            return
+
+    def _write(self, table: Table, rows: DataFrame) -> tuple[list[Part], Contents]:
+        """Write rows to a new folder, and check them as they lie there."""
+        folder = f"{table.name}/{uuid.uuid4().hex}"
+        rows = conform(table, rows)
+        by_day = table.day is not None and estimated_bytes(rows) > self._warehouse.day_split_bytes
+        if by_day:
+            dated = rows.withColumn("on_day", F.expr(table.day)).hint("rebalance", "on_day")
+            dated.write.partitionBy("on_day").parquet(f"{self.root}/{folder}")
+        else:
+            rows.write.parquet(f"{self.root}/{folder}")
 
-def _manifest_path(root: str, version: int) -> str:
-    return f"{root}/_versions/{version:012d}.json"
+        contents = verify(table, self._scan(table, [Part(folder)]))
+        if by_day:
+            return [Part(f"{folder}/on_day={day}", [day]) for day in contents.days], contents
+        return [Part(folder, contents.days)] if contents.rows else [], contents
 
 
 class Warehouse:
-    """The tables under one location. It is meant for one writer at a time and any number of readers."""
+    """The tables under one location. Writers may work side by side as long as they change different tables."""
 
     def __init__(self, spark: SparkSession, root: str, day_split_bytes: int = DAY_SPLIT_BYTES):
         self.spark = spark
         self.root = filesystem.qualified(spark, root)
-        self._day_split_bytes = day_split_bytes
+        self.day_split_bytes = day_split_bytes
 
     def version(self) -> int:
         """Return the newest version, or 0. Versions have no gaps, so a few probes find it."""
@@ -269,7 +240,7 @@ class Warehouse:
 
     def begin(self) -> Transaction:
         """Start a change that the caller commits, or simply abandons."""
-        return Transaction(self.snapshot(), self._day_split_bytes)
+        return Transaction(self)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:

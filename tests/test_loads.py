@@ -8,11 +8,11 @@ import pytest
 from playmart.plans.corrections import reload_day, replace_day_facts
 from playmart.plans.incremental import append_new_plays, merge_deliveries
 from playmart.plans.rebuild import rebuild, rebuild_catalog, rebuild_logs
+from playmart.plans.screening import open_logs
 from playmart.plans.strict import append_faultless_batches, load_faultless_files
 from playmart.reports.audience import most_active_users
 from playmart.reports.traffic import plays_by
 from playmart.schema import ARTISTS, REJECTS, SONGPLAY_BATCHES, SONGPLAYS, SONGS, STAR, TIME, USERS
-from playmart.sources.deliveries import open_logs
 from playmart.star.facts import find_song, match_exactly
 from playmart.warehouse.constraints import ConstraintViolation
 from playmart.warehouse.exports import open_star, working_copy

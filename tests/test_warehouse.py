@@ -1,6 +1,7 @@
 """Transactions, constraints, days and upkeep of the warehouse."""
 
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,10 +11,12 @@ from playmart.plans.reset import reset
 from playmart.plans.strict import bulk_append
 from playmart.quality.warehouse import check_warehouse
 from playmart.reports.adhoc import run_sql
-from playmart.schema import SONGPLAYS, SONGS, STAR, USERS, Table
+from playmart.schema import REJECTS, SONGPLAYS, SONGS, STAR, USERS, Table
+from playmart.session import run_together
 from playmart.warehouse.constraints import ConstraintViolation
 from playmart.warehouse.exports import working_copy
 from playmart.warehouse.maintenance import compact, unused_folders
+from playmart.warehouse.manifest import WriteConflict
 from playmart.warehouse.namespace import describe_namespace, drop_namespace, register_namespace, table_names
 from playmart.warehouse.store import Warehouse
 from tests.builders import frame, write_rows
@@ -56,11 +59,50 @@ def test_one_violation_rolls_back_every_table(spark, warehouse, users):
     assert warehouse.snapshot().read(SONGPLAYS).isEmpty()
 
 
-def test_the_second_of_two_writers_fails(warehouse):
-    first, second = warehouse.begin(), warehouse.begin()
-    first.commit()
-    with pytest.raises(FileExistsError):
-        second.commit()
+def test_writers_clash_only_over_the_same_keyed_table(spark, warehouse):
+    first, second, third = (warehouse.begin() for _ in range(3))
+    first.append(USERS, frame(spark, USERS, [ANN]))
+    second.append(SONGPLAYS, facts(spark, (1, 1)))
+    third.append(USERS, frame(spark, USERS, [ANN]))
+    for change in (first, second):
+        change.append(REJECTS, frame(spark, REJECTS, [{"source": "logs", "reason": "not_json"}]))
+        change.commit()
+    with pytest.raises(WriteConflict, match="users"):
+        third.commit()
+    assert [warehouse.snapshot().read(table).count() for table in (USERS, SONGPLAYS, REJECTS)] == [1, 1, 2]
+
+
+def test_no_commit_is_lost_when_many_race(spark, warehouse):
+    def leave_note(name: str) -> None:
+        with warehouse.transaction() as change:
+            change.manifest.notes[name] = "done"
+
+    run_together(spark, {name: partial(leave_note, name) for name in "abcdefgh"})
+    assert sorted(warehouse.snapshot().manifest.notes) == list("abcdefgh")
+
+
+def test_upserts_spare_the_stored_files_until_they_outgrow_a_broadcast(spark, warehouse, request):
+    paying_ann, cy = (*ANN[:4], "paid"), (3, "Cy", "Fox", None, None)
+
+    def upsert(*users):
+        with warehouse.transaction() as change:
+            change.upsert(USERS, frame(spark, USERS, users))
+        return warehouse.snapshot()
+
+    append(warehouse, USERS, frame(spark, USERS, [ANN, BO]))
+    original = warehouse.snapshot().parts(USERS)
+    upsert((*ANN[:4], None), cy)
+    star = upsert(paying_ann)
+    assert star.parts(USERS) == original
+    register_namespace(star, "upserted")
+    copied = working_copy(spark, warehouse.root, USERS).snapshot()
+    for users in (star.read(USERS), star.read_as_stored(USERS), copied.read(USERS), spark.table("upserted.users")):
+        assert_rows(users, [paying_ann, BO, cy])
+
+    request.getfixturevalue("as_if_large")
+    star = upsert(ANN)
+    assert not star.stored(USERS).updates
+    assert_rows(star.read(USERS), [ANN, BO, cy])
 
 
 def test_the_newest_version_is_always_found(warehouse):
