@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions.nulls import all_present
 from playmart.functions.times import HOUR, epoch_millis, floor_to
-from playmart.operators.graph import bipartite_communities, page_rank
+from playmart.operators.communities import bipartite_communities
+from playmart.operators.graph import page_rank
 from playmart.operators.joins import skew_join
 from playmart.operators.keyed import union_all
 from playmart.operators.ordered import with_following

@@ -89,48 +89,3 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
             return ranks.select("node", (rank / (total or 1.0)).alias("score"))
         # The total is what converges slowest, so it is set to the value that the solution must have.
         ranks = ranks.withColumn("rank", rank * (size / (total - damping * passed_on)))
-
-
-def _join_best_community(edges: DataFrame, voters: DataFrame, sides: tuple[str, str], hot: HotKeys) -> DataFrame:
-    """Move each node of one side to the community that it has most links to, beyond what chance gives."""
-    voter, mover = sides
-    volumes = voters.groupBy("community").agg(F.sum("degree").alias("volume"))
-    ballots = skew_join(voters.select(voter, "community"), volumes, ["community"])
-    gain = F.col("count") - F.col("degree") * F.col("volume") / F.col("edges")
-    return (
-        skew_join(edges, ballots, [voter], counted_on=hot)
-        .groupBy(mover, F.col(f"{mover}_degree").alias("degree"), "community", "volume", "edges")
-        .count()
-        .groupBy(mover, "degree")
-        .agg(F.max(F.struct(gain.alias("gain"), "community")).alias("best"))
-        .select(mover, "degree", "best.*")
-    )
-
-
-def bipartite_communities(edges: DataFrame, max_passes: int = 10, min_improvement: float = 0.02) -> DataFrame:
-    """Group the items that the same owners have. Edges are distinct pairs of ``owner`` and ``item``.
-
-    Returns each ``item`` with its ``degree`` and its ``community``, which is named by an item id.
-
-    Owners and items take turns to join the community that most raises bipartite modularity (Barber and
-    Clark, "Detecting network communities by propagating labels under constraints", 2009). Only the edges
-    themselves are joined, never the pairs of items that one owner has. Passes end when modularity gains
-    less than ``min_improvement``.
-    """
-    linked = edges
-    for side in ("owner", "item"):
-        degrees = edges.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
-        linked = skew_join(linked, degrees, [side], counted_on=edges)
-    edge_count = edges.count()
-    linked = materialize(linked, "edges").withColumn("edges", F.lit(float(edge_count)))
-    hot = {side: HotKeys.count(edges, [side]) for side in ("owner", "item")}
-
-    items = edges.groupBy("item").agg(F.count("*").alias("degree")).withColumn("community", F.col("item"))
-    gained = 0.0
-    for _ in range(max_passes):
-        owners = materialize(_join_best_community(linked, items, ("item", "owner"), hot["item"]), "owners")
-        items = materialize(_join_best_community(linked, owners, ("owner", "item"), hot["owner"]), "items")
-        before, gained = gained, items.agg(F.sum("gain")).first()[0] or 0.0
-        if gained - before <= min_improvement * edge_count:
-            break
-    return items.select("item", "degree", "community")

@@ -30,7 +30,7 @@ def _sort_key(row: tuple) -> tuple:
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """Return the rows as tuples, in a fixed order."""
-    return sorted(map(tuple, frame.select(*(columns or frame.columns)).collect()), key=_sort_key)
+    return sorted(map(tuple, frame.select(*(columns or "*")).collect()), key=_sort_key)
 
 
 def assert_rows(frame: DataFrame, expected: list[tuple]) -> None:

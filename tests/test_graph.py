@@ -6,7 +6,8 @@ from random import Random
 import numpy as np
 import pytest
 
-from playmart.operators.graph import bipartite_communities, connected_components, page_rank
+from playmart.operators.communities import bipartite_communities
+from playmart.operators.graph import connected_components, page_rank
 from tests.builders import frame
 
 
@@ -59,3 +60,11 @@ def test_communities_are_recovered_although_everyone_shares_one_item(spark):
     edges = [(owner, item) for owner in range(100) for item in [*random.sample(scenes[owner % 5], 5), 99]]
     found = bipartite_communities(frame(spark, "owner bigint, item bigint", edges))
     assert partition(found.where("item != 99").select("item", "community").collect()) == set(map(frozenset, scenes))
+
+
+def test_large_sparse_communities_do_not_stay_in_fragments(spark):
+    random = Random(3)
+    scenes = [list(range(start, start + 40)) for start in range(0, 320, 40)]
+    edges = [(owner, item) for owner in range(400) for item in random.sample(scenes[owner % 8], 8)]
+    found = bipartite_communities(frame(spark, "owner bigint, item bigint", edges))
+    assert partition(found.select("item", "community").collect()) == set(map(frozenset, scenes))
