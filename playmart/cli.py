@@ -22,8 +22,10 @@ from playmart.session import build_session
 from playmart.sources.database import Database
 from playmart.star.facts import MATCHERS
 from playmart.streaming import arrivals, dedup, live, loads
+from playmart.warehouse.constraints import ConstraintViolation
 from playmart.warehouse.exports import open_star
 from playmart.warehouse.maintenance import compact, unused_folders
+from playmart.warehouse.manifest import WriteConflict
 from playmart.warehouse.namespace import register_namespace
 from playmart.warehouse.store import Warehouse
 
@@ -38,7 +40,7 @@ EVENT_STREAMS = {
     "trending-songs": live.follow_trending_songs,
     "listening-sessions": live.follow_listening_sessions,
 }
-APPENDED_TABLES = (*STAR, REJECTS, dedup.DISTINCT_EVENTS, live.SONG_COUNTS)
+STREAM_TABLES = (dedup.DISTINCT_EVENTS, live.SONG_COUNTS, live.TRENDING_SONGS, live.LISTENING_SESSIONS)
 
 
 def _warehouse(args: Arguments) -> Warehouse:
@@ -151,7 +153,7 @@ def _publish(args: Arguments) -> None:
 def _compact(args: Arguments) -> None:
     """Merge the small files of many loads, and list the folders that are no longer read."""
     warehouse = _warehouse(args)
-    for table in APPENDED_TABLES:
+    for table in (*STAR, REJECTS, *STREAM_TABLES):
         compact(warehouse, table)
     print(*unused_folders(warehouse.snapshot()), sep="\n")
 
@@ -227,6 +229,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("playmart").setLevel(logging.INFO)
-    with scratch_scope():
-        return args.handler(args) or 0
+    log = logging.getLogger("playmart")
+    log.setLevel(logging.INFO)
+    try:
+        with scratch_scope():
+            return args.handler(args) or 0
+    except (ConstraintViolation, WriteConflict) as refusal:
+        log.error("%s", refusal)
+        return 1

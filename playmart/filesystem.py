@@ -68,9 +68,8 @@ class FreshFolder:
     """A folder under a new random name. It is the only kind that the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self._spark = spark
         self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self._storage, self._location = _resolve(spark, self.path)
 
     def remove(self) -> None:
-        storage, location = _resolve(self._spark, self.path)
-        storage.delete(location, True)
+        self._storage.delete(self._location, True)

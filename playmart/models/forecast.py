@@ -20,7 +20,7 @@ HALF_LIFE_DAYS = 42
 # Days with less than this share of a typical day's plays are strays or outages, not history.
 MIN_DAY_SHARE = 0.1
 
-# Pulls the trend towards zero while there are only a few weeks to judge it by; in days squared.
+# Pulls the trend towards zero while there are only a few weeks to go by; in days squared.
 TREND_DAMPING = 350.0
 
 # The part of an hour's share that comes from its own weekday; the rest is pooled over all weekdays.
@@ -58,7 +58,7 @@ def _daily_levels(history: DataFrame) -> DataFrame:
 def forecast_week(events: DataFrame, first_day: date) -> DataFrame:
     """Forecast the plays of each hour in the week from ``first_day``, using only earlier plays.
 
-    The hour's ``actual`` plays and those of ``last_week`` stand beside the forecast to judge it by.
+    The hour's ``actual`` plays and those of ``last_week`` stand beside the forecast for comparison.
     """
     # Hours, days and weekdays are counted from the start of the forecast, so the past is negative.
     start, offset, plays = midnight_millis(first_day), F.col("offset"), F.col("plays")

@@ -94,7 +94,11 @@ def skew_join(
     return rows.join(lookup.withColumnsRenamed(renamed), conditions, how).drop("_salt", *renamed.values())
 
 
-def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], where: Column) -> DataFrame:
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], where: Column | None = None) -> DataFrame:
     """Inner-join two sides that may both repeat a key, spreading each key by the pairs it has to test."""
-    hot = HotKeys({}) if fits_broadcast(right) else HotKeys.count(left, keys, partners=right)
-    return skew_join(left, right, keys, where=where, counted_on=hot)
+    if not fits_broadcast(right):
+        return skew_join(left, right, keys, where=where, counted_on=HotKeys.count(left, keys, partners=right))
+    if fits_broadcast(left):
+        # Few rows can still make many pairs, so they are not left in the few tasks that their size calls for.
+        left = left.repartition(shuffle_partitions(left.sparkSession), *left.columns)
+    return skew_join(left, F.broadcast(right), keys, where=where)

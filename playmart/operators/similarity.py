@@ -11,6 +11,16 @@ from playmart.operators.ordered import with_position
 from playmart.scratch import materialize
 
 
+def _bit_for(value: Column) -> Column:
+    """One of 64 bits. XORed over two collections, these differ in no more places than the collections do."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(value), F.lit(64)))
+
+
+def _letter_parity(text: str) -> Column:
+    letters = F.array_remove(F.split(text, ""), "")
+    return F.aggregate(letters, F.lit(0).cast("bigint"), lambda bits, letter: bits.bitwiseXOR(_bit_for(letter)))
+
+
 def _with_segments(rows: DataFrame, text: str, segments: int, cuts: Iterable[tuple[int, int, int]]) -> DataFrame:
     """Repeat each row with the hash of each cut of its text.
 
@@ -43,9 +53,13 @@ def near_texts(left: DataFrame, right: DataFrame, keys: Sequence[str], texts: tu
         for shift in range(-number, number + 1)
         if abs(growth - shift) <= edits - number
     ]
+    left = _with_segments(left.withColumn("_asked_bits", _letter_parity(asked)), asked, segments, sought)
+    right = _with_segments(right.withColumn("_known_bits", _letter_parity(known)), known, segments, kept)
+    # An edit flips at most two bits, which spares most texts with a mere prefix in common the full test.
+    plausible = F.bit_count(F.col("_asked_bits").bitwiseXOR(F.col("_known_bits"))) <= 2 * edits
     distance = F.levenshtein(asked, known, edits)
-    sides = _with_segments(left, asked, segments, sought), _with_segments(right, known, segments, kept)
-    return pair_join(*sides, [*keys, "_segment"], distance >= 0).drop("_segment").withColumn("distance", distance)
+    joined = pair_join(left, right, [*keys, "_segment"], plausible & (distance >= 0))
+    return joined.drop("_segment", "_asked_bits", "_known_bits").withColumn("distance", distance)
 
 
 def _at_least(count: Column, share: Fraction, of: Column) -> Column:
@@ -54,8 +68,8 @@ def _at_least(count: Column, share: Fraction, of: Column) -> Column:
 
 def _candidate_sets(members: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
     """List the pairs of a smaller and a larger set that no cheap bound can rule out."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("item"), F.lit(64)))
-    profiles = members.groupBy("owner").agg(F.count("*").alias("size"), F.bit_xor(bit).alias("bitmap"))
+    bitmap = F.bit_xor(_bit_for(F.col("item"))).alias("bitmap")
+    profiles = members.groupBy("owner").agg(F.count("*").alias("size"), bitmap)
     by_rarity = skew_join(members, members.groupBy("item").agg(F.count("*").alias("owners")), ["item"])
     ranked = with_position(by_rarity, ["owner"], ["owners", "item"])
     ranked = skew_join(ranked, profiles.where(F.col("size") >= min_size), ["owner"], counted_on=members)
@@ -94,7 +108,7 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     candidates = materialize(_candidate_sets(members, threshold, min_size), "candidates")
     shared, either = F.col("count"), F.col("sizes") - F.col("count")
     return (
-        pair_join(members, candidates, ["owner"], F.lit(True))
+        pair_join(members, candidates, ["owner"])
         .join(members.withColumnRenamed("owner", "other"), ["other", "item"], "left_semi")
         .groupBy("owner", "other", "sizes")
         .count()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.events import EVENT_COLUMN_NAMES
-from playmart.plans.screening import judge_log_lines
+from playmart.plans.screening import check_log_lines
 from playmart.schema import ARRIVAL, LOG_EVENTS, LOG_LINES, SONG_FILES, SONG_RECORDS
 from playmart.scratch import scratch_path, scratch_scope, write_table
 from playmart.sources.files import JSON_SUFFIX, read_files, read_lines
@@ -28,7 +28,7 @@ def land_log_events(spark: SparkSession, source: str, target: str) -> DataFrame:
 def quarantine(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Write the log lines at ``source`` that would fail a load to a new table, with the reason."""
     with scratch_scope():
-        faulty = read_lines(spark, source, JSON_SUFFIX, judge_log_lines).where(F.col("fault").isNotNull())
+        faulty = read_lines(spark, source, JSON_SUFFIX, check_log_lines).where(F.col("fault").isNotNull())
         return write_table(faulty.select(*ARRIVAL, F.col("fault").alias("reason"), "line").hint("rebalance"), target)
 
 

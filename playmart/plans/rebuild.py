@@ -8,7 +8,18 @@ from playmart.plans.reporting import LoadReport, Writes, loading, write_delivery
 from playmart.plans.reset import reset
 from playmart.plans.screening import Delivery, open_catalog, open_logs
 from playmart.reports.overview import count_rows
-from playmart.schema import ARTISTS, LOG_EVENTS, LOG_LINES, SONG_FILES, SONG_RECORDS, SONGPLAYS, SONGS, TIME, USERS
+from playmart.schema import (
+    ARRIVAL,
+    ARTISTS,
+    LOG_EVENTS,
+    LOG_LINES,
+    SONG_FILES,
+    SONG_RECORDS,
+    SONGPLAYS,
+    SONGS,
+    TIME,
+    USERS,
+)
 from playmart.scratch import materialize, scratch_scope
 from playmart.session import run_together
 from playmart.sources.tables import table_path
@@ -26,9 +37,9 @@ LOG_SOURCE = "log_source"
 
 
 def _refuse_faults(delivery: Delivery) -> None:
-    if fault := delivery.rejected.select("file_path", "line_no", "reason").first():
+    if fault := delivery.rejected.select(*ARRIVAL, "reason").orderBy(*ARRIVAL).first():
         place = fault.file_path if fault.line_no is None else f"{fault.file_path}, line {fault.line_no}"
-        raise ConstraintViolation(f"{place}: {fault.reason}")
+        raise ConstraintViolation(f"{delivery.rejected.count()} faulty rows; the first is {place}: {fault.reason}")
 
 
 def log_table_writes(change: Transaction, plays: DataFrame, match: Matcher = match_loosely) -> Writes:

@@ -46,8 +46,8 @@ def keep_rejects(change: Transaction, rejected: DataFrame) -> int:
 
 def write_delivery(change: Transaction, source: str, delivery: Delivery, writes: Writes) -> LoadReport:
     """Run a delivery's table writes side by side, keep its rejects and count its files."""
-    bookkeeping = {"files": delivery.files.count, "rejected": lambda: keep_rejects(change, delivery.rejected)}
+    bookkeeping = {"files": delivery.count_files, "rejected": lambda: keep_rejects(change, delivery.rejected)}
     done = run_together(change.spark, {**writes, **bookkeeping})
     report = LoadReport(source, done.pop("files"), done.pop("rejected"), done)
-    log.info("Found %d %s files and set %d rows aside", report.files, source, report.rejected)
+    log.info("Found %d files of the %s and set %d rows aside", report.files, source, report.rejected)
     return report

@@ -3,17 +3,26 @@
 Raw text is parsed once, into scratch, and every line is parsed, so that no broken one hides behind a filter.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.events import play_fault
 from playmart.functions.nulls import all_present, first_missing
-from playmart.schema import ARRIVAL, EVENT_FIELDS, PLAY_FIELDS, RECORD_FIELDS, SONGPLAYS
+from playmart.schema import EVENT_FIELDS, PLAY_FIELDS, RECORD_FIELDS, SONGPLAYS
 from playmart.scratch import materialize
 from playmart.sources.delimited import parse_delimited
-from playmart.sources.files import JSON_SUFFIX, is_landed, read_files, stage_lines
+from playmart.sources.files import (
+    JSON_SUFFIX,
+    Parser,
+    count_listed_files,
+    is_landed,
+    number_lines,
+    read_files,
+    read_lines,
+    scan_blocks,
+)
 from playmart.sources.json_records import BLANK, parse_log_lines, parse_song_files
 from playmart.star.catalog import NEEDED_RECORD_FIELDS, complete_records
 from playmart.star.plays import valid_plays
@@ -21,11 +30,18 @@ from playmart.star.plays import valid_plays
 
 @dataclass(frozen=True)
 class Delivery:
-    """The ``accepted`` rows, the ``rejected`` ones as the rejects table holds them, and their ``files``."""
+    """The ``accepted`` rows, the ``rejected`` ones as the rejects table holds them, and their ``files``.
+
+    A folder's number of ``listed_files`` is known from its listing, and includes files too empty for a row.
+    """
 
     accepted: DataFrame
     rejected: DataFrame
     files: DataFrame
+    listed_files: int | None = None
+
+    def count_files(self) -> int:
+        return self.files.count() if self.listed_files is None else self.listed_files
 
 
 def _delivery(source: str, rows: DataFrame, accepted: DataFrame, reason: Column, content: Column) -> Delivery:
@@ -37,27 +53,27 @@ def _delivery(source: str, rows: DataFrame, accepted: DataFrame, reason: Column,
     return Delivery(accepted, rejected, rows.select("file_path").distinct())
 
 
-def _judged(parsed: DataFrame, text_column: str, *other_faults: Column) -> DataFrame:
+def _with_faults(parsed: DataFrame, text_column: str, *other_faults: Column) -> DataFrame:
     """Complete the ``fault`` of parsed rows, and keep the raw text of the faulty ones only."""
-    judged = parsed.withColumn("fault", F.coalesce("fault", *other_faults))
-    return judged.withColumn(text_column, F.when(F.col("fault").isNotNull(), F.col(text_column)))
+    checked = parsed.withColumn("fault", F.coalesce("fault", *other_faults))
+    return checked.withColumn(text_column, F.when(F.col("fault").isNotNull(), F.col(text_column)))
 
 
-def _faultless(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("fault").isNull())
+def _faultless(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("fault").isNull())
 
 
-def judge_log_lines(lines: DataFrame) -> DataFrame:
+def check_log_lines(lines: DataFrame) -> DataFrame:
     """Parse log lines and name the first ``fault`` of each: not_json, wrong_type, bad_time or bad_user.
 
     A blank line is no fault; it just has no page.
     """
     parsed = parse_log_lines(lines).withColumn("fault", F.nullif(F.col("fault"), F.lit(BLANK)))
-    return _judged(parsed, "line", play_fault())
+    return _with_faults(parsed, "line", play_fault())
 
 
-def _judge_transfer_lines(lines: DataFrame) -> DataFrame:
-    return _judged(parse_delimited(lines, PLAY_FIELDS, required=("start_time", "user_id")), "line")
+def _check_transfer_lines(lines: DataFrame) -> DataFrame:
+    return _with_faults(parse_delimited(lines, PLAY_FIELDS, required=("start_time", "user_id")), "line")
 
 
 def screen_song_records(records: DataFrame) -> Delivery:
@@ -68,9 +84,10 @@ def screen_song_records(records: DataFrame) -> Delivery:
 
 def screen_song_files(files: DataFrame) -> Delivery:
     """Accept the ``.json`` files that are sound and complete."""
-    judged = materialize(_judged(parse_song_files(files), "content", first_missing(*NEEDED_RECORD_FIELDS)), "catalog")
-    records = _faultless(judged).select("file_path", *RECORD_FIELDS)
-    return _delivery("catalog", judged, records, F.col("fault"), F.col("content"))
+    checked = _with_faults(parse_song_files(files), "content", first_missing(*NEEDED_RECORD_FIELDS))
+    checked = materialize(checked, "catalog")
+    records = _faultless(checked).select("file_path", *RECORD_FIELDS)
+    return _delivery("catalog", checked, records, F.col("fault"), F.col("content"))
 
 
 def screen_log_events(events: DataFrame) -> Delivery:
@@ -85,23 +102,32 @@ def screen_facts(offered: DataFrame) -> Delivery:
     return _delivery("facts", placed, offered.where(all_present(*SONGPLAYS.required)), reason, content)
 
 
+def _open_lines(spark: SparkSession, name: str, source: str, suffix: str, check: Parser) -> Delivery:
+    """Check every line once, into scratch, and accept the faultless ones."""
+    if is_landed(source):
+        checked, listed = materialize(read_lines(spark, source, suffix, check), name), None
+    else:
+        blocks = scan_blocks(spark.read, source, suffix)
+        checked, listed = number_lines(check(blocks)), count_listed_files(blocks)
+    return replace(_delivery(name, checked, _faultless(checked), F.col("fault"), F.col("line")), listed_files=listed)
+
+
 def open_catalog(spark: SparkSession, source: str) -> Delivery:
     """Screen a folder tree of song files, or a ``.parquet`` table of such files or of parsed records."""
     if is_landed(source) and "content" not in (records := spark.read.parquet(source)).columns:
         return screen_song_records(records)
-    return screen_song_files(read_files(spark, source, JSON_SUFFIX))
+    files = read_files(spark, source, JSON_SUFFIX)
+    return replace(screen_song_files(files), listed_files=None if is_landed(source) else count_listed_files(files))
 
 
 def open_logs(spark: SparkSession, source: str) -> Delivery:
     """Screen a folder tree of log files, or a ``.parquet`` table of their lines or of parsed events."""
     if is_landed(source) and "line" not in (events := spark.read.parquet(source)).columns:
         return screen_log_events(events)
-    judged = stage_lines(spark, source, JSON_SUFFIX, judge_log_lines)
-    return _delivery("logs", judged, valid_plays(_faultless(judged)), F.col("fault"), F.col("line"))
+    delivery = _open_lines(spark, "logs", source, JSON_SUFFIX, check_log_lines)
+    return replace(delivery, accepted=valid_plays(delivery.accepted))
 
 
 def open_transfer(spark: SparkSession, source: str) -> Delivery:
     """Screen a folder of delimited plays, or a ``.parquet`` table of their lines."""
-    judged = stage_lines(spark, source, "", _judge_transfer_lines)
-    plays = _faultless(judged).select(*ARRIVAL, *PLAY_FIELDS)
-    return _delivery("transfer", judged, plays, F.col("fault"), F.col("line"))
+    return _open_lines(spark, "transfer", source, "", _check_transfer_lines)

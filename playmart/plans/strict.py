@@ -1,6 +1,6 @@
 """Loads that take each delivery whole or refuse it whole.
 
-All deliveries are judged in one pass and the good ones are committed together, so a million files cost no
+All deliveries are assessed in one pass and the good ones are committed together, so a million files cost no
 more jobs than one does.
 """
 
@@ -43,7 +43,7 @@ BATCH_VERDICTS = Table(
 )
 
 
-def judge_log_files(delivery: Delivery) -> DataFrame:
+def assess_log_files(delivery: Delivery) -> DataFrame:
     """Count each file's plays and faults. A single fault marks the file as ``rolled_back``."""
     outcomes = union_all(
         [
@@ -70,7 +70,7 @@ def load_faultless_files(warehouse: Warehouse, source: str) -> DataFrame:
     """
     with loading(warehouse, "logs") as change:
         delivery = open_logs(warehouse.spark, source)
-        change.replace(FILE_VERDICTS, judge_log_files(delivery))
+        change.replace(FILE_VERDICTS, assess_log_files(delivery))
         refused = change.read(FILE_VERDICTS).where(F.col("status") == "rolled_back").select("file_path")
         plays = skew_join(delivery.accepted, refused, ["file_path"], "left_anti")
         write_delivery(change, "logs", delivery, log_table_writes(change, plays))
@@ -80,7 +80,7 @@ def load_faultless_files(warehouse: Warehouse, source: str) -> DataFrame:
     return star.read(FILE_VERDICTS).join(stored, "file_path", "left").fillna({"facts_stored": 0})
 
 
-def judge_fact_batches(offered: DataFrame, stored: DataFrame) -> DataFrame:
+def assess_fact_batches(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """Count each batch's incomplete rows and its rows whose id is stored or offered more than once."""
     ids = offered.where(all_present("songplay_id")).groupBy("songplay_id").count()
     clashes = (
@@ -111,7 +111,7 @@ def judge_fact_batches(offered: DataFrame, stored: DataFrame) -> DataFrame:
 def append_faultless_batches(warehouse: Warehouse, offered: DataFrame) -> DataFrame:
     """Append those batches of ready-made facts that break no constraint, and return every batch's verdict."""
     with loading(warehouse, "facts") as change:
-        change.replace(BATCH_VERDICTS, judge_fact_batches(offered, change.read(SONGPLAYS)))
+        change.replace(BATCH_VERDICTS, assess_fact_batches(offered, change.read(SONGPLAYS)))
         refused = change.read(BATCH_VERDICTS).where(F.col("status") == "refused").select("batch_id")
         change.append(SONGPLAYS, skew_join(offered, refused, ["batch_id"], "left_anti"))
     return warehouse.snapshot().read(BATCH_VERDICTS)

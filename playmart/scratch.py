@@ -1,16 +1,26 @@
 """Intermediate tables, kept on shared storage so that they outlive any executor."""
 
+import atexit
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.filesystem import FreshFolder
 from playmart.session import is_single_process
 
-_scope_folders: ContextVar[list[FreshFolder] | None] = ContextVar("scope_folders", default=None)
+_unscoped_folders: list[FreshFolder] = []
+_scope_folders: ContextVar[list[FreshFolder]] = ContextVar("scope_folders", default=_unscoped_folders)
+
+
+@atexit.register
+def _remove_unscoped_folders() -> None:
+    with suppress(Py4JError, OSError):
+        for folder in _unscoped_folders:
+            folder.remove()
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -31,9 +41,7 @@ def scratch_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Return an unused path in the scratch area."""
     folder = FreshFolder(spark, scratch_root(spark), f"playmart-{label}")
-    scope = _scope_folders.get()
-    if scope is not None:
-        scope.append(folder)
+    _scope_folders.get().append(folder)
     return folder.path
 
 
@@ -41,7 +49,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def scratch_scope() -> Iterator[None]:
     """Remove, on leaving the block, the scratch folders that were made inside it.
 
-    Outside any scope they stay, because the lazy result of a job may still read from them.
+    Those made outside any scope stay until the program ends, because a job's lazy result may read from them.
     """
     folders: list[FreshFolder] = []
     token = _scope_folders.set(folders)

@@ -16,6 +16,8 @@ T = TypeVar("T")
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Plays need not be sorted to meet a catalog whose shuffle partitions turn out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Loads and iterations run many short queries; these three make planning and compiling them cheaper.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

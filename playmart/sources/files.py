@@ -32,7 +32,7 @@ def _file_path() -> Column:
 def scan_whole_files(reader: Reader, root: str, suffix: str = "") -> DataFrame:
     """Give ``file_path`` and ``content`` for each file at any depth; Spark packs many into one task.
 
-    Like every Spark source, this passes over files of zero bytes and names starting with ``_`` or ``.``.
+    As in every Spark source, files of zero bytes give no row and names starting with ``_`` or ``.`` are hidden.
     """
     files = reader.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
     return files.select(_file_path(), F.col("value").alias("content"))
@@ -65,6 +65,11 @@ def number_lines(blocks: DataFrame) -> DataFrame:
     )
 
 
+def count_listed_files(scan: DataFrame) -> int:
+    """Count the files that a scan has found, those of zero bytes included, without fetching their names."""
+    return len(scan._jdf.inputFiles())
+
+
 def is_landed(source: str) -> bool:
     """Tell a Parquet table of delivered rows from a folder tree of the delivered files themselves."""
     return source.rstrip("/").endswith(".parquet")
@@ -95,9 +100,3 @@ def read_lines(spark: SparkSession, source: str, suffix: str = "", parse: Parser
     if is_landed(source):
         return parse(_read_landed_text(spark, source, LOG_LINES))
     return number_lines(parse(scan_blocks(spark.read, source, suffix)))
-
-
-def stage_lines(spark: SparkSession, source: str, suffix: str, parse: Parser) -> DataFrame:
-    """Like ``read_lines``, but the parsed lines always lie in scratch and can be read many times."""
-    lines = read_lines(spark, source, suffix, parse)
-    return materialize(lines, "lines") if is_landed(source) else lines

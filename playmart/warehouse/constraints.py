@@ -15,10 +15,10 @@ class ConstraintViolation(ValueError):
 
 @dataclass(frozen=True)
 class Contents:
-    """What a write holds: its number of rows, their days, and the greatest key if keys are numbers."""
+    """What a write holds: its number of rows, that of each day, and the greatest key if keys are numbers."""
 
     rows: int
-    days: list[str]
+    days: dict[str, int]
     last_id: int | None
 
 
@@ -80,6 +80,6 @@ def verify(table: Table, rows: DataFrame) -> Contents:
         )
     return Contents(
         rows=sum(day.rows for day in per_day),
-        days=sorted(day["_day"] for day in per_day if table.day),
+        days=dict(sorted((day["_day"], day.rows) for day in per_day if table.day)),
         last_id=max((day.last_id for day in per_day), default=None) if numeric_key else None,
     )

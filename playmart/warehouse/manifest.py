@@ -14,12 +14,13 @@ class WriteConflict(RuntimeError):
 
 @dataclass
 class Part:
-    """A folder of rows. ``days`` lists the days in it, if known; readers skip its ``dropped_days``.
+    """A folder with its number of ``rows`` and their ``days``, if known. Readers skip its ``dropped_days``.
 
     The path is relative to the warehouse, unless the folder was ``adopted`` from elsewhere.
     """
 
     path: str
+    rows: int | None = None
     days: list[str] | None = None
     dropped_days: list[str] = field(default_factory=list)
     adopted: bool = False

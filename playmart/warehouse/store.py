@@ -170,6 +170,12 @@ class Transaction(Snapshot):
         if stored.updates and not fits_broadcast(self._scan(table, stored.updates)):
             self.replace(table, self.read(table, lineage=True))
 
+    def rewrite(self, table: Table, parts: list[Part]) -> None:
+        """Put the rows of some of a table's folders into well-sized new files."""
+        stored, paths = self.create(table), {part.path for part in parts}
+        written, _ = self._write(table, self._scan(table, parts, lineage=True).hint("rebalance"))
+        stored.parts = [part for part in stored.parts if part.path not in paths] + written
+
     def drop_days(self, table: Table, days: Collection[str]) -> None:
         """Remove the rows of some days without rewriting those of any other."""
         stored = self.create(table)
@@ -208,8 +214,8 @@ class Transaction(Snapshot):
 
         contents = verify(table, self._scan(table, [Part(folder)]))
         if by_day:
-            return [Part(f"{folder}/on_day={day}", [day]) for day in contents.days], contents
-        return [Part(folder, contents.days)] if contents.rows else [], contents
+            return [Part(f"{folder}/on_day={day}", count, [day]) for day, count in contents.days.items()], contents
+        return [Part(folder, contents.rows, list(contents.days))] if contents.rows else [], contents
 
 
 class Warehouse:

@@ -2,7 +2,7 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from playmart.operators import joins
 from playmart.session import build_session
@@ -20,7 +20,7 @@ def spark() -> SparkSession:
     session = build_session(
         "playmart-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": ZONE,
             "spark.sql.ui.explainMode": "simple",
@@ -67,3 +67,16 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Collect the frames that a job writes on its way to the result."""
+    frames, make_writer = [], DataFrameWriter.__init__
+
+    def record(writer: DataFrameWriter, rows: DataFrame) -> None:
+        frames.append(rows)
+        make_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return frames

@@ -19,6 +19,6 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
-def scaling_faults(rows: DataFrame) -> list[str]:
-    plan = plan_of(rows)
+def scaling_faults(*frames: DataFrame) -> list[str]:
+    plan = "".join(map(plan_of, frames))
     return [fault for fault, pattern in _DOES_NOT_SCALE.items() if re.search(pattern, plan)]

@@ -30,6 +30,17 @@ def test_exported_tables_can_be_adopted_and_streamed_into(spark, small_dir, tmp_
     assert_matches_sql(spark.read.parquet(report), "stream_upsert_users", small_dir)
 
 
+def test_a_refused_load_exits_with_its_reason(spark, tmp_path, caplog):
+    write_lines(tmp_path / "logs/a.json", play(userId="guest"))
+    assert main(["load-logs", str(tmp_path / "warehouse"), str(tmp_path / "logs"), "--strict"]) == 1
+    assert "line 1: bad_user" in caplog.text
+
+
+def test_a_job_takes_settings(spark, small_dir, tmp_path):
+    main(["run", "busiest_hours", small_dir, "--set", "limit=3", "--output", str(tmp_path / "report")])
+    assert spark.read.parquet(str(tmp_path / "report")).count() == 3
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

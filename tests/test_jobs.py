@@ -1,9 +1,8 @@
-"""Every job that SQL can state, against that SQL."""
+"""Every job from end to end, against SQL wherever SQL can state its result."""
 
 import json
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
 
 from playmart.jobs import JOBS
 from playmart.schema import STAR
@@ -13,19 +12,6 @@ from tests.plans import scaling_faults
 STATED = [name for name in JOBS if name in SQL]
 
 
-@pytest.fixture
-def written(monkeypatch) -> list[DataFrame]:
-    """Collect the frames that a job writes on its way to the result."""
-    frames, make_writer = [], DataFrameWriter.__init__
-
-    def record(writer: DataFrameWriter, rows: DataFrame) -> None:
-        frames.append(rows)
-        make_writer(writer, rows)
-
-    monkeypatch.setattr(DataFrameWriter, "__init__", record)
-    return frames
-
-
 @pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_sql(spark, small_dir, name):
     assert_matches_sql(JOBS[name](spark, small_dir), name, small_dir)
@@ -35,8 +21,16 @@ def test_job_matches_its_sql(spark, small_dir, name):
 @pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_sql_on_awkward_rows_with_plans_that_scale(spark, awkward_dir, written, name):
     result = JOBS[name](spark, awkward_dir)
+    assert scaling_faults(*written, result) == []
     assert_matches_sql(result, name, awkward_dir)
-    assert [fault for rows in (*written, result) for fault in scaling_faults(rows)] == []
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in SQL])
+def test_job_without_sql_takes_awkward_rows_with_plans_that_scale(spark, awkward_dir, written, name):
+    result = JOBS[name](spark, awkward_dir)
+    assert scaling_faults(*written, result) == []
+    rows = result.collect()
+    assert rows and not any(value is None or value != value for row in rows for value in row)
 
 
 def test_previewed_rows_have_every_column_even_where_it_is_null(spark, awkward_dir):

@@ -4,6 +4,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from playmart.plans.corrections import reload_day, replace_day_facts
 from playmart.plans.incremental import append_new_plays, merge_deliveries
@@ -12,12 +13,13 @@ from playmart.plans.screening import open_logs
 from playmart.plans.strict import append_faultless_batches, load_faultless_files
 from playmart.reports.audience import most_active_users
 from playmart.reports.traffic import plays_by
-from playmart.schema import ARTISTS, REJECTS, SONGPLAY_BATCHES, SONGPLAYS, SONGS, STAR, TIME, USERS
+from playmart.schema import ARTISTS, LOG_EVENTS, REJECTS, SONGPLAY_BATCHES, SONGPLAYS, SONGS, STAR, TIME, USERS
 from playmart.star.facts import find_song, match_exactly
+from playmart.star.plays import valid_plays
 from playmart.warehouse.constraints import ConstraintViolation
 from playmart.warehouse.exports import open_star, working_copy
 from playmart.warehouse.store import Warehouse
-from tests.builders import frame, millis, play, record, write_lines
+from tests.builders import frame, in_file, millis, play, record, write_lines
 from tests.compare import assert_rows, rows_of
 
 RECORDS = [
@@ -129,7 +131,9 @@ def test_a_bad_song_file_fails_a_strict_load_and_is_otherwise_set_aside(warehous
     write_lines(tmp_path / "songs/untitled.json", record("SO9", None, 1.0, "AR9", "Elm"))
     with pytest.raises(ConstraintViolation, match="missing_title"):
         rebuild_catalog(warehouse, songs, strict=True)
-    assert rebuild_catalog(warehouse, songs).rejected == 1
+    (tmp_path / "songs/empty.json").touch()
+    report = rebuild_catalog(warehouse, songs)
+    assert (report.files, report.rejected) == (7, 1)
     (reject,) = warehouse.snapshot().read(REJECTS).collect()
     assert (reject.source, reject.reason, "SO9" in reject.content) == ("catalog", "missing_title", True)
 
@@ -194,3 +198,17 @@ def test_new_ids_continue_those_of_exported_facts(spark, small_dir):
     for added in (append_new_plays(spark, small_dir), replace_day_facts(spark, small_dir).where("action != 'kept'")):
         ids = sorted(row.songplay_id for row in added.collect())
         assert ids and ids == list(range(last_id + 1, last_id + 1 + len(ids)))
+
+
+def test_tasks_that_die_halfway_and_run_again_neither_lose_nor_double_a_fact(spark, copy):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up failure")
+
+    events = frame(spark, LOG_EVENTS, in_file("a.json", [play(userId=str(user)) for user in range(100, 200)]))
+    plays = valid_plays(events).coalesce(2)
+    reload_day(copy, plays.mapInArrow(die_once, plays.schema), date(2025, 1, 6))
+    facts = copy.snapshot().read(SONGPLAYS, ["2025-01-06"]).collect()
+    assert sorted(row.songplay_id for row in facts) == list(range(8, 208))
+    assert sorted(row.user_id for row in facts) == sorted([*range(100, 200)] * 2)

@@ -10,7 +10,7 @@ from playmart.plans.reset import reset
 from playmart.schema import ARTISTS, LOG_EVENTS, REJECTS, SONG_FILES, SONGPLAYS, SONGS, TIME, USERS, Table
 from playmart.star.catalog import credited_songs
 from playmart.streaming import dedup, live, loads
-from playmart.streaming.arrivals import land_log_files, stream_song_files, stream_table
+from playmart.streaming.arrivals import land_log_files, stream_events, stream_song_files, stream_table
 from playmart.warehouse.exports import working_copy
 from playmart.warehouse.store import Snapshot, Transaction
 from tests.builders import in_file, millis, play, record, write_lines, write_rows
@@ -107,6 +107,17 @@ def test_raw_log_files_are_landed_once_and_feed_the_other_streams(spark, warehou
     assert rows_of(set_aside, "line_no", "fault") == [(2, "not_json")]
 
 
+def test_streams_can_share_a_warehouse(spark, awkward_dir):
+    warehouse = working_copy(spark, awkward_dir, USERS, SONGS, ARTISTS)
+    follows = (loads.follow_plays, loads.follow_users, live.follow_hourly_plays)
+    for running in [follow(warehouse, stream_events(spark, awkward_dir)) for follow in follows]:
+        running.awaitTermination()
+    star = warehouse.snapshot()
+    assert_matches_sql(star.read(SONGPLAYS, lineage=True), "stream_load_songplays", awkward_dir)
+    assert_matches_sql(star.read(USERS), "stream_upsert_users", awkward_dir)
+    assert_matches_sql(star.read(live.HOURLY_PLAYS), "stream_hourly_plays", awkward_dir)
+
+
 def test_after_a_reset_a_stream_starts_from_the_first_file(spark, warehouse, tmp_path):
     write_lines(tmp_path / "songs/A/one.json", record("SO1", "Dawn", 200.0, "AR1", "Ash"))
     for _ in range(2):

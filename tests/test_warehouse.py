@@ -112,7 +112,7 @@ def test_the_newest_version_is_always_found(warehouse):
 
 
 @pytest.mark.parametrize("day_split_bytes", [0, 2**30])
-def test_days_are_read_dropped_and_compacted_one_by_one(spark, tmp_path, day_split_bytes):
+def test_days_are_read_and_dropped_one_by_one_and_survive_compaction(spark, tmp_path, day_split_bytes):
     warehouse = Warehouse(spark, str(tmp_path), day_split_bytes)
     append(warehouse, SONGPLAYS, facts(spark, (1, 1), (2, 2)))
     append(warehouse, SONGPLAYS, facts(spark, (3, 2), (9, 3)))
@@ -126,7 +126,7 @@ def test_days_are_read_dropped_and_compacted_one_by_one(spark, tmp_path, day_spl
     star = warehouse.snapshot()
     assert fact_ids(star.read(SONGPLAYS)) == [1, 2, 3]
     assert sum(bool(part.may_hold(["2025-01-02"])) for part in star.parts(SONGPLAYS)) == 1
-    assert len(unused_folders(star)) == 1
+    assert len(unused_folders(star)) == 2
     assert warehouse.begin().last_id(SONGPLAYS) == 9
     assert fact_ids(working_copy(spark, str(tmp_path), SONGPLAYS).snapshot().read(SONGPLAYS)) == [1, 2, 3]
 
@@ -134,6 +134,15 @@ def test_days_are_read_dropped_and_compacted_one_by_one(spark, tmp_path, day_spl
     assert rows_of(spark.table(f"days_{day_split_bytes}.songplays")) == rows_of(star.read(SONGPLAYS))
 
 
+def test_compaction_leaves_well_filled_folders_alone(spark, warehouse):
+    for ids in ([1, 2, 3], [4], [5]):
+        append(warehouse, SONGPLAYS, facts(spark, *((key, 1) for key in ids)))
+    full = warehouse.snapshot().parts(SONGPLAYS)[0]
+    compact(warehouse, SONGPLAYS, well_filled=3)
+    kept, merged = warehouse.snapshot().parts(SONGPLAYS)
+    assert (kept, merged.rows) == (full, 2)
+
+
 def test_bulk_append_fills_listed_columns_and_numbers_facts(spark, warehouse):
     bulk_append(warehouse, SONGPLAYS, facts(spark, (5, 1)))
     rows = frame(spark, "a string, b string", [("7", "2025-01-02 03:04:05")])
