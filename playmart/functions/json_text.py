@@ -1,8 +1,6 @@
 """Strict reading of JSON text: one standard object, and nothing before or after it."""
 
 from collections.abc import Callable, Mapping
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,22 +20,26 @@ def _using(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _sole_value(text: Column, data_type: str) -> Column:
-    """Parse text that is exactly one JSON value of the type; give null for anything else.
+def parse_sealed(text: Column, data_type: str) -> Column:
+    """Parse text inside an envelope; the values found in it are in ``items``. See ``is_single_value``.
 
-    ``from_json`` stops at the end of the first value and so overlooks two lines run together. The text is
-    therefore parsed inside an envelope that ends in the text's own hash: only if the parser reaches that
-    seal after a single value has it seen all of the text.
+    ``from_json`` stops at the end of the first value and so overlooks two lines run together. The envelope
+    therefore ends in the text's own hash: only a parser that reaches this seal has seen all of the text.
     """
-    seal = F.xxhash64(text)
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
-    layout = f"items array<{data_type}>, seal bigint, corrupt string"
+    seal = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"seal":'), seal, F.lit("}"))
+    return F.from_json(envelope, f"items array<{data_type}>, seal bigint, corrupt string", _STANDARD_JSON)
+
 
-    def unwrap(parsed: Column) -> Column:
-        intact = parsed["corrupt"].isNull() & (parsed["seal"] == seal) & (F.size(parsed["items"]) == 1)
-        return F.when(intact, F.get(parsed["items"], 0))
+def is_single_value(text: Column, sealed: Column) -> Column:
+    """True if ``parse_sealed`` found the text to be exactly one value of its type. Never null."""
+    intact = sealed["corrupt"].isNull() & sealed["seal"].eqNullSafe(F.xxhash64(text))
+    return intact & F.get(sealed["items"], 0).isNotNull() & (F.size(sealed["items"]) == 1)
 
-    return _using(F.from_json(envelope, layout, _STANDARD_JSON), unwrap)
+
+def _sole_value(text: Column, data_type: str) -> Column:
+    sealed = parse_sealed(text, data_type)
+    return _using(sealed, lambda parsed: F.when(is_single_value(text, parsed), F.get(parsed["items"], 0)))
 
 
 def is_blank(text: Column) -> Column:
@@ -49,19 +51,6 @@ def is_infinite(number: Column) -> Column:
     return F.abs(number).eqNullSafe(float("inf"))
 
 
-def typed_object(text: Column, fields: Mapping[str, str]) -> Column:
-    """The fields as a struct; null unless the text is one object whose numbers all fit their types.
-
-    Absent fields are null, unknown ones are ignored, and any value reads into a text field.
-    """
-    doubles = [name for name, data_type in fields.items() if data_type == "double"]
-
-    def within_range(record: Column) -> Column:
-        return F.when(~reduce(or_, (is_infinite(record[name]) for name in doubles), F.lit(False)), record)
-
-    return _using(_sole_value(text, f"struct<{ddl(fields)}>"), within_range)
-
-
 def text_object(text: Column, fields: Mapping[str, str]) -> Column:
     """The fields as a struct of text, whatever their types; null unless the text is one object."""
     return _sole_value(text, f"struct<{ddl(dict.fromkeys(fields, 'string'))}>")

@@ -25,7 +25,6 @@ from playmart.sources.tables import read_table, table_path
 from playmart.star.facts import Matcher, match_loosely
 from playmart.star.play_times import play_days
 from playmart.star.plays import read_plays
-from playmart.star.users import merge_users
 from playmart.warehouse.exports import working_copy
 from playmart.warehouse.store import Snapshot, Warehouse
 
@@ -72,7 +71,10 @@ def merge_facts(warehouse: Warehouse, offered: DataFrame) -> LoadReport:
 def rows_with_action(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
     """Return a table after a merge, each row marked as ``kept``, ``inserted`` or ``updated``."""
     if table is USERS:
-        return merge_users(before.read(USERS), after.read(USERS))
+        row, old = F.struct(*table.columns), F.col("old")
+        action = F.when(old.isNull(), "inserted").when(old != row, "updated").otherwise("kept")
+        paired = after.read(table).join(before.read(table).select("user_id", row.alias("old")), "user_id", "left")
+        return paired.select(*table.columns, action.alias("action"))
     kept, inserted = after.split_against(before, table)
     return kept.withColumn("action", F.lit("kept")).unionByName(inserted.withColumn("action", F.lit("inserted")))
 

@@ -6,6 +6,7 @@ Each function writes one table inside the caller's transaction and returns the n
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart.operators.keyed import first_per_key, without_keys
 from playmart.schema import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Table
@@ -51,5 +52,6 @@ def add_unseen_plays(
 
 
 def update_users(change: Transaction, plays: DataFrame) -> int:
-    """Insert new users and move known ones to their latest tier. The small table is written anew."""
-    return change.replace(USERS, merge_users(change.read(USERS, lineage=True), user_offers(plays))).rows
+    """Insert new users and move known ones to their latest tier. Unchanged users are not written."""
+    merged = merge_users(change.read(USERS, lineage=True), user_offers(plays))
+    return change.upsert(USERS, merged.where(F.col("action") != "kept")).rows

@@ -1,12 +1,17 @@
 """Start a warehouse over."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.reports.overview import count_rows
 from playmart.schema import STAR
 from playmart.warehouse.exports import working_copy
 from playmart.warehouse.namespace import describe_namespace, drop_namespace, register_namespace
 from playmart.warehouse.store import Warehouse
 
+log = logging.getLogger(__name__)
+
 SCRATCH_NAMESPACE = "playmart_scratch"
 
 
@@ -28,5 +33,8 @@ def reset(warehouse: Warehouse, namespace: str | None = None) -> None:
 
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a copy of the stored warehouse, and list the columns, keys and sizes that it then reports."""
-    reset(working_copy(spark, data_dir, *STAR), SCRATCH_NAMESPACE)
+    warehouse = working_copy(spark, data_dir, *STAR)
+    register_namespace(warehouse.snapshot(), SCRATCH_NAMESPACE)
+    log.info("The reset discards these rows: %s", dict(count_rows(warehouse.snapshot()).collect()))
+    reset(warehouse, SCRATCH_NAMESPACE)
     return describe_namespace(spark, SCRATCH_NAMESPACE)

@@ -1,12 +1,14 @@
 """Parse catalog files and log lines into typed columns."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.json_text import is_blank, text_object, typed_object
-from playmart.schema import EVENT_FIELDS, RECORD_FIELDS
+from playmart.functions.json_text import is_blank, is_infinite, is_single_value, parse_sealed, text_object
+from playmart.schema import EVENT_FIELDS, RECORD_FIELDS, ddl
 from playmart.sources.files import is_json_file
 
 # Why a text yields no record or event.
@@ -21,14 +23,23 @@ def parsed_once(value: Column) -> Column:
 
 
 def _parse(rows: DataFrame, text_column: str, fields: Mapping[str, str]) -> DataFrame:
-    """Add the fields and a ``fault``, which is null for sound text. Only unsound text is parsed twice."""
-    text = F.col(text_column)
+    """Add the fields and a ``fault``, which is null for one object whose numbers all fit their types.
+
+    Absent fields are null, unknown ones are ignored, and any value reads into a text field. The fields of
+    a faulty row mean nothing. Only such rows are parsed a second time, to tell the faults apart.
+    """
+    text, sealed = F.col(text_column), F.col("_sealed")
+    overflows = (is_infinite(F.col("_record")[name]) for name, kind in fields.items() if kind == "double")
     fault = F.when(
-        F.col("_record").isNull(),
+        reduce(or_, overflows, ~is_single_value(text, sealed)),
         F.when(is_blank(text), BLANK).when(text_object(text, fields).isNull(), NOT_JSON).otherwise(WRONG_TYPE),
     )
-    parsed = rows.where(is_json_file()).withColumn("_record", parsed_once(typed_object(text, fields)))
-    return parsed.select(*rows.columns, "_record.*", parsed_once(fault).alias("fault"))
+    return (
+        rows.where(is_json_file())
+        .withColumn("_sealed", parsed_once(parse_sealed(text, f"struct<{ddl(fields)}>")))
+        .withColumn("_record", F.get(sealed["items"], 0))
+        .select(*rows.columns, "_record.*", fault.alias("fault"))
+    )
 
 
 def parse_song_files(files: DataFrame) -> DataFrame:

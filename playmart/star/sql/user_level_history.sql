@@ -3,7 +3,7 @@ WITH marked AS (
     FROM ($valid_plays)
     WHERE level IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY ts, file_path, line_no) AS period_no
+    SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY ts, file_path, line_no)::BIGINT AS period_no
     FROM marked
 )
 SELECT user_id, period_no, level, min(start_time) AS valid_from,

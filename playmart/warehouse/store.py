@@ -154,7 +154,7 @@ class Transaction(Snapshot):
         self.drop(table.name)
         return self.append(table, rows)
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
+    def upsert(self, table: Table, rows: DataFrame) -> Contents:
         """Add rows, each in place of any stored row with its key.
 
         A trickle of changes does not rewrite the table. They gather beside it for as long as they fit a
@@ -163,12 +163,16 @@ class Transaction(Snapshot):
         if table.day:
             raise ValueError(f"{table.name} is filed by day; replace whole days instead")
         stored = self.create(table)
+        updates, contents = self._write(table, rows)
+        if not updates:
+            return contents
         if stored.updates:
-            rows = overwrite_keys(self._scan(table, stored.updates, lineage=True), conform(table, rows), table.key)
-        stored.updates, _ = self._write(table, rows)
-        stored.last_id = None
-        if stored.updates and not fits_broadcast(self._scan(table, stored.updates)):
+            earlier, later = (self._scan(table, parts, lineage=True) for parts in (stored.updates, updates))
+            updates, _ = self._write(table, overwrite_keys(earlier, later, table.key))
+        stored.updates, stored.last_id = updates, None
+        if not fits_broadcast(self._scan(table, updates)):
             self.replace(table, self.read(table, lineage=True))
+        return contents
 
     def rewrite(self, table: Table, parts: list[Part]) -> None:
         """Put the rows of some of a table's folders into well-sized new files."""

@@ -148,7 +148,9 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     calendar = {"hour": 23, "day": 31, "week": 53, "month": 12, "year": 2, "weekday": 6}
 
     deliveries = {
-        schema.LOG_EVENTS: [row for at, path in enumerate(paths) for row in in_file(path, events[at :: len(paths)])],
+        schema.LOG_EVENTS: [
+            {**event, "file_path": paths[at % len(paths)], "line_no": 1 + 500 * at} for at, event in enumerate(events)
+        ],
         schema.LOG_LINES: [
             *(row for at in paths for row in in_file(at, [{"line": make.json_text(make.event())} for _ in range(50)])),
             *in_file("logs/good.json", [good_line, {"line": ""}, good_line]),

@@ -1,5 +1,7 @@
 """The command line, from raw files to answers."""
 
+from pathlib import Path
+
 from playmart.cli import main
 from playmart.jobs import JOBS
 from tests.builders import play, record, write_lines
@@ -45,3 +47,5 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert [name for name, _ in listed] == list(JOBS)
+    catalogue = (Path(__file__).parents[1] / "JOBS.md").read_text("utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in catalogue] == []
