@@ -102,3 +102,13 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], where: Col
         # Few rows can still make many pairs, so they are not left in the few tasks that their size calls for.
         left = left.repartition(shuffle_partitions(left.sparkSession), *left.columns)
     return skew_join(left, F.broadcast(right), keys, where=where)
+
+
+def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shed the rows of a large table that share no key with a small batch, before anything shuffles them.
+
+    This only saves work, so it is left out unless the batch's keys fit a broadcast and the table's do not.
+    """
+    if fits_broadcast(stored.select(*keys)) or not fits_broadcast(batch.select(*keys)):
+        return stored
+    return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi").select(*stored.columns)

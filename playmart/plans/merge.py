@@ -8,6 +8,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import narrowed_to
 from playmart.operators.keyed import first_per_key, without_keys
 from playmart.schema import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Table
 from playmart.star.catalog import first_offers
@@ -24,7 +25,8 @@ def add_unless_stored(
 
     Stored rows are not rewritten; only their keys are read, and only for ``days`` if given.
     """
-    return change.append(table, without_keys(offers, change.read(table, days), table.key)).rows
+    stored = narrowed_to(change.read(table, days), offers, table.key)
+    return change.append(table, without_keys(offers, stored, table.key)).rows
 
 
 def add_catalog_rows(change: Transaction, table: Table, records: DataFrame) -> int:
@@ -46,12 +48,12 @@ def add_unseen_plays(
     change: Transaction, plays: DataFrame, days: Collection[str], match: Matcher = match_loosely
 ) -> int:
     """Add facts, under the next free ids, for the plays that have none yet. ``days`` are the plays' days."""
-    songs, artists, stored_facts = change.read(SONGS), change.read(ARTISTS), change.read(SONGPLAYS, days)
-    facts = build_facts(plays, songs, artists, change.last_id(SONGPLAYS), match, stored_facts)
+    stored = narrowed_to(change.read(SONGPLAYS, days), plays, ["start_time"])
+    facts = build_facts(plays, change.read(SONGS), change.read(ARTISTS), change.last_id(SONGPLAYS), match, stored)
     return change.append(SONGPLAYS, facts).rows
 
 
 def update_users(change: Transaction, plays: DataFrame) -> int:
     """Insert new users and move known ones to their latest tier. Unchanged users are not written."""
-    merged = merge_users(change.read(USERS, lineage=True), user_offers(plays))
+    merged = merge_users(narrowed_to(change.read(USERS, lineage=True), plays, USERS.key), user_offers(plays))
     return change.upsert(USERS, merged.where(F.col("action") != "kept")).rows

@@ -1,6 +1,6 @@
 """Live figures by event time. Events may come weeks late and must still count, so none is ever dropped."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playmart.functions.events import has_valid_time, is_play
 from playmart.functions.nulls import all_present
 from playmart.functions.times import DAY, HOUR, MINUTE, epoch_millis, floor_to, utc_day, utc_time
+from playmart.operators.joins import narrowed_to
 from playmart.operators.keyed import overwrite_keys, top_per_key
 from playmart.schema import Table
 from playmart.scratch import materialize
@@ -23,6 +24,8 @@ CHART_REFRESH = 6 * HOUR
 CHART_PLACES = 5
 SESSION_GAP = 30 * MINUTE
 
+_SONG = ("artist", "song")
+
 HOURLY_PLAYS = Table(
     "hourly_plays",
     {"hour_start": "timestamp_ntz", "level": "string", "plays": "bigint", "seconds": "double"},
@@ -70,25 +73,35 @@ def _with_neighbours(days: Iterable[str], step: int) -> set[str]:
     return {str(date.fromisoformat(day) + timedelta(days=shift)) for day in days for shift in (0, step)}
 
 
+def _chart(totals: DataFrame) -> DataFrame:
+    return top_per_key(totals, ["period_start"], [F.desc("plays"), *_SONG], CHART_PLACES)
+
+
 def _update_charts(change: Transaction, plays: DataFrame) -> None:
-    """Store the batch's counts and redo its charts. Counts are shuffled before each goes to four periods."""
+    """Store the batch's counts and bring its charts up to date.
+
+    Counts only grow, so a chart can gain no song but one of the batch. Only those are summed again.
+    """
     slot_start = utc_time(floor_to(F.col("ts"), CHART_REFRESH)).alias("slot_start")
-    counted = change.append(SONG_COUNTS, plays.groupBy(slot_start, "artist", "song").agg(F.count("*").alias("plays")))
+    counted = change.append(SONG_COUNTS, plays.groupBy(slot_start, *_SONG).agg(F.count("*").alias("plays")))
+    _, added = change.split_against(change.base, SONG_COUNTS)
 
     # A play counts in the charts that start on its day or the day before, and those reach into the next.
     chart_days = _with_neighbours(counted.days, -1)
+    earlier = narrowed_to(change.base.read(SONG_COUNTS, _with_neighbours(chart_days, 1)), added, _SONG)
     starts = (F.timestamp_add("MILLISECOND", F.lit(-back), "slot_start") for back in range(0, DAY, CHART_REFRESH))
-    totals = (
-        change.read(SONG_COUNTS, _with_neighbours(chart_days, 1))
-        .repartition("artist", "song")
+    # Shuffling by song first moves each count once and not once for each of its four periods.
+    recounted = (
+        earlier.union(added)
+        .repartition(*_SONG)
         .withColumn("period_start", F.explode(F.array(*starts)))
         .where(day_condition(TRENDING_SONGS, chart_days))
-        .groupBy("period_start", "artist", "song")
+        .groupBy("period_start", *_SONG)
         .agg(F.sum("plays").alias("plays"))
     )
-    charts = top_per_key(totals, ["period_start"], [F.desc("plays"), "artist", "song"], CHART_PLACES)
+    contenders = overwrite_keys(change.read(TRENDING_SONGS, chart_days), _chart(recounted), ["period_start", *_SONG])
     change.drop_days(TRENDING_SONGS, chart_days)
-    change.append(TRENDING_SONGS, charts)
+    change.append(TRENDING_SONGS, _chart(contenders))
 
 
 def follow_trending_songs(warehouse: Warehouse, events: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -112,8 +125,26 @@ def merge_spans(spans: DataFrame) -> DataFrame:
     )
 
 
+def _stored_sessions(change: Transaction, days: Collection[str]) -> DataFrame:
+    in_millis = {name: epoch_millis(F.col(name)) for name in ("started", "ended")}
+    return change.read(LISTENING_SESSIONS, days).withColumns(in_millis)
+
+
+def _days_reached(change: Transaction, spans: DataFrame) -> list[str]:
+    """List the days that hold a stored session which one of the spans may extend."""
+    if not change.parts(LISTENING_SESSIONS) or spans.isEmpty():
+        return []
+    first_day = spans.agg(utc_day(F.min("started") - SESSION_GAP)).first()[0].isoformat()
+    stored = _stored_sessions(change, [day for day in change.days(LISTENING_SESSIONS) if day >= first_day])
+    reaches = spans.groupBy(F.col("user_id").alias("listener"), utc_day(F.col("started"))).agg(
+        (F.min("started") - SESSION_GAP).alias("since"), (F.max("ended") + SESSION_GAP).alias("until")
+    )
+    reached = stored.join(reaches, F.expr("user_id = listener AND ended >= since AND started <= until"), "left_semi")
+    return [day.isoformat() for (day,) in reached.select(utc_day(F.col("ended"))).distinct().collect()]
+
+
 def _update_sessions(change: Transaction, plays: DataFrame) -> None:
-    """Merge plays into the stored sessions that end late enough to be reached by one of them.
+    """Merge plays into the stored sessions, rewriting only the days whose sessions they reach.
 
     Plays within one stretch as long as the gap always share a session and are first reduced to a span. So
     the busiest account brings at most one span and one stored session per half hour to the merge.
@@ -124,15 +155,11 @@ def _update_sessions(change: Transaction, plays: DataFrame) -> None:
         .select(*LISTENING_SESSIONS.columns)
     )
     spans = materialize(spans, "spans")
-    first_day = spans.agg(utc_day(F.min("started") - SESSION_GAP)).first()[0]
-    if first_day is None:
-        return
-    open_days = [day for day in change.days(LISTENING_SESSIONS) if day >= first_day.isoformat()]
-    times = ("started", "ended")
-    stored = change.read(LISTENING_SESSIONS, open_days).withColumns({name: epoch_millis(F.col(name)) for name in times})
-    sessions = merge_spans(stored.union(spans)).withColumns({name: utc_time(F.col(name)) for name in times})
-    change.drop_days(LISTENING_SESSIONS, open_days)
-    change.append(LISTENING_SESSIONS, sessions)
+    days = _days_reached(change, spans)
+    sessions = merge_spans(_stored_sessions(change, days).union(spans))
+    as_times = {name: utc_time(F.col(name)) for name in ("started", "ended")}
+    change.drop_days(LISTENING_SESSIONS, days)
+    change.append(LISTENING_SESSIONS, sessions.withColumns(as_times))
 
 
 def follow_listening_sessions(warehouse: Warehouse, events: DataFrame, interval: str | None = None) -> StreamingQuery:

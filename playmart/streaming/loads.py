@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.events import is_play
+from playmart.operators.joins import narrowed_to
 from playmart.plans import merge
 from playmart.plans.screening import screen_log_events, screen_song_files
 from playmart.schema import ARTISTS, REJECTS, SONG_FILES, SONGPLAYS, SONGS, TIME, USERS, Table
@@ -47,7 +48,7 @@ def _upsert_users(change: Transaction, offers: DataFrame) -> None:
     One whom the stream itself added is taken whole from the offer, as an earlier play may have come since.
     """
     offers = materialize(offers, "offers")
-    known = change.read(USERS, lineage=True).join(offers, "user_id", "left_semi")
+    known = narrowed_to(change.read(USERS, lineage=True), offers, USERS.key)
     paired = offers.alias("new").join(known.alias("old"), F.col("new.user_id") == F.col("old.user_id"), "left")
     streamed = F.col("old.user_id").isNull() | F.col("old.streamed").eqNullSafe(True)
     offered, stored = (F.struct(*(f"{side}.{name}" for name in USERS.columns)) for side in ("new", "old"))

@@ -116,15 +116,15 @@ class Snapshot:
 
 
 class Transaction(Snapshot):
-    """Changes that nobody else sees before ``commit``. It reads its own writes.
+    """Changes to the snapshot ``base`` that nobody else sees before ``commit``. It reads its own writes.
 
     Different tables may be written from different threads at the same time.
     """
 
     def __init__(self, warehouse: "Warehouse"):
         self._warehouse = warehouse
-        self._base = warehouse.snapshot().manifest
-        super().__init__(warehouse.spark, warehouse.root, deepcopy(self._base))
+        self.base = warehouse.snapshot()
+        super().__init__(warehouse.spark, warehouse.root, deepcopy(self.base.manifest))
 
     def create(self, table: Table) -> StoredTable:
         """Add the table, empty, unless it exists."""
@@ -197,7 +197,7 @@ class Transaction(Snapshot):
     def commit(self) -> None:
         """Publish all changes. Raises ``WriteConflict`` if another writer changed the same tables meanwhile."""
         while True:
-            proposed = self._warehouse.snapshot().manifest.successor(self._base, self.manifest)
+            proposed = self._warehouse.snapshot().manifest.successor(self.base.manifest, self.manifest)
             try:
                 filesystem.publish_text(self.spark, _manifest_path(self.root, proposed.version), proposed.to_json())
             except FileExistsError:

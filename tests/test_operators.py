@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.operators.baskets import frequent_pairs
-from playmart.operators.joins import HotKeys, skew_join
+from playmart.operators.joins import HotKeys, narrowed_to, skew_join
 from playmart.operators.keyed import differing_rows, first_of_new_keys, overwrite_keys, union_all
 from playmart.operators.ordered import (
     equal_runs,
@@ -64,6 +64,13 @@ def test_hot_keys_weigh_a_key_by_its_pairs(spark):
     assert len(HotKeys.count(keys, ["key"], partners=keys).pieces) == 1
 
 
+def test_a_large_table_is_narrowed_only_to_a_batch_that_fits_a_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    stored = spark.range(100_000)
+    assert_rows(narrowed_to(stored, spark.range(-2, 2), ["id"]), [(0,), (1,)])
+    assert narrowed_to(stored, spark.range(50_000), ["id"]) is stored
+
+
 def test_serial_numbers_have_no_gaps_across_uneven_and_empty_tasks(spark):
     rows = spark.range(0, 100, numPartitions=10).where("id % 7 != 0 AND id NOT BETWEEN 0 AND 19 AND id DIV 10 != 5")
     numbered = with_serial_number(rows, "number", after=2**40)

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playmart.plans import merge
 from playmart.plans.reset import reset
 from playmart.schema import ARTISTS, LOG_EVENTS, REJECTS, SONG_FILES, SONGPLAYS, SONGS, TIME, USERS, Table
 from playmart.star.catalog import credited_songs
@@ -17,9 +18,18 @@ from tests.builders import in_file, millis, play, record, write_lines, write_row
 from tests.compare import assert_matches_sql, rows_of
 
 
+def always_narrowed(stored, batch, keys):
+    return stored.join(batch.select(*keys), list(keys), "left_semi").select(*stored.columns)
+
+
 @pytest.fixture
 def run_roughly(spark, awkward_dir, tmp_path, monkeypatch):
-    """Feed a table in three scrambled files, crashing once just before a commit and once just after."""
+    """Feed a table in three scrambled files, crashing once just before a commit and once just after.
+
+    Stored tables are always narrowed to the batch, as they would be if they were large.
+    """
+    for module in (live, loads, merge):
+        monkeypatch.setattr(module, "narrowed_to", always_narrowed)
 
     def run(follow, table: Table) -> Snapshot:
         warehouse = working_copy(spark, awkward_dir, USERS, SONGS, ARTISTS)
