@@ -23,8 +23,8 @@ MIN_DAY_SHARE = 0.1
 # Pulls the trend towards zero while there are only a few weeks to go by; in days squared.
 TREND_DAMPING = 350.0
 
-# The part of an hour's share that comes from its own weekday; the rest is pooled over all weekdays.
-OWN_WEEKDAY_WEIGHT = 0.5
+# A weekday's own pattern of hours is blended with that of all days, which counts as this many plays.
+POOLED_PLAYS = 10_000
 
 
 def _weighted_sum(value: Column) -> Column:
@@ -55,43 +55,56 @@ def _daily_levels(history: DataFrame) -> DataFrame:
     return weekdays.select("weekday", level.alias("level"))
 
 
-def forecast_week(events: DataFrame, first_day: date) -> DataFrame:
-    """Forecast the plays of each hour in the week from ``first_day``, using only earlier plays.
+def _hourly_plays(events: DataFrame, start: int) -> DataFrame:
+    """Count the plays of each hour. Hours, days and weekdays count from ``start``, so the past is negative.
 
-    The hour's ``actual`` plays and those of ``last_week`` stand beside the forecast for comparison.
+    The week from ``start`` is also added as zeros, so that every hour of a week occurs.
     """
-    # Hours, days and weekdays are counted from the start of the forecast, so the past is negative.
-    start, offset, plays = midnight_millis(first_day), F.col("offset"), F.col("plays")
-    hourly = (
+    counts = (
         events.where(is_play() & has_valid_time())
         .groupBy(F.floor((F.col("ts") - start) / HOUR).alias("offset"))
         .agg(F.count("*").alias("plays"))
     )
     empty_week = events.sparkSession.range(HOURS_PER_WEEK, numPartitions=1).select("id", F.lit(0))
-    day = F.floor(offset / 24)
-    hours = materialize(hourly, "hours").union(empty_week).withColumns(
-        {
-            "day": day,
-            "weekday": F.pmod(day, F.lit(7)),
-            "hour": F.pmod(offset, F.lit(24)),
-            "weight": F.when(day < 0, F.pow(2, day / HALF_LIFE_DAYS)).otherwise(0),
-        }
-    )
+    day = F.floor(F.col("offset") / 24)
+    calendar = {
+        "day": day,
+        "weekday": F.pmod(day, F.lit(7)),
+        "hour": F.pmod("offset", F.lit(24)),
+        "weight": F.when(day < 0, F.pow(2, day / HALF_LIFE_DAYS)).otherwise(0),
+    }
+    return materialize(counts, "hours").union(empty_week).withColumns(calendar)
+
+
+def forecast_week(events: DataFrame, first_day: date) -> DataFrame:
+    """Forecast the plays of each hour in the week from ``first_day``, using only earlier plays.
+
+    The hour's ``actual`` plays and those of ``last_week`` stand beside the forecast for comparison.
+    """
+    start, offset, plays = midnight_millis(first_day), F.col("offset"), F.col("plays")
+    hours = _hourly_plays(events, start)
 
-    def plays_in(first: int) -> Column:
+    def plays_in_week(first: int) -> Column:
         return F.sum(F.when(offset.between(first, first + HOURS_PER_WEEK - 1), plays).otherwise(0))
 
-    week = hours.groupBy("weekday", "hour").agg(
-        plays_in(0).alias("actual"), plays_in(-HOURS_PER_WEEK).alias("last_week"), _weighted_sum(plays).alias("own")
+    def share_of_day(name: str) -> Column:
+        return F.try_divide(name, F.sum(name).over(Window.partitionBy("weekday")))
+
+    week = (
+        hours.groupBy("weekday", "hour")
+        .agg(
+            plays_in_week(0).alias("actual"),
+            plays_in_week(-HOURS_PER_WEEK).alias("last_week"),
+            _weighted_sum(plays).alias("own"),
+        )
+        .withColumn("pooled", F.sum("own").over(Window.partitionBy("hour")))
+        .withColumn("blended", F.col("own") + POOLED_PLAYS * share_of_day("pooled"))
     )
-    week = week.withColumn("pooled", F.sum("own").over(Window.partitionBy("hour")))
-    own, pooled = (F.try_divide(name, F.sum(name).over(Window.partitionBy("weekday"))) for name in ("own", "pooled"))
-    share = OWN_WEEKDAY_WEIGHT * own + (1 - OWN_WEEKDAY_WEIGHT) * pooled
     return week.join(_daily_levels(hours.where(offset < 0)), "weekday", "left").select(
         utc_time(start + (F.col("weekday") * 24 + F.col("hour")) * HOUR).alias("hour_start"),
         "actual",
         "last_week",
-        F.greatest(F.col("level") * share, F.lit(0.0)).alias("forecast"),
+        F.greatest(F.col("level") * share_of_day("blended"), F.lit(0.0)).alias("forecast"),
     )
 
 

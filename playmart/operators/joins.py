@@ -1,6 +1,5 @@
 """Equality joins that spread hot keys, such as a hit song or a shared account, over many tasks."""
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -36,14 +35,14 @@ class HotKeys:
         def per_key(side: DataFrame, name: str) -> DataFrame:
             return side.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").cast("double").alias(name))
 
-        work = per_key(rows, "work")
+        counts, work = per_key(rows, "rows"), F.col("rows")
         if partners is not None:
-            work = work.join(per_key(partners, "partners"), "key_hash")
-            work = work.select("key_hash", (F.col("work") * F.col("partners")).alias("work"))
+            counts = counts.join(per_key(partners, "partners"), "key_hash", "left")
+            work *= F.coalesce("partners", F.lit(1))
         slots = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        piece = F.greatest(work.agg(F.sum("work")).scalar() / slots, F.lit(SMALLEST_PIECE))
-        loads = work.withColumn("load", F.col("work") / piece)
-        return cls({row.key_hash: math.ceil(row.load) for row in loads.where(F.col("load") > 1).collect()})
+        piece = F.greatest(counts.agg(F.sum(work)).scalar() / slots, F.lit(SMALLEST_PIECE))
+        cut = counts.select("key_hash", F.ceil(F.least(work / piece, "rows")).alias("pieces"))
+        return cls(dict(cut.where(F.col("pieces") > 1).collect()))
 
     def with_pieces(self, rows: DataFrame, key_hash: Column) -> DataFrame:
         """Add ``_pieces``, which is null for a key of ordinary size."""
@@ -59,6 +58,7 @@ def skew_join(
     how: str = "inner",
     *,
     where: Column | None = None,
+    fans_out: bool = False,
     counted_on: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` on equal ``keys``, and on ``where`` if given, without overloading a task.
@@ -68,15 +68,16 @@ def skew_join(
     salt is a hash of the whole row, so a retried task routes its rows as the lost one did; rows should
     therefore carry something that tells them apart.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Hot keys are counted on ``rows``
-    unless ``counted_on`` names a cheaper frame with the same keys, or holds an earlier count.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Set ``fans_out`` if the lookup repeats
+    keys too; a key is then hot by the pairs that it makes. Hot keys are counted on ``rows`` unless
+    ``counted_on`` names a cheaper frame with the same keys, or holds an earlier count.
     """
     if fits_broadcast(lookup):
         hot = HotKeys({})
     elif isinstance(counted_on, HotKeys):
         hot = counted_on
     else:
-        hot = HotKeys.count(rows if counted_on is None else counted_on, keys)
+        hot = HotKeys.count(rows if counted_on is None else counted_on, keys, lookup if fans_out else None)
 
     matched = list(keys)
     if hot.pieces:
@@ -97,7 +98,7 @@ def skew_join(
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], where: Column | None = None) -> DataFrame:
     """Inner-join two sides that may both repeat a key, spreading each key by the pairs it has to test."""
     if not fits_broadcast(right):
-        return skew_join(left, right, keys, where=where, counted_on=HotKeys.count(left, keys, partners=right))
+        return skew_join(left, right, keys, where=where, fans_out=True)
     if fits_broadcast(left):
         # Few rows can still make many pairs, so they are not left in the few tasks that their size calls for.
         left = left.repartition(shuffle_partitions(left.sparkSession), *left.columns)

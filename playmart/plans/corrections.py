@@ -47,7 +47,8 @@ def newly_matched_plays(events: DataFrame, stored_songs: DataFrame, records: Dat
     offers = skew_join(new_songs.select("song_id", "title", "duration"), longest, ["title"], "left")
     unmatched = F.col("longest_stored").isNull() | (F.col("length") > F.col("longest_stored"))
     plays = events.where(is_play()).select(*ARRIVAL, F.col("song").alias("title"), "length")
-    matched = skew_join(plays, offers, ["title"], where=unmatched & (F.col("duration") >= F.col("length")))
+    long_enough = F.col("duration") >= F.col("length")
+    matched = skew_join(plays, offers, ["title"], where=unmatched & long_enough, fans_out=True)
     return matched.select(*ARRIVAL, "song_id", "title")
 
 

@@ -70,14 +70,17 @@ def daily_match_rates(plays: DataFrame, songs: DataFrame, artists: DataFrame) ->
     )
 
 
+def _as_played(credited: DataFrame) -> DataFrame:
+    return credited.withColumnsRenamed(_AS_LOGGED).select("artist", "song").distinct()
+
+
 def unmet_demand(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """List the played pairs of artist and title that the catalog lacks, and whether it knows either half."""
-    catalog = credited_songs(songs, artists).withColumnsRenamed(_AS_LOGGED)
     missing = (
         plays.where(all_present("artist", "song"))
         .groupBy("artist", "song")
         .agg(F.count("*").alias("plays"), F.count_distinct("user_id").alias("listeners"))
-        .join(catalog, ["artist", "song"], "left_anti")
+        .join(_as_played(credited_songs(songs, artists)), ["artist", "song"], "left_anti")
     )
     missing = flagged = materialize(missing, "missing")
     for table, key, flag in ((artists, "artist", "artist_known"), (songs, "song", "title_known")):
@@ -114,7 +117,7 @@ def propose_songs(events: DataFrame, songs: DataFrame, artists: DataFrame, max_e
         events.where(is_play() & all_present("artist", "song"))
         .groupBy("artist", "song")
         .agg(F.count("*").alias("plays"))
-        .join(catalog.withColumnsRenamed(_AS_LOGGED), ["artist", "song"], "left_anti")
+        .join(_as_played(catalog), ["artist", "song"], "left_anti")
         .withColumns({"by": _normalised("artist"), "asked": _normalised("song")})
     )
     unknown = materialize(unknown, "unknown")

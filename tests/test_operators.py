@@ -19,6 +19,7 @@ from playmart.operators.ordered import (
     with_serial_number,
 )
 from playmart.operators.similarity import near_texts, similar_sets
+from playmart.scratch import materialize
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of
 
@@ -64,6 +65,15 @@ def test_hot_keys_weigh_a_key_by_its_pairs(spark):
     assert len(HotKeys.count(keys, ["key"], partners=keys).pieces) == 1
 
 
+def test_a_key_with_few_rows_but_many_partners_is_spread(spark):
+    rows = spark.range(4000).withColumn("key", F.when(F.col("id") < 100, -1).otherwise(F.col("id")))
+    lookup = spark.range(2000).select(F.lit(-1).cast("bigint").alias("key"), F.col("id").alias("partner"))
+    joined = skew_join(rows, materialize(lookup, "lookup"), ["key"], "left", fans_out=True)
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 100 * 2000 + 3900
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_a_large_table_is_narrowed_only_to_a_batch_that_fits_a_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
     stored = spark.range(100_000)
