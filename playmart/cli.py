@@ -31,7 +31,13 @@ from playmart.warehouse.store import Warehouse
 
 Arguments = argparse.Namespace
 
-LANDINGS = {"catalog": landing.land_song_records, "logs": landing.land_log_events, "faults": landing.quarantine}
+LANDINGS = {
+    "files": landing.land_files,
+    "lines": landing.land_lines,
+    "records": landing.land_song_records,
+    "events": landing.land_log_events,
+    "faults": landing.quarantine,
+}
 EVENT_STREAMS = {
     "plays": loads.follow_plays,
     "users": loads.follow_users,
@@ -100,6 +106,11 @@ def _import_plays(args: Arguments) -> None:
     transfer.load_staged_plays(warehouse, MATCHERS[args.match])
 
 
+def _export_plays(args: Arguments) -> None:
+    """Write the valid plays of the logs as pipe-delimited files."""
+    transfer.export_plays(open_logs(build_session(), args.logs).accepted, args.target)
+
+
 def _reload_day(args: Arguments) -> None:
     """Replace one UTC day of facts from redelivered logs."""
     warehouse = _warehouse(args)
@@ -107,7 +118,7 @@ def _reload_day(args: Arguments) -> None:
 
 
 def _land(args: Arguments) -> None:
-    """Write the records, the events or the faulty lines of a JSON source to a Parquet table."""
+    """Write a folder's raw files or lines, parsed records or events, or faulty log lines to a Parquet table."""
     LANDINGS[args.what](build_session(), args.source, args.target)
 
 
@@ -204,6 +215,7 @@ COMMANDS: dict[str, tuple[Callable[[Arguments], int | None], Sequence[str]]] = {
     "load-faultless": (_load_faultless, ["warehouse", "logs", *_RESULT]),
     "merge": (_merge, ["warehouse", "catalog", "logs", "--match"]),
     "import-plays": (_import_plays, ["warehouse", "source", "--match"]),
+    "export-plays": (_export_plays, ["logs", "target"]),
     "reload-day": (_reload_day, ["warehouse", "logs", "day", "--match"]),
     "land": (_land, ["what", "source", "target"]),
     "watch-logs": (_watch_logs, ["source", "target", "--interval"]),

@@ -1,4 +1,4 @@
-"""Turn raw JSON sources into typed Parquet tables, so that no later job lists or parses them again."""
+"""Turn folders of delivered files into Parquet tables, so that no later job lists or parses them again."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,17 @@ from playmart.sources.json_records import parse_log_lines, parse_song_files
 from playmart.sources.tables import table_path
 
 
+def land_files(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Pack every file at ``source``, whatever its name and unparsed, into a new table for the checks."""
+    return write_table(read_files(spark, source).hint("rebalance"), target)
+
+
+def land_lines(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Write every line of every file at ``source``, numbered but unparsed, to a new table for the checks."""
+    with scratch_scope():
+        return write_table(read_lines(spark, source), target)
+
+
 def land_song_records(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Compact the sound song files at ``source`` into a new table, repeats and nulls included."""
     sound = parse_song_files(read_files(spark, source, JSON_SUFFIX)).where(F.col("fault").isNull())

@@ -4,6 +4,7 @@ from pathlib import Path
 
 from playmart.cli import main
 from playmart.jobs import JOBS
+from playmart.schema import SONGPLAYS
 from tests.builders import play, record, write_lines
 from tests.compare import assert_matches_sql, rows_of
 
@@ -32,6 +33,33 @@ def test_exported_tables_can_be_adopted_and_streamed_into(spark, small_dir, tmp_
     assert_matches_sql(spark.read.parquet(report), "stream_upsert_users", small_dir)
 
 
+def test_folders_can_be_landed_for_the_jobs_to_read(spark, tmp_path):
+    write_lines(tmp_path / "songs/a.json", record("SO1", "Dawn", 200.0, "AR1", "Birch"))
+    write_lines(tmp_path / "logs/a.json", play(), "", play(userId="guest"))
+    write_lines(tmp_path / "logs/a.json.tmp", play())
+    data = tmp_path / "data"
+    for what, source, table in [
+        ("files", "songs", "song_files"),
+        ("records", "songs", "song_records"),
+        ("lines", "logs", "log_lines"),
+        ("events", "logs", "log_events"),
+        ("faults", "logs", "faults"),
+    ]:
+        main(["land", what, str(tmp_path / source), str(data / f"{table}.parquet")])
+    counted = rows_of(JOBS["count_source_files"](spark, str(data)), "source", "files", "ignored_files", "records")
+    assert counted == [("catalog", 1, 0, 1), ("logs", 1, 1, 2)]
+    assert rows_of(JOBS["dim_songs"](spark, str(data)), "title") == [("Dawn",)]
+    assert rows_of(JOBS["dim_users"](spark, str(data)), "user_id") == [(1,)]
+    assert rows_of(spark.read.parquet(str(data / "faults.parquet")), "line_no", "reason") == [(3, "bad_user")]
+
+
+def test_exported_plays_can_be_imported_elsewhere(spark, warehouse, tmp_path):
+    write_lines(tmp_path / "logs/a.json", play(location="O'Town | East"), play(page="Home"))
+    main(["export-plays", str(tmp_path / "logs"), str(tmp_path / "transfer")])
+    main(["import-plays", warehouse.root, str(tmp_path / "transfer")])
+    assert rows_of(warehouse.snapshot().read(SONGPLAYS), "user_id", "location") == [(1, "O'Town | East")]
+
+
 def test_a_refused_load_exits_with_its_reason(spark, tmp_path, caplog):
     write_lines(tmp_path / "logs/a.json", play(userId="guest"))
     assert main(["load-logs", str(tmp_path / "warehouse"), str(tmp_path / "logs"), "--strict"]) == 1
