@@ -1,12 +1,13 @@
 """Start a Spark session, and ask a running one about itself."""
 
+import os
 import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 K = TypeVar("K")
@@ -30,10 +31,19 @@ DEFAULT_SETTINGS = {
 }
 
 
+def _submitted_settings() -> dict[str, str]:
+    """Return what ``spark-submit`` was told, if it started this program."""
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        return {}
+    SparkContext._ensure_initialized()
+    return dict(SparkConf().getAll())
+
+
 def build_session(app_name: str = "playmart", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the library's defaults, overridden by ``settings``."""
-    chosen = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    """Return a session with the library's defaults. Submitted settings, and then ``settings``, go before them."""
+    submitted = _submitted_settings()
+    defaults = {name: value for name, value in DEFAULT_SETTINGS.items() if name not in submitted}
+    return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
 def is_single_process(spark: SparkSession) -> bool:

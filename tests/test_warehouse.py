@@ -3,6 +3,7 @@
 from datetime import datetime
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -209,6 +210,14 @@ def test_checks_report_and_warn_about_a_broken_export(spark, tmp_path, caplog):
     assert sum("fails the" in message for message in caplog.messages) == 3
 
 
+def test_a_cluster_must_name_a_shared_scratch_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.scratch_root(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///scratch"
+    assert scratch.scratch_root(cluster) == "hdfs:///scratch"
+
+
 def test_a_scratch_scope_removes_only_its_own_tables(spark):
     outside = scratch.materialize(spark.range(1), "kept")
     with scratch.scratch_scope():
