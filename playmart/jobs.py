@@ -54,6 +54,7 @@ _ALL = (
     transfer.load_delimited_facts,
     transfer.publish_to_database,
     deliveries.count_source_files,
+    deliveries.catalog_profile,
     deliveries.log_field_drift,
     deliveries.type_violations,
     deliveries.required_value_violations,

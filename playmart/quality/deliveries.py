@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import event_digest, has_valid_time, is_play, is_user_number, user_number
 from playmart.functions.json_text import fitting_values, is_blank, is_infinite, object_entries, text_object
+from playmart.functions.nulls import all_present
 from playmart.functions.times import DAY, utc_time
 from playmart.operators.keyed import union_all
 from playmart.operators.ordered import with_earlier_maximum
@@ -57,6 +58,17 @@ def count_files(rows: DataFrame, text_column: str) -> DataFrame:
     )
 
 
+def profile_records(records: DataFrame) -> DataFrame:
+    """Count, exactly, the distinct ids and names in catalog records, and the records that lack a detail."""
+    return records.agg(
+        F.count("*").alias("records"),
+        *(F.count_distinct(name).alias(f"{name}s") for name in ("song_id", "title", "artist_id", "artist_name")),
+        F.count_if(F.coalesce("year", F.lit(0)) == 0).alias("without_year"),
+        F.count_if(F.coalesce("artist_location", F.lit("")) == "").alias("without_location"),
+        F.count_if(~all_present("artist_latitude", "artist_longitude")).alias("without_coordinates"),
+    )
+
+
 def field_usage(lines: DataFrame) -> DataFrame:
     """Count, for every top-level field name in the log, the lines and files that carry it."""
     # Each line also yields one nameless entry, so that the same pass counts the lines.
@@ -184,6 +196,11 @@ def count_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def catalog_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size up a catalog delivery: how many songs and artists to expect, and how complete their details are."""
+    return profile_records(read_table(spark, data_dir, SONG_RECORDS))
+
+
 def log_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields the raw logs really carry, so that new and vanished ones are noticed."""
     return field_usage(read_lines(spark, table_path(data_dir, LOG_LINES)))

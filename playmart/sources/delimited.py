@@ -37,6 +37,13 @@ def _field_text(field: Column) -> Column:
     return F.nullif(F.coalesce(field, F.lit("")), F.lit(NULL_TOKEN))
 
 
+def _shape_fault(line: Column, fields: int) -> Column:
+    return F.when(
+        ~line.rlike(rf"\A{_FIELD}(?:\|{_FIELD}){{{fields - 1}}}\z"),
+        F.when(line.rlike(rf"\A{_FIELD}(?:\|{_FIELD})*+\z"), "wrong_field_count").otherwise("bad_quoting"),
+    )
+
+
 def _strict_value(text: Column, data_type: str) -> Column:
     """Convert text that is spelt as the format demands; a plain cast would accept much more."""
     value = text.try_cast(data_type)
@@ -72,18 +79,18 @@ def parse_delimited(lines: DataFrame, columns: Mapping[str, str], required: Coll
     The fault is ``bad_quoting``, ``wrong_field_count`` or ``bad_<column>``, and null for a good line.
     Integer columns are ids: up to 18 digits without a sign.
     """
-    line = F.col("line")
-    fields = parsed_once(F.from_csv(line, _text_layout(columns), _DIALECT))
-    split = lines.withColumn("_fields", fields)
+    # A misshapen line is kept from the parser, which would fail the job on one with thousands of fields.
+    well_shaped = F.when(F.col("fault").isNull(), F.col("line"))
+    fields = parsed_once(F.from_csv(well_shaped, _text_layout(columns), _DIALECT))
     texts = {name: _field_text(F.col("_fields")[name]) for name in columns}
-    typed = split.withColumns({name: _strict_value(texts[name], kind) for name, kind in columns.items()})
-
-    misshapen = F.when(
-        ~line.rlike(rf"\A{_FIELD}(?:\|{_FIELD}){{{len(columns) - 1}}}\z"),
-        F.when(line.rlike(rf"\A{_FIELD}(?:\|{_FIELD})*+\z"), "wrong_field_count").otherwise("bad_quoting"),
-    )
     bad_values = (
         F.when(F.col(name).isNull() & (texts[name].isNotNull() | F.lit(name in required)), f"bad_{name}")
         for name in columns
     )
-    return typed.withColumn("fault", F.coalesce(misshapen, *bad_values)).drop("_fields")
+    return (
+        lines.withColumn("fault", _shape_fault(F.col("line"), len(columns)))
+        .withColumn("_fields", fields)
+        .withColumns({name: _strict_value(texts[name], kind) for name, kind in columns.items()})
+        .withColumn("fault", F.coalesce("fault", *bad_values))
+        .drop("_fields")
+    )

@@ -5,6 +5,7 @@ from datetime import datetime
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmart.functions.json_text import object_entries
 from playmart.schema import LOG_LINES, PLAY_FIELDS
@@ -51,6 +52,16 @@ def test_a_name_given_twice_is_one_field_with_its_last_value(spark):
     assert dict(lines.select(object_entries(lines.line)).first()[0]) == {"a": None, "b": "2"}
 
 
+def test_monstrous_lines_are_handled_like_any_other(spark):
+    nested, long = '{"x": ' + "[" * 5_000, '{"song": "' + "a" * 21_000_000 + '"}'
+    parsed = parse_log_lines(log_lines(spark, [nested, long]))
+    assert_rows(parsed.select("fault", F.length("song")), [("not_json", None), (None, 21_000_000)])
+
+    lines = log_lines(spark, ["|" * 50_000, "a|" + "'" * 200_002])
+    parsed = parse_delimited(lines, {"first": "string", "second": "string"})
+    assert_rows(parsed.select("fault", F.length("second")), [("wrong_field_count", 0), (None, 100_000)])
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_path):
     lines = [f"line {number}" if number % 9 else "" for number in range(1, 301)]
     names = ["a/b/long+ é%20.json", "top.json"]
