@@ -23,7 +23,7 @@ _DIALECT = {
 # A file whose values may hold line breaks cannot be split between tasks, so files are kept small.
 _RECORDS_PER_FILE = 500_000
 
-_FIELD = r"(?:'[^']*+(?:''[^']*+)*+'|(?!')[^|]*+)"
+_NEXT_FIELD = r"\G('[^']*+(?:''[^']*+)*+'|(?!')[^|]*+)\|"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
@@ -37,11 +37,9 @@ def _field_text(field: Column) -> Column:
     return F.nullif(F.coalesce(field, F.lit("")), F.lit(NULL_TOKEN))
 
 
-def _shape_fault(line: Column, fields: int) -> Column:
-    return F.when(
-        ~line.rlike(rf"\A{_FIELD}(?:\|{_FIELD}){{{fields - 1}}}\z"),
-        F.when(line.rlike(rf"\A{_FIELD}(?:\|{_FIELD})*+\z"), "wrong_field_count").otherwise("bad_quoting"),
-    )
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit("''"), F.lit("'"))
+    return F.when(field.startswith("'"), inside).otherwise(field)
 
 
 def _strict_value(text: Column, data_type: str) -> Column:
@@ -79,18 +77,21 @@ def parse_delimited(lines: DataFrame, columns: Mapping[str, str], required: Coll
     The fault is ``bad_quoting``, ``wrong_field_count`` or ``bad_<column>``, and null for a good line.
     Integer columns are ids: up to 18 digits without a sign.
     """
-    # A misshapen line is kept from the parser, which would fail the job on one with thousands of fields.
-    well_shaped = F.when(F.col("fault").isNull(), F.col("line"))
-    fields = parsed_once(F.from_csv(well_shaped, _text_layout(columns), _DIALECT))
-    texts = {name: _field_text(F.col("_fields")[name]) for name in columns}
+    # from_csv will not do: it forgives unclosed quotes, cuts a line at U+FFFF and fails on too many fields.
+    line, fields = F.col("line"), F.col("_fields")
+    split = F.regexp_extract_all(F.concat(line, F.lit("|")), F.lit(_NEXT_FIELD), 1)
+    misshapen = F.when(F.array_join(fields, "|") != line, "bad_quoting").when(
+        F.size(fields) != len(columns), "wrong_field_count"
+    )
+    texts = {name: F.get("_texts", index) for index, name in enumerate(columns)}
     bad_values = (
         F.when(F.col(name).isNull() & (texts[name].isNotNull() | F.lit(name in required)), f"bad_{name}")
         for name in columns
     )
     return (
-        lines.withColumn("fault", _shape_fault(F.col("line"), len(columns)))
-        .withColumn("_fields", fields)
+        lines.withColumn("_fields", parsed_once(split))
+        .withColumn("_texts", F.array(*(_field_text(_unquoted(F.get(fields, index))) for index in range(len(columns)))))
         .withColumns({name: _strict_value(texts[name], kind) for name, kind in columns.items()})
-        .withColumn("fault", F.coalesce("fault", *bad_values))
-        .drop("_fields")
+        .withColumn("fault", F.coalesce(misshapen, *bad_values))
+        .drop("_fields", "_texts")
     )

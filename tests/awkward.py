@@ -15,7 +15,7 @@ NAN = float("nan")
 TITLES = [
     *["Intro"] * 6,
     *("intro", " Intro ", "Intros", "Into", "ntr", "It's Late", "Its late", "a|b", "NaN", "0042", "", "x", "'"),
-    *("Café", "Café", "CAFÉ", "two\nlines", "cr\r\nlf", "back\\slash", '"q"', "Жук 🎵", "Жук ｚ", "la " * 900),
+    *("Café", "Cafe\u0301", "CAFÉ", "two\nlines", "cr\r\nlf", "back\\slash", '"q"', "Жук 🎵", "Жук ｚ", "la " * 900),
 ]
 NAMES = [*["Birch"] * 4, "birch ", "Cedar", "O'Ash", "", "Élan", "élan", "Birch; Cedar"]
 SECONDS = [200.0, 200.0, 200.5, 199.99, 0.0, -1.0, 0.001, 3600.0, 86400.0, 86400.5]

@@ -84,7 +84,7 @@ def test_whole_files_are_found_at_any_depth(spark, tmp_path):
 
 def test_every_value_survives_a_delimited_export(spark, tmp_path):
     columns = {"text": "string", "at": "timestamp_ntz", "number": "double", "again": "string"}
-    texts = [*TRICKY_TEXTS, None, "#note", "Жук 🎵", "﻿a", "a\x00b", "\t", "x" * 100_000]
+    texts = [*TRICKY_TEXTS, None, "#note", "Жук 🎵", "\ufeffa", "a\x00b", "\x00", "\uffff", "\t", "x" * 100_000]
     rows = [(text, datetime(2025, 3, 9, 2, 30, 0, 1000), 0.1 + 0.2, text) for text in texts]
     rows += [("a", None, number, "b") for number in (None, 1e-300, -1e21, float("inf"))]
     layout = ", ".join(map(" ".join, columns.items()))
@@ -109,6 +109,7 @@ def test_delimited_lines_split_as_a_strict_csv_reader_splits_them(spark):
         return (line, *fields) if len(fields) == 2 else ()
 
     lines = ["".join(letters) for size in range(7) for letters in product("a'|\\", repeat=size)]
+    lines += ["a\uffffb|c", "a\x00b|\x00", "#a|\u2028"]
     parsed = parse_delimited(log_lines(spark, lines), {"first": "string", "second": "string"})
     assert_rows(parsed.where("fault IS NULL").select("line", "first", "second"), list(filter(None, map(split, lines))))
 
