@@ -52,18 +52,22 @@ def move_into_place(spark: SparkSession, draft: str, path: str) -> None:
         raise FileExistsError(path) if storage.exists(target) else OSError(f"Could not move {draft} to {path}")
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that readers see whole or not at all. An existing file is never replaced."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     storage, location = _resolve(spark, draft)
     stream = storage.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move_into_place(spark, draft, path)
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    publish_bytes(spark, path, text.encode())
+
+
 class FreshFolder:
     """A folder under a new random name. It is the only kind that the library ever removes."""
 

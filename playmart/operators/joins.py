@@ -22,22 +22,25 @@ class HotKeys:
     pieces: Mapping[int, int]
 
     @classmethod
-    def count(cls, rows: DataFrame, keys: Sequence[str], partners: DataFrame | None = None) -> "HotKeys":
+    def count(
+        cls, rows: DataFrame, keys: Sequence[str], partners: DataFrame | None = None, weight: Column | None = None
+    ) -> "HotKeys":
         """Find the oversized keys, null included, in one pass over the key columns.
 
         A key's work is its number of rows, times its number of ``partners`` if those are given. It is
         oversized if it has more than one part in ``slots`` of all work. Fewer than ``slots`` keys can have
-        that, so the result is bounded by the number of shuffle partitions and not by the data.
+        that, so the result is bounded by the number of shuffle partitions and not by the data. A row counts
+        as ``weight`` rows where rows differ in cost.
         """
         if partners is None and fits_broadcast(rows):
             return cls({})
 
-        def per_key(side: DataFrame, name: str) -> DataFrame:
-            return side.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").cast("double").alias(name))
+        def per_key(side: DataFrame, size: Column, name: str) -> DataFrame:
+            return side.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(size.cast("double").alias(name))
 
-        counts, work = per_key(rows, "rows"), F.col("rows")
+        counts, work = per_key(rows, F.count("*") if weight is None else F.sum(weight), "rows"), F.col("rows")
         if partners is not None:
-            counts = counts.join(per_key(partners, "partners"), "key_hash", "left")
+            counts = counts.join(per_key(partners, F.count("*"), "partners"), "key_hash", "left")
             work *= F.coalesce("partners", F.lit(1))
         slots = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         piece = F.greatest(counts.agg(F.sum(work)).scalar() / slots, F.lit(SMALLEST_PIECE))
@@ -60,13 +63,14 @@ def skew_join(
     where: Column | None = None,
     fans_out: bool = False,
     counted_on: DataFrame | HotKeys | None = None,
+    salted_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` on equal ``keys``, and on ``where`` if given, without overloading a task.
 
     A lookup within the session's broadcast limit is left to Spark, which broadcasts it. Beyond the limit,
     the rows of each hot key are salted and only that key's lookup rows are copied, once per salt. The
-    salt is a hash of the whole row, so a retried task routes its rows as the lost one did; rows should
-    therefore carry something that tells them apart.
+    salt is a hash of the columns ``salted_by``, or else of the whole row, so a retried task routes its rows
+    as the lost one did; rows should therefore carry something that tells them apart.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Set ``fans_out`` if the lookup repeats
     keys too; a key is then hot by the pairs that it makes. Hot keys are counted on ``rows`` unless
@@ -82,7 +86,7 @@ def skew_join(
     matched = list(keys)
     if hot.pieces:
         key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-        salt = F.coalesce(F.pmod(F.hash(*rows.columns), "_pieces"), F.lit(0))
+        salt = F.coalesce(F.pmod(F.hash(*(salted_by or rows.columns)), "_pieces"), F.lit(0))
         every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_pieces") - 1, F.lit(0))))
         rows = hot.with_pieces(rows, key_hash).withColumn("_salt", salt).drop("_pieces")
         lookup = hot.with_pieces(lookup, key_hash).withColumn("_salt", every_salt).drop("_pieces")

@@ -38,10 +38,10 @@ def scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """Return an unused path in the scratch area."""
+def scratch_path(spark: SparkSession, label: str, lasting: bool = False) -> str:
+    """Return an unused path in the scratch area. A ``lasting`` one outlives the present scope."""
     folder = FreshFolder(spark, scratch_root(spark), f"playmart-{label}")
-    _scope_folders.get().append(folder)
+    (_unscoped_folders if lasting else _scope_folders.get()).append(folder)
     return folder.path
 
 
