@@ -9,6 +9,7 @@ Hashes only choose where bytes are compared, so the result is exact. A passage t
 holds is spread over many tasks, each of which indexes the one earliest copy.
 """
 
+import json
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import count
@@ -51,12 +52,12 @@ def _blocks(docs: DataFrame, window: int) -> DataFrame:
 def _by_group(routed: DataFrame) -> DataFrame:
     """Bring each group together, owner first. A hot group is salted, and its owner's passages go to every salt."""
     group, owns = F.xxhash64("owner", "block"), F.col("doc_id") == F.col("owner")
-    hot = HotKeys.count(routed, ["owner", "block"], weight=F.length("bytes") / MIN_LENGTH)
-    salts = F.array(F.lit(0))
-    if hot.pieces:
-        routed, pieces = hot.with_pieces(routed, group), F.coalesce("_pieces", F.lit(1))
-        own_salt = F.pmod(F.hash("doc_id", "version", "start"), pieces)
-        salts = F.when(owns, F.sequence(F.lit(0), pieces - 1)).otherwise(F.array(own_salt))
+    hot = HotKeys.count(routed, ["owner", "block"], weight=F.length("bytes") / MIN_LENGTH).pieces
+    # A map is searched entry by entry, so a set first picks the rows that are in it.
+    pieces_of = F.from_json(F.lit(json.dumps(hot)), "map<string, int>")
+    pieces = F.when(group.isin(*hot), pieces_of[group.cast("string")]).otherwise(1)
+    own_salt = F.pmod(F.hash("doc_id", "version", "start"), pieces)
+    salts = F.when(owns, F.sequence(F.lit(0), pieces - 1)).otherwise(F.array(own_salt))
     salted = routed.select(
         "doc_id", "version", "start", "bytes", group.alias("group"), owns.alias("owns"), F.explode(salts).alias("salt")
     )
