@@ -1,6 +1,8 @@
 """Strict reading of JSON text: one standard object, and nothing before or after it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,36 +12,71 @@ from playmart.schema import ddl
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+_SEAL = "_seal"
+
+# How the parser begins to spell a value in which it may have rewritten a number.
+_MAYBE_RESPELT = r'\A(?:[\[{]|0\z|-?[0-9]+\.[0-9]|"-?Infinity")'
+
+# Everything up to the next number that is not inside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
+
 
 def _using(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]
 
 
-def parse_sealed(text: Column, data_type: str) -> Column:
-    """Parse text inside an envelope; the values found in it are in ``items``. See ``is_single_value``.
+def _seal(text: Column) -> Column:
+    """The text's own hash, which the text cannot be made to contain."""
+    return F.hex(F.xxhash64(text))
 
-    ``from_json`` stops at the end of the first value and so overlooks two lines run together. The envelope
-    therefore ends in the text's own hash: only a parser that reaches this seal has seen all of the text.
+
+def parse_sealed(text: Column, fields: Mapping[str, str] | None) -> Column:
+    """Parse text as an object with these fields, or else as a map. See ``is_single_value`` and ``sealed_value``.
+
+    ``from_json`` stops at the end of the first value and so overlooks two lines run together. The text is
+    therefore put into an array between two seals. Only one whole value leaves both in that array, side by
+    side with itself: text that closes the array, or opens another, parts them.
     """
-    seal = F.xxhash64(text).cast("string")
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"seal":'), seal, F.lit("}"))
-    return F.from_json(envelope, f"items array<{data_type}>, seal bigint, corrupt string", _STANDARD_JSON)
+    seal = F.concat(F.lit(f'{{"{_SEAL}":"'), _seal(text), F.lit('"}'))
+    envelope = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    item_type = "map<string, string>" if fields is None else f"struct<{ddl({**fields, _SEAL: 'string'})}>"
+    return F.from_json(envelope, f"items array<{item_type}>, corrupt string", _STANDARD_JSON)
+
+
+def sealed_value(sealed: Column) -> Column:
+    return F.get(sealed["items"], 1)
 
 
 def is_single_value(text: Column, sealed: Column) -> Column:
-    """True if ``parse_sealed`` found the text to be exactly one value of its type. Never null."""
-    intact = sealed["corrupt"].isNull() & sealed["seal"].eqNullSafe(F.xxhash64(text))
-    return intact & F.get(sealed["items"], 0).isNotNull() & (F.size(sealed["items"]) == 1)
+    """True if ``parse_sealed`` found the text to be exactly one object of its type. Never null."""
+    opening, closing = (F.get(sealed["items"], place)[_SEAL] for place in (0, 2))
+    intact = sealed["corrupt"].isNull() & opening.eqNullSafe(_seal(text)) & closing.eqNullSafe(opening)
+    return intact & sealed_value(sealed).isNotNull() & (F.size(sealed["items"]) == 3)
+
+
+def _sole_value(text: Column, fields: Mapping[str, str] | None) -> Column:
+    sealed = parse_sealed(text, fields)
+    return _using(sealed, lambda parsed: F.when(is_single_value(text, parsed), sealed_value(parsed)))
 
 
-def _sole_value(text: Column, data_type: str) -> Column:
-    sealed = parse_sealed(text, data_type)
-    return _using(sealed, lambda parsed: F.when(is_single_value(text, parsed), F.get(parsed["items"], 0)))
+def as_written(text: Column, parsed: Column, names: Collection[str]) -> Column:
+    """The named text fields of a sound object, as an array, with numbers spelt just as the text has them.
+
+    The parser turns ``1.50`` into ``1.5`` and ``-0`` into ``0``. Where ``parsed`` shows that this may have
+    happened, the numbers are disguised as marked strings and the text is parsed again. All other rows get null.
+    """
+    mark = F.concat(F.lit("#"), _seal(text), F.lit("#"))
+    disguised = F.regexp_replace(text, _NEXT_NUMBER, F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+    reparsed = F.from_json(disguised, ddl(dict.fromkeys(names, "string")), _STANDARD_JSON)
+    values = _using(reparsed, lambda fields: F.array(*(fields[name] for name in names)))
+    marked_number = F.concat(F.lit('"?'), mark, F.lit('([^"]*)"?'))
+    suspect = reduce(or_, (parsed[name].rlike(_MAYBE_RESPELT) for name in names))
+    return F.when(suspect, F.transform(values, lambda value: F.regexp_replace(value, marked_number, "$1")))
 
 
 def is_blank(text: Column) -> Column:
@@ -53,7 +90,7 @@ def is_infinite(number: Column) -> Column:
 
 def text_object(text: Column, fields: Mapping[str, str]) -> Column:
     """The fields as a struct of text, whatever their types; null unless the text is one object."""
-    return _sole_value(text, f"struct<{ddl(dict.fromkeys(fields, 'string'))}>")
+    return _sole_value(text, dict.fromkeys(fields, "string"))
 
 
 def fitting_values(text: Column, fields: Mapping[str, str]) -> Column:
@@ -72,4 +109,4 @@ def object_entries(text: Column) -> Column:
         distinct = F.filter(entries, lambda entry, index: F.array_position(names, entry["key"]) == index + 1)
         return F.when(F.size(F.array_distinct(names)) == F.size(entries), entries).otherwise(distinct)
 
-    return _using(F.reverse(F.map_entries(_sole_value(text, "map<string, string>"))), last_per_name)
+    return _using(F.reverse(F.map_entries(_sole_value(text, None))), last_per_name)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.events import event_digest, has_valid_time, is_play, is_user_number, user_number
-from playmart.functions.json_text import fitting_values, is_blank, is_infinite, object_entries, text_object
+from playmart.functions.json_text import as_written, fitting_values, is_blank, is_infinite, object_entries, text_object
 from playmart.functions.nulls import all_present
 from playmart.functions.times import DAY, utc_time
 from playmart.operators.keyed import union_all
@@ -103,18 +103,18 @@ def field_usage(lines: DataFrame) -> DataFrame:
 
 def count_misfits(rows: DataFrame, text_column: str, fields: Mapping[str, str]) -> DataFrame:
     """Count, for each number field and for ``userId``, the JSON values that are present and that do not fit."""
-    text, typed = F.col("text"), F.col("typed")
+    raw, text, typed = F.col(text_column), F.col("text"), F.col("typed")
     numbers = {name: data_type for name, data_type in fields.items() if data_type != "string"}
     misfit = {name: typed[name].isNull() | is_infinite(typed[name].cast("double")) for name in numbers}
     if "userId" in fields:
-        misfit["userId"] = (text["userId"] != "") & ~is_user_number(text["userId"])
+        user = F.coalesce(F.get(as_written(raw, text, ["userId"]), 0), text["userId"])
+        misfit["userId"] = (user != "") & ~is_user_number(user)
 
-    raw = F.col(text_column)
     objects = (
         rows.where(is_json_file())
         .select(raw, parsed_once(text_object(raw, misfit)).alias("text"))
         .where(text.isNotNull())
-        .select(text, parsed_once(fitting_values(raw, numbers)).alias("typed"))
+        .select(raw, text, parsed_once(fitting_values(raw, numbers)).alias("typed"))
     )
     tallies = (
         F.struct(

@@ -7,8 +7,16 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.json_text import is_blank, is_infinite, is_single_value, parse_sealed, text_object
-from playmart.schema import EVENT_FIELDS, RECORD_FIELDS, ddl
+from playmart.functions.json_text import (
+    as_written,
+    is_blank,
+    is_infinite,
+    is_single_value,
+    parse_sealed,
+    sealed_value,
+    text_object,
+)
+from playmart.schema import EVENT_FIELDS, RECORD_FIELDS
 from playmart.sources.files import is_json_file
 
 # Why a text yields no record or event.
@@ -34,11 +42,15 @@ def _parse(rows: DataFrame, text_column: str, fields: Mapping[str, str]) -> Data
         reduce(or_, overflows, ~is_single_value(text, sealed)),
         F.when(is_blank(text), BLANK).when(text_object(text, fields).isNull(), NOT_JSON).otherwise(WRONG_TYPE),
     )
+    values = {name: F.col("_record")[name] for name in fields}
+    texts = [name for name, kind in fields.items() if kind == "string"]
+    values |= {name: F.coalesce(F.get("_written", place), values[name]) for place, name in enumerate(texts)}
     return (
         rows.where(is_json_file())
-        .withColumn("_sealed", parsed_once(parse_sealed(text, f"struct<{ddl(fields)}>")))
-        .withColumn("_record", F.get(sealed["items"], 0))
-        .select(*rows.columns, "_record.*", fault.alias("fault"))
+        .withColumn("_sealed", parsed_once(parse_sealed(text, fields)))
+        .withColumn("_record", sealed_value(sealed))
+        .withColumn("_written", parsed_once(as_written(text, F.col("_record"), texts)))
+        .select(*rows.columns, *(value.alias(name) for name, value in values.items()), fault.alias("fault"))
     )
 
 
@@ -47,6 +59,11 @@ def parse_song_files(files: DataFrame) -> DataFrame:
     return _parse(files, "content", RECORD_FIELDS)
 
 
+def parse_song_lines(lines: DataFrame) -> DataFrame:
+    """Add the record fields and ``fault`` to every line of a ``.json`` file that holds one record per line."""
+    return _parse(lines, "line", RECORD_FIELDS)
+
+
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Add the event fields and ``fault`` to every line of a ``.json`` file."""
     return _parse(lines, "line", EVENT_FIELDS)
