@@ -17,8 +17,8 @@ HOURS_PER_WEEK = 7 * 24
 # A day counts half as much as one this many days later.
 HALF_LIFE_DAYS = 42
 
-# Days with less than this share of a typical day's plays are strays or outages, not history.
-MIN_DAY_SHARE = 0.1
+# A day counts half if it is this many times above or below its weekday's median, and far less beyond that.
+UNUSUAL_RATIO = 1.6
 
 # Pulls the trend towards zero while there are only a few weeks to go by; in days squared.
 TREND_DAMPING = 350.0
@@ -35,26 +35,36 @@ def _daily_levels(history: DataFrame) -> DataFrame:
     """Expect each coming day's plays: its weekday's weighted mean, moved along a trend that all share."""
     day, plays = F.col("day"), F.col("plays")
     days = history.groupBy("day", "weekday", "weight").agg(F.sum(plays).alias("plays"))
-    typical = days.agg(_weighted_sum(plays.cast("double") * plays) / _weighted_sum(plays)).scalar()
 
     def mean(value: Column) -> Column:
         return _weighted_sum(value) / F.sum("weight")
 
-    weekdays = (
-        days.where(plays >= MIN_DAY_SHARE * typical)
-        .groupBy("weekday")
-        .agg(
-            mean(day).alias("mean_day"),
-            mean(plays).alias("mean_plays"),
-            (_weighted_sum(day * plays) - mean(day) * _weighted_sum(plays)).alias("covariation"),
-            (_weighted_sum(day * day) - mean(day) * _weighted_sum(day)).alias("variation"),
-        )
+    weekdays = days.groupBy("weekday").agg(
+        mean(day).alias("mean_day"),
+        mean(plays).alias("mean_plays"),
+        (_weighted_sum(day * plays) - mean(day) * _weighted_sum(plays)).alias("covariation"),
+        (_weighted_sum(day * day) - mean(day) * _weighted_sum(day)).alias("variation"),
     )
-    trend = weekdays.agg(F.sum("covariation") / (F.sum("variation") + TREND_DAMPING)).scalar()
-    level = F.col("mean_plays") + trend * (F.col("weekday") - F.col("mean_day"))
+    # The trend is a rate, so that a decline of the busy weekdays cannot wipe out a quiet one.
+    size = F.col("mean_plays")
+    trend = weekdays.agg(F.sum(F.col("covariation") / size) / (F.sum("variation") + TREND_DAMPING)).scalar()
+    level = size * (1 + trend * (F.col("weekday") - F.col("mean_day")))
     return weekdays.select("weekday", level.alias("level"))
 
 
+def _day_weights(history: DataFrame) -> DataFrame:
+    """Weigh every past day by how recent and how usual it is, so that no surge, outage or stray play dominates.
+
+    In the median, a day counts by the logarithm of its plays: many stray days do not outvote the real ones,
+    and one huge day does not either.
+    """
+    plays, recency = F.col("plays"), F.pow(2, F.col("day") / HALF_LIFE_DAYS)
+    days = history.groupBy("day", "weekday").agg(F.sum(plays).alias("plays"))
+    votes = F.ceil(1000 * recency * F.log1p(plays))
+    median = F.percentile(plays, 0.5, votes).over(Window.partitionBy("weekday"))
+    return days.select("day", (recency / (1 + F.pow(F.log(UNUSUAL_RATIO, plays / median), 4))).alias("weight"))
+
+
 def _hourly_plays(events: DataFrame, start: int) -> DataFrame:
     """Count the plays of each hour. Hours, days and weekdays count from ``start``, so the past is negative.
 
@@ -67,13 +77,10 @@ def _hourly_plays(events: DataFrame, start: int) -> DataFrame:
     )
     empty_week = events.sparkSession.range(HOURS_PER_WEEK, numPartitions=1).select("id", F.lit(0))
     day = F.floor(F.col("offset") / 24)
-    calendar = {
-        "day": day,
-        "weekday": F.pmod(day, F.lit(7)),
-        "hour": F.pmod("offset", F.lit(24)),
-        "weight": F.when(day < 0, F.pow(2, day / HALF_LIFE_DAYS)).otherwise(0),
-    }
-    return materialize(counts, "hours").union(empty_week).withColumns(calendar)
+    calendar = {"day": day, "weekday": F.pmod(day, F.lit(7)), "hour": F.pmod("offset", F.lit(24))}
+    hours = materialize(counts, "hours").union(empty_week).withColumns(calendar)
+    weighed = hours.join(_day_weights(hours.where(F.col("offset") < 0)), "day", "left").fillna({"weight": 0.0})
+    return materialize(weighed, "weighed-hours")
 
 
 def forecast_week(events: DataFrame, first_day: date) -> DataFrame:

@@ -12,6 +12,8 @@ from playmart.warehouse.exports import open_star
 # The first and last UTC hour of each part of the day.
 DAY_PARTS = {"night": (0, 5), "morning": (6, 11), "afternoon": (12, 17), "evening": (18, 23)}
 
+MAX_ITERATIONS = 1000
+
 
 def segment_listeners(songplays: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
     """Give each user their shares of plays by part of the day, and a k-means ``segment`` of those shares.
@@ -24,7 +26,9 @@ def segment_listeners(songplays: DataFrame, segments: int = 4, seed: int = 1) ->
     if users.select(*DAY_PARTS).distinct().limit(2).count() < 2:
         return users.withColumn("segment", F.lit(0))
     points = users.withColumn("features", array_to_vector(F.array(*DAY_PARTS)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment").fit(points)
+    model = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-3, predictionCol="segment").fit(points)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        raise RuntimeError(f"The segments have not settled after {MAX_ITERATIONS} iterations.")
     return model.transform(points).drop("features")
 
 

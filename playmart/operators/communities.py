@@ -7,6 +7,8 @@ fragment may join a larger community whole. Only the links themselves are ever j
 items that one owner has.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from playmart.scratch import materialize
 # A community joins a larger one if their tie is at least this part of what holds it together by itself.
 MERGE_STRENGTH = 0.3
 
+# A gain in modularity that is no more than this is rounding.
+_NO_GAIN = 1e-9
+
 _SIDES = ("owner", "item")
 
 
@@ -79,22 +84,24 @@ class _Graph:
         return materialize(merged.select("item", "degree", F.coalesce("into", "community").alias("community")), "items")
 
 
-def bipartite_communities(edges: DataFrame, max_passes: int = 10, min_improvement: float = 0.03) -> DataFrame:
+def bipartite_communities(edges: DataFrame, max_passes: int = 500) -> DataFrame:
     """Group the items that the same owners have. Edges are distinct pairs of ``owner`` and ``item``.
 
-    Returns each ``item`` with its ``degree`` and its ``community``, which is named by an item id. Passes end
-    when one raises modularity by no more than ``min_improvement``.
+    Returns each ``item`` with its ``degree`` and its ``community``, which is named by an item id. Passes go on
+    until merging and moving no longer raise modularity; it is an error if ``max_passes`` are not enough.
     """
     graph = _Graph(edges)
-    items = edges.groupBy("item").agg(F.count("*").alias("degree")).withColumn("community", F.col("item"))
-    gained = 0.0
+    items = best = edges.groupBy("item").agg(F.count("*").alias("degree")).withColumn("community", F.col("item"))
+    best_gain = -math.inf
     for pass_no in range(max_passes):
         owners = graph.move("owner", items)
         items = graph.move("item", owners)
-        before, gained = gained, items.agg(F.sum("gain")).first()[0] or 0.0
-        if gained - before <= min_improvement * graph.size:
-            break
+        gain = items.agg(F.sum("gain")).first()[0] or 0.0
+        if gain > best_gain + _NO_GAIN * graph.size:
+            best, best_gain = items, gain
+        elif pass_no > 1:
+            return best.select("item", "degree", "community")
         # After the first pass nearly everything is a fragment, and its ties are still mostly chance.
         if pass_no > 0:
             items = graph.merge_fragments(owners, items)
-    return items.select("item", "degree", "community")
+    raise RuntimeError(f"The communities have not settled after {max_passes} passes.")

@@ -68,3 +68,5 @@ def test_large_sparse_communities_do_not_stay_in_fragments(spark):
     edges = [(owner, item) for owner in range(400) for item in random.sample(scenes[owner % 8], 8)]
     found = bipartite_communities(frame(spark, "owner bigint, item bigint", edges))
     assert partition(found.select("item", "community").collect()) == set(map(frozenset, scenes))
+    with pytest.raises(RuntimeError, match="not settled"):
+        bipartite_communities(frame(spark, "owner bigint, item bigint", edges), max_passes=3)

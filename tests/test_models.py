@@ -178,6 +178,24 @@ def test_the_forecast_follows_growth_and_ignores_strays(spark):
     assert [row.forecast for row in found] == pytest.approx(list(range(170, 177)), rel=0.01)
 
 
+@pytest.mark.parametrize("surge", [10, 30])
+def test_one_busy_day_does_not_spoil_the_forecast(spark, large_dir, surge):
+    on_that_day = F.col("ts").between(millis("2025-02-12"), millis("2025-02-13") - 1)
+    copies = F.explode(F.sequence(F.lit(1), F.when(on_that_day, surge).otherwise(1)))
+    events = read_table(spark, large_dir, LOG_EVENTS).select("page", "ts", copies)
+    found = as_pandas(forecast.forecast_week(events, forecast.DEFAULT_WEEK))
+    assert (found.forecast - found.actual).abs().mean() < 0.8 * (found.last_week - found.actual).abs().mean()
+    assert found.forecast.min() > 0
+
+
+def test_a_quiet_weekday_keeps_its_own_forecast(spark):
+    first_noon = millis("2025-01-01 12:00")
+    times = [first_noon + day * 24 * HOUR for day in range(35) for _ in range(400 - 3 * day if day % 7 else 4)]
+    events = frame(spark, "page string, ts bigint", [("NextSong", ts) for ts in times])
+    found = forecast.forecast_week(events, date(2025, 2, 5)).orderBy("hour_start").collect()
+    assert found[12].forecast == pytest.approx(4, rel=0.2)
+
+
 def test_the_forecast_of_an_empty_log_is_a_week_of_zeros(spark):
     found = forecast.forecast_week(frame(spark, LOG_EVENTS, []), forecast.DEFAULT_WEEK)
     assert rows_of(found, "actual", "last_week", "forecast") == [(0, 0, 0.0)] * 168
