@@ -62,11 +62,12 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
             "item": F.when(a_cut_first, F.col("item_b")).otherwise(F.col("item_a")),
         }
     ).drop("largest_a", "largest_b")
+    memberships = members.withColumn("found", F.lit(1))
     for index in range(min_baskets - 1):
         still_to_check = min_baskets - 2 - index
+        asking = materialize(candidates.withColumn("basket", F.col("uncounted")[index]), "candidates")
         candidates = (
-            candidates.withColumn("basket", F.col("uncounted")[index])
-            .join(members.withColumn("found", F.lit(1)), ["basket", "item"], "left")
+            skew_join(asking, memberships, ["basket", "item"], "left")
             .withColumn("together", F.col("together") + F.coalesce("found", F.lit(0)))
             .where(F.col("together") + still_to_check >= min_baskets)
             .drop("found")

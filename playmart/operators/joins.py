@@ -47,6 +47,20 @@ class HotKeys:
         cut = counts.select("key_hash", F.ceil(F.least(work / piece, "rows")).alias("pieces"))
         return cls(dict(cut.where(F.col("pieces") > 1).collect()))
 
+    @classmethod
+    def count_each(cls, rows: DataFrame, keys: Sequence[str]) -> dict[str, "HotKeys"]:
+        """Find the oversized values of several single-column keys in one pass."""
+        hot: dict[str, dict[int, int]] = {key: {} for key in keys}
+        if keys and not fits_broadcast(rows):
+            hashes = rows.select(F.posexplode(F.array(*map(F.xxhash64, keys))).alias("key_no", "key_hash"))
+            counts = hashes.groupBy("key_no", "key_hash").count()
+            slots = len(keys) * PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+            piece = F.greatest(counts.agg(F.sum("count")).scalar() / slots, F.lit(SMALLEST_PIECE))
+            cut = counts.select("key_no", "key_hash", F.ceil(F.col("count") / piece).alias("pieces"))
+            for key_no, key_hash, pieces in cut.where(F.col("pieces") > 1).collect():
+                hot[keys[key_no]][key_hash] = pieces
+        return {key: cls(pieces) for key, pieces in hot.items()}
+
     def with_pieces(self, rows: DataFrame, key_hash: Column) -> DataFrame:
         """Add ``_pieces``, which is null for a key of ordinary size."""
         listed = ", ".join(f"({hot_hash}L, {pieces})" for hot_hash, pieces in self.pieces.items())
