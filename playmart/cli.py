@@ -16,14 +16,14 @@ from playmart.plans.reset import reset
 from playmart.plans.screening import open_logs
 from playmart.quality.warehouse import check_star
 from playmart.reports.adhoc import run_sql
-from playmart.schema import LOG_EVENTS, REJECTS, STAR
+from playmart.schema import ARTISTS, LOG_EVENTS, REJECTS, SONGS, STAR
 from playmart.scratch import scratch_scope
 from playmart.session import build_session
 from playmart.sources.database import Database
-from playmart.star.facts import MATCHERS
+from playmart.star.facts import MATCHERS, find_song
 from playmart.streaming import arrivals, dedup, live, loads
 from playmart.warehouse.constraints import ConstraintViolation
-from playmart.warehouse.exports import open_star
+from playmart.warehouse.exports import copy_star, open_star
 from playmart.warehouse.maintenance import compact, unused_folders
 from playmart.warehouse.manifest import WriteConflict
 from playmart.warehouse.namespace import register_namespace
@@ -31,6 +31,7 @@ from playmart.warehouse.store import Warehouse
 
 Arguments = argparse.Namespace
 
+TABLES = {table.name: table for table in STAR}
 LANDINGS = {
     "files": landing.land_files,
     "lines": landing.land_lines,
@@ -66,11 +67,8 @@ def _reset(args: Arguments) -> None:
 
 
 def _adopt(args: Arguments) -> None:
-    """Start from the exported tables in a folder, without copying them."""
-    with _warehouse(args).transaction() as change:
-        original = open_star(change.spark, args.source)
-        for table in STAR:
-            change.adopt(table, original)
+    """Start from the exported tables in a folder. They are copied once, to be filed by day and bucket."""
+    copy_star(_warehouse(args), args.source)
 
 
 def _load(args: Arguments) -> None:
@@ -81,7 +79,12 @@ def _load(args: Arguments) -> None:
 
 def _load_catalog(args: Arguments) -> None:
     """Replace songs and artists."""
-    rebuild.rebuild_catalog(_warehouse(args), args.catalog, strict=args.strict)
+    rebuild.rebuild_catalog(_warehouse(args), args.catalog, strict=args.strict, by_line=args.by_line)
+
+
+def _load_bundles(args: Arguments) -> None:
+    """Replace songs and artists from files with one record per line, and account for every file."""
+    _deliver(rebuild.rebuild_from_bundles(_warehouse(args), args.catalog), args)
 
 
 def _load_logs(args: Arguments) -> None:
@@ -99,10 +102,38 @@ def _merge(args: Arguments) -> None:
     incremental.merge_deliveries(_warehouse(args), args.catalog, args.logs, MATCHERS[args.match])
 
 
+def _append(args: Arguments) -> None:
+    """Append a Parquet table's rows to a warehouse table, all or none, binding their columns by position."""
+    warehouse = _warehouse(args)
+    strict.bulk_append(warehouse, TABLES[args.table], warehouse.spark.read.parquet(args.source), args.columns)
+
+
+def _add_facts(args: Arguments) -> None:
+    """Add a Parquet table of submitted facts under their own ids; if strict, only whole faultless batches."""
+    warehouse = _warehouse(args)
+    offered = warehouse.spark.read.parquet(args.source)
+    if args.strict:
+        _deliver(strict.append_faultless_batches(warehouse, offered), args)
+    else:
+        incremental.merge_facts(warehouse, offered)
+
+
+def _backfill(args: Arguments) -> None:
+    """Fill the missing song and artist ids of the facts that came from these logs."""
+    warehouse = _warehouse(args)
+    corrections.backfill_facts(warehouse, open_logs(warehouse.spark, args.logs).accepted)
+
+
+def _find_song(args: Arguments) -> None:
+    """Look up the song and artist ids for one title, artist name and duration."""
+    star = open_star(build_session(), args.warehouse)
+    _deliver(find_song(star.read(SONGS), star.read(ARTISTS), args.title, args.artist, args.duration), args)
+
+
 def _import_plays(args: Arguments) -> None:
     """Stage pipe-delimited plays, then add the new ones to time and songplays."""
     warehouse = _warehouse(args)
-    transfer.import_plays(warehouse, args.source)
+    transfer.import_plays(warehouse, args.source, by_line=args.by_line)
     transfer.load_staged_plays(warehouse, MATCHERS[args.match])
 
 
@@ -193,6 +224,10 @@ OPTIONS = {
     "stream": {"choices": ["catalog", *EVENT_STREAMS]},
     "job": {"choices": JOBS, "metavar": "job", "help": "a name that the jobs command lists"},
     "day": {"type": date.fromisoformat, "help": "as YYYY-MM-DD"},
+    "table": {"choices": TABLES},
+    "duration": {"type": float, "help": "in seconds"},
+    "--columns": {"nargs": "+", "help": "the table's columns to fill, in order; by default all"},
+    "--by-line": {"action": "store_true", "help": "take each line of a file as one record"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "such as cutoff=2025-06-02"},
     "--namespace": {"help": "a namespace in Spark's catalog to drop and create as well"},
     "--resume": {"action": "store_true", "help": "go on after the last commit of an interrupted load"},
@@ -210,11 +245,16 @@ COMMANDS: dict[str, tuple[Callable[[Arguments], int | None], Sequence[str]]] = {
     "reset": (_reset, ["warehouse", "--namespace"]),
     "adopt": (_adopt, ["warehouse", "source"]),
     "load": (_load, ["warehouse", "catalog", "logs", "--resume", "--strict", "--match"]),
-    "load-catalog": (_load_catalog, ["warehouse", "catalog", "--strict"]),
+    "load-catalog": (_load_catalog, ["warehouse", "catalog", "--strict", "--by-line"]),
+    "load-bundles": (_load_bundles, ["warehouse", "catalog", *_RESULT]),
     "load-logs": (_load_logs, ["warehouse", "logs", "--strict", "--match"]),
     "load-faultless": (_load_faultless, ["warehouse", "logs", *_RESULT]),
     "merge": (_merge, ["warehouse", "catalog", "logs", "--match"]),
-    "import-plays": (_import_plays, ["warehouse", "source", "--match"]),
+    "append": (_append, ["warehouse", "table", "source", "--columns"]),
+    "add-facts": (_add_facts, ["warehouse", "source", "--strict", *_RESULT]),
+    "backfill": (_backfill, ["warehouse", "logs"]),
+    "find-song": (_find_song, ["warehouse", "title", "artist", "duration", *_RESULT]),
+    "import-plays": (_import_plays, ["warehouse", "source", "--match", "--by-line"]),
     "export-plays": (_export_plays, ["logs", "target"]),
     "reload-day": (_reload_day, ["warehouse", "logs", "day", "--match"]),
     "land": (_land, ["what", "source", "target"]),

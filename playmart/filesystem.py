@@ -33,6 +33,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in storage.listStatus(location))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    storage, location = _resolve(spark, path)
+    return storage.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     storage, location = _resolve(spark, path)
     stream = storage.open(location)
@@ -75,5 +80,6 @@ class FreshFolder:
         self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
         self._storage, self._location = _resolve(spark, self.path)
 
-    def remove(self) -> None:
-        self._storage.delete(self._location, True)
+    def remove(self, child: str | None = None) -> None:
+        """Remove the folder, or only one that was written into it."""
+        self._storage.delete(self._location.suffix(f"/{child}") if child else self._location, True)

@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.models import artists, forecast, propensity, recommend, segments
-from playmart.plans import corrections, incremental, landing, rebuild, reset, strict, transfer
+from playmart.plans import corrections, incremental, landing, rebuild, reset, strict, transfer, upkeep
 from playmart.quality import deliveries, matching, warehouse
 from playmart.reports import adhoc, audience, engagement, estimates, music, overview, sessions, traffic
 from playmart.star import catalog, facts, play_times, plays, users
@@ -31,6 +31,7 @@ _ALL = (
     users.user_level_history,
     corrections.replace_day_facts,
     corrections.repair_unmatched_plays,
+    corrections.backfill_fact_ids,
     corrections.catalog_changes,
     incremental.incremental_load,
     incremental.insert_songs,
@@ -47,6 +48,7 @@ _ALL = (
     rebuild.full_load,
     rebuild.resume_interrupted_load,
     reset.reset_warehouse,
+    upkeep.drop_and_reclaim,
     strict.load_logs_all_or_nothing,
     strict.bulk_append_facts,
     transfer.export_delimited_plays,

@@ -2,17 +2,20 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.events import is_play
 from playmart.functions.times import DAY, midnight_millis
 from playmart.operators.joins import skew_join
 from playmart.operators.keyed import without_keys
+from playmart.operators.ordered import with_serial_number
 from playmart.plans import merge
+from playmart.plans.incremental import merge_catalog
 from playmart.plans.reporting import loading
-from playmart.schema import ARRIVAL, ARTISTS, LOG_EVENTS, SONGPLAYS, SONGS
-from playmart.sources.tables import read_table
+from playmart.schema import ARRIVAL, ARTISTS, LOG_EVENTS, SONG_RECORDS, SONGPLAYS, SONGS, Table
+from playmart.scratch import materialize
+from playmart.sources.tables import read_table, table_path
 from playmart.star.catalog import first_offers, read_records
 from playmart.star.facts import Matcher, build_facts, match_loosely
 from playmart.star.plays import read_plays
@@ -21,6 +24,9 @@ from playmart.warehouse.store import Warehouse
 
 DEFAULT_RELOAD_DAY = date(2024, 12, 30)
 
+# Each fact that the latest backfill wrote, with the id of the fact that it came from.
+REPAIRS = Table("fact_repairs", {"songplay_id": "bigint", "loaded_id": "bigint"}, key=("songplay_id",))
+
 
 def reload_day(warehouse: Warehouse, plays: DataFrame, day: date, match: Matcher = match_loosely) -> int:
     """Swap one UTC day's facts for those of the given plays, in one commit. Returns the new facts' number.
@@ -32,8 +38,40 @@ def reload_day(warehouse: Warehouse, plays: DataFrame, day: date, match: Matcher
     with loading(warehouse, f"facts of {day}") as change:
         facts = build_facts(plays, change.read(SONGS), change.read(ARTISTS), change.last_id(SONGPLAYS), match)
         merge.add_times(change, plays, days)
-        change.drop_days(SONGPLAYS, days)
-        return change.append(SONGPLAYS, facts).rows
+        change.drop_sections(SONGPLAYS, days)
+        return change.append(SONGPLAYS, facts, distinct_keys=True).rows
+
+
+def _rematched(facts: DataFrame, plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """Return a row for each way in which the catalog can fill a fact's null ids."""
+    wordings = {"song_id": "song", "artist_id": "artist"}
+    logged = plays.select(*ARRIVAL, *wordings.values(), "length").distinct()
+    asked = (
+        facts.where(F.col("song_id").isNull() | F.col("artist_id").isNull())
+        .join(logged, list(ARRIVAL))
+        .withColumns({words: F.when(F.col(name).isNull(), F.col(words)) for name, words in wordings.items()})
+        .withColumnsRenamed({name: f"loaded_{name}" for name in wordings})
+    )
+    asked = materialize(asked, "unmatched")
+    found = match_loosely(asked, songs, artists, asked).where(F.coalesce(*wordings).isNotNull())
+    return found.withColumns({name: F.coalesce(f"loaded_{name}", name) for name in wordings}).select(*facts.columns)
+
+
+def backfill_facts(warehouse: Warehouse, plays: DataFrame) -> int:
+    """Fill the null song and artist ids that the present catalog resolves, in one commit. Returns the facts written.
+
+    Facts hold no titles, so ``plays`` must be those they were loaded from. A fact with several matches is
+    multiplied: one row keeps its id and the others get new ones. Only days with a repair are rewritten.
+    """
+    with loading(warehouse, "backfill") as change:
+        found = _rematched(change.read(SONGPLAYS, lineage=True), plays, change.read(SONGS), change.read(ARTISTS))
+        keeps_id = F.row_number().over(Window.partitionBy("songplay_id").orderBy("song_id", "artist_id")) == 1
+        found = materialize(found.withColumns({"loaded_id": F.col("songplay_id"), "keeps_id": keeps_id}), "repairs")
+        further = found.where(~F.col("keeps_id")).drop("songplay_id")
+        further = with_serial_number(further, "songplay_id", change.last_id(SONGPLAYS))
+        repaired = found.where("keeps_id").unionByName(further)
+        change.replace(REPAIRS, repaired, distinct_keys=True)
+        return change.upsert(SONGPLAYS, repaired, distinct_keys=True).rows
 
 
 def newly_matched_plays(events: DataFrame, stored_songs: DataFrame, records: DataFrame) -> DataFrame:
@@ -86,6 +124,24 @@ def repair_unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return newly_matched_plays(events, stored_songs, read_records(spark, data_dir))
 
 
+def backfill_fact_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the log against the stored catalog, add the late catalog delivery, and fill the facts' missing ids."""
+    warehouse, plays = working_copy(spark, data_dir, SONGS, ARTISTS), read_plays(spark, data_dir)
+    with warehouse.transaction() as change:
+        change.append(SONGPLAYS, build_facts(plays, change.read(SONGS), change.read(ARTISTS)), distinct_keys=True)
+    merge_catalog(warehouse, table_path(data_dir, SONG_RECORDS))
+    backfill_facts(warehouse, plays)
+    star = warehouse.snapshot()
+    return star.read(SONGPLAYS, lineage=True).join(star.read(REPAIRS), "songplay_id", "left").select(
+        "songplay_id",
+        F.coalesce("loaded_id", "songplay_id").alias("loaded_id"),
+        *ARRIVAL,
+        "song_id",
+        "artist_id",
+        F.when(F.col("loaded_id").isNull(), "kept").otherwise("repaired").alias("action"),
+    )
+
+
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the corrections in a catalog delivery that an insert would silently pass over."""
     return compare_songs(read_records(spark, data_dir), open_star(spark, data_dir).read(SONGS))

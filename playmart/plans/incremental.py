@@ -69,14 +69,18 @@ def merge_facts(warehouse: Warehouse, offered: DataFrame) -> LoadReport:
 
 
 def rows_with_action(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
-    """Return a table after a merge, each row marked as ``kept``, ``inserted`` or ``updated``."""
+    """Return a table after a merge, each row marked as ``kept``, ``inserted`` or ``updated``.
+
+    Only users can be updated, and only the buckets that were rewritten are compared.
+    """
+    kept, written = after.split_against(before, table)
+    action = F.lit("inserted")
     if table is USERS:
+        _, replaced = before.split_against(after, table)
         row, old = F.struct(*table.columns), F.col("old")
-        action = F.when(old.isNull(), "inserted").when(old != row, "updated").otherwise("kept")
-        paired = after.read(table).join(before.read(table).select("user_id", row.alias("old")), "user_id", "left")
-        return paired.select(*table.columns, action.alias("action"))
-    kept, inserted = after.split_against(before, table)
-    return kept.withColumn("action", F.lit("kept")).unionByName(inserted.withColumn("action", F.lit("inserted")))
+        action = F.when(old.isNull(), action).when(old != row, "updated").otherwise("kept")
+        written = written.join(replaced.select("user_id", row.alias("old")), "user_id", "left")
+    return kept.withColumn("action", F.lit("kept")).union(written.select(*table.columns, action.alias("action")))
 
 
 def count_changes(before: Snapshot, after: Snapshot) -> DataFrame:

@@ -26,7 +26,7 @@ def add_unless_stored(
     Stored rows are not rewritten; only their keys are read, and only for ``days`` if given.
     """
     stored = narrowed_to(change.read(table, days), offers, table.key)
-    return change.append(table, without_keys(offers, stored, table.key)).rows
+    return change.append(table, without_keys(offers, stored, table.key), distinct_keys=True).rows
 
 
 def add_catalog_rows(change: Transaction, table: Table, records: DataFrame) -> int:
@@ -50,10 +50,10 @@ def add_unseen_plays(
     """Add facts, under the next free ids, for the plays that have none yet. ``days`` are the plays' days."""
     stored = narrowed_to(change.read(SONGPLAYS, days), plays, ["start_time"])
     facts = build_facts(plays, change.read(SONGS), change.read(ARTISTS), change.last_id(SONGPLAYS), match, stored)
-    return change.append(SONGPLAYS, facts).rows
+    return change.append(SONGPLAYS, facts, distinct_keys=True).rows
 
 
 def update_users(change: Transaction, plays: DataFrame) -> int:
     """Insert new users and move known ones to their latest tier. Unchanged users are not written."""
     merged = merge_users(narrowed_to(change.read(USERS, lineage=True), plays, USERS.key), user_offers(plays))
-    return change.upsert(USERS, merged.where(F.col("action") != "kept")).rows
+    return change.upsert(USERS, merged.where(F.col("action") != "kept"), distinct_keys=True).rows

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import skew_join
+from playmart.operators.keyed import union_all
 from playmart.plans.reporting import LoadReport, Writes, loading, write_delivery
 from playmart.plans.reset import reset
 from playmart.plans.screening import Delivery, open_catalog, open_logs
@@ -19,6 +20,7 @@ from playmart.schema import (
     SONGS,
     TIME,
     USERS,
+    Table,
 )
 from playmart.scratch import materialize, scratch_scope
 from playmart.session import run_together
@@ -35,6 +37,11 @@ from playmart.warehouse.store import Transaction, Warehouse
 CATALOG_SOURCE = "catalog_source"
 LOG_SOURCE = "log_source"
 
+BUNDLE_ACCOUNTS = Table(
+    "catalog_file_accounts",
+    {"file_path": "string", "records": "bigint", "set_aside": "bigint", "songs": "bigint", "artists": "bigint"},
+)
+
 
 def _refuse_faults(delivery: Delivery) -> None:
     if fault := delivery.rejected.select(*ARRIVAL, "reason").orderBy(*ARRIVAL).first():
@@ -47,31 +54,58 @@ def log_table_writes(change: Transaction, plays: DataFrame, match: Matcher = mat
 
     def write_facts() -> int:
         facts = build_facts(plays, change.read(SONGS), change.read(ARTISTS), match=match)
-        return change.replace(SONGPLAYS, facts).rows
+        return change.replace(SONGPLAYS, facts, distinct_keys=True).rows
 
     return {
         SONGPLAYS.name: write_facts,
-        TIME.name: lambda: change.replace(TIME, time_rows(plays)).rows,
-        USERS.name: lambda: change.replace(USERS, latest_users(plays)).rows,
+        TIME.name: lambda: change.replace(TIME, time_rows(plays), distinct_keys=True).rows,
+        USERS.name: lambda: change.replace(USERS, latest_users(plays), distinct_keys=True).rows,
+    }
+
+
+def _replace_catalog(change: Transaction, source: str, delivery: Delivery) -> tuple[LoadReport, DataFrame]:
+    """Write songs and artists. Returns the report, and the record that each song was taken from."""
+    current = materialize(current_records(delivery.accepted), "records")
+    writes = {
+        SONGS.name: lambda: change.replace(SONGS, current, distinct_keys=True).rows,
+        ARTISTS.name: lambda: change.replace(ARTISTS, latest_artists(current), distinct_keys=True).rows,
     }
+    change.manifest.notes[CATALOG_SOURCE] = source
+    return write_delivery(change, "catalog", delivery, writes), current
 
 
-def rebuild_catalog(warehouse: Warehouse, source: str, *, strict: bool = False) -> LoadReport:
+def rebuild_catalog(warehouse: Warehouse, source: str, *, strict: bool = False, by_line: bool = False) -> LoadReport:
     """Replace songs and artists, both or neither, by the catalog at ``source``.
 
-    Faulty records go to the rejects table; if ``strict``, one is enough to fail the load.
+    Faulty records go to the rejects table; if ``strict``, one is enough to fail the load. With ``by_line``,
+    files hold one record per line.
     """
     with loading(warehouse, "catalog") as change:
-        delivery = open_catalog(warehouse.spark, source)
+        delivery = open_catalog(warehouse.spark, source, by_line=by_line)
         if strict:
             _refuse_faults(delivery)
-        current = materialize(current_records(delivery.accepted), "records")
-        writes = {
-            SONGS.name: lambda: change.replace(SONGS, current).rows,
-            ARTISTS.name: lambda: change.replace(ARTISTS, latest_artists(current)).rows,
+        return _replace_catalog(change, source, delivery)[0]
+
+
+def rebuild_from_bundles(warehouse: Warehouse, source: str) -> DataFrame:
+    """Replace songs and artists from files with one record per line, and account for every file, even empty ones.
+
+    A file has its number of ``records``, of those ``set_aside``, and of the ``songs`` and ``artists`` taken from it.
+    """
+    with loading(warehouse, "catalog") as change:
+        delivery = open_catalog(warehouse.spark, source, by_line=True)
+        _, current = _replace_catalog(change, source, delivery)
+        counted = {
+            "accepted": delivery.accepted,
+            "set_aside": delivery.rejected,
+            "songs": current,
+            "artists": latest_artists(current),
         }
-        change.manifest.notes[CATALOG_SOURCE] = source
-        return write_delivery(change, "catalog", delivery, writes)
+        marks = (rows.select("file_path", F.lit(1).alias(name)) for name, rows in counted.items())
+        counts = (F.count(name).alias(name) for name in counted)
+        accounts = union_all([delivery.files, *marks]).groupBy("file_path").agg(*counts)
+        change.replace(BUNDLE_ACCOUNTS, accounts.withColumn("records", F.col("accepted") + F.col("set_aside")))
+    return warehouse.snapshot().read(BUNDLE_ACCOUNTS)
 
 
 def rebuild_logs(

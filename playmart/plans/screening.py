@@ -8,22 +8,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions.events import play_fault
+from playmart.functions.events import is_play, play_fault
 from playmart.functions.nulls import all_present, first_missing
 from playmart.schema import EVENT_FIELDS, PLAY_FIELDS, RECORD_FIELDS, SONGPLAYS
 from playmart.scratch import materialize
-from playmart.sources.delimited import parse_delimited
-from playmart.sources.files import (
-    JSON_SUFFIX,
-    Parser,
-    count_listed_files,
-    is_landed,
-    number_lines,
-    read_files,
-    read_lines,
-    scan_blocks,
-)
-from playmart.sources.json_records import BLANK, parse_log_lines, parse_song_files
+from playmart.sources.delimited import parse_delimited, split_records
+from playmart.sources.files import JSON_SUFFIX, is_landed, read_files, read_lines
+from playmart.sources.json_records import BLANK, parse_log_lines, parse_song_files, parse_song_lines
+from playmart.sources.listing import list_files
 from playmart.star.catalog import NEEDED_RECORD_FIELDS, complete_records
 from playmart.star.plays import valid_plays
 
@@ -32,16 +24,12 @@ from playmart.star.plays import valid_plays
 class Delivery:
     """The ``accepted`` rows, the ``rejected`` ones as the rejects table holds them, and their ``files``.
 
-    A folder's number of ``listed_files`` is known from its listing, and includes files too empty for a row.
+    A folder's files are those of its listing, which includes files too empty for a row.
     """
 
     accepted: DataFrame
     rejected: DataFrame
     files: DataFrame
-    listed_files: int | None = None
-
-    def count_files(self) -> int:
-        return self.files.count() if self.listed_files is None else self.listed_files
 
 
 def _delivery(source: str, rows: DataFrame, accepted: DataFrame, reason: Column, content: Column) -> Delivery:
@@ -72,6 +60,10 @@ def check_log_lines(lines: DataFrame) -> DataFrame:
     return _with_faults(parsed, "line", play_fault())
 
 
+def _check_song_lines(lines: DataFrame) -> DataFrame:
+    return _with_faults(parse_song_lines(lines), "line", first_missing(*NEEDED_RECORD_FIELDS))
+
+
 def _check_transfer_lines(lines: DataFrame) -> DataFrame:
     return _with_faults(parse_delimited(lines, PLAY_FIELDS, required=("start_time", "user_id")), "line")
 
@@ -102,32 +94,55 @@ def screen_facts(offered: DataFrame) -> Delivery:
     return _delivery("facts", placed, offered.where(all_present(*SONGPLAYS.required)), reason, content)
 
 
-def _open_lines(spark: SparkSession, name: str, source: str, suffix: str, check: Parser) -> Delivery:
-    """Check every line once, into scratch, and accept the faultless ones."""
-    if is_landed(source):
-        checked, listed = materialize(read_lines(spark, source, suffix, check), name), None
-    else:
-        blocks = scan_blocks(spark.read, source, suffix)
-        checked, listed = number_lines(check(blocks)), count_listed_files(blocks)
-    return replace(_delivery(name, checked, _faultless(checked), F.col("fault"), F.col("line")), listed_files=listed)
+def _listing(spark: SparkSession, source: str, suffix: str) -> DataFrame | None:
+    return None if is_landed(source) else list_files(spark, source, suffix)
+
+
+def _with_files(delivery: Delivery, listing: DataFrame | None) -> Delivery:
+    return delivery if listing is None else replace(delivery, files=listing.select("file_path"))
+
 
+def _screen_lines(name: str, checked: DataFrame, listing: DataFrame | None) -> Delivery:
+    """Store checked lines, so that they are parsed and numbered once, and accept the faultless ones."""
+    checked = materialize(checked, name)
+    return _with_files(_delivery(name, checked, _faultless(checked), F.col("fault"), F.col("line")), listing)
 
-def open_catalog(spark: SparkSession, source: str) -> Delivery:
-    """Screen a folder tree of song files, or a ``.parquet`` table of such files or of parsed records."""
+
+def open_catalog(spark: SparkSession, source: str, *, by_line: bool = False) -> Delivery:
+    """Screen a folder tree of song files, or a ``.parquet`` table of such files or of parsed records.
+
+    A file is one record, or with ``by_line`` one record for each line that is not blank.
+    """
+    listing = _listing(spark, source, JSON_SUFFIX)
+    if by_line:
+        checked = read_lines(spark, source, JSON_SUFFIX, _check_song_lines, listing)
+        return _screen_lines("catalog", checked.where(~F.col("fault").eqNullSafe(BLANK)), listing)
     if is_landed(source) and "content" not in (records := spark.read.parquet(source)).columns:
         return screen_song_records(records)
-    files = read_files(spark, source, JSON_SUFFIX)
-    return replace(screen_song_files(files), listed_files=None if is_landed(source) else count_listed_files(files))
+    return _with_files(screen_song_files(read_files(spark, source, JSON_SUFFIX, listing)), listing)
 
 
 def open_logs(spark: SparkSession, source: str) -> Delivery:
     """Screen a folder tree of log files, or a ``.parquet`` table of their lines or of parsed events."""
     if is_landed(source) and "line" not in (events := spark.read.parquet(source)).columns:
         return screen_log_events(events)
-    delivery = _open_lines(spark, "logs", source, JSON_SUFFIX, check_log_lines)
+    listing = _listing(spark, source, JSON_SUFFIX)
+    checked = read_lines(spark, source, JSON_SUFFIX, check_log_lines, listing)
+    if listing is not None:
+        checked = checked.where(is_play() | F.col("fault").isNotNull())
+    delivery = _screen_lines("logs", checked, listing)
     return replace(delivery, accepted=valid_plays(delivery.accepted))
 
 
-def open_transfer(spark: SparkSession, source: str) -> Delivery:
-    """Screen a folder of delimited plays, or a ``.parquet`` table of their lines."""
-    return _open_lines(spark, "transfer", source, "", _check_transfer_lines)
+def open_transfer(spark: SparkSession, source: str, *, by_line: bool = False) -> Delivery:
+    """Screen a folder of delimited plays, or a ``.parquet`` table of their lines.
+
+    A folder's quoted values may hold line breaks, so each file is read whole by one task. For files too large
+    for that, ``by_line`` takes every line as a record.
+    """
+    listing = _listing(spark, source, "")
+    if by_line or listing is None:
+        checked = read_lines(spark, source, parse=_check_transfer_lines, listing=listing)
+    else:
+        checked = _check_transfer_lines(split_records(read_files(spark, source, listing=listing), len(PLAY_FIELDS)))
+    return _screen_lines("transfer", checked, listing)

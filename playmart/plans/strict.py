@@ -20,7 +20,7 @@ from playmart.schema import ARTISTS, LOG_LINES, SONGPLAY_BATCHES, SONGPLAYS, SON
 from playmart.scratch import materialize
 from playmart.sources.json_records import NOT_JSON, WRONG_TYPE
 from playmart.sources.tables import read_table, table_path
-from playmart.warehouse.constraints import ConstraintViolation, conform
+from playmart.warehouse.constraints import ConstraintViolation, conform, verify_key, verify_values
 from playmart.warehouse.exports import working_copy
 from playmart.warehouse.store import Warehouse
 
@@ -121,19 +121,25 @@ def bulk_append(warehouse: Warehouse, table: Table, rows: DataFrame, columns: Se
     """Append all the rows to a table, or raise and append none. Returns their number.
 
     The frame's columns fill ``columns`` by position, by default all of the table's. Unlisted columns are
-    null, except that facts without an id are numbered.
+    null, except that facts without an id are numbered. Types, required values and keys are checked before any write.
     """
     listed = list(columns or table.columns)
     if unknown := [name for name in listed if name not in table.columns]:
         raise ValueError(f"{table.name} has no column {', '.join(unknown)}")
     with loading(warehouse, table.name) as change:
         rows = rows.toDF(*listed)
-        if table is SONGPLAYS and "songplay_id" not in listed:
-            return change.append(table, with_serial_number(rows, "songplay_id", change.last_id(table))).rows
-        keys = conform(table, rows).select(*table.key).distinct()
-        if taken := keys.join(change.read(table), list(table.key), "left_semi").first():
-            raise ConstraintViolation(f"{table.name} already has the key {taken.asDict()}")
-        return change.append(table, rows).rows
+        numbered = table is SONGPLAYS and "songplay_id" not in listed
+        if numbered:
+            rows = with_serial_number(rows, "songplay_id", change.last_id(table))
+        else:
+            rows = materialize(rows, "offered")
+        verify_values(table, rows)
+        if table.key and not numbered:
+            keys = conform(table, rows).select(*table.key)
+            verify_key(table, keys)
+            if taken := keys.join(change.read(table), list(table.key), "left_semi").first():
+                raise ConstraintViolation(f"{table.name} already has the key {taken.asDict()}")
+        return change.append(table, rows, distinct_keys=True).rows
 
 
 def load_logs_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:

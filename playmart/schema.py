@@ -13,9 +13,9 @@ def ddl(columns: Mapping[str, str]) -> str:
 class Table:
     """A table's columns and the constraints that every write to it must keep.
 
-    ``day`` is a SQL expression for the date that a row is filed under; tables that have one can be read
-    and replaced day by day. ``lineage`` columns are stored with the rows and say where they came from,
-    but readers see them only on request.
+    A table is filed in sections, which can be read and replaced one by one: by the date that the SQL expression
+    ``day`` gives, or, if it is ``bucketed``, by a hash of its key. ``lineage`` columns are stored with the rows
+    and say where they came from, but readers see them only on request.
     """
 
     name: str
@@ -23,6 +23,7 @@ class Table:
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     day: str | None = None
+    bucketed: bool = False
     lineage: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -105,6 +106,7 @@ USERS = Table(
     },
     key=("user_id",),
     required=("user_id", "first_name", "last_name"),
+    bucketed=True,
     lineage={"streamed": "boolean"},
 )
 SONGS = Table(
@@ -112,6 +114,7 @@ SONGS = Table(
     {"song_id": "string", "title": "string", "artist_id": "string", "year": "int", "duration": "double"},
     key=("song_id",),
     required=("song_id", "title", "artist_id", "duration"),
+    bucketed=True,
     lineage={"streamed_from": "string"},
 )
 ARTISTS = Table(
@@ -125,6 +128,7 @@ ARTISTS = Table(
     },
     key=("artist_id",),
     required=("artist_id", "name"),
+    bucketed=True,
     lineage={"streamed_from": "string"},
 )
 TIME = Table(

@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A load names a folder per day, and that few are listed faster than a job could be started for them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Loads and iterations run many short queries; these three make planning and compiling them cheaper.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -21,9 +21,10 @@ _DIALECT = {
 }
 
 # A file whose values may hold line breaks cannot be split between tasks, so files are kept small.
-_RECORDS_PER_FILE = 500_000
+_RECORDS_PER_FILE = 100_000
 
-_NEXT_FIELD = r"\G('[^']*+(?:''[^']*+)*+'|(?!')[^|]*+)\|"
+_QUOTED = r"'[^']*+(?:''[^']*+)*+'"
+_NEXT_FIELD = rf"\G({_QUOTED}|(?!')[^|]*+)\|"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
@@ -71,6 +72,17 @@ def read_delimited(spark: SparkSession, path: str, columns: Mapping[str, str]) -
     return fields.select(*(_field_text(F.col(name)).cast(kind).alias(name) for name, kind in columns.items()))
 
 
+def split_records(files: DataFrame, fields: int) -> DataFrame:
+    """Cut each file's ``content`` into records, as ``line``, which ``line_no`` counts from 1.
+
+    A record spans several lines only where that makes it well-formed, so a stray quote spoils a single line.
+    """
+    field = rf"(?:{_QUOTED}|(?!')[^|\r\n]*+)"
+    record = rf"\G(?!\z)({field}(?:\|{field}){{{fields - 1}}}|[^\r\n]*+)(?:\r\n?|\n|\z)"
+    records = files.select("file_path", F.posexplode(F.regexp_extract_all("content", F.lit(record), 1)))
+    return records.select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), F.col("col").alias("line"))
+
+
 def parse_delimited(lines: DataFrame, columns: Mapping[str, str], required: Collection[str] = ()) -> DataFrame:
     """Add the listed columns, typed, and a ``fault`` to rows that hold one record each in ``line``.
 

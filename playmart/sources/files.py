@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from playmart.schema import ARRIVAL, LOG_LINES, SONG_FILES, Table, ddl
 from playmart.scratch import materialize
 from playmart.session import estimated_bytes
+from playmart.sources.listing import list_files, with_hidden
 
 JSON_SUFFIX = ".json"
 
@@ -33,6 +34,7 @@ def scan_whole_files(reader: Reader, root: str, suffix: str = "") -> DataFrame:
     """Give ``file_path`` and ``content`` for each file at any depth; Spark packs many into one task.
 
     As in every Spark source, files of zero bytes give no row and names starting with ``_`` or ``.`` are hidden.
+    That suits a stream, whose producers use such names for unfinished files; ``read_files`` reads them too.
     """
     files = reader.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
     return files.select(_file_path(), F.col("value").alias("content"))
@@ -65,11 +67,6 @@ def number_lines(blocks: DataFrame) -> DataFrame:
     )
 
 
-def count_listed_files(scan: DataFrame) -> int:
-    """Count the files that a scan has found, those of zero bytes included, without fetching their names."""
-    return len(scan._jdf.inputFiles())
-
-
 def is_landed(source: str) -> bool:
     """Tell a Parquet table of delivered rows from a folder tree of the delivered files themselves."""
     return source.rstrip("/").endswith(".parquet")
@@ -85,18 +82,29 @@ def _read_landed_text(spark: SparkSession, source: str, table: Table) -> DataFra
     return rows.repartition(tasks, *(name for name in ARRIVAL if name in table.columns))
 
 
-def read_files(spark: SparkSession, source: str, suffix: str = "") -> DataFrame:
-    """Read one row per file from a folder tree, or from the table that it was landed in."""
+def read_files(spark: SparkSession, source: str, suffix: str = "", listing: DataFrame | None = None) -> DataFrame:
+    """Read one row per file from a folder tree, or from the table that it was landed in.
+
+    A caller that has the folder's ``listing`` already can pass it.
+    """
     if is_landed(source):
         return _read_landed_text(spark, source, SONG_FILES)
-    return scan_whole_files(spark.read, source, suffix)
+    return with_hidden(scan_whole_files(spark.read, source, suffix), listing or list_files(spark, source, suffix))
 
 
-def read_lines(spark: SparkSession, source: str, suffix: str = "", parse: Parser = lambda lines: lines) -> DataFrame:
+def read_lines(
+    spark: SparkSession,
+    source: str,
+    suffix: str = "",
+    parse: Parser = lambda lines: lines,
+    listing: DataFrame | None = None,
+) -> DataFrame:
     """Read one numbered row per line from a folder tree, or from the table that it was landed in.
 
     ``parse`` adds columns to the lines. It runs before they are numbered, so raw text is not stored first.
+    Numbering is a join, so a result that is used more than once should be stored.
     """
     if is_landed(source):
         return parse(_read_landed_text(spark, source, LOG_LINES))
-    return number_lines(parse(scan_blocks(spark.read, source, suffix)))
+    blocks = with_hidden(scan_blocks(spark.read, source, suffix), listing or list_files(spark, source, suffix))
+    return number_lines(parse(blocks))

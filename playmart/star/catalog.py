@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playmart.functions.nulls import all_present
 from playmart.operators.joins import skew_join
 from playmart.operators.keyed import first_per_key, last_per_key
-from playmart.schema import ARTISTS, SONG_RECORDS, SONGS, Table
+from playmart.schema import ARRIVAL, ARTISTS, SONG_RECORDS, SONGS, Table
 from playmart.sources.tables import read_table
 from playmart.warehouse.exports import open_star
 
@@ -23,20 +23,25 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_records(read_table(spark, data_dir, SONG_RECORDS))
 
 
+def _arrival(records: DataFrame) -> list[str]:
+    """Name the columns that order the records: their file and, if files hold several, their line."""
+    return [name for name in ARRIVAL if name in records.columns]
+
+
 def offered_rows(records: DataFrame, table: Table) -> DataFrame:
     """Return what each record offers to ``SONGS`` or ``ARTISTS``, with the record's ``file_path``."""
     unprefixed = {f"artist_{name}": name for name in ARTISTS.columns if name != "artist_id"}
-    return records.withColumnsRenamed(unprefixed).select(*table.columns, "file_path")
+    return records.withColumnsRenamed(unprefixed).select(*table.columns, *_arrival(records))
 
 
 def first_offers(records: DataFrame, table: Table) -> DataFrame:
     """Return the first row offered for each id, with its ``file_path``. Inserts follow this rule."""
-    return first_per_key(offered_rows(records, table), table.key, ["file_path"])
+    return first_per_key(offered_rows(records, table), table.key, _arrival(records))
 
 
 def current_records(records: DataFrame) -> DataFrame:
     """Keep each song's last record, whole. Rebuilds follow this rule."""
-    return last_per_key(records, SONGS.key, ["file_path"])
+    return last_per_key(records, SONGS.key, _arrival(records))
 
 
 def latest_songs(records: DataFrame) -> DataFrame:
@@ -45,7 +50,7 @@ def latest_songs(records: DataFrame) -> DataFrame:
 
 def latest_artists(current: DataFrame) -> DataFrame:
     """Take each artist from the last of the current records. One seen only on superseded ones is gone."""
-    return last_per_key(offered_rows(current, ARTISTS), ARTISTS.key, ["file_path"]).select(*ARTISTS.columns)
+    return last_per_key(offered_rows(current, ARTISTS), ARTISTS.key, _arrival(current))
 
 
 def credited_songs(songs: DataFrame, artists: DataFrame, how: str = "inner") -> DataFrame:
@@ -60,7 +65,7 @@ def dim_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the artists dimension from the records that won for their songs; the last one wins again."""
-    return latest_artists(current_records(read_records(spark, data_dir)))
+    return latest_artists(current_records(read_records(spark, data_dir))).select(*ARTISTS.columns)
 
 
 def song_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

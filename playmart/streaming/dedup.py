@@ -24,25 +24,32 @@ DISTINCT_EVENTS = Table(
     "distinct_events",
     {EVENT_COLUMN_NAMES[name]: data_type for name, data_type in EVENT_FIELDS.items()},
     day=f"date_from_unix_date(CAST(if(ts BETWEEN 0 AND {LAST_MILLISECOND_OF_2099}, ts DIV {DAY}, -1) AS INT))",
+    lineage={"event_hash": "bigint"},
 )
 
 
 def _possible_originals(change: Transaction, events: DataFrame) -> DataFrame:
     """Read the stored events that share their day and hash with one of the batch.
 
-    The hashes of a small batch are broadcast, so the stored days are scanned but not shuffled.
+    The stored hashes are probed first. Whole events are read only for the days on which that finds something.
     """
     if not change.parts(DISTINCT_EVENTS):
         return change.read(DISTINCT_EVENTS)
-    event_hash = F.xxhash64(*events.columns)
-    traces = events.select(F.expr(DISTINCT_EVENTS.day).alias("day"), event_hash.alias("event_hash"))
-    traces = materialize(traces.distinct(), "hashes")
-    days = [row.day.isoformat() for row in traces.select("day").distinct().collect()]
-    return change.read(DISTINCT_EVENTS, days).join(traces, event_hash == F.col("event_hash"), "left_semi")
+
+    def stored_like(traces: DataFrame) -> DataFrame:
+        days = [row.day for row in traces.select("day").distinct().collect()]
+        return change.read(DISTINCT_EVENTS, days, lineage=True).join(traces, "event_hash")
+
+    traces = events.select(F.expr(change.section_of(DISTINCT_EVENTS)).alias("day"), "event_hash")
+    hits = stored_like(materialize(traces.distinct(), "hashes")).select(*traces.columns)
+    return stored_like(materialize(hits, "hits"))
 
 
 def _add_unseen(change: Transaction, events: DataFrame) -> None:
-    change.append(DISTINCT_EVENTS, first_of_new_keys(events, _possible_originals(change, events), events.columns))
+    event_hash = F.xxhash64(*events.columns)
+    originals = _possible_originals(change, events.withColumn("event_hash", event_hash))
+    unseen = first_of_new_keys(events, originals, events.columns)
+    change.append(DISTINCT_EVENTS, unseen.withColumn("event_hash", event_hash))
 
 
 def follow_distinct_events(warehouse: Warehouse, events: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -18,7 +18,7 @@ from playmart.star.plays import valid_plays
 from playmart.streaming.arrivals import stream_events
 from playmart.streaming.sink import stream_into
 from playmart.warehouse.exports import working_copy
-from playmart.warehouse.store import Transaction, Warehouse, day_condition
+from playmart.warehouse.store import Transaction, Warehouse
 
 CHART_REFRESH = 6 * HOUR
 CHART_PLACES = 5
@@ -52,7 +52,8 @@ LISTENING_SESSIONS = Table(
 
 
 def _update_hours(change: Transaction, totals: DataFrame) -> None:
-    change.replace(HOURLY_PLAYS, overwrite_keys(change.read(HOURLY_PLAYS), totals, HOURLY_PLAYS.key))
+    hours = overwrite_keys(change.read(HOURLY_PLAYS), totals, HOURLY_PLAYS.key)
+    change.replace(HOURLY_PLAYS, hours, distinct_keys=True)
 
 
 def follow_hourly_plays(warehouse: Warehouse, events: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -87,7 +88,7 @@ def _update_charts(change: Transaction, plays: DataFrame) -> None:
     _, added = change.split_against(change.base, SONG_COUNTS)
 
     # A play counts in the charts that start on its day or the day before, and those reach into the next.
-    chart_days = _with_neighbours(counted.days, -1)
+    chart_days = _with_neighbours(counted.sections, -1)
     earlier = narrowed_to(change.base.read(SONG_COUNTS, _with_neighbours(chart_days, 1)), added, _SONG)
     starts = (F.timestamp_add("MILLISECOND", F.lit(-back), "slot_start") for back in range(0, DAY, CHART_REFRESH))
     # Shuffling by song first moves each count once and not once for each of its four periods.
@@ -95,13 +96,13 @@ def _update_charts(change: Transaction, plays: DataFrame) -> None:
         earlier.union(added)
         .repartition(*_SONG)
         .withColumn("period_start", F.explode(F.array(*starts)))
-        .where(day_condition(TRENDING_SONGS, chart_days))
+        .where(change.in_sections(TRENDING_SONGS, chart_days))
         .groupBy("period_start", *_SONG)
         .agg(F.sum("plays").alias("plays"))
     )
     contenders = overwrite_keys(change.read(TRENDING_SONGS, chart_days), _chart(recounted), ["period_start", *_SONG])
-    change.drop_days(TRENDING_SONGS, chart_days)
-    change.append(TRENDING_SONGS, _chart(contenders))
+    change.drop_sections(TRENDING_SONGS, chart_days)
+    change.append(TRENDING_SONGS, _chart(contenders), distinct_keys=True)
 
 
 def follow_trending_songs(warehouse: Warehouse, events: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -135,7 +136,7 @@ def _days_reached(change: Transaction, spans: DataFrame) -> list[str]:
     if not change.parts(LISTENING_SESSIONS) or spans.isEmpty():
         return []
     first_day = spans.agg(utc_day(F.min("started") - SESSION_GAP)).first()[0].isoformat()
-    stored = _stored_sessions(change, [day for day in change.days(LISTENING_SESSIONS) if day >= first_day])
+    stored = _stored_sessions(change, [day for day in change.sections(LISTENING_SESSIONS) if day >= first_day])
     reaches = spans.groupBy(F.col("user_id").alias("listener"), utc_day(F.col("started"))).agg(
         (F.min("started") - SESSION_GAP).alias("since"), (F.max("ended") + SESSION_GAP).alias("until")
     )
@@ -147,7 +148,8 @@ def _update_sessions(change: Transaction, plays: DataFrame) -> None:
     """Merge plays into the stored sessions, rewriting only the days whose sessions they reach.
 
     Plays within one stretch as long as the gap always share a session and are first reduced to a span. So
-    the busiest account brings at most one span and one stored session per half hour to the merge.
+    the busiest account brings at most one span and one stored session per half hour to the merge. The
+    sessions of users who are not in the batch bypass it.
     """
     spans = (
         plays.groupBy("user_id", floor_to(F.col("ts"), SESSION_GAP))
@@ -156,10 +158,12 @@ def _update_sessions(change: Transaction, plays: DataFrame) -> None:
     )
     spans = materialize(spans, "spans")
     days = _days_reached(change, spans)
-    sessions = merge_spans(_stored_sessions(change, days).union(spans))
+    stored, listeners = _stored_sessions(change, days), spans.select("user_id").distinct()
+    merged = merge_spans(stored.join(listeners, "user_id", "left_semi").union(spans)).select(*stored.columns)
+    sessions = merged.union(stored.join(listeners, "user_id", "left_anti"))
     as_times = {name: utc_time(F.col(name)) for name in ("started", "ended")}
-    change.drop_days(LISTENING_SESSIONS, days)
-    change.append(LISTENING_SESSIONS, sessions.withColumns(as_times))
+    change.drop_sections(LISTENING_SESSIONS, days)
+    change.append(LISTENING_SESSIONS, sessions.withColumns(as_times), distinct_keys=True)
 
 
 def follow_listening_sessions(warehouse: Warehouse, events: DataFrame, interval: str | None = None) -> StreamingQuery:

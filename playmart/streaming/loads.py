@@ -30,7 +30,7 @@ def _add_plays(change: Transaction, events: DataFrame) -> None:
     facts = build_facts(delivery.accepted, change.read(SONGS), change.read(ARTISTS), change.last_id(SONGPLAYS))
     # The facts lie in scratch by now, so their times are cheaper to read than those of the batch.
     writes = {
-        SONGPLAYS.name: lambda: change.append(SONGPLAYS, facts),
+        SONGPLAYS.name: lambda: change.append(SONGPLAYS, facts, distinct_keys=True),
         TIME.name: lambda: merge.add_times(change, facts, play_days(facts)),
         REJECTS.name: lambda: change.append(REJECTS, delivery.rejected.hint("rebalance")),
     }
@@ -54,7 +54,7 @@ def _upsert_users(change: Transaction, offers: DataFrame) -> None:
     offered, stored = (F.struct(*(f"{side}.{name}" for name in USERS.columns)) for side in ("new", "old"))
     wanted = F.when(streamed, offered).otherwise(stored.withField("level", F.col("new.level")))
     changed = paired.where(wanted != stored).select(wanted.alias("user"), streamed.alias("streamed"))
-    change.upsert(USERS, changed.select("user.*", "streamed"))
+    change.upsert(USERS, changed.select("user.*", "streamed"), distinct_keys=True)
 
 
 def follow_users(warehouse: Warehouse, events: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -69,11 +69,12 @@ def follow_users(warehouse: Warehouse, events: DataFrame, interval: str | None =
 def _keep_first_offers(change: Transaction, table: Table, records: DataFrame) -> None:
     """Add new ids, and let a record from an earlier file displace a row that the stream itself added."""
     offers = first_offers(records, table).withColumnRenamed("file_path", "streamed_from")
-    holders = change.read(table, lineage=True).select(*table.key, F.col("streamed_from").alias("held_by"))
-    earlier = offers.join(holders, list(table.key)).where(F.col("streamed_from") < F.col("held_by"))
-    if not earlier.isEmpty():
-        change.upsert(table, earlier)
-    merge.add_unless_stored(change, table, offers)
+    stored = narrowed_to(change.read(table, lineage=True), records, table.key)
+    holders = stored.select(*table.key, F.col("streamed_from").alias("held_by"), F.lit(True).alias("held"))
+    is_new, is_earlier = F.col("held").isNull(), F.col("streamed_from") < F.col("held_by")
+    winners = materialize(offers.join(holders, list(table.key), "left").where(is_new | is_earlier), "offers")
+    change.upsert(table, winners.where(is_earlier), distinct_keys=True)
+    change.append(table, winners.where(is_new), distinct_keys=True)
 
 
 def _add_catalog(change: Transaction, files: DataFrame) -> None:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playmart.functions.nulls import all_present
@@ -15,10 +15,10 @@ class ConstraintViolation(ValueError):
 
 @dataclass(frozen=True)
 class Contents:
-    """What a write holds: its number of rows, that of each day, and the greatest key if keys are numbers."""
+    """What a write holds: its number of rows, their sections, and the greatest key if keys are numbers."""
 
     rows: int
-    days: dict[str, int]
+    sections: list[str]
     last_id: int | None
 
 
@@ -41,45 +41,45 @@ def conform(table: Table, rows: DataFrame) -> DataFrame:
     return rows.select(*(column(*typed) for typed in {**table.columns, **table.lineage}.items()))
 
 
-def verify(table: Table, rows: DataFrame) -> Contents:
-    """Raise ``ConstraintViolation`` on a repeated key or a missing required value.
-
-    One job does the check and describes the rows; it brings back one line per calendar day.
-    """
-    numeric_key = len(table.key) == 1 and table.columns[table.key[0]] == "bigint"
-    tallies = rows.select(
-        *table.key,
-        F.expr(table.day or "CAST(NULL AS DATE)").alias("_day"),
-        F.lit(1).alias("_rows"),
-        (~all_present(*table.required)).cast("int").alias("_incomplete"),
-    )
-    if table.key:
-        tallies = tallies.groupBy(*table.key).agg(
-            F.min("_day").alias("_day"),
-            F.sum("_rows").alias("_rows"),
-            F.sum("_incomplete").alias("_incomplete"),
-        )
-    per_day = (
-        tallies.groupBy("_day")
-        .agg(
-            F.sum("_rows").alias("rows"),
-            F.sum(F.col("_rows") - 1).alias("repeated"),
-            F.sum("_incomplete").alias("incomplete"),
-            F.max(table.key[0] if numeric_key else F.lit(0)).alias("last_id"),
-        )
-        .withColumn("_day", F.col("_day").cast("string"))
-        .collect()
-    )
-
-    repeated = sum(day.repeated for day in per_day)
-    incomplete = sum(day.incomplete for day in per_day)
-    if repeated or incomplete:
-        raise ConstraintViolation(
-            f"{table.name}: {repeated} rows repeat a key ({', '.join(table.key)}) and "
-            f"{incomplete} lack a required value ({', '.join(table.required)})"
+class WriteCheck:
+    """Describes rows and checks their required values while they are written, which costs no pass of its own."""
+
+    def __init__(self, table: Table):
+        self._table, self._observation = table, Observation()
+
+    def watch(self, rows: DataFrame, section: Column) -> DataFrame:
+        table = self._table
+        numeric_key = len(table.key) == 1 and table.columns[table.key[0]] == "bigint"
+        return rows.observe(
+            self._observation,
+            F.count("*").alias("rows"),
+            F.count_if(~all_present(*table.required)).alias("incomplete"),
+            F.array_join(F.collect_set(section), " ").alias("sections"),
+            F.max(table.key[0] if numeric_key else F.lit(None).cast("bigint")).alias("last_id"),
         )
-    return Contents(
-        rows=sum(day.rows for day in per_day),
-        days=dict(sorted((day["_day"], day.rows) for day in per_day if table.day)),
-        last_id=max((day.last_id for day in per_day), default=None) if numeric_key else None,
-    )
+
+    def verdict(self) -> Contents:
+        """After the write, say what it holds, or raise ``ConstraintViolation``."""
+        table, seen = self._table, self._observation.get
+        if seen["incomplete"]:
+            required = ", ".join(table.required)
+            raise ConstraintViolation(f"{table.name}: {seen['incomplete']} rows lack a required value ({required})")
+        return Contents(seen["rows"], sorted(seen["sections"].split()), seen["last_id"])
+
+
+def verify_key(table: Table, rows: DataFrame) -> None:
+    """Raise ``ConstraintViolation`` if the rows repeat a key."""
+    if table.key and (repeated := rows.groupBy(*table.key).count().where(F.col("count") > 1).first()):
+        raise ConstraintViolation(f"{table.name}: {repeated['count']} rows repeat the key {repeated[:-1]}")
+
+
+def verify_values(table: Table, rows: DataFrame) -> None:
+    """Raise ``ConstraintViolation`` if a value would not fit its column, or a required one is missing."""
+    offered = {name: F.col(name) if name in rows.columns else F.lit(None) for name in table.columns}
+    faults = {f"{table.name}.{name} is required": offered[name].isNull() for name in table.required}
+    for name, kind in table.columns.items():
+        misfit = offered[name].isNotNull() & offered[name].try_cast(kind).isNull()
+        faults[f"{table.name}.{name} must be {kind}"] = misfit
+    counts = rows.agg(*map(F.count_if, faults.values())).first()
+    if broken := [f"{rule} ({count} rows)" for rule, count in zip(faults, counts) if count]:
+        raise ConstraintViolation("; ".join(broken))

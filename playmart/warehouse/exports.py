@@ -1,9 +1,12 @@
 """Open a star that is kept as plain Parquet tables named ``stored_<table>.parquet``."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 from playmart.schema import STAR, Table
 from playmart.scratch import scratch_path
+from playmart.session import run_together
 from playmart.warehouse.manifest import Manifest, Part, StoredTable
 from playmart.warehouse.store import Snapshot, Warehouse
 
@@ -20,6 +23,14 @@ def open_star(spark: SparkSession, location: str) -> Snapshot:
     return Snapshot(spark, warehouse.root, Manifest(tables=tables))
 
 
+def copy_star(warehouse: Warehouse, location: str) -> None:
+    """Copy the five tables at a location into a warehouse's own storage, checked and filed by section."""
+    original = open_star(warehouse.spark, location)
+    with warehouse.transaction() as change:
+        copies = {table: partial(change.replace, table, original.read(table, lineage=True)) for table in STAR}
+        run_together(warehouse.spark, copies)
+
+
 def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     """Make a scratch warehouse that starts with the given tables of the star in a data folder.
 

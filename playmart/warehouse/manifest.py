@@ -1,7 +1,7 @@
 """The small JSON file that says which folders make up each table in one version of a warehouse."""
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -14,36 +14,30 @@ class WriteConflict(RuntimeError):
 
 @dataclass
 class Part:
-    """A folder with its number of ``rows`` and their ``days``, if known. Readers skip its ``dropped_days``.
+    """A folder that holds one ``section`` of a table, or, if that is None, rows of any.
 
-    The path is relative to the warehouse, unless the folder was ``adopted`` from elsewhere.
+    Readers skip the rows of ``dropped`` sections. The path is relative to the warehouse, unless the folder was
+    ``adopted`` from elsewhere.
     """
 
     path: str
-    rows: int | None = None
-    days: list[str] | None = None
-    dropped_days: list[str] = field(default_factory=list)
+    section: str | None = None
+    dropped: list[str] = field(default_factory=list)
     adopted: bool = False
 
-    def may_hold(self, days: Collection[str]) -> set[str]:
-        """Return those of the days that the folder may have visible rows for."""
-        present = set(days) if self.days is None else set(days) & set(self.days)
-        return present - set(self.dropped_days)
-
 
 @dataclass
 class StoredTable:
     """A table's definition and folders.
 
-    Rows in ``updates`` stand in for the rows of ``parts`` that have the same key. ``last_id`` is the
-    greatest numeric key so far, if known.
+    The number of ``buckets`` is fixed by the first write. ``last_id`` is the greatest numeric key so far, if known.
     """
 
     columns: dict[str, str]
     key: list[str]
     required: list[str]
     parts: list[Part] = field(default_factory=list)
-    updates: list[Part] = field(default_factory=list)
+    buckets: int | None = None
     last_id: int | None = None
 
     @classmethod
@@ -93,8 +87,7 @@ class Manifest:
     def from_json(cls, text: str) -> "Manifest":
         saved = json.loads(text)
         for name, table in saved["tables"].items():
-            folders = {kind: [Part(**part) for part in table[kind]] for kind in ("parts", "updates")}
-            saved["tables"][name] = StoredTable(**table | folders)
+            saved["tables"][name] = StoredTable(**table | {"parts": [Part(**part) for part in table["parts"]]})
         return cls(**saved)
 
     def to_json(self) -> str:

@@ -1,13 +1,14 @@
 """Offer the star to SQL users through Spark's catalog, with exactly its columns and no helper ones."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.filesystem import FreshFolder
 from playmart.operators.keyed import union_all
 from playmart.schema import STAR, Table
-from playmart.warehouse.manifest import Part
-from playmart.warehouse.store import Snapshot, day_condition, empty_query
+from playmart.warehouse.store import Snapshot, empty_query
 
 _OWN_COMMENT = "Views of a playmart warehouse"
 
@@ -27,19 +28,21 @@ def _literal(text: str) -> str:
 
 
 def _view_query(star: Snapshot, table: Table) -> str:
-    def rows_of(parts: list[Part]) -> str:
-        scans = (
-            f"SELECT {', '.join(table.columns)} FROM parquet.{_identifier(star.location(part))} "
-            f"WHERE NOT ({day_condition(table, part.dropped_days)})"
-            for part in parts
-        )
-        return " UNION ALL ".join([empty_query(table.columns), *scans])
-
-    stored = star.stored(table)
-    rows, updates = rows_of(stored.parts), rows_of(stored.updates)
-    if not stored.updates:
-        return rows
-    return f"SELECT * FROM ({rows}) ANTI JOIN ({updates}) USING ({', '.join(table.key)}) UNION ALL {updates}"
+    """Read all of a warehouse's section folders in one scan, through a pattern that names them."""
+    sources, filed = [], defaultdict(list)
+    for part in star.parts(table):
+        if part.section:
+            table_folder, *names = star.location(part).rsplit("/", 2)
+            filed[table_folder].append("/".join(names))
+        else:
+            sources.append((star.location(part), part.dropped))
+    sources += [(f"{table_folder}/{{{','.join(names)}}}", []) for table_folder, names in filed.items()]
+    scans = (
+        f"SELECT {', '.join(table.columns)} FROM parquet.{_identifier(path)} "
+        f"WHERE NOT ({star.in_sections(table, dropped)})"
+        for path, dropped in sources
+    )
+    return " UNION ALL ".join([empty_query(table.columns), *scans])
 
 
 def table_names(spark: SparkSession, namespace: str) -> list[str]:

@@ -2,28 +2,35 @@
 
 Rows are always written to new folders. A change becomes visible when one small manifest, listing the
 folders of every table, is published under the next version number. Readers follow the newest manifest,
-so they never see a load that failed or is still running. No file is ever changed or removed.
+so they never see a load that failed or is still running. No file is ever changed.
+
+Every write, whatever its size, makes one folder per section: per day, or per bucket of keys. Reading or
+replacing some sections therefore touches no file of any other.
 """
 
-import uuid
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import filesystem
-from playmart.operators.keyed import overwrite_keys, union_all, without_keys
+from playmart.operators.keyed import union_all, without_keys
 from playmart.schema import Table, ddl
-from playmart.scratch import scratch_scope
-from playmart.session import estimated_bytes, fits_broadcast
-from playmart.warehouse.constraints import Contents, conform, verify
+from playmart.scratch import materialize, scratch_scope
+from playmart.session import shuffle_partitions
+from playmart.warehouse.constraints import Contents, WriteCheck, conform, verify_key
 from playmart.warehouse.manifest import Manifest, Part, StoredTable
 
-# Writes above this size get a folder per day. Smaller ones would only break into tiny files.
-DAY_SPLIT_BYTES = 2**30
+_SECTION = "section"
+
+# For the location of a part: the folder that its write made, and the part's name inside it, if it has one.
+_Folders = dict[str, tuple[filesystem.FreshFolder, str | None]]
+
+# What this program has written and committed, by warehouse. Nothing else can be reclaimed.
+own_folders: dict[str, _Folders] = defaultdict(dict)
 
 
 def empty_query(columns: Mapping[str, str]) -> str:
@@ -32,16 +39,6 @@ def empty_query(columns: Mapping[str, str]) -> str:
     return f"SELECT {typed} WHERE false"
 
 
-def day_condition(table: Table, days: Collection[str]) -> str:
-    """Return SQL that is true for the table's rows of the given ISO dates."""
-    dates = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    return f"{table.day} IN ({dates})" if days else "false"
-
-
-def _on_days(table: Table, days: Collection[str]) -> Column:
-    return F.expr(day_condition(table, days))
-
-
 def _manifest_path(root: str, version: int) -> str:
     return f"{root}/_versions/{version:012d}.json"
 
@@ -64,40 +61,46 @@ class Snapshot:
     def location(self, part: Part) -> str:
         return part.path if part.adopted else f"{self.root}/{part.path}"
 
-    def days(self, table: Table) -> set[str]:
-        """Return the days for which the table is known to have rows."""
-        return {day for part in self.parts(table) for day in part.may_hold(part.days or ())}
-
-    def read(self, table: Table, days: Collection[str] | None = None, *, lineage: bool = False) -> DataFrame:
-        """Return a table's rows. With ``days``, folders that hold none of them are not even listed."""
-        parts = [part for part in self.parts(table) if days is None or part.may_hold(days)]
-        rows = self._updated(table, self._scan(table, parts, lineage), lineage)
-        return rows if days is None else rows.where(_on_days(table, days))
+    def sections(self, table: Table) -> set[str]:
+        """Return the sections for which the table has folders."""
+        return {part.section for part in self.parts(table)} - {None}
+
+    def section_of(self, table: Table) -> str | None:
+        """Return SQL for a row's section, an ISO date or a bucket number, if the table has sections."""
+        if buckets := self.stored(table).buckets:
+            return f"CAST(pmod(xxhash64({', '.join(table.key)}), {buckets}) AS STRING)"
+        return table.day and f"CAST({table.day} AS STRING)"
+
+    def in_sections(self, table: Table, sections: Collection[str]) -> str:
+        """Return SQL that is true for the table's rows in the given sections."""
+        listed = ", ".join(f"'{section}'" for section in sorted(sections))
+        return f"{self.section_of(table)} IN ({listed})" if sections else "false"
+
+    def read(self, table: Table, sections: Collection[str] | None = None, *, lineage: bool = False) -> DataFrame:
+        """Return a table's rows, or those of some ``sections``; the folders of others are not even listed."""
+        if sections is None:
+            return self._scan(table, self.parts(table), lineage)
+        wanted = {None, *sections} if sections else set()
+        parts = [part for part in self.parts(table) if part.section in wanted]
+        rows = self._scan(table, parts, lineage)
+        return rows if all(part.section for part in parts) else rows.where(self.in_sections(table, sections))
 
     def read_as_stored(self, table: Table) -> DataFrame:
-        """Return a table's rows with the types that adopted files really have, which nothing has checked."""
-        own = [part for part in self.parts(table) if not part.adopted]
+        """Return a table's rows with the types that foreign files really have, which nothing has checked."""
+        foreign = [part for part in self.parts(table) if part.adopted and not part.section]
+        own = [part for part in self.parts(table) if part not in foreign]
         frames = [
-            self.spark.read.parquet(part.path).where(~_on_days(table, part.dropped_days))
-            for part in self.parts(table)
-            if part.adopted
+            self.spark.read.parquet(part.path).where(f"NOT ({self.in_sections(table, part.dropped)})")
+            for part in foreign
         ]
-        return self._updated(table, union_all([*frames, self._scan(table, own)] if own or not frames else frames))
+        return union_all([*frames, self._scan(table, own)] if own or not frames else frames)
 
     def split_against(self, other: "Snapshot", table: Table) -> tuple[DataFrame, DataFrame]:
         """Split a table into the rows that another version reads from the very same files, and the rest."""
-        if self.stored(table).updates != other.stored(table).updates:
-            return self._scan(table, []), self.read(table)
-        theirs = {(part.path, *part.dropped_days) for part in other.parts(table)}
-        shared = [part for part in self.parts(table) if (part.path, *part.dropped_days) in theirs]
-        rest = [part for part in self.parts(table) if (part.path, *part.dropped_days) not in theirs]
-        return self._updated(table, self._scan(table, shared)), self._scan(table, rest)
-
-    def _updated(self, table: Table, rows: DataFrame, lineage: bool = False) -> DataFrame:
-        if not self.stored(table).updates:
-            return rows
-        updates = self._scan(table, self.stored(table).updates, lineage)
-        return union_all([without_keys(rows, updates, table.key), updates])
+        theirs = {(part.path, *part.dropped) for part in other.parts(table)}
+        shared = [part for part in self.parts(table) if (part.path, *part.dropped) in theirs]
+        rest = [part for part in self.parts(table) if (part.path, *part.dropped) not in theirs]
+        return self._scan(table, shared), self._scan(table, rest)
 
     def _scan(self, table: Table, parts: list[Part], lineage: bool = False) -> DataFrame:
         columns = {**table.columns, **(table.lineage if lineage else {})}
@@ -105,13 +108,13 @@ class Snapshot:
             return self.spark.sql(empty_query(columns))
         alike = defaultdict(list)
         for part in parts:
-            alike[part.adopted, tuple(part.dropped_days)].append(self.location(part))
+            alike[part.section is None, tuple(part.dropped)].append(self.location(part))
         return union_all(
             self.spark.read.schema(ddl(columns))
-            .parquet(*paths, recursiveFileLookup=not adopted)
-            .where(~_on_days(table, dropped_days))
+            .parquet(*paths)
+            .where(f"NOT ({self.in_sections(table, dropped)})")
             .selectExpr(*columns)
-            for (adopted, dropped_days), paths in alike.items()
+            for (_, dropped), paths in alike.items()
         )
 
 
@@ -123,6 +126,7 @@ class Transaction(Snapshot):
 
     def __init__(self, warehouse: "Warehouse"):
         self._warehouse = warehouse
+        self._folders: _Folders = {}
         self.base = warehouse.snapshot()
         super().__init__(warehouse.spark, warehouse.root, deepcopy(self.base.manifest))
 
@@ -135,43 +139,42 @@ class Transaction(Snapshot):
         self.manifest.tables.pop(table_name, None)
 
     def adopt(self, table: Table, source: Snapshot) -> None:
-        """Give the table the contents that it has elsewhere, without copying or ever changing the files."""
+        """Give the table the contents that it has elsewhere, without copying or ever changing the files.
+
+        Foreign files are not filed by section, so every read scans them until they are compacted.
+        """
         stored = self.manifest.tables[table.name] = deepcopy(source.stored(table))
-        for part in (*stored.parts, *stored.updates):
+        for part in stored.parts:
             part.path, part.adopted = source.location(part), True
 
-    def append(self, table: Table, rows: DataFrame) -> Contents:
+    def append(self, table: Table, rows: DataFrame, *, distinct_keys: bool = False) -> Contents:
         """Add rows, which must keep the table's constraints among themselves.
 
-        The caller answers for their keys being new to the table.
+        The caller answers for their keys being new to the table. Keys that were just generated or grouped by
+        need no shuffle to show that they differ, and can be declared ``distinct_keys``.
         """
         parts, contents = self._write(table, rows)
+        if parts and not distinct_keys:
+            verify_key(table, self._scan(table, parts))
         self.create(table).add(parts, contents.last_id)
         return contents
 
-    def replace(self, table: Table, rows: DataFrame) -> Contents:
+    def replace(self, table: Table, rows: DataFrame, *, distinct_keys: bool = False) -> Contents:
         """Make the rows the table's whole contents."""
         self.drop(table.name)
-        return self.append(table, rows)
-
-    def upsert(self, table: Table, rows: DataFrame) -> Contents:
-        """Add rows, each in place of any stored row with its key.
-
-        A trickle of changes does not rewrite the table. They gather beside it for as long as they fit a
-        broadcast, so that readers apply them without a shuffle, and are then worked in.
-        """
-        if table.day:
-            raise ValueError(f"{table.name} is filed by day; replace whole days instead")
-        stored = self.create(table)
-        updates, contents = self._write(table, rows)
-        if not updates:
-            return contents
-        if stored.updates:
-            earlier, later = (self._scan(table, parts, lineage=True) for parts in (stored.updates, updates))
-            updates, _ = self._write(table, overwrite_keys(earlier, later, table.key))
-        stored.updates, stored.last_id = updates, None
-        if not fits_broadcast(self._scan(table, updates)):
-            self.replace(table, self.read(table, lineage=True))
+        return self.append(table, rows, distinct_keys=distinct_keys)
+
+    def upsert(self, table: Table, rows: DataFrame, *, distinct_keys: bool = False) -> Contents:
+        """Add rows, each in place of any row with its key in its section. Only those sections are rewritten."""
+        check = WriteCheck(table)
+        changes = materialize(check.watch(conform(table, rows), F.expr(self._filing(table))), "changes")
+        contents = check.verdict()
+        if contents.rows:
+            if not distinct_keys:
+                verify_key(table, changes)
+            unchanged = without_keys(self.read(table, contents.sections, lineage=True), changes, table.key)
+            self.drop_sections(table, contents.sections)
+            self.append(table, unchanged.unionByName(changes), distinct_keys=True)
         return contents
 
     def rewrite(self, table: Table, parts: list[Part]) -> None:
@@ -180,17 +183,20 @@ class Transaction(Snapshot):
         written, _ = self._write(table, self._scan(table, parts, lineage=True).hint("rebalance"))
         stored.parts = [part for part in stored.parts if part.path not in paths] + written
 
-    def drop_days(self, table: Table, days: Collection[str]) -> None:
-        """Remove the rows of some days without rewriting those of any other."""
-        stored = self.create(table)
+    def drop_sections(self, table: Table, sections: Collection[str]) -> None:
+        """Remove the rows of some sections without rewriting those of any other."""
+        stored, gone = self.create(table), set(sections)
         for part in stored.parts:
-            part.dropped_days = sorted({*part.dropped_days, *part.may_hold(days)})
-        stored.parts = [part for part in stored.parts if part.days is None or part.may_hold(part.days)]
+            if part.section is None:
+                part.dropped = sorted(gone.union(part.dropped))
+        stored.parts = [
+            part for part in stored.parts if part.section not in gone and len(part.dropped) != stored.buckets
+        ]
 
     def last_id(self, table: Table) -> int:
         """Return the greatest key that the table has held, or 0. Adopted data is scanned for it once."""
         stored = self.create(table)
-        if stored.last_id is None and (stored.parts or stored.updates):
+        if stored.last_id is None and stored.parts:
             stored.last_id = self.read(table).agg(F.max(table.key[0])).first()[0]
         return stored.last_id or 0
 
@@ -203,32 +209,45 @@ class Transaction(Snapshot):
             except FileExistsError:
                 continue
             self.manifest = proposed
+            own_folders[self.root].update(self._folders)
             return
 
+    def _filing(self, table: Table) -> str | None:
+        """Return ``section_of`` for a table that is about to be written."""
+        stored = self.create(table)
+        if table.bucketed and not stored.buckets:
+            stored.buckets = self._warehouse.buckets or shuffle_partitions(self.spark)
+        return self.section_of(table)
+
     def _write(self, table: Table, rows: DataFrame) -> tuple[list[Part], Contents]:
-        """Write rows to a new folder, and check them as they lie there."""
-        folder = f"{table.name}/{uuid.uuid4().hex}"
-        rows = conform(table, rows)
-        by_day = table.day is not None and estimated_bytes(rows) > self._warehouse.day_split_bytes
-        if by_day:
-            dated = rows.withColumn("on_day", F.expr(table.day)).hint("rebalance", "on_day")
-            dated.write.partitionBy("on_day").parquet(f"{self.root}/{folder}")
+        """Write rows to a new folder, with one inside it for each section. A large section gets many files."""
+        folder = filesystem.FreshFolder(self.spark, f"{self.root}/{table.name}", "rows")
+        rows, check = conform(table, rows), WriteCheck(table)
+        if section := self._filing(table):
+            filed = rows.withColumn(_SECTION, F.expr(section)).hint("rebalance", _SECTION)
+            check.watch(filed, F.col(_SECTION)).write.partitionBy(_SECTION).parquet(folder.path)
         else:
-            rows.write.parquet(f"{self.root}/{folder}")
+            check.watch(rows, F.lit(None).cast("string")).write.parquet(folder.path)
 
-        contents = verify(table, self._scan(table, [Part(folder)]))
-        if by_day:
-            return [Part(f"{folder}/on_day={day}", count, [day]) for day, count in contents.days.items()], contents
-        return [Part(folder, contents.rows, list(contents.days))] if contents.rows else [], contents
+        contents, parts = check.verdict(), []
+        children = {name: f"{_SECTION}={name}" for name in contents.sections} or {None: None}
+        for name, child in children.items():
+            location = f"{folder.path}/{child}" if child else folder.path
+            self._folders[location] = folder, child
+            parts.append(Part(location.removeprefix(f"{self.root}/"), name))
+        return parts if contents.rows else [], contents
 
 
 class Warehouse:
-    """The tables under one location. Writers may work side by side as long as they change different tables."""
+    """The tables under one location. Writers may work side by side as long as they change different tables.
+
+    A new bucketed table gets ``buckets`` sections, by default one per shuffle partition of the session.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, day_split_bytes: int = DAY_SPLIT_BYTES):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = filesystem.qualified(spark, root)
-        self.day_split_bytes = day_split_bytes
+        self.buckets = buckets
 
     def version(self) -> int:
         """Return the newest version, or 0. Versions have no gaps, so a few probes find it."""

@@ -51,7 +51,7 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     """
     with duck(data_dir) as connection:
         expected = connection.sql(SQL[statement])
-        stated = frame.drop(*{"songplay_id", "row_json"}.difference(expected.columns))
+        stated = frame.drop(*{"songplay_id", "loaded_id", "row_json"}.difference(expected.columns))
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert stated.dtypes == list(zip(expected.columns, types))
         assert_rows(stated, expected.fetchall())

@@ -1,9 +1,11 @@
 import os
 from collections.abc import Iterator
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from playmart import scratch
 from playmart.operators import joins
 from playmart.session import build_session
 from playmart.warehouse.store import Warehouse
@@ -47,14 +49,27 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
         spark.conf.unset(name)
 
 
+def _data_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Mark the tests that run over whole data folders, so that ``-m "not slow"`` gives a quick subset."""
+    for item in items:
+        if {"small_dir", "large_dir", "awkward_dir"}.intersection(item.fixturenames):
+            item.add_marker(pytest.mark.slow)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _data_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -71,7 +86,7 @@ def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def written(monkeypatch) -> list[DataFrame]:
-    """Collect the frames that a job writes on its way to the result."""
+    """Collect the frames that a job writes on its way to the result. Scratch tables stay, so they can run again."""
     frames, make_writer = [], DataFrameWriter.__init__
 
     def record(writer: DataFrameWriter, rows: DataFrame) -> None:
@@ -79,4 +94,5 @@ def written(monkeypatch) -> list[DataFrame]:
         make_writer(writer, rows)
 
     monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    monkeypatch.setattr(scratch, "scratch_path", partial(scratch.scratch_path, lasting=True))
     return frames

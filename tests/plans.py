@@ -1,6 +1,7 @@
 """Look at the physical plans that Spark chooses."""
 
 import re
+from collections.abc import Iterator
 from contextlib import redirect_stdout
 from io import StringIO
 
@@ -22,3 +23,29 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
 def scaling_faults(*frames: DataFrame) -> list[str]:
     plan = "".join(map(plan_of, frames))
     return [fault for fault, pattern in _DOES_NOT_SCALE.items() if re.search(pattern, plan)]
+
+
+def _executed_steps(step) -> Iterator:
+    yield step
+    children = [step.children().apply(number) for number in range(step.children().size())]
+    if step.nodeName() == "AdaptiveSparkPlan":
+        children = [step.executedPlan()]
+    elif step.nodeName().endswith("QueryStage"):
+        children = [step.plan()]
+    for child in children:
+        yield from _executed_steps(child)
+
+
+def rows_moved(frames: list[DataFrame], folder: str) -> tuple[int, int]:
+    """Run the frames, and return the most rows that one scan of a folder read and that one shuffle wrote."""
+    scanned, shuffled = [0], [0]
+    for rows in frames:
+        rows = rows.select("*")
+        rows.collect()
+        for step in _executed_steps(rows._jdf.queryExecution().executedPlan()):
+            is_scan = step.nodeName().startswith("Scan parquet")
+            if is_scan and folder in step.relation().location().rootPaths().toString():
+                scanned.append(step.longMetric("numOutputRows").value())
+            elif step.nodeName() == "Exchange":
+                shuffled.append(step.longMetric("shuffleRecordsWritten").value())
+    return max(scanned), max(shuffled)

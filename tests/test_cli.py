@@ -1,11 +1,12 @@
 """The command line, from raw files to answers."""
 
+from datetime import datetime
 from pathlib import Path
 
 from playmart.cli import main
 from playmart.jobs import JOBS
-from playmart.schema import SONGPLAYS
-from tests.builders import play, record, write_lines
+from playmart.schema import SONGPLAY_BATCHES, SONGPLAYS, Table
+from tests.builders import play, record, write_lines, write_rows
 from tests.compare import assert_matches_sql, rows_of
 
 
@@ -54,10 +55,23 @@ def test_folders_can_be_landed_for_the_jobs_to_read(spark, tmp_path):
 
 
 def test_exported_plays_can_be_imported_elsewhere(spark, warehouse, tmp_path):
-    write_lines(tmp_path / "logs/a.json", play(location="O'Town | East"), play(page="Home"))
+    write_lines(tmp_path / "logs/a.json", play(location="O'Town |\r\nEast\n"), play(page="Home"))
     main(["export-plays", str(tmp_path / "logs"), str(tmp_path / "transfer")])
     main(["import-plays", warehouse.root, str(tmp_path / "transfer")])
-    assert rows_of(warehouse.snapshot().read(SONGPLAYS), "user_id", "location") == [(1, "O'Town | East")]
+    assert rows_of(warehouse.snapshot().read(SONGPLAYS), "user_id", "location") == [(1, "O'Town |\r\nEast\n")]
+
+
+def test_bundles_column_lists_and_ready_made_facts_can_be_loaded(spark, warehouse, tmp_path, capsys):
+    songs, more, facts = (tmp_path / name for name in ("songs", "more.parquet", "facts.parquet"))
+    write_lines(songs / "a.json", record("SO1", "Dawn", 200.0, "AR1", "Ash"), record("SO2", "Dusk", 9.0, "AR2", "Elm"))
+    write_rows(more, Table("more", dict.fromkeys("abcd", "string")), [("99.5", "Tide", "AR2", "SO3")])
+    write_rows(facts, SONGPLAY_BATCHES, [(1, 1, 70, datetime(2025, 1, 1), 5, *[None] * 6)])
+    assert main(["load-catalog", warehouse.root, str(songs), "--by-line", "--strict"]) == 0
+    append = ["append", warehouse.root, "songs", str(more), "--columns", "duration", "title", "artist_id", "song_id"]
+    assert [main(append), main(append), main(["add-facts", warehouse.root, str(facts)])] == [0, 1, 0]
+    main(["find-song", warehouse.root, "Tide", "Elm", "99.5"])
+    assert "SO3" in capsys.readouterr().out
+    assert rows_of(warehouse.snapshot().read(SONGPLAYS), "songplay_id") == [(70,)]
 
 
 def test_a_refused_load_exits_with_its_reason(spark, tmp_path, caplog):

@@ -1,26 +1,46 @@
 """Whole loads from real folders of JSON files. The faulty lines are made up for the tests."""
 
+import json
+from collections import defaultdict
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
-from playmart.plans.corrections import reload_day, replace_day_facts
-from playmart.plans.incremental import append_new_plays, merge_deliveries
-from playmart.plans.rebuild import rebuild, rebuild_catalog, rebuild_logs
+from playmart.jobs import JOBS
+from playmart.plans import incremental, transfer
+from playmart.plans.corrections import REPAIRS, backfill_facts, reload_day, replace_day_facts
+from playmart.plans.incremental import append_new_plays, merge_catalog, merge_deliveries, merge_logs
+from playmart.plans.rebuild import rebuild, rebuild_catalog, rebuild_from_bundles, rebuild_logs
 from playmart.plans.screening import open_logs
 from playmart.plans.strict import append_faultless_batches, load_faultless_files
 from playmart.reports.audience import most_active_users
 from playmart.reports.traffic import plays_by
-from playmart.schema import ARTISTS, LOG_EVENTS, REJECTS, SONGPLAY_BATCHES, SONGPLAYS, SONGS, STAR, TIME, USERS
+from playmart.schema import (
+    ARTISTS,
+    LOG_EVENTS,
+    LOG_LINES,
+    PLAY_FIELDS,
+    REJECTS,
+    SONG_FILES,
+    SONGPLAY_BATCHES,
+    SONGPLAYS,
+    SONGS,
+    STAR,
+    TIME,
+    USERS,
+)
 from playmart.star.facts import find_song, match_exactly
-from playmart.star.plays import valid_plays
+from playmart.star.plays import read_plays, valid_plays
+from playmart.streaming import loads
 from playmart.warehouse.constraints import ConstraintViolation
 from playmart.warehouse.exports import open_star, working_copy
 from playmart.warehouse.store import Warehouse
-from tests.builders import frame, in_file, millis, play, record, write_lines
-from tests.compare import assert_rows, rows_of
+from tests.builders import frame, in_file, millis, play, record, write_lines, write_rows
+from tests.compare import SQL, assert_matches_sql, assert_rows, duck, rows_of
+from tests.plans import rows_moved
 
 RECORDS = [
     record("SO1", "Old Title", 200.0, "AR1", "Ash"),
@@ -212,3 +232,122 @@ def test_tasks_that_die_halfway_and_run_again_neither_lose_nor_double_a_fact(spa
     facts = copy.snapshot().read(SONGPLAYS, ["2025-01-06"]).collect()
     assert sorted(row.songplay_id for row in facts) == list(range(8, 208))
     assert sorted(row.user_id for row in facts) == sorted([*range(100, 200)] * 2)
+
+
+def test_files_under_hidden_names_are_loaded_and_counted(warehouse, tmp_path):
+    for number, name in enumerate(["a/1.json", "a/_2.json", "_b/3.json", "a/b/c/.d/.4.json"]):
+        write_lines(tmp_path / "songs" / name, record(f"SO{number}", "Dawn", 1.0, "AR1", "Ash"))
+        write_lines(tmp_path / "logs" / name, "", play(userId=str(number)))
+    catalog, logs = rebuild(warehouse, str(tmp_path / "songs"), str(tmp_path / "logs"), strict=True)
+    assert (catalog.files, catalog.written["songs"], logs.files, logs.written["users"]) == (4, 4, 4, 4)
+
+
+def test_files_with_many_records_are_each_accounted_for(warehouse, tmp_path):
+    write_lines(tmp_path / "songs/_a.json", RECORDS[0], "", RECORDS[1], "{", RECORDS[2])
+    write_lines(tmp_path / "songs/b.json", *RECORDS[3:])
+    write_lines(tmp_path / "songs/c.json")
+    accounts = rebuild_from_bundles(warehouse, str(tmp_path / "songs"))
+    assert [row[1:] for row in sorted(accounts.collect())] == [(4, 1, 2, 1), (2, 0, 2, 2), (0, 0, 0, 0)]
+    star = warehouse.snapshot()
+    assert rows_of(star.read(SONGS).where("song_id = 'SO1'"), "title") == [("Dawn",)]
+    assert rows_of(star.read(REJECTS), "line_no", "reason") == [(4, "not_json")]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_real_files_load_as_their_landed_tables_do_and_are_numbered_once(spark, small_dir, tmp_path, written):
+    log_files = defaultdict(dict)
+    for row in pq.read_table(f"{small_dir}/log_lines.parquet").to_pylist():
+        log_files[row["file_path"]][row["line_no"]] = row["line"]
+    for name, lines in log_files.items():
+        write_lines(tmp_path / "logs" / name, *(lines[number] for number in sorted(lines)))
+    for row in pq.read_table(f"{small_dir}/song_files.parquet").to_pylist():
+        write_lines(tmp_path / "songs" / row["file_path"], row["content"])
+
+    def tables(name: str, *sources: str) -> list:
+        rebuild(warehouse := Warehouse(spark, str(tmp_path / name)), *sources)
+        return [rows_of(warehouse.snapshot().read(table).drop("songplay_id")) for table in STAR]
+
+    from_files = tables("from_files", str(tmp_path / "songs"), str(tmp_path / "logs"))
+    assert sum(any("playmart-blocks" in file for file in rows.inputFiles()) for rows in written) == 1
+    assert from_files == tables("landed", f"{small_dir}/song_files.parquet", f"{small_dir}/log_lines.parquet")
+
+
+def test_a_delivery_of_one_day_reads_only_that_day(warehouse, tmp_path, written):
+    history = [play(ts=millis(f"2025-01-{day:02} {hour:02}:00")) for day in range(1, 31) for hour in range(10)]
+    write_lines(tmp_path / "history/a.json", *history)
+    write_lines(tmp_path / "new/a.json", play(ts=millis("2025-01-15 03:00")), play(ts=millis("2025-01-15 23:00")))
+    merge_logs(warehouse, str(tmp_path / "history"))
+    written.clear()
+    assert merge_logs(warehouse, str(tmp_path / "new")).written == {"songplays": 1, "time": 1, "users": 0}
+    for table in (SONGPLAYS, TIME):
+        assert rows_moved(written, f"{warehouse.root}/{table.name}/")[0] == 10
+
+
+def test_a_backfill_keeps_ids_spares_other_days_and_can_be_repeated(spark, copy, built, tmp_path):
+    write_lines(tmp_path / "late/a.json", record("SO8", "Unknown", 300.0, "AR8", "Someone"))
+    write_lines(tmp_path / "late/b.json", record("SO9", "Unknown", 200.0, "AR8", "Someone"))
+    write_lines(tmp_path / "late/c.json", record("SO7", "Dawn", 999.0, "AR7", "Cedar"))
+    merge_catalog(copy, str(tmp_path / "late"))
+    before, plays = copy.snapshot(), open_logs(spark, f"{built.root}/../logs").accepted
+    (unmatched,) = before.read(SONGPLAYS, ["2018-12-30"]).collect()
+
+    assert backfill_facts(copy, plays) == 2
+    untouched, repaired = copy.snapshot().split_against(before, SONGPLAYS)
+    gains = [{"song_id": "SO8"}, {"song_id": "SO9", "songplay_id": 8}]
+    assert_rows(repaired, [tuple((unmatched.asDict() | gain).values()) for gain in gains])
+    assert untouched.count() == 6
+    assert rows_of(copy.snapshot().read(REPAIRS), "loaded_id") == [(unmatched.songplay_id,)] * 2
+    assert backfill_facts(copy, plays) == 0
+
+
+def test_a_spliced_line_and_a_negative_zero_user_never_become_facts(spark, tmp_path):
+    lines = ['{"page":"NextSong","ts":5,"userId":"7"}],"more":[{"ts":2}', '{"page":"NextSong","ts":5,"userId":-0}']
+    lines.append('{"page":"NextSong","ts":5,"userId":8,"song":1.50,"length":1}')
+    write_rows(tmp_path / "log_lines.parquet", LOG_LINES, in_file("a.json", [{"line": line} for line in lines]))
+    song = json.dumps(record("SO1", "1.50", 2.0, "AR1", "Ash"))
+    write_rows(tmp_path / "song_files.parquet", SONG_FILES, [("a.json", song)])
+
+    def run(job: str):
+        return JOBS[job](spark, str(tmp_path))
+
+    assert rows_of(run("quarantine_log_lines"), "line_no", "reason") == [(1, "not_json"), (2, "bad_user")]
+    assert rows_of(run("full_load"), "user_id", "title") == [(8, "1.50")]
+    assert rows_of(run("type_violations").where("field = 'userId'"), "values_checked", "violations") == [(2, 1)]
+    assert rows_of(run("log_field_drift").where("field = 'ts'"), "lines_present") == [(2,)]
+
+
+@pytest.mark.parametrize(
+    ("module", "job", "offered", "loadable"),
+    [
+        (incremental, "insert_songs", "song_records", SQL["complete_records"]),
+        (incremental, "insert_artists", "song_records", SQL["complete_records"]),
+        (
+            incremental,
+            "insert_songplays",
+            "songplay_batches",
+            "FROM songplay_batches WHERE COLUMNS(['songplay_id', 'start_time', 'user_id']) IS NOT NULL",
+        ),
+        (transfer, "import_delimited_plays", "transfer_lines", SQL["import_delimited_plays"]),
+        (
+            loads,
+            "stream_ingest_catalog",
+            "song_files WHERE file_path LIKE '%.json'",
+            f"WITH song_records AS ({SQL['scan_song_files']}) FROM ({SQL['complete_records']})",
+        ),
+    ],
+    ids=["songs", "artists", "facts", "transfer", "catalog stream"],
+)
+def test_every_row_that_cannot_load_is_kept_aside(spark, awkward_dir, monkeypatch, module, job, offered, loadable):
+    warehouse = working_copy(spark, awkward_dir, *STAR)
+    monkeypatch.setattr(module, "working_copy", lambda *_: warehouse)
+    JOBS[job](spark, awkward_dir)
+    with duck(awkward_dir) as connection:
+        faulty = len(connection.sql(f"FROM {offered}")) - len(connection.sql(loadable))
+    assert warehouse.snapshot().read(REJECTS).where("content IS NOT NULL").count() == faulty > 0
+
+
+def test_every_exported_play_is_imported_again(spark, large_dir, warehouse, tmp_path):
+    transfer.export_plays(read_plays(spark, large_dir), str(tmp_path / "transfer"))
+    assert transfer.import_plays(warehouse, str(tmp_path / "transfer")).rejected == 0
+    imported = warehouse.snapshot().read(transfer.IMPORTED_PLAYS).select(*PLAY_FIELDS)
+    assert_matches_sql(imported, "export_delimited_plays", large_dir)

@@ -1,6 +1,8 @@
 """Reading and writing the delivery formats. The broken lines here are made up for the tests."""
 
 import csv
+import json
+import random
 from datetime import datetime
 from itertools import product
 
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.json_text import object_entries
 from playmart.schema import LOG_LINES, PLAY_FIELDS
-from playmart.sources.delimited import parse_delimited, read_delimited, write_delimited
+from playmart.sources.delimited import parse_delimited, read_delimited, split_records, write_delimited
 from playmart.sources.files import read_files, read_lines
 from playmart.sources.json_records import parse_log_lines
 from tests.builders import frame, in_file, write_lines
@@ -47,6 +49,38 @@ def test_text_fields_keep_their_text_and_take_any_value(spark):
     assert_rows(fields, [("0042", "A/B é", "17", '{"a":[true]}', None)])
 
 
+def test_spliced_and_cut_lines_are_json_only_if_a_strict_parser_says_so(spark):
+    def is_object(line: str) -> bool:
+        try:
+            return isinstance(json.loads(line, parse_constant=int), dict)
+        except ValueError:
+            return False
+
+    rng = random.Random(0)
+    whole = ['{"page":"NextSong","ts":5,"userId":"7"}', '{"x":[{"a":1},{"ts":2}],"song":"a\\"}"}', '{"_seal":"0"}']
+    joints = ["", ",", '],"more":[', '],"items":[', '],"items":[{},', '],"corrupt":null,"items":[', "]}", "}", ',"a":']
+    lines = {first + joint + second for first in whole for joint in joints for second in ["", *whole]}
+    for _ in range(4000):
+        head, tail = rng.choice(whole)[: rng.randint(1, 45)], rng.choice(whole)[rng.randint(0, 45) :]
+        lines.add(head + rng.choice(joints) + tail)
+    parsed = parse_log_lines(log_lines(spark, lines))
+    verdicts = parsed.select("line", ~parsed.fault.eqNullSafe("not_json"), object_entries(parsed.line).isNotNull())
+    assert_rows(verdicts, [(line, is_object(line), is_object(line)) for line in lines])
+
+
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    spellings = ["1.50", "1e3", "1E+3", "12345678901234567890.123", "1e999", "-1e999", "-0", "0", "-0.0", "9" * 2000]
+    spellings.append('[1.50,{"a":-0,"b":"2.50"}]')
+    lines = [f'{{"artist": "x \\" 2.50", "length": 2.50, "\\u0073ong" : {spelling}}}' for spelling in spellings]
+    parsed = parse_log_lines(log_lines(spark, lines)).select("song", "artist", "length", "fault")
+    assert_rows(parsed, [(spelling, 'x " 2.50', 2.5, None) for spelling in spellings])
+
+
+def test_a_deeply_nested_unknown_field_is_ignored(spark):
+    line = '{"x": ' + "[" * 5_000 + "]" * 5_000 + ', "ts": 1}'
+    assert_rows(parse_log_lines(log_lines(spark, [line])).select("ts", "fault"), [(1, None)])
+
+
 def test_a_name_given_twice_is_one_field_with_its_last_value(spark):
     lines = log_lines(spark, ['{"a": 1, "b": 2, "a": null}'])
     assert dict(lines.select(object_entries(lines.line)).first()[0]) == {"a": None, "b": "2"}
@@ -64,7 +98,7 @@ def test_monstrous_lines_are_handled_like_any_other(spark):
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_path):
     lines = [f"line {number}" if number % 9 else "" for number in range(1, 301)]
-    names = ["a/b/long+ é%20.json", "top.json"]
+    names = ["a/b/long+ é%20.json", "top.json", "a/_hidden.json", ".d/in hidden.json"]
     for name in [*names, "a/other.txt"]:
         write_lines(tmp_path / name, *lines)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
@@ -92,6 +126,12 @@ def test_every_value_survives_a_delimited_export(spark, tmp_path):
     assert_rows(read_delimited(spark, str(tmp_path / "out"), columns), [*rows, (None, None, None, "")])
 
 
+def test_a_record_spans_lines_only_where_that_makes_it_whole(spark):
+    records = ["a|'two\nlines'", "it's|plain", "", "'stray|quote", "too|many|fields", "'\r\n'''|end"]
+    files = frame(spark, "file_path string, content string", [("a", "\n".join(records)), ("b", "x|y\r\n"), ("c", "")])
+    assert_rows(split_records(files, 2), [*(("a", *placed) for placed in enumerate(records, 1)), ("b", 1, "x|y")])
+
+
 def test_exported_files_are_spelt_as_the_format_says(spark, tmp_path):
     row = (datetime(2025, 1, 5, 17, 38, 9, 120000), "it's", "a|b", None, ' "q" ')
     layout = "a timestamp_ntz, b string, c string, d string, e string"

@@ -16,6 +16,7 @@ from playmart.warehouse.exports import working_copy
 from playmart.warehouse.store import Snapshot, Transaction
 from tests.builders import in_file, millis, play, record, write_lines, write_rows
 from tests.compare import assert_matches_sql, rows_of
+from tests.plans import rows_moved
 
 
 def always_narrowed(stored, batch, keys):
@@ -104,6 +105,24 @@ def test_a_late_play_unites_two_sessions_across_midnight(spark, warehouse, tmp_p
     assert deliver("b.parquet", "2025-01-06 00:10") == [(1,), (3,)]
 
 
+@pytest.mark.parametrize(
+    ("follow", "table"),
+    [(dedup.follow_distinct_events, dedup.DISTINCT_EVENTS), (live.follow_listening_sessions, live.LISTENING_SESSIONS)],
+)
+def test_one_late_event_costs_one_day_of_a_long_history(spark, warehouse, tmp_path, written, follow, table):
+    def deliver(name: str, events: list[dict]) -> None:
+        write_rows(tmp_path / "events" / name, LOG_EVENTS, in_file(name, events))
+        follow(warehouse, stream_table(spark, str(tmp_path / "events"), LOG_EVENTS)).awaitTermination()
+
+    users, days = range(20), range(1, 31)
+    deliver("a.parquet", [play(userId=str(user), ts=millis(f"2025-01-{day:02}")) for day in days for user in users])
+    written.clear()
+    deliver("b.parquet", [play(ts=millis("2025-01-05"))])
+    scanned, shuffled = rows_moved(written, f"{warehouse.root}/{table.name}/")
+    assert scanned == len(users) and shuffled <= len(users)
+    assert warehouse.snapshot().read(table).count() == len(users) * len(days)
+
+
 def test_raw_log_files_are_landed_once_and_feed_the_other_streams(spark, warehouse, tmp_path):
     source, events = str(tmp_path / "logs"), str(tmp_path / "events.parquet")
     # The second line is cut off on purpose.

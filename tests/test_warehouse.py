@@ -10,13 +10,13 @@ import pytest
 from playmart import scratch
 from playmart.plans.reset import reset
 from playmart.plans.strict import bulk_append
-from playmart.quality.warehouse import check_warehouse
+from playmart.quality.warehouse import check_warehouse, compare_replay
 from playmart.reports.adhoc import run_sql
 from playmart.schema import REJECTS, SONGPLAYS, SONGS, STAR, USERS, Table
 from playmart.session import run_together
 from playmart.warehouse.constraints import ConstraintViolation
 from playmart.warehouse.exports import working_copy
-from playmart.warehouse.maintenance import compact, unused_folders
+from playmart.warehouse.maintenance import compact, reclaim, unused_folders
 from playmart.warehouse.manifest import WriteConflict
 from playmart.warehouse.namespace import describe_namespace, drop_namespace, register_namespace, table_names
 from playmart.warehouse.store import Warehouse
@@ -82,28 +82,28 @@ def test_no_commit_is_lost_when_many_race(spark, warehouse):
     assert sorted(warehouse.snapshot().manifest.notes) == list("abcdefgh")
 
 
-def test_upserts_spare_the_stored_files_until_they_outgrow_a_broadcast(spark, warehouse, request):
-    paying_ann, cy = (*ANN[:4], "paid"), (3, "Cy", "Fox", None, None)
+@pytest.mark.parametrize("large", [False, True])
+def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, tmp_path, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    warehouse = Warehouse(spark, str(tmp_path), buckets=6)
+    paying_ann, cy, others = (*ANN[:4], "paid"), (3, "Cy", "Fox", None, None), [(key, *BO[1:]) for key in range(10, 60)]
 
     def upsert(*users):
         with warehouse.transaction() as change:
             change.upsert(USERS, frame(spark, USERS, users))
         return warehouse.snapshot()
 
-    append(warehouse, USERS, frame(spark, USERS, [ANN, BO]))
-    original = warehouse.snapshot().parts(USERS)
-    upsert((*ANN[:4], None), cy)
+    append(warehouse, USERS, frame(spark, USERS, [ANN, *others]))
+    before = set(upsert((*ANN[:4], None), cy).read(USERS).inputFiles())
     star = upsert(paying_ann)
-    assert star.parts(USERS) == original
+    assert (len(before), len(before.intersection(star.read(USERS).inputFiles()))) == (6, 5)
     register_namespace(star, "upserted")
     copied = working_copy(spark, warehouse.root, USERS).snapshot()
     for users in (star.read(USERS), star.read_as_stored(USERS), copied.read(USERS), spark.table("upserted.users")):
-        assert_rows(users, [paying_ann, BO, cy])
-
-    request.getfixturevalue("as_if_large")
-    star = upsert(ANN)
-    assert not star.stored(USERS).updates
-    assert_rows(star.read(USERS), [ANN, BO, cy])
+        assert_rows(users, [paying_ann, cy, *others])
+    with pytest.raises(ConstraintViolation, match="repeat"):
+        upsert(ANN, paying_ann)
 
 
 def test_the_newest_version_is_always_found(warehouse):
@@ -112,9 +112,7 @@ def test_the_newest_version_is_always_found(warehouse):
         warehouse.begin().commit()
 
 
-@pytest.mark.parametrize("day_split_bytes", [0, 2**30])
-def test_days_are_read_and_dropped_one_by_one_and_survive_compaction(spark, tmp_path, day_split_bytes):
-    warehouse = Warehouse(spark, str(tmp_path), day_split_bytes)
+def test_days_are_read_and_dropped_one_by_one_and_survive_compaction(spark, warehouse):
     append(warehouse, SONGPLAYS, facts(spark, (1, 1), (2, 2)))
     append(warehouse, SONGPLAYS, facts(spark, (3, 2), (9, 3)))
     star = warehouse.snapshot()
@@ -122,26 +120,60 @@ def test_days_are_read_and_dropped_one_by_one_and_survive_compaction(spark, tmp_
     assert len(star.read(SONGPLAYS, ["2025-01-01"]).inputFiles()) < len(star.read(SONGPLAYS).inputFiles())
 
     with warehouse.transaction() as change:
-        change.drop_days(SONGPLAYS, ["2025-01-03"])
+        change.drop_sections(SONGPLAYS, ["2025-01-03"])
     compact(warehouse, SONGPLAYS)
     star = warehouse.snapshot()
     assert fact_ids(star.read(SONGPLAYS)) == [1, 2, 3]
-    assert sum(bool(part.may_hold(["2025-01-02"])) for part in star.parts(SONGPLAYS)) == 1
+    assert [part.section for part in star.parts(SONGPLAYS)] == ["2025-01-01", "2025-01-02"]
     assert len(unused_folders(star)) == 2
     assert warehouse.begin().last_id(SONGPLAYS) == 9
-    assert fact_ids(working_copy(spark, str(tmp_path), SONGPLAYS).snapshot().read(SONGPLAYS)) == [1, 2, 3]
+    assert fact_ids(working_copy(spark, warehouse.root, SONGPLAYS).snapshot().read(SONGPLAYS)) == [1, 2, 3]
 
-    register_namespace(star, f"days_{day_split_bytes}")
-    assert rows_of(spark.table(f"days_{day_split_bytes}.songplays")) == rows_of(star.read(SONGPLAYS))
+    register_namespace(star, "days")
+    assert rows_of(spark.table("days.songplays")) == rows_of(star.read(SONGPLAYS))
 
 
 def test_compaction_leaves_well_filled_folders_alone(spark, warehouse):
-    for ids in ([1, 2, 3], [4], [5]):
+    for ids in (range(3, 5000), [1], [2]):
         append(warehouse, SONGPLAYS, facts(spark, *((key, 1) for key in ids)))
     full = warehouse.snapshot().parts(SONGPLAYS)[0]
-    compact(warehouse, SONGPLAYS, well_filled=3)
-    kept, merged = warehouse.snapshot().parts(SONGPLAYS)
-    assert (kept, merged.rows) == (full, 2)
+    compact(warehouse, SONGPLAYS, well_filled=10_000)
+    kept, merged = (star := warehouse.snapshot()).parts(SONGPLAYS)
+    assert (kept, fact_ids(spark.read.parquet(star.location(merged)))) == (full, [1, 2])
+
+
+def test_reclaiming_frees_dead_data_and_spares_live_running_adopted_and_foreign_files(spark, warehouse, tmp_path):
+    original = Warehouse(spark, str(tmp_path / "original"))
+    append(original, USERS, frame(spark, USERS, [ANN]))
+    append(warehouse, SONGPLAYS, facts(spark, (1, 1), (2, 2)))
+    append(warehouse, REJECTS, frame(spark, REJECTS, [{"source": "logs", "reason": "not_json"}]))
+    with warehouse.transaction() as change:
+        change.adopt(USERS, original.snapshot())
+    with warehouse.transaction() as change:
+        change.drop_sections(SONGPLAYS, ["2025-01-01"])
+        change.drop(USERS.name)
+        change.drop(REJECTS.name)
+    foreign = tmp_path / "warehouse" / "songplays" / f"rows-{'0' * 32}"
+    foreign.mkdir()
+    running = warehouse.begin()
+    running.append(USERS, frame(spark, USERS, [BO]))
+
+    unused = set(unused_folders(warehouse.snapshot()))
+    freed = reclaim(spark, warehouse.root)
+    assert (len(unused), len(freed), reclaim(spark, warehouse.root)) == (4, 2, [])
+    assert set(unused_folders(warehouse.snapshot())) == unused.difference(freed) and foreign.exists()
+    running.commit()
+    assert fact_ids(warehouse.snapshot().read(SONGPLAYS)) == [2]
+    assert_rows(warehouse.snapshot().read(USERS).union(original.snapshot().read(USERS)), [ANN, BO])
+
+
+def test_a_write_that_cannot_be_repeated_shows_in_the_replay_check(spark, warehouse):
+    states = [warehouse.snapshot()]
+    for users in ([ANN], [(*ANN[:4], "paid"), BO]):
+        with warehouse.transaction() as change:
+            change.upsert(USERS, frame(spark, USERS, users))
+        states.append(warehouse.snapshot())
+    assert_rows(compare_replay(USERS, *states), [("users", 0, 1, 2, 3)])
 
 
 def test_bulk_append_fills_listed_columns_and_numbers_facts(spark, warehouse):
@@ -156,9 +188,11 @@ def test_bulk_append_refuses_a_stored_key_and_a_value_of_the_wrong_type(spark, w
     bulk_append(warehouse, USERS, frame(spark, USERS, [ANN]))
     with pytest.raises(ConstraintViolation, match="already has"):
         bulk_append(warehouse, USERS, frame(spark, USERS, [BO, ANN]))
-    with pytest.raises(Exception, match="songs.year must be int"):
+    with pytest.raises(ConstraintViolation, match="songs.year must be int"):
         bulk_append(warehouse, SONGS, frame(spark, "a int, b int, c int, d string, e int", [(1, 1, 1, "old", 1)]))
-    assert warehouse.version() == 1
+    with pytest.raises(ConstraintViolation, match="first_name is required"):
+        bulk_append(warehouse, USERS, spark.range(5, 7), ["user_id"])
+    assert (warehouse.version(), unused_folders(warehouse.snapshot())) == (1, [])
 
 
 def test_a_reset_is_the_same_for_an_absent_and_a_full_warehouse_and_removes_no_file(spark, warehouse):
