@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.executors import ship_library
 from playmart.llm.arrays import flat_bytes, opens_run, stable_order, substrings
-from playmart.llm.tasks import arrow_schema, bounded_slices, record_batch, ship_library
+from playmart.llm.tasks import arrow_schema, bounded_slices, record_batch
 
 # A passage is a stretch of a document, which ``doc_id`` and ``version`` identify, from byte ``start``.
 PASSAGE = "doc_id long, version long, start long, bytes binary"

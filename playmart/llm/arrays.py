@@ -19,9 +19,9 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return places
 
 
-def take_sequences(values: np.ndarray, offsets: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the values and offsets of the chosen sequences, in the order of choosing."""
-    taken = pa.LargeListArray.from_arrays(offsets, values).take(chosen)
+def take_sequences(lists: pa.Array, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the values and offsets of the chosen lists, in the order of choosing."""
+    taken = lists.take(chosen)
     return taken.values.to_numpy(), taken.offsets.to_numpy()
 
 

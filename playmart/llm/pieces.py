@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from playmart.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, stable_order, suffix_array, take_sequences
 from playmart.llm.frames import utf8
 from playmart.llm.lattice import Lattice, relax_by_score
-from playmart.llm.tasks import Columns, with_computed
-from playmart.llm.vocabulary import BORDER, Vocabulary, load_vocabulary, starts_character
+from playmart.llm.tasks import Columns, bounded_slices, with_computed
+from playmart.llm.vocabulary import BORDER, BYTES_PER_LATTICE, Vocabulary, load_vocabulary, starts_character
 
 _NO_PIECE = -1
 
@@ -37,8 +37,8 @@ def _find_pieces(vocabulary: Vocabulary, text: np.ndarray, depth: np.ndarray) ->
     return Lattice(depth, source[order], target[order], np.repeat(vocabulary.piece_ids, counts)[order])
 
 
-def _segment(vocabulary: Vocabulary, pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Return the ids of the pre-tokens, and the offsets at which those of each start."""
+def _segment(vocabulary: Vocabulary, pre_tokens: pa.Array) -> pa.Array:
+    """Return the list of ids of each pre-token."""
     symbols, offsets = vocabulary.symbols(pre_tokens)
     text = np.insert(symbols, offsets[1:], BORDER)
     lattice = _find_pieces(vocabulary, text, ranges(0, np.diff(offsets) + 1))
@@ -59,12 +59,14 @@ def _segment(vocabulary: Vocabulary, pre_tokens: pa.Array) -> tuple[np.ndarray,
     leads = starts_character(data)
     ids = piece_at[text != BORDER][np.cumsum(leads) - 1]
     ids = np.where(ids == vocabulary.unknown, vocabulary.byte_ids[data], np.where(leads, ids, _NO_PIECE))
-    return ids[ids != _NO_PIECE], offsets_of(ids != _NO_PIECE)[byte_offsets]
+    return pa.LargeListArray.from_arrays(offsets_of(ids != _NO_PIECE)[byte_offsets], ids[ids != _NO_PIECE])
 
 
 def _encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
     words = vocabulary.pre_tokenize(texts)
-    ids, offsets = take_sequences(*_segment(vocabulary, words.distinct), words.uses)
+    stretches = bounded_slices(words.distinct, BYTES_PER_LATTICE) or [slice(0)]
+    segmented = pa.concat_arrays([_segment(vocabulary, words.distinct[stretch]) for stretch in stretches])
+    ids, offsets = take_sequences(segmented, words.uses)
     return pa.LargeListArray.from_arrays(offsets[words.text_offsets], ids)
 
 

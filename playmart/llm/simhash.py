@@ -19,13 +19,18 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
 
+_HASHES_AT_ONCE = 8192
+
 
 def _fingerprint(text: bytes, shingle_words: int) -> tuple[int]:
     words = text.lower().split()
     shingles = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return (int.from_bytes(np.packbits(votes > len(hashes) // 2), "little", signed=True),)
+    hashes = map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED))
+    votes, voters = np.zeros(64, np.uint32), 0
+    while len(some := np.fromiter(islice(hashes, _HASHES_AT_ONCE), "<u8")):
+        votes += np.unpackbits(some.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        voters += len(some)
+    return (int.from_bytes(np.packbits(votes > voters // 2), "little", signed=True),)
 
 
 def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

@@ -1,27 +1,22 @@
-"""Files in formats that Spark has no writer for, written and read by tasks on shared storage."""
+"""Files in formats that Spark has no writer for, written by tasks on shared storage."""
 
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+from playmart.executors import locate
 from playmart.filesystem import child_names, qualified
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(path, safe="/:@"))
-
-
 def new_folder(spark: SparkSession, path: str) -> str:
     """Create an output folder and return its full address. One that holds anything is refused."""
     if child_names(spark, path):
         raise FileExistsError(f"{path} is not empty")
     address = qualified(spark, path)
-    storage, location = _locate(address)
+    storage, location = locate(address)
     storage.create_dir(location)
     return address
 
@@ -32,14 +27,8 @@ def whole_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
 
     A lost task therefore leaves nothing that readers see, and a repeated task replaces its own file.
     """
-    storage, location = _locate(folder)
+    storage, location = locate(folder)
     draft = f"{location}/.{uuid.uuid4().hex}.draft"
     with storage.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield stream
     storage.move(draft, f"{location}/{name}")
-
-
-def open_file(path: str) -> pa.NativeFile:
-    """Open a file, given by its full address, for reading at any offset."""
-    storage, location = _locate(path)
-    return storage.open_input_file(location)

@@ -1,43 +1,24 @@
 """Run Python on executors, in Arrow batches of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from playmart.filesystem import publish_bytes
+from playmart.executors import ship_library
 from playmart.llm.arrays import offsets_of, opens_run
 from playmart.llm.frames import spare_name
-from playmart.scratch import scratch_path
 
 # Columns of equal length, in the order of a schema: Arrow arrays, NumPy arrays or lists.
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
 BATCH_SIZE = 2 << 20
 
-_ARCHIVE = "playmart-library.zip"
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Send this library's source to the executors once, so that it need not be installed there."""
-    if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
-    package, content = Path(__file__).parents[1], io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{scratch_path(spark, 'library', lasting=True)}/{_ARCHIVE}"
-    publish_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-
 
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from playmart.llm.arrays import flat_bytes, offsets_of, opens_run, ranges, stable_order
 from playmart.llm.frames import utf8
 from playmart.llm.lattice import Lattice, relax_by_score
-from playmart.llm.tasks import Columns, with_computed
-from playmart.llm.vocabulary import BORDER, Vocabulary, load_vocabulary, starts_character
+from playmart.llm.tasks import Columns, bounded_slices, with_computed
+from playmart.llm.vocabulary import BORDER, BYTES_PER_LATTICE, Vocabulary, load_vocabulary, starts_character
 
 ROOT = 0
 
@@ -94,11 +94,9 @@ class _Counter:
             counts[start:end] = counts[lattice.source[edges]] + tokens
         return counts
 
-    def count(self, texts: pa.Array) -> Columns:
+    def _at_terminals(self, in_order: pa.Array) -> np.ndarray:
+        """Return three rows for sorted pre-tokens: their tokens, their unigram tokens and their scores."""
         vocabulary = self._vocabulary
-        words = vocabulary.pre_tokenize(texts)
-        order = pc.sort_indices(words.distinct).to_numpy()
-        in_order = words.distinct.take(order)
         symbols, offsets = vocabulary.symbols(in_order)
         data, _ = flat_bytes(in_order)
         n_bytes = np.diff(np.flatnonzero(starts_character(data)), append=len(data))
@@ -110,15 +108,16 @@ class _Counter:
         tokens = unigram_tokens = self._path_lengths(lattice, chosen, trie.symbol >> 16)
         if vocabulary.merge_rule:
             tokens = self._path_lengths(lattice, vocabulary.merge_rule.relax(lattice), trie.symbol >> 16)
+        return np.stack([tokens, unigram_tokens, np.rint(forward / _SCORE_UNIT).astype(np.int64)])[:, trie.terminals]
 
-        terminals = np.empty_like(trie.terminals)
-        terminals[order] = trie.terminals
-
-        def per_text(per_node: np.ndarray) -> np.ndarray:
-            return np.diff(offsets_of(per_node[terminals][words.uses])[words.text_offsets])
-
-        score = per_text(np.rint(forward / _SCORE_UNIT).astype(np.int64)) * _SCORE_UNIT
-        return per_text(tokens), per_text(unigram_tokens), score
+    def count(self, texts: pa.Array) -> Columns:
+        words = self._vocabulary.pre_tokenize(texts)
+        order = pc.sort_indices(words.distinct).to_numpy()
+        in_order, figures = words.distinct.take(order), np.zeros((3, len(order)), np.int64)
+        for stretch in bounded_slices(in_order, BYTES_PER_LATTICE):
+            figures[:, order[stretch]] = self._at_terminals(in_order[stretch])
+        tokens, unigram_tokens, score = (np.diff(offsets_of(row[words.uses])[words.text_offsets]) for row in figures)
+        return tokens, unigram_tokens, score * _SCORE_UNIT
 
 
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:

@@ -20,10 +20,11 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.executors import open_file
 from playmart.filesystem import qualified
 from playmart.llm.arrays import binary_array, offsets_of, opens_run
 from playmart.llm.frame_of_reference import BLOCK, pack, unpack
-from playmart.llm.storage import new_folder, open_file, whole_file
+from playmart.llm.storage import new_folder, whole_file
 from playmart.llm.tasks import Columns, bounded_slices, map_tasks
 from playmart.llm.word_encoder import TextEncoder, WordEncoder
 from playmart.operators.ordered import with_running_total

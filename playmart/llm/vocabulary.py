@@ -15,6 +15,9 @@ from playmart.llm.lattice import MergeRule
 
 SPACE_MARK = "▁"
 
+# One lattice takes about this many bytes of distinct pre-tokens, however long a text is.
+BYTES_PER_LATTICE = 1 << 20
+
 # Symbols number the model's characters. These two come before them.
 BORDER, UNKNOWN_SYMBOL = 0, 1
 

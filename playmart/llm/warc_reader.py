@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm.storage import open_file
+from playmart.executors import open_file
 from playmart.llm.tasks import Columns, map_tasks
 from playmart.llm.warc_format import GZIP_MAGIC, PLAIN_MAGIC, read_record
 from playmart.operators.joins import skew_join

@@ -86,5 +86,5 @@ class WordEncoder(TextEncoder):
         table = pa.concat_arrays([self._known_ids, *map(self._together, calls)])
         if len(self._known_words) < REMEMBERED_WORDS:
             self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), table
-        ids, offsets = take_sequences(table.values, table.offsets, entry[uses.indices.to_numpy()])
+        ids, offsets = take_sequences(table, entry[uses.indices.to_numpy()])
         return ids, offsets[text_offsets]

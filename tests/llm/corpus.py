@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.compare import duck
+
 DOCUMENTS = "doc_id long, text string"
 
 SYLLABLES = "ka lo mi ne su ra te vo pi du sha ber ton él ña üb".split()
@@ -72,6 +74,11 @@ def assert_same_rows(result: DataFrame, expected: list[tuple]) -> None:
     assert sorted(map(tuple, result.collect()), key=repr) == sorted(expected, key=repr)
 
 
+def sql_rows(folder: str, statement: str) -> list[tuple]:
+    with duck(folder) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def table_rows(folder: str, name: str, *columns: str) -> list[tuple]:
     return list(zip(*pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pydict().values()))
 

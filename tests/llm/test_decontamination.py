@@ -72,9 +72,10 @@ def test_empty_tables(spark):
 
 
 def test_the_job_reports_every_document(spark, small_dir):
-    rows, items = table_rows(small_dir, "documents", "doc_id", "text"), table_rows(small_dir, "benchmark", "item_id", "text")
-    expected = [
-        (doc_id, n_words, n_hit, len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), n_hit > 0)
-        for doc_id, n_words, n_hit, ids in plain_findings(rows, items)
-    ]
+    def digest(item_ids: list[int]) -> str:
+        return hashlib.sha256(",".join(sorted(map(str, item_ids))).encode()).hexdigest()
+
+    rows = table_rows(small_dir, "documents", "doc_id", "text")
+    findings = plain_findings(rows, table_rows(small_dir, "benchmark", "item_id", "text"))
+    expected = [(doc_id, n_words, n_hit, len(ids), digest(ids), n_hit > 0) for doc_id, n_words, n_hit, ids in findings]
     assert_same_rows(benchmark_overlap(spark, small_dir), expected)

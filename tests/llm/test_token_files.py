@@ -17,6 +17,8 @@ from playmart.llm.vocabulary import tokenizer_file
 from playmart.llm.word_encoder import TextEncoder, WordEncoder
 from tests.llm.corpus import ODD_ROWS, assert_same_rows, frame, table_rows, with_clashing
 
+CHARACTERS = st.sampled_from("aZs'.!,^ \n\x1c7Σ\u0301\u0338\u00a0") | st.characters(codec="utf-8")
+
 
 def plain_stream(rows: list[tuple], name: str) -> list[tuple]:
     tokenizer, stream, start = Tokenizer.from_file(tokenizer_file(name)), [], 0
@@ -65,7 +67,7 @@ def encoders() -> tuple[TextEncoder, WordEncoder]:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text(st.sampled_from("aZs'.!,^ \n\x1c7Σ\u0301\u0338\u00a0") | st.characters(codec="utf-8")), min_size=1))
+@given(st.lists(st.text(CHARACTERS), min_size=1))
 def test_encoding_by_word_changes_no_id(encoders, texts):
     whole, by_word = ([part.tolist() for part in encoder.encode(pa.array(texts))] for encoder in encoders)
     assert by_word == whole
