@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from playmart.executors import ship_library
 from playmart.llm.arrays import flat_bytes, opens_run, stable_order, substrings
 from playmart.llm.tasks import arrow_schema, bounded_slices, record_batch
+from playmart.session import shuffle_partitions
 
 # A passage is a stretch of a document, which ``doc_id`` and ``version`` identify, from byte ``start``.
 PASSAGE = "doc_id long, version long, start long, bytes binary"
@@ -27,8 +28,8 @@ ROUTED = f"{PASSAGE}, owner long, block int"
 # Each so many bytes of an owner make a group of their own.
 BLOCK_BYTES = 1 << 14
 
-# A task holds about this many anchors at a time, and at most a few times as many bytes of text.
-ANCHORS_PER_TASK = 500_000
+# A task holds one segment at a time: about this many anchors, and at most sixteen times as many bytes of text.
+ANCHORS_PER_SEGMENT = 500_000
 
 _CACHE_BYTES = 1 << 15
 _ODD = 0x9E3779B97F4A7C15
@@ -152,15 +153,17 @@ class _Router:
 def route_to_owners(passages: DataFrame, n_windows: int, window: int, gram: int, seed: int) -> DataFrame:
     """Return the parts of the passages whose windows share an anchor with another document, as ``ROUTED``.
 
-    Every passage must hold a whole window. ``n_windows``, their total, sets the number of tasks.
+    Every passage must hold a whole window. ``n_windows``, their total, sets the number of segments.
     """
     spark = passages.sparkSession
     ship_library(spark)
     expected_anchors = n_windows * 2 / min(window - gram + 2, 32)
-    tasks = max(math.ceil(expected_anchors / ANCHORS_PER_TASK), spark.sparkContext.defaultParallelism)
-    router = _Router(window, gram, seed, tasks, arrow_schema(_PARCEL), arrow_schema(ROUTED))
+    cores = spark.sparkContext.defaultParallelism
+    n_segments = max(math.ceil(expected_anchors / ANCHORS_PER_SEGMENT), cores)
+    tasks = min(n_segments, max(shuffle_partitions(spark), cores))
+    router = _Router(window, gram, seed, n_segments, arrow_schema(_PARCEL), arrow_schema(ROUTED))
 
-    segment = F.pmod(F.xxhash64("doc_id", "version", "start"), tasks).cast("int")
+    segment = F.pmod(F.xxhash64("doc_id", "version", "start"), n_segments).cast("int")
     segments = passages.withColumn("segment", segment).repartitionById(tasks, "segment").groupBy("segment")
     claims = segments.applyInArrow(lambda table: router.claim(table), _PARCEL)
     by_referee = claims.repartitionById(tasks, "to").groupBy("to")
