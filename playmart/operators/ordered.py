@@ -12,6 +12,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import HotKeys
 from playmart.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -102,14 +103,20 @@ def with_following(
 
     ``period`` cuts the order, typically into hours, and must not fall as the order rises. Most rows find
     their followers in their own period. Only the first and last ``steps`` rows of each period are then
-    brought together by key, so no task holds more than one period or a few rows per period of a key.
+    brought together by key, so no task holds more than one period or a few rows per period of a key. A
+    period that is itself oversized is cut into slices first.
     """
 
     def followers(window: WindowSpec) -> Column:
         return F.array(*(F.lead(F.struct(*values), step).over(window) for step in range(1, steps + 1)))
 
-    in_period = Window.partitionBy(*keys, period).orderBy(*order)
-    near = rows.withColumns(
+    dated, group = rows.withColumn("_period", period), [*keys, "_period"]
+    sliced = dated.withColumn(_SLICE, F.lit(0))
+    if crowded := HotKeys.count(dated, group).pieces:
+        is_crowded = F.xxhash64(*group).isin(*crowded)
+        sliced = sliced.where(~is_crowded).unionByName(_slice_evenly(dated.where(is_crowded), keys, order))
+    in_period = Window.partitionBy(*group, _SLICE).orderBy(*order)
+    near = sliced.withColumns(
         {"following": followers(in_period), "_opens": F.row_number().over(in_period) <= steps}
     ).withColumn("_closes", F.col("following")[steps - 1].isNull())
     across = (
@@ -117,7 +124,7 @@ def with_following(
         .withColumn("following", followers(Window.partitionBy(*keys).orderBy(*order)))
         .where("_closes")
     )
-    return near.where(~F.col("_closes")).unionByName(across).drop("_opens", "_closes")
+    return near.where(~F.col("_closes")).unionByName(across).drop("_period", _SLICE, "_opens", "_closes")
 
 
 def equal_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import skew_join
 from playmart.scratch import materialize
 
 
@@ -13,6 +14,6 @@ def with_share(counts: DataFrame, value: str, within: str) -> DataFrame:
     taken over a window, because nothing bounds the number of rows in a group.
     """
     counts = materialize(counts, "counts")
-    totals = counts.groupBy(F.col(within).alias("_group")).agg(F.sum(value).alias("_total"))
-    joined = counts.join(totals, F.col(within).eqNullSafe(F.col("_group")))
+    grouped = counts.withColumn("_group", F.struct(within))
+    joined = skew_join(grouped, grouped.groupBy("_group").agg(F.sum(value).alias("_total")), ["_group"])
     return joined.select(*counts.columns, (F.col(value) / F.col("_total")).alias("share"))

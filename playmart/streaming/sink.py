@@ -2,15 +2,21 @@
 
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playmart.scratch import scratch_scope
+from playmart.warehouse.maintenance import compact
+from playmart.warehouse.manifest import WriteConflict
 from playmart.warehouse.store import Transaction, Warehouse
 
 BatchHandler = Callable[[Transaction, DataFrame], None]
 
+# Each micro-batch adds folders. They are merged this often, so the manifest does not grow with the batches.
+BATCHES_PER_COMPACTION = 50
+
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Start a stream that polls at an ``interval`` such as ``5 minutes``, or else stops once caught up."""
@@ -52,6 +58,10 @@ def stream_into(
             apply_batch(change, batch)
         progress["batch"] = batch_no
         change.commit()
+        if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
+            for table in change.tables_written:
+                with suppress(WriteConflict):
+                    compact(warehouse, table)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch)
     return start(writer, f"{warehouse.root}/{checkpoint}", interval)

@@ -127,6 +127,7 @@ class Transaction(Snapshot):
     def __init__(self, warehouse: "Warehouse"):
         self._warehouse = warehouse
         self._folders: _Folders = {}
+        self.tables_written: set[Table] = set()
         self.base = warehouse.snapshot()
         super().__init__(warehouse.spark, warehouse.root, deepcopy(self.base.manifest))
 
@@ -223,6 +224,7 @@ class Transaction(Snapshot):
         """Write rows to a new folder, with one inside it for each section. A large section gets many files."""
         folder = filesystem.FreshFolder(self.spark, f"{self.root}/{table.name}", "rows")
         rows, check = conform(table, rows), WriteCheck(table)
+        self.tables_written.add(table)
         if section := self._filing(table):
             filed = rows.withColumn(_SECTION, F.expr(section)).hint("rebalance", _SECTION)
             check.watch(filed, F.col(_SECTION)).write.partitionBy(_SECTION).parquet(folder.path)

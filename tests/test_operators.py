@@ -102,9 +102,9 @@ def test_earlier_maximum_crosses_slices(spark):
     assert_rows(with_earlier_maximum(rows, ["at"], "value", "most"), expected)
 
 
-@pytest.mark.parametrize("steps", [1, 3])
-def test_following_rows_cross_periods(spark, timeline, steps):
-    found = with_following(as_frame(spark, timeline), ["key"], ["at"], F.floor(F.col("at") / 12), ["at"], steps)
+@pytest.mark.parametrize(("steps", "period"), [(1, 12), (3, 12), (3, 10_000)])
+def test_following_rows_cross_periods(spark, timeline, steps, period):
+    found = with_following(as_frame(spark, timeline), ["key"], ["at"], F.floor(F.col("at") / period), ["at"], steps)
     expected = [
         (row[1], ([later[1] for later in rows[index + 1 :]] + [None] * steps)[:steps])
         for rows in by_key(timeline)

@@ -10,7 +10,7 @@ from playmart.plans import merge
 from playmart.plans.reset import reset
 from playmart.schema import ARTISTS, LOG_EVENTS, REJECTS, SONG_FILES, SONGPLAYS, SONGS, TIME, USERS, Table
 from playmart.star.catalog import credited_songs
-from playmart.streaming import dedup, live, loads
+from playmart.streaming import dedup, live, loads, sink
 from playmart.streaming.arrivals import land_log_files, stream_events, stream_song_files, stream_table
 from playmart.warehouse.exports import working_copy
 from playmart.warehouse.store import Snapshot, Transaction
@@ -123,6 +123,16 @@ def test_one_late_event_costs_one_day_of_a_long_history(spark, warehouse, tmp_pa
     assert warehouse.snapshot().read(table).count() == len(users) * len(days)
 
 
+def test_a_running_stream_merges_its_small_folders(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(sink, "BATCHES_PER_COMPACTION", 3)
+    for user in "123":
+        write_rows(tmp_path / "events" / f"{user}.parquet", LOG_EVENTS, in_file(user, [play(userId=user)]))
+    events = stream_table(spark, str(tmp_path / "events"), LOG_EVENTS, files_per_batch=1)
+    dedup.follow_distinct_events(warehouse, events).awaitTermination()
+    star = warehouse.snapshot()
+    assert (len(star.parts(dedup.DISTINCT_EVENTS)), star.read(dedup.DISTINCT_EVENTS).count()) == (1, 3)
+
+
 def test_raw_log_files_are_landed_once_and_feed_the_other_streams(spark, warehouse, tmp_path):
     source, events = str(tmp_path / "logs"), str(tmp_path / "events.parquet")
     # The second line is cut off on purpose.
