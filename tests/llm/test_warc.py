@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from playmart.llm.jobs import archived_pages
 from playmart.llm.warc_reader import read_warc, with_revisited
@@ -75,6 +76,17 @@ def test_odd_pages_and_a_hot_payload_round_trip(spark, tmp_path, compress):
     assert records.where("record_type = 'revisit' AND length(payload) = 0").count() == 61
 
 
+def test_tasks_that_die_and_run_again_neither_lose_nor_double_a_record(spark, tmp_path):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up failure")
+
+    pages = frame(spark, [(page_id, "http://a.example", f"{page_id:5000}") for page_id in range(300)], PAGES)
+    write_warc(pages.mapInArrow(die_once, PAGES), str(tmp_path))
+    assert sorted(int(row.payload) for row in read_warc(spark, str(tmp_path)).collect()) == list(range(300))
+
+
 def test_revisits_begin_at_a_hundred_bytes(spark, tmp_path):
     pages = list(enumerate(["é" * 50, "x" * 99, None, "x" * 99, "", "é" * 50, "é" * 50]))
     rows = [(page_id, None, html) for page_id, html in reversed(pages)]
