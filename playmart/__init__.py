@@ -4,4 +4,4 @@ Song catalog files and activity logs go in; a star schema of song plays comes ou
 checks, reports, streams and models that run on it. The README has a tour of the packages.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -37,10 +37,10 @@ def _possible_originals(change: Transaction, events: DataFrame) -> DataFrame:
         return change.read(DISTINCT_EVENTS)
 
     def stored_like(traces: DataFrame) -> DataFrame:
-        days = [row.day for row in traces.select("day").distinct().collect()]
+        days = [row.day.isoformat() for row in traces.select("day").distinct().collect()]
         return change.read(DISTINCT_EVENTS, days, lineage=True).join(traces, "event_hash")
 
-    traces = events.select(F.expr(change.section_of(DISTINCT_EVENTS)).alias("day"), "event_hash")
+    traces = events.select(F.expr(DISTINCT_EVENTS.day).alias("day"), "event_hash")
     hits = stored_like(materialize(traces.distinct(), "hashes")).select(*traces.columns)
     return stored_like(materialize(hits, "hits"))
 

@@ -47,14 +47,17 @@ class WriteCheck:
     def __init__(self, table: Table):
         self._table, self._observation = table, Observation()
 
-    def watch(self, rows: DataFrame, section: Column) -> DataFrame:
+    def watch(self, rows: DataFrame, section: Column | None = None) -> DataFrame:
         table = self._table
         numeric_key = len(table.key) == 1 and table.columns[table.key[0]] == "bigint"
+        complete, sections = all_present(*table.required), F.array()
+        if section is not None:
+            complete, sections = complete & section.isNotNull(), F.collect_set(section)
         return rows.observe(
             self._observation,
             F.count("*").alias("rows"),
-            F.count_if(~all_present(*table.required)).alias("incomplete"),
-            F.array_join(F.collect_set(section), " ").alias("sections"),
+            F.count_if(~complete).alias("incomplete"),
+            F.array_join(sections.cast("array<string>"), " ").alias("sections"),
             F.max(table.key[0] if numeric_key else F.lit(None).cast("bigint")).alias("last_id"),
         )
 

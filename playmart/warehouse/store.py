@@ -66,14 +66,13 @@ class Snapshot:
         return {part.section for part in self.parts(table)} - {None}
 
     def section_of(self, table: Table) -> str | None:
-        """Return SQL for a row's section, an ISO date or a bucket number, if the table has sections."""
-        if buckets := self.stored(table).buckets:
-            return f"CAST(pmod(xxhash64({', '.join(table.key)}), {buckets}) AS STRING)"
-        return table.day and f"CAST({table.day} AS STRING)"
+        """Return SQL for a row's section, a date or a bucket number, if the table has sections."""
+        buckets = self.stored(table).buckets
+        return f"pmod(xxhash64({', '.join(table.key)}), {buckets})" if buckets else table.day
 
     def in_sections(self, table: Table, sections: Collection[str]) -> str:
         """Return SQL that is true for the table's rows in the given sections."""
-        listed = ", ".join(f"'{section}'" for section in sorted(sections))
+        listed = ", ".join(f"DATE '{section}'" if table.day else section for section in sorted(sections))
         return f"{self.section_of(table)} IN ({listed})" if sections else "false"
 
     def read(self, table: Table, sections: Collection[str] | None = None, *, lineage: bool = False) -> DataFrame:
@@ -167,8 +166,10 @@ class Transaction(Snapshot):
 
     def upsert(self, table: Table, rows: DataFrame, *, distinct_keys: bool = False) -> Contents:
         """Add rows, each in place of any row with its key in its section. Only those sections are rewritten."""
+        if not (section := self._filing(table)):
+            raise ValueError(f"{table.name} has no sections; replace it instead")
         check = WriteCheck(table)
-        changes = materialize(check.watch(conform(table, rows), F.expr(self._filing(table))), "changes")
+        changes = materialize(check.watch(conform(table, rows), F.expr(section)), "changes")
         contents = check.verdict()
         if contents.rows:
             if not distinct_keys:
@@ -229,7 +230,7 @@ class Transaction(Snapshot):
             filed = rows.withColumn(_SECTION, F.expr(section)).hint("rebalance", _SECTION)
             check.watch(filed, F.col(_SECTION)).write.partitionBy(_SECTION).parquet(folder.path)
         else:
-            check.watch(rows, F.lit(None).cast("string")).write.parquet(folder.path)
+            check.watch(rows).write.parquet(folder.path)
 
         contents, parts = check.verdict(), []
         children = {name: f"{_SECTION}={name}" for name in contents.sections} or {None: None}

@@ -60,6 +60,13 @@ def test_one_violation_rolls_back_every_table(spark, warehouse, users):
     assert warehouse.snapshot().read(SONGPLAYS).isEmpty()
 
 
+@pytest.mark.parametrize("table", [SONGPLAYS, USERS, REJECTS], ids=lambda table: table.name)
+def test_writing_no_rows_adds_no_folder(spark, warehouse, table):
+    for nothing in (frame(spark, table, []), warehouse.snapshot().read(table).distinct()):
+        append(warehouse, table, nothing)
+    assert warehouse.snapshot().parts(table) == []
+
+
 def test_writers_clash_only_over_the_same_keyed_table(spark, warehouse):
     first, second, third = (warehouse.begin() for _ in range(3))
     first.append(USERS, frame(spark, USERS, [ANN]))
