@@ -116,7 +116,7 @@ def repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     if min_length < 2:
         raise ValueError("A repeat is at least two bytes long.")
     passages = _blocks(docs, min_length)
-    outcomes = [passages.withColumn("end", F.col("start")).limit(0)]
+    outcomes = [passages.withColumn("end", F.col("start")).where(F.lit(False))]
     for pass_no in count():
         n_windows = passages.agg(F.sum(F.length("bytes") - min_length + 1)).first()[0]
         if not n_windows:
