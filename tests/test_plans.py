@@ -35,6 +35,11 @@ def test_number_of_shuffles(spark, small_dir, name, shuffles):
     assert plan_of(JOBS[name](spark, small_dir)).count("Exchange ") == shuffles
 
 
+def test_the_wide_plays_are_shuffled_once_on_their_way_to_facts(spark, small_dir, written):
+    JOBS["fact_songplays"](spark, small_dir)
+    assert plan_of(written[-1]).count("SortMergeJoin") == 1
+
+
 def test_the_play_filter_and_the_columns_reach_the_scan(spark, small_dir):
     plan = plan_of(JOBS["dim_time"](spark, small_dir), "formatted")
     assert "EqualTo(page,NextSong)" in plan
