@@ -1,5 +1,6 @@
 """Live figures by event time. Events may come weeks late and must still count, so none is ever dropped."""
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Iterable
 from datetime import date, timedelta
 
@@ -26,6 +27,9 @@ SESSION_GAP = 30 * MINUTE
 
 _SONG = ("artist", "song")
 
+# The manifest note that gives, for each day on which sessions end, the first day on which one of them starts.
+_SESSION_STARTS = "session starts"
+
 HOURLY_PLAYS = Table(
     "hourly_plays",
     {"hour_start": "timestamp_ntz", "level": "string", "plays": "bigint", "seconds": "double"},
@@ -133,10 +137,13 @@ def _stored_sessions(change: Transaction, days: Collection[str]) -> DataFrame:
 
 def _days_reached(change: Transaction, spans: DataFrame) -> list[str]:
     """List the days that hold a stored session which one of the spans may extend."""
-    if not change.parts(LISTENING_SESSIONS) or spans.isEmpty():
+    if not change.parts(LISTENING_SESSIONS):
         return []
-    first_day = spans.agg(utc_day(F.min("started") - SESSION_GAP)).first()[0].isoformat()
-    stored = _stored_sessions(change, [day for day in change.sections(LISTENING_SESSIONS) if day >= first_day])
+    played = [day.isoformat() for (day,) in spans.select(utc_day(F.col("started"))).distinct().collect()]
+    near = sorted(_with_neighbours(played, -1) | _with_neighbours(played, 1))
+    starts = change.manifest.notes[_SESSION_STARTS]
+    overlapping = [last for last, first in starts.items() if bisect_left(near, first) < bisect_right(near, last)]
+    stored = _stored_sessions(change, overlapping)
     reaches = spans.groupBy(F.col("user_id").alias("listener"), utc_day(F.col("started"))).agg(
         (F.min("started") - SESSION_GAP).alias("since"), (F.max("ended") + SESSION_GAP).alias("until")
     )
@@ -165,6 +172,12 @@ def _update_sessions(change: Transaction, plays: DataFrame) -> None:
     change.drop_sections(LISTENING_SESSIONS, days)
     change.append(LISTENING_SESSIONS, sessions.withColumns(as_times), distinct_keys=True)
 
+    _, written = change.split_against(change.base, LISTENING_SESSIONS)
+    starts = change.manifest.notes.setdefault(_SESSION_STARTS, {})
+    for row in written.groupBy(F.expr(LISTENING_SESSIONS.day)).agg(F.min("started").cast("date")).collect():
+        last, first = map(str, row)
+        starts[last] = min(first, starts.get(last, first))
+
 
 def follow_listening_sessions(warehouse: Warehouse, events: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep each user's runs of plays without a pause of over 30 minutes in ``LISTENING_SESSIONS``."""

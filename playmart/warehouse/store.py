@@ -61,10 +61,6 @@ class Snapshot:
     def location(self, part: Part) -> str:
         return part.path if part.adopted else f"{self.root}/{part.path}"
 
-    def sections(self, table: Table) -> set[str]:
-        """Return the sections for which the table has folders."""
-        return {part.section for part in self.parts(table)} - {None}
-
     def section_of(self, table: Table) -> str | None:
         """Return SQL for a row's section, a date or a bucket number, if the table has sections."""
         buckets = self.stored(table).buckets

@@ -105,11 +105,25 @@ def test_a_late_play_unites_two_sessions_across_midnight(spark, warehouse, tmp_p
     assert deliver("b.parquet", "2025-01-06 00:10") == [(1,), (3,)]
 
 
+def test_a_late_play_finds_the_start_of_a_session_that_ends_days_later(spark, warehouse, tmp_path):
+    start, step = millis("2025-01-01 12:00"), 1_200_000
+    deliveries = [
+        [play(ts=start + number * step) for number in range(300)],
+        [play(userId="2", ts=start + 299 * step)],
+        [play(ts=start - step)],
+    ]
+    for number, events in enumerate(deliveries):
+        write_rows(tmp_path / "events" / f"{number}.parquet", LOG_EVENTS, in_file(str(number), events))
+        stream = stream_table(spark, str(tmp_path / "events"), LOG_EVENTS)
+        live.follow_listening_sessions(warehouse, stream).awaitTermination()
+    assert rows_of(warehouse.snapshot().read(live.LISTENING_SESSIONS), "user_id", "plays") == [(1, 301), (2, 1)]
+
+
 @pytest.mark.parametrize(
     ("follow", "table"),
     [(dedup.follow_distinct_events, dedup.DISTINCT_EVENTS), (live.follow_listening_sessions, live.LISTENING_SESSIONS)],
 )
-def test_one_late_event_costs_one_day_of_a_long_history(spark, warehouse, tmp_path, written, follow, table):
+def test_one_late_event_reads_little_of_a_long_history(spark, warehouse, tmp_path, monkeypatch, written, follow, table):
     def deliver(name: str, events: list[dict]) -> None:
         write_rows(tmp_path / "events" / name, LOG_EVENTS, in_file(name, events))
         follow(warehouse, stream_table(spark, str(tmp_path / "events"), LOG_EVENTS)).awaitTermination()
@@ -117,9 +131,17 @@ def test_one_late_event_costs_one_day_of_a_long_history(spark, warehouse, tmp_pa
     users, days = range(20), range(1, 31)
     deliver("a.parquet", [play(userId=str(user), ts=millis(f"2025-01-{day:02}")) for day in days for user in users])
     written.clear()
+    read, files_opened = Snapshot.read, set()
+
+    def read_and_record(*arguments, **options):
+        rows = read(*arguments, **options)
+        files_opened.update(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Snapshot, "read", read_and_record)
     deliver("b.parquet", [play(ts=millis("2025-01-05"))])
     scanned, shuffled = rows_moved(written, f"{warehouse.root}/{table.name}/")
-    assert scanned == len(users) and shuffled <= len(users)
+    assert scanned == len(users) and shuffled <= len(users) and len(files_opened) <= 3
     assert warehouse.snapshot().read(table).count() == len(users) * len(days)
 
 
