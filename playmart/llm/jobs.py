@@ -115,3 +115,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every document's text statistics, its distance from its language and source, and the verdict."""
     base = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judge_quality(corpus_table(spark, data_dir)).select("doc_id", *base, "base_failed", "kept", "distance")
+
+
+_ALL = (
+    shuffled_shards,
+    sentence_pieces,
+    packed_token_files,
+    document_token_counts,
+    simhash_groups,
+    repeated_passages,
+    archived_pages,
+    benchmark_overlap,
+    quality_verdicts,
+)
+JOBS = {job.__name__: job for job in _ALL}

@@ -39,9 +39,13 @@ _OUTCOME = f"{PASSAGE}, end long"
 
 def _blocks(docs: DataFrame, window: int) -> DataFrame:
     """Cut texts into passages that overlap by a window less one byte, so that no task needs a whole long one."""
-    texts = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= window)).select(
+    named = docs.where(F.col("doc_id").isNotNull())
+    texts = named.where(F.octet_length("text") >= window).select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), utf8().alias("bytes")
     )
+    # Rows that are equal even in their id would all land in one segment.
+    if HotKeys.count(named.select("doc_id"), ["doc_id"]).pieces:
+        texts = texts.distinct()
     starts = F.explode(F.sequence(F.lit(0), F.length("bytes") - window, F.lit(BLOCK_BYTES)))
     block = F.substring("bytes", F.col("start") + 1, BLOCK_BYTES + window - 1)
     return texts.withColumn("start", starts).select(

@@ -2,6 +2,7 @@ import random
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from playmart.llm.jobs import PIECE_MODEL
@@ -9,6 +10,11 @@ from playmart.llm.vocabulary import tokenizer_file
 
 pytest.register_assert_rewrite("tests.llm.corpus")
 
+settings.register_profile(
+    "steady", deadline=None, derandomize=True, database=None, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("steady")
+
 
 @pytest.fixture(scope="session")
 def merge_model() -> str:

@@ -1,13 +1,13 @@
 import pytest
 
-from playmart.llm import expected, jobs
+from playmart.llm.__main__ import main
+from playmart.llm.expected import ARCHIVED_PAGES, BENCHMARK_OVERLAP
 from tests.llm.corpus import assert_same_rows, sql_rows
 
+STATEMENTS = {"archived_pages": ARCHIVED_PAGES, "benchmark_overlap": BENCHMARK_OVERLAP}
 
-@pytest.mark.parametrize(
-    ("job", "statement"),
-    [(jobs.archived_pages, expected.ARCHIVED_PAGES), (jobs.benchmark_overlap, expected.BENCHMARK_OVERLAP)],
-    ids=["archives", "benchmark"],
-)
-def test_job_matches_its_sql(spark, small_dir, job, statement):
-    assert_same_rows(job(spark, small_dir), sql_rows(small_dir, statement))
+
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_a_job_run_from_the_command_line_matches_its_sql(spark, small_dir, tmp_path, job):
+    main([job, small_dir, str(tmp_path / "report")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "report")), sql_rows(small_dir, STATEMENTS[job]))

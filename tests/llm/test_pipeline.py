@@ -1,8 +1,9 @@
 import pyarrow as pa
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_ROWS, prose, write_rows
+from tests.llm.corpus import ODD_ROWS, assert_passed_through, frame, prose, with_clashing, write_rows
 
 COLUMNS = {
     "doc_id": pa.int64(),
@@ -42,5 +43,27 @@ def test_each_stage_catches_its_own_cases_and_clean_documents_pass_unchanged(spa
         assert (row.n_chars, row.kept) == (len(row.text), "extra")
 
 
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("quality_rules", [3, 3, 4, None]),
+        ("simhash_near_dedup", [1, 3, 4]),
+        ("suffix_array_dedup", [1, 2, 3, 3, 4, None]),
+        ("benchmark_decontamination", [1, 2, 3, 3, 4, None]),
+        ("sentencepiece_encoding", [1, 2, 3, 3, 4, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_as_its_own_input(spark, tmp_path, name, kept_ids):
+    write_rows(tmp_path, "benchmark", [(None, None), (1, "")], item_id=pa.int64(), text=pa.string())
+    texts = [(1, None), (2, ""), (3, prose(3, 80)), (3, prose(3, 80)), (4, prose(4, 20_000)), (None, prose(3, 80))]
+    layout = "doc_id long, text string, lang string, source string, n_chars long"
+    docs = with_clashing(frame(spark, [(*row, None, None, None) for row in texts], layout))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    kept = result.select("doc_id", "text").collect()
+    assert sorted((row.doc_id for row in kept), key=str) == kept_ids and set(kept) <= set(texts)
+    assert result.columns[: len(docs.columns)] == docs.columns
+    assert_passed_through(result, *["piece_ids"] * (name == "sentencepiece_encoding"))
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert run_on(spark, tmp_path, [], []) == []

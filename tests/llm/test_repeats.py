@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from playmart.llm import repeats
@@ -40,7 +40,6 @@ def assert_marks(marked, rows: list[tuple], window: int = 50) -> None:
     assert sorted(found, key=repr) == sorted(plain_marks(rows, window), key=repr)
 
 
-@settings(deadline=None)
 @given(st.lists(STRINGS, max_size=4), st.lists(STRINGS | st.binary(max_size=4), max_size=4), st.integers(1, 60))
 def test_matching_statistics_are_the_longest_matches(indexed, patterns, cap):
     index = RunLengthIndex(*flat_bytes(pa.array(indexed, pa.binary())))
@@ -81,6 +80,7 @@ def test_a_hot_passage_with_shared_edits_is_spread_over_tasks_and_indexes(spark,
         (doc_id, " ".join(word if rng.random() > 0.04 else rng.choice(["x", "yé"]) for word in words))
         for doc_id in rng.sample(range(1000), 300)
     ]
+    rows += rows[:1] * 100
     assert_marks(mark_repeats(frame(spark, rows), window), rows, window)
 
 

@@ -66,7 +66,7 @@ def encoders() -> tuple[TextEncoder, WordEncoder]:
     return TextEncoder(definition), WordEncoder(definition)
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(st.text(CHARACTERS), min_size=1))
 def test_encoding_by_word_changes_no_id(encoders, texts):
     whole, by_word = ([part.tolist() for part in encoder.encode(pa.array(texts))] for encoder in encoders)
