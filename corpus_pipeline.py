@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 A stage takes the session, what the stage before it kept, and the data folder. All but the last return
-documents, with the columns that they came with.
+documents, with the columns that they came with. Every stage handles long texts whole, passes further columns
+through whatever their names, and turns no rows into no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +19,42 @@ from playmart.llm.vocabulary import tokenizer_file
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive documents, and those unlike the rest of their language and source."""
+    """Drop short and repetitive documents, and those unlike the rest of their language and source.
+
+    Null and empty texts go. Repeated rows share their verdict, and ids, languages and sources may be null.
+    """
     return drop_low_quality(docs)
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the earliest document of each group of near duplicates."""
+    """Keep the earliest document of each group of near duplicates.
+
+    Null and blank texts form one group. A null id comes last, and of tied or repeated rows exactly one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that an earlier document holds, and drop documents with nothing else."""
+    """Cut out the passages that an earlier document holds, and drop documents with nothing else.
+
+    Null and empty texts and rows with a null id stay as they are. Rows of equal id cost each other nothing.
+    """
     return remove_repeats(docs)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages of the folder's benchmark, and drop documents that are mostly such passages."""
+    """Cut out the passages of the folder's benchmark, and drop documents that are mostly such passages.
+
+    Null and empty texts stay. Rows are judged one by one, whatever their ids.
+    """
     return decontaminate(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def sentencepiece_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ids and their number, and whether they decode to its text."""
+    """Add each document's ids and their number, and whether they decode to its text.
+
+    Null and empty texts have no ids. Every row stays, and input columns named like the new ones are replaced.
+    """
     encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL))
     return encoded.withColumn("n_pieces", F.size("piece_ids").cast("long"))
 
@@ -53,11 +69,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored, so a failure repeats no earlier stage.
-
-    Null and empty texts go in the first stage and repeated rows in the second. Ids, languages and sources may
-    be null, long texts are handled whole, other columns pass through, and no documents give no rows.
-    """
+    """Apply the stages to the folder's documents. Each result is stored, so a failure repeats no earlier stage."""
     docs = corpus_table(spark, sf_dir)
     for name, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir), name)
