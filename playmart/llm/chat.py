@@ -157,9 +157,10 @@ def format_chats(
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training examples.
 
     A row of the result has ``conv_id``, ``part``, ``segments`` (each a text and a loss flag), their
-    concatenation ``formatted``, the ``violations`` of the turn order, and ``complete``, which says that the
-    conversation ends here on a role that may end it. A conversation of more than ``turns_per_part`` turns comes
-    in parts numbered from 0, which concatenate to the whole, so none has to fit in one task.
+    concatenation ``formatted``, the ``violations`` of the turn order, whether the conversation ``ends`` here, and
+    whether it is then ``complete``: ended by a role that may end it. A conversation of more than
+    ``turns_per_part`` turns comes in parts numbered from 0, which concatenate to the whole, so none has to fit in
+    one task.
 
     Faulty conversations are flagged and formatted all the same. A null text or role is empty, null turn
     numbers come last, equal ones are ordered by role and text, and repeated rows are repeated turns. Rows with
@@ -179,6 +180,7 @@ def format_chats(
         "segments",
         F.array_join("segments.text", "").alias("formatted"),
         "machine.violations",
+        "ends",
         (F.col("ends") & F.col("machine.state").isin(*template.last)).alias("complete"),
     )
 

@@ -55,7 +55,9 @@ def chat_digests(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> Dat
         loss_text(F.col("segments")).alias("loss"),
         F.length("formatted").alias("formatted_chars"),
         F.size("violations").alias("n_violations"),
+        "ends",
         "complete",
     )
-    in_order = read_back.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_tasks(in_order, _digest_conversations, f"{_DIGESTS}, {_VERDICT}")
+    in_one_part = (F.col("part") == 0) & F.col("ends")
+    regathered = read_back.where(~in_one_part).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_tasks(read_back.where(in_one_part).union(regathered), _digest_conversations, f"{_DIGESTS}, {_VERDICT}")
