@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,14 +81,17 @@ def user_profiles(events: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _predict(profiles: DataFrame, cutoff: date, outcome: str, features: Sequence[str]) -> DataFrame:
-    vector = array_to_vector(F.array(*(F.log1p(F.col(name).cast("double")) for name in features)))
+    inputs = [F.log1p(F.col(name).cast("double")) for name in features]
+    vector = array_to_vector(F.array(*inputs))
     examples = profiles.withColumns({"features": vector, "label": F.col(outcome).cast("double")})
     training, current = examples.where(F.col("as_of") < cutoff), examples.where(F.col("as_of") == cutoff)
 
     seen, positive = training.agg(F.count("*"), F.count_if(outcome)).first()
     if 0 < positive < seen:
-        current = LogisticRegression(regParam=0.01, tol=1e-4).fit(training).transform(current)
-        probability = vector_to_array(F.col("probability"))[1]
+        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
+        # The model itself holds the session, which Spark 4.1 cannot send to tasks once it has observed a write.
+        margin = model.intercept + sum(value * float(weight) for value, weight in zip(inputs, model.coefficients))
+        probability = 1 / (1 + F.exp(-margin))
     else:
         # With one outcome only there is nothing to tell apart; everyone gets the smoothed rate.
         probability = F.lit((positive + 1) / (seen + 2))
