@@ -12,7 +12,7 @@ from itertools import compress, count, islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.frames import row_key, spare_name, utf8
+from playmart.llm.frames import utf8
 from playmart.llm.robust_covariance import fit_cohorts, squared_distance
 from playmart.llm.tasks import row_by_row, with_computed
 from playmart.operators.joins import skew_join
@@ -86,25 +86,28 @@ def _fit(measurable: DataFrame, support: float, smallest: int) -> DataFrame:
     large = options.groupBy("cohort").agg(F.sum("n").alias("size")).where(F.col("size") >= smallest)
     chosen = skew_join(options, large, ["cohort"]).groupBy("origin").agg(F.min_by("cohort", "width").alias("cohort"))
     chosen = materialize(chosen, "cohorts")
-    members = measurable.select(F.xxhash64("key").alias("member"), F.explode("origin").alias("cohort"), "vector")
+    members = measurable.select("member", F.explode("origin").alias("cohort"), "vector")
     members = materialize(skew_join(members, chosen.select("cohort").distinct(), ["cohort"], "left_semi"), "members")
     models = fit_cohorts(members, list(_AXES.values()), support)
     return materialize(skew_join(chosen, models, ["cohort"]).drop("cohort"), "fitted")
 
 
-def _verdicts(docs: DataFrame, max_distance: float, support: float, smallest_cohort: int) -> DataFrame:
+def _verdicts(docs: DataFrame, carried: str, max_distance: float, support: float, smallest_cohort: int) -> DataFrame:
+    """Measure and judge the documents. The columns ``carried`` are stored with the statistics, as ``row``."""
     origin = F.array(_cohort("lang", "source"), _cohort("lang"), _cohort())
-    rows = docs.select("doc_id", row_key("text", "lang", "source").alias("key"), origin.alias("origin"), "text")
+    rows = docs.select(F.struct(carried).alias("row"), origin.alias("origin"), "text")
     measured = with_computed(rows, [utf8()], row_by_row(_measure), ", ".join(f"{name} long" for name in STATISTICS))
     fails = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    measured = materialize(measured.drop("text").withColumn("base_failed", fails), "statistics")
+    measured = measured.drop("text").withColumns({"base_failed": fails, "member": F.monotonically_increasing_id()})
+    measured = materialize(measured, "statistics")
     measurable = ~F.col("base_failed") & (F.col("word_chars") > 0)
     measured = measured.withColumn("vector", F.when(measurable, F.array(*map(F.expr, _AXES))))
 
-    judged = skew_join(measured, _fit(measured.where(measurable), support, smallest_cohort), ["origin"], "left")
+    models = _fit(measured.where(measurable), support, smallest_cohort)
+    judged = skew_join(measured, models, ["origin"], "left", salted_by=["member"])
     judged = judged.withColumn("distance", F.sqrt(squared_distance(len(_AXES))))
     kept = measurable & F.coalesce(F.col("distance") <= max_distance, F.lit(True))
-    return judged.select("key", "doc_id", *STATISTICS, "base_failed", "distance", kept.alias("kept"))
+    return judged.select("row", *STATISTICS, "base_failed", "distance", kept.alias("kept"))
 
 
 def judge_quality(
@@ -122,7 +125,7 @@ def judge_quality(
     A null or empty text has no words and fails, and a long one is measured whole. Repeated rows each count and
     get the same verdict, ids may be null, other columns are ignored, and no rows give no rows.
     """
-    return _verdicts(docs, max_distance, support, smallest_cohort).drop("key")
+    return _verdicts(docs, "doc_id", max_distance, support, smallest_cohort).select("row.doc_id", "*").drop("row")
 
 
 def drop_low_quality(
@@ -131,8 +134,9 @@ def drop_low_quality(
     support: float = SUPPORT,
     smallest_cohort: int = SMALLEST_COHORT,
 ) -> DataFrame:
-    """Return the rows that ``judge_quality`` keeps, with all their columns."""
-    key = spare_name(docs, "key")
-    rejected = _verdicts(docs, max_distance, support, smallest_cohort).where(~F.col("kept"))
-    rejected = materialize(rejected.select(F.col("key").alias(key)).distinct(), "rejected")
-    return docs.join(rejected, row_key("text", "lang", "source") == F.col(key), "left_anti")
+    """Return the rows that ``judge_quality`` keeps, with all their columns.
+
+    Texts are stored beside their statistics and meet only the models, so they are not shuffled while those
+    fit a broadcast.
+    """
+    return _verdicts(docs, "*", max_distance, support, smallest_cohort).where("kept").select("row.*")
