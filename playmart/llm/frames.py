@@ -21,16 +21,6 @@ def utf8(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
 
 
-def row_key(*columns: str) -> Column:
-    """Identify a document by its id and a hash of the named columns, since ids may repeat or be null."""
-    content = F.xxhash64(*columns, *(F.col(column).isNull() for column in columns))
-    return F.struct(
-        F.col("doc_id").isNull().alias("unnamed"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
-        content.alias("content"),
-    )
-
-
 def row_hash(rows: DataFrame) -> Column:
     """Hash all columns, whatever their types, to order rows that are otherwise tied."""
     columns = (F.col("`" + name.replace("`", "``") + "`") for name in rows.columns)

@@ -4,11 +4,11 @@ from functools import partial
 from itertools import islice, repeat
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from playmart.llm.frames import row_hash, row_key, spare_name, utf8
+from playmart.llm.frames import row_hash, spare_name, utf8
 from playmart.llm.pigeonring import spanning_links
 from playmart.llm.tasks import row_by_row, with_computed
 from playmart.operators.graph import connected_components
@@ -43,9 +43,18 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Dat
     return with_computed(docs, [utf8()], compute, "fingerprint long")
 
 
+def _row_key() -> Column:
+    """Identify and order documents by id and then by a hash of the text, since ids may repeat or be null."""
+    return F.struct(
+        F.col("doc_id").isNull().alias("unnamed"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
+        F.xxhash64("text", F.col("text").isNull()).alias("content"),
+    )
+
+
 def _with_leader(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Return each row's ``key`` and ``fingerprint``, and as ``leader`` the least key that is linked to it."""
-    keyed = with_fingerprint(docs.select(row_key("text").alias("key"), "text"), shingle_words)
+    keyed = with_fingerprint(docs.select(_row_key().alias("key"), "text"), shingle_words)
     keyed = materialize(keyed.drop("text"), "fingerprints")
     distinct = materialize(keyed.groupBy("fingerprint").agg(F.min("key").alias("first")), "distinct-fingerprints")
     links = spanning_links(distinct, max_distance)
@@ -81,7 +90,13 @@ def drop_near_duplicates(
     """Keep exactly one row of each group, with all its columns: that with the least id, and of ties the same one."""
     key, place = spare_name(docs, "key"), spare_name(docs, "place")
     groups = _with_leader(docs, shingle_words, max_distance)
-    leaders = groups.where(F.col("key") == F.col("leader")).select(F.col("key").alias(key))
-    first = F.row_number().over(Window.partitionBy(key).orderBy(row_hash(docs)))
-    unrepeated = docs.withColumn(key, row_key("text")).withColumn(place, first).where(F.col(place) == 1)
-    return unrepeated.join(leaders, key, "left_semi").drop(key, place)
+    rows = groups.groupBy(F.col("key").alias(key), (F.col("key") == F.col("leader")).alias("leads")).count()
+    contested = materialize(rows.where(~F.col("leads") | (F.col("count") > 1)), "contested")
+    keyed = docs.withColumn(key, _row_key())
+    # The keys grow with the corpus, so they are never broadcast; hashing them spares the texts a sort.
+    kept = keyed.join(contested.select(key).hint("shuffle_hash"), key, "left_anti")
+    if not (repeated_leaders := contested.where("leads").select(key)).isEmpty():
+        first = F.row_number().over(Window.partitionBy(key).orderBy(row_hash(docs)))
+        tied = keyed.join(repeated_leaders, key, "left_semi").withColumn(place, first)
+        kept = kept.union(tied.where(F.col(place) == 1).drop(place))
+    return kept.drop(key)
