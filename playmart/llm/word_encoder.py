@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from playmart.llm.arrays import binary_array, flat_bytes, take_sequences
+from playmart.llm.arrays import binary_array, flat_bytes, offsets_of, take_sequences
 
 # A task remembers the ids of this many words. Further words are encoded again in each batch that has them.
 REMEMBERED_WORDS = 1_500_000
@@ -17,6 +17,8 @@ _WORDS_PER_CALL = 512
 # A rare word, put after each word of a call so that their ids can be told apart.
 _DIVIDER = "^"
 
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+
 
 def _byte_set(characters: str) -> np.ndarray:
     return np.isin(np.arange(256), list(characters.encode()))
@@ -63,6 +65,22 @@ class WordEncoder(TextEncoder):
         super().__init__(definition)
         self._divider_ids = self._ids(_DIVIDER)
         self._known_words, self._known_ids = pa.array([], pa.large_binary()), self._each([])
+        self._spelling = {ord(letter): "".join(self._prepared(letter)) for letter in _LATIN_LETTERS}
+        self._spells_by_letter = self._prepared(_LATIN_LETTERS) == [_LATIN_LETTERS.translate(self._spelling)]
+        if any(added.content.isalpha() for added in self._tokenizer.get_added_tokens_decoder().values()):
+            self._spells_by_letter = False
+
+    def _prepared(self, word: str) -> list[str]:
+        """Return the pre-tokens that the tokenizer would hand to its model."""
+        normalizer, pre_tokenizer = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str(word) if normalizer is not None else word
+        return [text for text, _ in pre_tokenizer.pre_tokenize_str(normal)]
+
+    def _by_model(self, words: list[str]) -> pa.Array:
+        """Encode words of Latin letters alone. Spelling them by table halves the cost of preparing each."""
+        tokens = list(map(self._tokenizer.model.tokenize, " ".join(words).translate(self._spelling).split(" ")))
+        ids = np.array([token.id for word in tokens for token in word], np.uint32)
+        return pa.LargeListArray.from_arrays(offsets_of(np.fromiter(map(len, tokens), np.int64)), ids)
 
     def _together(self, words: list[str]) -> pa.Array:
         """Encode many words in one call, unless one of them could be mistaken for the divider."""
@@ -79,12 +97,17 @@ class WordEncoder(TextEncoder):
         entry = np.full(len(uses.dictionary), -1)
         entry[met_again[met_again >= 0]] = np.flatnonzero(met_again >= 0)
 
-        new = uses.dictionary.filter(entry < 0)
-        entry[entry < 0] = len(self._known_words) + np.arange(len(new))
-        spelt = new.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        calls = (spelt[start : start + _WORDS_PER_CALL] for start in range(0, len(spelt), _WORDS_PER_CALL))
-        table = pa.concat_arrays([self._known_ids, *map(self._together, calls)])
+        new = np.flatnonzero(entry < 0)
+        spelt = uses.dictionary.take(new).cast(pa.large_string())
+        plain = np.array(pc.match_substring_regex(spelt, f"^[{_LATIN_LETTERS}]+$")) & self._spells_by_letter
+        all_words, all_ids = [self._known_words], [self._known_ids]
+        for chosen, encode in ((plain, self._by_model), (~plain, self._together)):
+            entry[new[chosen]] = sum(map(len, all_words)) + np.arange(chosen.sum())
+            all_words.append(uses.dictionary.take(new[chosen]))
+            some = spelt.filter(chosen).to_numpy(zero_copy_only=False).tolist()
+            all_ids += (encode(some[start : start + _WORDS_PER_CALL]) for start in range(0, len(some), _WORDS_PER_CALL))
+        table = pa.concat_arrays(all_ids)
         if len(self._known_words) < REMEMBERED_WORDS:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), table
+            self._known_words, self._known_ids = pa.concat_arrays(all_words), table
         ids, offsets = take_sequences(table, entry[uses.indices.to_numpy()])
         return ids, offsets[text_offsets]

@@ -73,6 +73,12 @@ def test_encoding_by_word_changes_no_id(encoders, texts):
     assert by_word == whole
 
 
+def test_every_pair_of_latin_characters_encodes_as_in_a_whole_text(encoders):
+    texts = pa.array([" ".join(chr(first) + chr(second) for second in range(256)) for first in range(256)])
+    whole, by_word = ([part.tolist() for part in encoder.encode(texts)] for encoder in encoders)
+    assert by_word == whole
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(("name", "by_word"), [(WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_odd_rows_come_back_in_order(spark, tmp_path, name, by_word):
