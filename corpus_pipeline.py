@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm.decontamination import decontaminate
-from playmart.llm.frames import settle
 from playmart.llm.jobs import PIECE_MODEL, corpus_table
 from playmart.llm.pieces import encode_pieces
 from playmart.llm.quality import drop_low_quality
 from playmart.llm.repeats import remove_repeats
 from playmart.llm.simhash import drop_near_duplicates
 from playmart.llm.vocabulary import tokenizer_file
+from playmart.scratch import scratch_path, scratch_scope, write_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,8 +69,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored, so a failure repeats no earlier stage."""
+    """Apply the stages to the folder's documents. Each result is stored, and its working tables then removed."""
     docs = corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), name)
+        path = scratch_path(spark, name)
+        with scratch_scope():
+            docs = write_table(stage(spark, docs, sf_dir), path)
     return docs
