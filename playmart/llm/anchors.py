@@ -9,11 +9,12 @@ group, and since a copied passage has one owner throughout, it travels in one pi
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from playmart.executors import ship_library
@@ -31,6 +32,9 @@ BLOCK_BYTES = 1 << 14
 # A task holds one segment at a time: about this many anchors, and at most sixteen times as many bytes of text.
 ANCHORS_PER_SEGMENT = 500_000
 
+# No one deals their claims into more parcels than this, or gets more. Two such hops serve 400 TB of text.
+MAX_FAN_OUT = 8192
+
 _CACHE_BYTES = 1 << 15
 _ODD = 0x9E3779B97F4A7C15
 _CLAIM = np.dtype([("anchor", "<u8"), ("owner", "<i8"), ("block", "<i4"), ("shared", "?")])
@@ -80,17 +84,29 @@ def _claims_in(parcels: pa.Table) -> np.ndarray:
     return planes.T.copy().view(_CLAIM).ravel()
 
 
+def _look_up(anchors: np.ndarray, verdicts: np.ndarray) -> np.ndarray:
+    """Return which verdict is on each anchor, or -1 for none."""
+    return pc.index_in(pa.array(anchors), pa.array(verdicts["anchor"])).fill_null(-1).to_numpy()
+
+
+def plan_hops(n_segments: int) -> tuple[int, int]:
+    """Return the fewest hops, and the least fan-out for them, by which a segment reaches ``n_segments`` referees."""
+    hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= n_segments)
+    return hops, next(fan_out for fan_out in count(1) if fan_out**hops >= n_segments)
+
+
 @dataclass(frozen=True)
 class _Router:
     """Segments of the text claim their anchors, referees settle the claims, and segments cut by the verdicts.
 
-    A segment claims each anchor once, so even one that every document has costs one claim per segment.
+    Claims reach their referee in hops, as in a butterfly network, and verdicts go back the same way. Each holder
+    passes an anchor on once, so even one that every document has brings no one more than ``fan_out`` claims.
     """
 
     window: int
     gram: int
     seed: int
-    referees: int
+    fan_out: int
     parcel_schema: pa.Schema
     routed_schema: pa.Schema
 
@@ -118,26 +134,41 @@ class _Router:
         packed = [parcel.T.tobytes() for parcel in np.split(rows, starts)[1:]]
         return pa.table(record_batch([to[order][starts], [sender] * len(starts), packed], self.parcel_schema))
 
+    def _pass_on(self, claims: np.ndarray, holder: int, hop: int) -> pa.Table:
+        """Merge claims and send them one hop, which replaces one digit of the holder's number by the anchor's."""
+        claims, _ = _merge_claims(claims)
+        place = self.fan_out**hop
+        digit = (_mix(claims["anchor"]) // place % self.fan_out).astype(np.int64)
+        return self._parcels(claims, holder + (digit - holder // place % self.fan_out) * place, holder)
+
+    def _reply(self, parcels: pa.Table, verdicts: np.ndarray, which: np.ndarray) -> pa.Table:
+        """Send the verdict that ``which`` names for each claim, if any, to whoever sent that claim."""
+        counts = pc.binary_length(parcels["claims"]).to_numpy() // _CLAIM.itemsize
+        claimant, answered = np.repeat(parcels["sender"].to_numpy(), counts), which >= 0
+        return self._parcels(verdicts[which[answered]], claimant[answered], parcels["to"][0].as_py())
+
     def claim(self, passages: pa.Table) -> pa.Table:
         passage, first, _, anchor = np.hstack(list(self._stretches(passages["bytes"].combine_chunks())))
         claims = np.zeros(len(anchor), _CLAIM)
         claims["anchor"], claims["owner"] = anchor, passages["doc_id"].to_numpy()[passage]
         claims["block"] = (passages["start"].to_numpy()[passage] + first) // BLOCK_BYTES
-        claims, _ = _merge_claims(claims)
-        referee = (_mix(claims["anchor"]) % self.referees).astype(np.int64)
-        return self._parcels(claims, referee, passages["segment"][0].as_py())
+        return self._pass_on(claims, passages["segment"][0].as_py(), 0)
+
+    def relay(self, parcels: pa.Table, hop: int) -> pa.Table:
+        return self._pass_on(_claims_in(parcels), parcels["to"][0].as_py(), hop)
 
     def settle(self, parcels: pa.Table) -> pa.Table:
         verdicts, which = _merge_claims(_claims_in(parcels))
-        counts = pc.binary_length(parcels["claims"]).to_numpy() // _CLAIM.itemsize
-        shared = verdicts["shared"][which]
-        claimant = np.repeat(parcels["sender"].to_numpy(), counts)[shared]
-        return self._parcels(verdicts[which[shared]], claimant, parcels["to"][0].as_py())
+        return self._reply(parcels, verdicts, np.where(verdicts["shared"][which], which, -1))
+
+    def hand_back(self, parcels: pa.Table, replies: pa.Table) -> pa.Table:
+        verdicts = _claims_in(replies)
+        return self._reply(parcels, verdicts, _look_up(_claims_in(parcels)["anchor"], verdicts))
 
     def cut(self, passages: pa.Table, parcels: pa.Table) -> pa.Table:
         verdicts, texts = _claims_in(parcels), passages["bytes"].combine_chunks()
         stretches = np.hstack(list(self._stretches(texts)))
-        found = pc.index_in(stretches[3].view(np.uint64), pa.array(verdicts["anchor"])).fill_null(-1).to_numpy()
+        found = _look_up(stretches[3].view(np.uint64), verdicts)
         (passage, first, end, _), verdicts = stretches[:, found >= 0], verdicts[found[found >= 0]]
         left_behind = end - np.cumsum(end - first)
         opens = opens_run(passage, left_behind, verdicts["owner"], verdicts["block"])
@@ -161,12 +192,22 @@ def route_to_owners(passages: DataFrame, n_windows: int, window: int, gram: int,
     cores = spark.sparkContext.defaultParallelism
     n_segments = max(math.ceil(expected_anchors / ANCHORS_PER_SEGMENT), cores)
     tasks = min(n_segments, max(shuffle_partitions(spark), cores))
-    router = _Router(window, gram, seed, n_segments, arrow_schema(_PARCEL), arrow_schema(ROUTED))
+    hops, fan_out = plan_hops(n_segments)
+    router = _Router(window, gram, seed, fan_out, arrow_schema(_PARCEL), arrow_schema(ROUTED))
+
+    def delivered(parcels: DataFrame) -> GroupedData:
+        return parcels.repartitionById(tasks, "to").groupBy("to")
+
+    def verdicts_on(claims: DataFrame, hops_made: int) -> DataFrame:
+        held = delivered(claims)
+        if hops_made == hops:
+            return held.applyInArrow(lambda table: router.settle(table), _PARCEL)
+        relayed = held.applyInArrow(lambda table: router.relay(table, hops_made), _PARCEL)
+        with_replies = held.cogroup(delivered(verdicts_on(relayed, hops_made + 1)))
+        return with_replies.applyInArrow(lambda table, replies: router.hand_back(table, replies), _PARCEL)
 
     segment = F.pmod(F.xxhash64("doc_id", "version", "start"), n_segments).cast("int")
     segments = passages.withColumn("segment", segment).repartitionById(tasks, "segment").groupBy("segment")
     claims = segments.applyInArrow(lambda table: router.claim(table), _PARCEL)
-    by_referee = claims.repartitionById(tasks, "to").groupBy("to")
-    verdicts = by_referee.applyInArrow(lambda table: router.settle(table), _PARCEL)
-    with_verdicts = segments.cogroup(verdicts.repartitionById(tasks, "to").groupBy("to"))
+    with_verdicts = segments.cogroup(delivered(verdicts_on(claims, 1)))
     return with_verdicts.applyInArrow(lambda table, parcels: router.cut(table, parcels), ROUTED)

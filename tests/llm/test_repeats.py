@@ -8,8 +8,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from playmart.llm import repeats
-from playmart.llm.anchors import window_anchors
+from playmart.llm import anchors, repeats
+from playmart.llm.anchors import PASSAGE, plan_hops, route_to_owners, window_anchors
 from playmart.llm.arrays import flat_bytes
 from playmart.llm.jobs import repeated_passages
 from playmart.llm.repeats import mark_repeats, remove_repeats
@@ -84,6 +84,30 @@ def test_a_hot_passage_with_shared_edits_is_spread_over_tasks_and_indexes(spark,
     assert_marks(mark_repeats(frame(spark, rows), window), rows, window)
 
 
+@pytest.mark.parametrize(
+    ("n_segments", "plan"), [(1, (1, 1)), (8192, (1, 8192)), (8193, (2, 91)), (15_000_000, (2, 3873))]
+)
+def test_more_segments_take_more_hops_instead_of_smaller_parcels(n_segments, plan):
+    assert plan_hops(n_segments) == plan
+
+
+@pytest.mark.parametrize(("fan_out", "hops"), [(7, 2), (4, 3)])
+def test_relayed_claims_route_passages_just_as_direct_ones(spark, monkeypatch, fan_out, hops):
+    texts = [f"{prose(number, 20)} {prose(99, 12)} {prose(100 + number % 25, 15)}".encode() for number in range(60)]
+    passages = frame(spark, [(doc_id, 0, 0, text) for doc_id, text in enumerate(texts)], PASSAGE)
+    windows_of_40_segments = 40 * anchors.ANCHORS_PER_SEGMENT * 27 // 2
+    direct = list(map(tuple, route_to_owners(passages, windows_of_40_segments, 50, 25, 0).collect()))
+    monkeypatch.setattr(anchors, "MAX_FAN_OUT", fan_out)
+    assert plan_hops(40) == (hops, fan_out) and len(direct) >= len(texts)
+    assert_same_rows(route_to_owners(passages, windows_of_40_segments, 50, 25, 0), direct)
+
+
+def test_odd_rows_lose_the_same_when_claims_are_relayed(spark, monkeypatch):
+    monkeypatch.setattr(anchors, "ANCHORS_PER_SEGMENT", 1000)
+    monkeypatch.setattr(anchors, "MAX_FAN_OUT", 4)
+    assert_marks(mark_repeats(frame(spark, ODD_ROWS)), ODD_ROWS)
+
+
 def test_the_limit_is_exact_and_no_match_spans_two_documents(spark):
     text = "".join(random.Random(0).choices("abcdefgh", k=200))
     rows = [(1, text[:100]), (2, text[100:]), (3, f"<{text[:49]}>"), (4, f"({text[:50]})"), (5, text[60:140])]
