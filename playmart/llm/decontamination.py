@@ -157,9 +157,13 @@ def decontaminate(
     """Cut the spans of ``mark_contamination`` out of ``text``, and leave documents without any as they are.
 
     A document is dropped if more than the share ``max_coverage`` of its words are hit; 0 drops all that have a hit.
+    It is also dropped if the words around a cut join into a new match, so no text that is returned holds one.
     """
     name = spare_name(docs, "found")
     found = F.col(name)
     marked = _with_findings(docs, benchmark, window, bytes_per_automaton, name)
     salvaged = marked.where(found["n_hit"] <= max_coverage * found["n_words"])
-    return with_text(salvaged, F.coalesce(found["cleaned"], "text")).drop(name)
+    cut_texts = salvaged.select(F.struct("*").alias("document"), "doc_id", found["cleaned"].alias("text"))
+    rescanned = _with_findings(cut_texts, benchmark, window, bytes_per_automaton, "joined")
+    clean = rescanned.where(F.col("joined.n_hit") == 0).select("document.*")
+    return with_text(clean, F.coalesce(found["cleaned"], "text")).drop(name)

@@ -66,6 +66,21 @@ def test_hits_are_cut_out_and_a_mostly_covered_document_goes(spark):
     assert_same_rows(cleaned, [(1, "Él said: , and left.", 20), (3, None, None), (4, "the secret", 10)])
 
 
+@pytest.mark.parametrize("bytes_per_automaton", [1 << 20, 20])
+def test_a_document_goes_if_its_cut_would_join_another_match(spark, bytes_per_automaton):
+    items = [(1, "the secret answer"), (2, "one hard question")]
+    rows = [
+        (1, f"{prose(1, 20)} the secret (one hard question) answer"),
+        (2, f"{prose(2, 20)} the secret (one hard question) stays"),
+        (3, prose(3, 20)),
+        (None, None),
+    ]
+    docs = with_clashing(frame(spark, rows))
+    cleaned = decontaminate(docs, frame(spark, items, ITEMS), bytes_per_automaton=bytes_per_automaton)
+    assert_same_rows(cleaned.select("doc_id", "text"), [(2, f"{prose(2, 20)} the secret () stays"), *rows[2:]])
+    assert cleaned.columns == docs.columns
+
+
 def test_empty_tables(spark):
     assert mark_contamination(frame(spark, []), frame(spark, [(1, "a")], ITEMS)).collect() == []
     assert_same_rows(decontaminate(frame(spark, ODD_ROWS), frame(spark, [], ITEMS)), ODD_ROWS)
