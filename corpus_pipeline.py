@@ -8,6 +8,7 @@ through whatever their names, and turns no rows into no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.filesystem import FreshFolder, exists, publish_text, read_text
 from playmart.llm.decontamination import decontaminate
 from playmart.llm.jobs import PIECE_MODEL, corpus_table
 from playmart.llm.pieces import encode_pieces
@@ -76,3 +77,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope():
             docs = write_table(stage(spark, docs, sf_dir), path)
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Do as ``run``, but keep each stage's result under ``output``, and skip the stages that are complete there.
+
+    A stage is complete once a receipt names its folder, so what an interrupted run left half written is never
+    read. Changes to the input are not noticed; they need a new ``output``.
+    """
+    docs = corpus_table(spark, sf_dir)
+    for name, stage in STAGES:
+        receipt = f"{output}/{name}.receipt"
+        if not exists(spark, receipt):
+            path = FreshFolder(spark, output, name).path
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet(path)
+            publish_text(spark, receipt, path.rpartition("/")[2])
+        docs = spark.read.parquet(f"{output}/{read_text(spark, receipt)}")
+    return docs
