@@ -1,9 +1,11 @@
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_ROWS, assert_passed_through, frame, prose, with_clashing, write_rows
+from tests.llm.corpus import ODD_ROWS, assert_passed_through, assert_same_rows, frame, prose, with_clashing, write_rows
 
 COLUMNS = {
     "doc_id": pa.int64(),
@@ -65,5 +67,27 @@ def test_each_stage_takes_odd_rows_as_its_own_input(spark, tmp_path, name, kept_
     assert_passed_through(result, *["piece_ids"] * (name == "sentencepiece_encoding"))
 
 
+def test_an_interrupted_run_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    write_rows(tmp_path, "documents", [(1, "a"), (2, None), (3, "c")], doc_id=pa.int64(), text=pa.string())
+    started = []
+
+    def keep_texts(spark, docs, sf_dir):
+        started.append("keep")
+        return docs.where(F.col("text").isNotNull())
+
+    def shout(spark, docs, sf_dir):
+        started.append("shout")
+        fails = (F.col("doc_id") == 3) & F.lit(started.count("shout") == 1)
+        return docs.withColumn("text", F.when(fails, F.raise_error("interrupted")).otherwise(F.upper("text")))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("keep", keep_texts), ("shout", shout)])
+    folders = str(tmp_path), str(tmp_path / "output")
+    with pytest.raises(PySparkException, match="interrupted"):
+        corpus_pipeline.run_resumably(spark, *folders)
+    for _ in range(2):
+        assert_same_rows(corpus_pipeline.run_resumably(spark, *folders), [(1, "A"), (3, "C")])
+    assert started == ["keep", "shout", "shout"]
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert run_on(spark, tmp_path, [], []) == []
