@@ -9,6 +9,7 @@ from playmart.functions.events import is_play
 from playmart.functions.times import DAY, midnight_millis
 from playmart.operators.joins import skew_join
 from playmart.operators.keyed import without_keys
+from playmart.operators.marks import Marks
 from playmart.operators.ordered import with_serial_number
 from playmart.plans import merge
 from playmart.plans.incremental import merge_catalog
@@ -43,18 +44,26 @@ def reload_day(warehouse: Warehouse, plays: DataFrame, day: date, match: Matcher
 
 
 def _rematched(facts: DataFrame, plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """Return a row for each way in which the catalog can fill a fact's null ids."""
+    """Return a row for each way in which the catalog can fill a fact's null ids.
+
+    Facts go through the matching as bare ids. Only those that gain something fetch their other columns.
+    """
     wordings = {"song_id": "song", "artist_id": "artist"}
-    logged = plays.select(*ARRIVAL, *wordings.values(), "length").distinct()
-    asked = (
-        facts.where(F.col("song_id").isNull() | F.col("artist_id").isNull())
-        .join(logged, list(ARRIVAL))
-        .withColumns({words: F.when(F.col(name).isNull(), F.col(words)) for name, words in wordings.items()})
-        .withColumnsRenamed({name: f"loaded_{name}" for name in wordings})
+    incomplete = facts.where(F.col("song_id").isNull() | F.col("artist_id").isNull())
+    gaps = incomplete.select("songplay_id", *ARRIVAL, *(F.isnull(name).alias(f"lacks_{name}") for name in wordings))
+    logged = Marks(gaps, list(ARRIVAL)).narrow(plays.select(*ARRIVAL, *wordings.values(), "length"))
+    # Dealt by line, the plays lose their copies and meet their facts in one shuffle.
+    asked = gaps.join(logged.repartition(*ARRIVAL).distinct(), list(ARRIVAL)).select(
+        "songplay_id",
+        "length",
+        *(F.when(F.col(f"lacks_{name}"), F.col(words)).alias(words) for name, words in wordings.items()),
     )
     asked = materialize(asked, "unmatched")
     found = match_loosely(asked, songs, artists, asked).where(F.coalesce(*wordings).isNotNull())
-    return found.withColumns({name: F.coalesce(f"loaded_{name}", name) for name in wordings}).select(*facts.columns)
+    found = found.select("songplay_id", *(F.col(name).alias(f"found_{name}") for name in wordings))
+    found = materialize(found, "found")
+    gaining = Marks(found, SONGPLAYS.key).narrow(incomplete).join(found, "songplay_id")
+    return gaining.withColumns({name: F.coalesce(name, f"found_{name}") for name in wordings}).select(*facts.columns)
 
 
 def backfill_facts(warehouse: Warehouse, plays: DataFrame) -> int:
@@ -129,16 +138,20 @@ def backfill_fact_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, plays = working_copy(spark, data_dir, SONGS, ARTISTS), read_plays(spark, data_dir)
     with warehouse.transaction() as change:
         change.append(SONGPLAYS, build_facts(plays, change.read(SONGS), change.read(ARTISTS)), distinct_keys=True)
+        is_further = F.col("songplay_id") > change.last_id(SONGPLAYS)
     merge_catalog(warehouse, table_path(data_dir, SONG_RECORDS))
     backfill_facts(warehouse, plays)
     star = warehouse.snapshot()
-    return star.read(SONGPLAYS, lineage=True).join(star.read(REPAIRS), "songplay_id", "left").select(
+    facts, repairs = star.read(SONGPLAYS, lineage=True), star.read(REPAIRS)
+    originals = facts.where(~is_further).withColumn("loaded_id", F.col("songplay_id"))
+    traced = originals.unionByName(facts.where(is_further).join(repairs.where(is_further), "songplay_id"))
+    return Marks(repairs, REPAIRS.key).flag(traced, "repaired").select(
         "songplay_id",
-        F.coalesce("loaded_id", "songplay_id").alias("loaded_id"),
+        "loaded_id",
         *ARRIVAL,
         "song_id",
         "artist_id",
-        F.when(F.col("loaded_id").isNull(), "kept").otherwise("repaired").alias("action"),
+        F.when(F.col("repaired"), "repaired").otherwise("kept").alias("action"),
     )
 
 

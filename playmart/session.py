@@ -64,10 +64,22 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """Return the most bytes that the session broadcasts for a join, or a negative number if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Tell whether the rows are within the session's size limit for a broadcast join."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
+def bits_fit_broadcast(rows: DataFrame) -> bool:
+    """Tell whether stored hashes or bit masks are few enough to broadcast.
+
+    The session's limit leaves room for files to unpack. These hardly compress, so they may take three times as much.
+    """
+    return estimated_bytes(rows) <= 3 * broadcast_limit(rows.sparkSession)
 
 
 def run_together(spark: SparkSession, steps: Mapping[K, Callable[[], T]]) -> dict[K, T]:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from playmart import filesystem
 from playmart.operators.keyed import union_all, without_keys
+from playmart.operators.marks import Marks
 from playmart.schema import Table, ddl
 from playmart.scratch import materialize, scratch_scope
 from playmart.session import shuffle_partitions
@@ -170,9 +171,13 @@ class Transaction(Snapshot):
         if contents.rows:
             if not distinct_keys:
                 verify_key(table, changes)
-            unchanged = without_keys(self.read(table, contents.sections, lineage=True), changes, table.key)
+            stored = self.read(table, contents.sections, lineage=True)
+            if self._is_numbered_by_day(table) and (replaced := Marks(changes, table.key)).fit_broadcast:
+                parts, written = self._write(table, changes, settled=replaced.unmarked(stored))
+            else:
+                parts, written = self._write(table, without_keys(stored, changes, table.key).unionByName(changes))
             self.drop_sections(table, contents.sections)
-            self.append(table, unchanged.unionByName(changes), distinct_keys=True)
+            self.create(table).add(parts, written.last_id)
         return contents
 
     def rewrite(self, table: Table, parts: list[Part]) -> None:
@@ -217,13 +222,24 @@ class Transaction(Snapshot):
             stored.buckets = self._warehouse.buckets or shuffle_partitions(self.spark)
         return self.section_of(table)
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[list[Part], Contents]:
-        """Write rows to a new folder, with one inside it for each section. A large section gets many files."""
+    def _is_numbered_by_day(self, table: Table) -> bool:
+        """Tell whether the table's key ends in a number and each of its folders holds one day."""
+        filed_by_day = table.day is not None and all(part.section for part in self.parts(table))
+        return filed_by_day and table.columns[table.key[-1]] == "bigint"
+
+    def _write(self, table: Table, rows: DataFrame, settled: DataFrame | None = None) -> tuple[list[Part], Contents]:
+        """Write rows to a new folder, with one inside it for each section. A large section gets many files.
+
+        ``settled`` rows are written with them. They come straight from the folders of their sections, so they
+        are not shuffled.
+        """
         folder = filesystem.FreshFolder(self.spark, f"{self.root}/{table.name}", "rows")
         rows, check = conform(table, rows), WriteCheck(table)
         self.tables_written.add(table)
         if section := self._filing(table):
             filed = rows.withColumn(_SECTION, F.expr(section)).hint("rebalance", _SECTION)
+            if settled is not None:
+                filed = filed.unionByName(settled.withColumn(_SECTION, F.expr(section)))
             check.watch(filed, F.col(_SECTION)).write.partitionBy(_SECTION).parquet(folder.path)
         else:
             check.watch(rows).write.parquet(folder.path)

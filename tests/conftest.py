@@ -49,6 +49,14 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def small_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Let only a few kilobytes fit a broadcast, so that a table of some thousand rows counts as large."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def _data_dir(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)

@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterator
 from contextlib import redirect_stdout
 from io import StringIO
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -36,6 +37,30 @@ def _executed_steps(step) -> Iterator:
         yield from _executed_steps(child)
 
 
+class Transfer(NamedTuple):
+    """One shuffle or broadcast: its columns with their types, and its number of rows."""
+
+    columns: str
+    rows: int
+
+
+def transfers(frames: list[DataFrame], kind: str = "Exchange") -> list[Transfer]:
+    """Run the frames, and list their shuffles, or with the kind ``BroadcastExchange`` their broadcasts."""
+    found, metric = [], "shuffleRecordsWritten" if kind == "Exchange" else "numOutputRows"
+    for rows in frames:
+        rows = rows.select("*")
+        rows.collect()
+        for step in _executed_steps(rows._jdf.queryExecution().executedPlan()):
+            if step.nodeName() == kind:
+                found.append(Transfer(step.schema().catalogString(), step.longMetric(metric).value()))
+    return found
+
+
+def rows_shuffled_with(column: str, frames: list[DataFrame]) -> int:
+    """Run the frames, and add up the rows of all shuffles that carry a column."""
+    return sum(shuffle.rows for shuffle in transfers(frames) if re.search(rf"\b{column}:", shuffle.columns))
+
+
 def rows_moved(frames: list[DataFrame], folder: str) -> tuple[int, int]:
     """Run the frames, and return the most rows that one scan of a folder read and that one shuffle wrote."""
     scanned, shuffled = [0], [0]
