@@ -25,6 +25,9 @@ CHART_REFRESH = 6 * HOUR
 CHART_PLACES = 5
 SESSION_GAP = 30 * MINUTE
 
+# A task holds each of its counts once per period, so charts are summed in tasks of about this many counts.
+COUNTS_PER_TASK = 100_000
+
 _SONG = ("artist", "song")
 
 # The manifest note that gives, for each day on which sessions end, the first day on which one of them starts.
@@ -95,10 +98,11 @@ def _update_charts(change: Transaction, plays: DataFrame) -> None:
     chart_days = _with_neighbours(counted.sections, -1)
     earlier = narrowed_to(change.base.read(SONG_COUNTS, _with_neighbours(chart_days, 1)), added, _SONG)
     starts = (F.timestamp_add("MILLISECOND", F.lit(-back), "slot_start") for back in range(0, DAY, CHART_REFRESH))
+    tasks = (earlier.count() + counted.rows) // COUNTS_PER_TASK + 1
     # Shuffling by song first moves each count once and not once for each of its four periods.
     recounted = (
         earlier.union(added)
-        .repartition(*_SONG)
+        .repartition(tasks, *_SONG)
         .withColumn("period_start", F.explode(F.array(*starts)))
         .where(change.in_sections(TRENDING_SONGS, chart_days))
         .groupBy("period_start", *_SONG)
