@@ -1,11 +1,14 @@
 """Graph algorithms as repeated joins. Every pass is written to scratch, so a lost executor costs one pass."""
 
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.nulls import all_present
 from playmart.operators.joins import HotKeys, skew_join
+from playmart.operators.ordered import with_serial_number
 from playmart.scratch import materialize
 from playmart.session import fits_broadcast
 
@@ -13,6 +16,30 @@ from playmart.session import fits_broadcast
 STEPS_PER_PASS = 5
 
 
+class NodeNumbers:
+    """Numbers that stand for the distinct nodes of a one-column frame and sort as they do, but shuffle cheaply."""
+
+    def __init__(self, nodes: DataFrame):
+        in_order = nodes.toDF("_name").repartitionByRange("_name").sortWithinPartitions("_name")
+        self._pairs = with_serial_number(in_order, "_number")
+
+    def _translate(self, rows: DataFrame, columns: Sequence[str], old: str, new: str) -> DataFrame:
+        translated = rows
+        for column in columns:
+            lookup = self._pairs.withColumnRenamed(old, column)
+            joined = skew_join(translated, lookup, [column], "left", counted_on=rows)
+            translated = joined.withColumn(column, F.col(new)).drop(new)
+        return translated
+
+    def numbered(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Replace the nodes in some columns by their numbers."""
+        return self._translate(rows, columns, "_name", "_number")
+
+    def named(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Replace the numbers in some columns by their nodes."""
+        return self._translate(rows, columns, "_number", "_name")
+
+
 def _draw_merges(edges: DataFrame, seed: int) -> DataFrame:
     """Say for each node which one it merges ``into``: itself or a neighbour, whichever hashes lowest."""
     lots = (F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node")) for end in "ab")
@@ -56,27 +83,31 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     needs no global sum between steps. If one step moves no rank by more than ``e``, every rank is within
     a factor of ``1 +- e`` of that solution, which makes the tolerance a guarantee.
     """
-    # An empty edge from each node to itself keeps it in the table and hands on its previous rank.
-    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("share"))
-    senders = edges.select("source", F.lit(1).alias("sends")).distinct()
-    links = loops.join(senders, "source", "left").unionByName(edges, allowMissingColumns=True)
-    links = materialize(links.withColumnRenamed("source", "node"), "links")
+    numbers = NodeNumbers(nodes.select("node"))
+    edges = materialize(numbers.numbered(edges.select("source", "target", "share"), "source", "target"), "edges")
+    # An empty edge from each node to itself keeps it in the table and hands on its previous rank. Its share is
+    # null if the node has no other edge.
+    senders = edges.select(F.col("source").alias("node"), F.lit(0.0).alias("share")).distinct()
+    loops = numbers.numbered(nodes.select("node"), "node").join(senders, "node", "left")
+    links = loops.withColumn("target", F.col("node")).unionByName(edges.withColumnRenamed("source", "node"))
+    # All steps of a pass ask for the same rows and columns of the links, so they share one shuffle of them.
+    links = materialize(links, "links").where(all_present("node", "target"))
     hubs = HotKeys.count(links, ["node"])
-    rank = F.col("rank")
+    rank, is_loop = F.col("rank"), F.col("node") == F.col("target")
 
     def step(ranks: DataFrame) -> DataFrame:
-        flows = skew_join(links, ranks.select("node", "rank"), ["node"], counted_on=hubs)
+        flows = skew_join(links, ranks.select("node", "rank"), ["node"], counted_on=hubs, repeated=True)
         return (
             flows.groupBy("target")
             .agg(
-                (1 + damping * F.sum(rank * F.col("share"))).alias("rank"),
-                F.max(F.when(F.col("node") == F.col("target"), rank)).alias("previous"),
-                F.count("sends").alias("sends"),
+                (1 + damping * F.sum(rank * F.coalesce("share", F.lit(0.0)))).alias("rank"),
+                F.max(F.when(is_loop, rank)).alias("previous"),
+                F.count(F.when(is_loop, F.col("share"))).alias("sends"),
             )
             .withColumnRenamed("target", "node")
         )
 
-    ranks = links.where(F.col("node") == F.col("target")).select("node", F.lit(1 / (1 - damping)).alias("rank"))
+    ranks = links.where(is_loop).select("node", F.lit(1 / (1 - damping)).alias("rank"))
     while True:
         for _ in range(STEPS_PER_PASS):
             ranks = step(ranks)
@@ -86,6 +117,6 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         ).first()
         # Dividing by the total can double the error.
         if not size or movement <= tolerance / (2 + tolerance):
-            return ranks.select("node", (rank / (total or 1.0)).alias("score"))
+            return numbers.named(ranks.select("node", (rank / (total or 1.0)).alias("score")), "node")
         # The total is what converges slowest, so it is set to the value that the solution must have.
         ranks = ranks.withColumn("rank", rank * (size / (total - damping * passed_on)))

@@ -78,6 +78,7 @@ def skew_join(
     fans_out: bool = False,
     counted_on: DataFrame | HotKeys | None = None,
     salted_by: Sequence[str] = (),
+    repeated: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` on equal ``keys``, and on ``where`` if given, without overloading a task.
 
@@ -89,8 +90,11 @@ def skew_join(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Set ``fans_out`` if the lookup repeats
     keys too; a key is then hot by the pairs that it makes. Hot keys are counted on ``rows`` unless
     ``counted_on`` names a cheaper frame with the same keys, or holds an earlier count.
+
+    A join that is ``repeated`` in every pass of an iteration never broadcasts its lookup, since each pass
+    would collect a new one in the application's own process.
     """
-    if fits_broadcast(lookup):
+    if not repeated and fits_broadcast(lookup):
         hot = HotKeys({})
     elif isinstance(counted_on, HotKeys):
         hot = counted_on
@@ -110,6 +114,8 @@ def skew_join(
     conditions = [F.col(key) == F.col(other) for key, other in renamed.items()]
     if where is not None:
         conditions.append(where)
+    if repeated:
+        lookup = lookup.hint("shuffle_hash")
     return rows.join(lookup.withColumnsRenamed(renamed), conditions, how).drop("_salt", *renamed.values())
 
 
