@@ -12,6 +12,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.graph import NodeNumbers
 from playmart.operators.joins import HotKeys, skew_join
 from playmart.scratch import materialize
 
@@ -36,17 +37,17 @@ class _Graph:
         self._links = materialize(links, "links")
 
     def _attach(self, links: DataFrame, side: str, nodes: DataFrame) -> DataFrame:
-        return skew_join(links, nodes, [side], counted_on=self._hubs[side])
+        return skew_join(links, nodes, [side], counted_on=self._hubs[side], repeated=True)
 
     def move(self, side: str, voters: DataFrame) -> DataFrame:
         """Put each node of a side in its best ``community``, given those of the other side's nodes."""
         (other,) = set(_SIDES) - {side}
-        shares = voters.groupBy("community").agg((F.sum("degree") / self.size).alias("share"))
-        ballots = skew_join(voters.select(other, "community"), shares, ["community"])
-        gain = F.col("count") - F.col("degree") * F.col("share")
+        volumes = voters.groupBy("community").agg(F.sum("degree").alias("volume"))
+        ballots = skew_join(voters.select(other, "community"), volumes, ["community"], repeated=True)
+        gain = F.col("count") - F.col("degree") * (F.col("volume") / self.size)
         chosen = (
             self._attach(self._links, other, ballots)
-            .groupBy(side, F.col(f"{side}_degree").alias("degree"), "community", "share")
+            .groupBy(side, F.col(f"{side}_degree").alias("degree"), "community", "volume")
             .count()
             .groupBy(side, "degree")
             .agg(F.max(F.struct(gain.alias("gain"), "community")).alias("best"))
@@ -65,7 +66,7 @@ class _Graph:
         volume = F.struct(*(F.sum(side).alias(side) for side in _SIDES))
         volumes = degrees.toDF("community", *_SIDES).groupBy("community").agg(volume)
         for end in "ab":
-            weighed = skew_join(weighed, volumes.toDF(end, f"volume_{end}"), [end], counted_on=ties)
+            weighed = skew_join(weighed, volumes.toDF(end, f"volume_{end}"), [end], counted_on=ties, repeated=True)
 
         a, b = F.col("volume_a"), F.col("volume_b")
         gain = F.col("count") - (a["owner"] * b["item"] + b["owner"] * a["item"]) / self.size
@@ -80,7 +81,7 @@ class _Graph:
             .where(F.col("best.gain") > MERGE_STRENGTH * F.col("cohesion"))
             .select("community", "best.into")
         )
-        merged = skew_join(items, merges, ["community"], "left")
+        merged = skew_join(items, merges, ["community"], "left", repeated=True)
         return materialize(merged.select("item", "degree", F.coalesce("into", "community").alias("community")), "items")
 
 
@@ -90,6 +91,8 @@ def bipartite_communities(edges: DataFrame, max_passes: int = 500) -> DataFrame:
     Returns each ``item`` with its ``degree`` and its ``community``, which is named by an item id. Passes go on
     until merging and moving no longer raise modularity; it is an error if ``max_passes`` are not enough.
     """
+    numbers = NodeNumbers(edges.select("item").distinct())
+    edges = materialize(numbers.numbered(edges, "item"), "edges")
     graph = _Graph(edges)
     items = best = edges.groupBy("item").agg(F.count("*").alias("degree")).withColumn("community", F.col("item"))
     best_gain = -math.inf
@@ -100,7 +103,7 @@ def bipartite_communities(edges: DataFrame, max_passes: int = 500) -> DataFrame:
         if gain > best_gain + _NO_GAIN * graph.size:
             best, best_gain = items, gain
         elif pass_no > 1:
-            return best.select("item", "degree", "community")
+            return materialize(numbers.named(best.select("item", "degree", "community"), "item", "community"), "items")
         # After the first pass nearly everything is a fragment, and its ties are still mostly chance.
         if pass_no > 0:
             items = graph.merge_fragments(owners, items)
