@@ -18,7 +18,7 @@ from playmart.schema import ARRIVAL, ARTISTS, LOG_EVENTS, SONG_RECORDS, SONGPLAY
 from playmart.scratch import materialize
 from playmart.sources.tables import read_table, table_path
 from playmart.star.catalog import first_offers, read_records
-from playmart.star.facts import Matcher, build_facts, match_loosely
+from playmart.star.facts import REPEATED_TEXTS, Matcher, build_facts, match_loosely
 from playmart.star.plays import read_plays
 from playmart.warehouse.exports import open_star, working_copy
 from playmart.warehouse.store import Warehouse
@@ -40,7 +40,7 @@ def reload_day(warehouse: Warehouse, plays: DataFrame, day: date, match: Matcher
         facts = build_facts(plays, change.read(SONGS), change.read(ARTISTS), change.last_id(SONGPLAYS), match)
         merge.add_times(change, plays, days)
         change.drop_sections(SONGPLAYS, days)
-        return change.append(SONGPLAYS, facts, distinct_keys=True).rows
+        return change.append(SONGPLAYS, facts, distinct_keys=True, repetitive=REPEATED_TEXTS).rows
 
 
 def _rematched(facts: DataFrame, plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
@@ -137,7 +137,8 @@ def backfill_fact_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log against the stored catalog, add the late catalog delivery, and fill the facts' missing ids."""
     warehouse, plays = working_copy(spark, data_dir, SONGS, ARTISTS), read_plays(spark, data_dir)
     with warehouse.transaction() as change:
-        change.append(SONGPLAYS, build_facts(plays, change.read(SONGS), change.read(ARTISTS)), distinct_keys=True)
+        facts = build_facts(plays, change.read(SONGS), change.read(ARTISTS))
+        change.append(SONGPLAYS, facts, distinct_keys=True, repetitive=REPEATED_TEXTS)
         is_further = F.col("songplay_id") > change.last_id(SONGPLAYS)
     merge_catalog(warehouse, table_path(data_dir, SONG_RECORDS))
     backfill_facts(warehouse, plays)

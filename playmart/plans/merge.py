@@ -12,7 +12,7 @@ from playmart.operators.joins import narrowed_to
 from playmart.operators.keyed import first_per_key, without_keys
 from playmart.schema import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Table
 from playmart.star.catalog import first_offers
-from playmart.star.facts import Matcher, build_facts, match_loosely
+from playmart.star.facts import REPEATED_TEXTS, Matcher, build_facts, match_loosely
 from playmart.star.play_times import time_rows
 from playmart.star.users import merge_users, user_offers
 from playmart.warehouse.store import Transaction
@@ -50,7 +50,7 @@ def add_unseen_plays(
     """Add facts, under the next free ids, for the plays that have none yet. ``days`` are the plays' days."""
     stored = narrowed_to(change.read(SONGPLAYS, days), plays, ["start_time"])
     facts = build_facts(plays, change.read(SONGS), change.read(ARTISTS), change.last_id(SONGPLAYS), match, stored)
-    return change.append(SONGPLAYS, facts, distinct_keys=True).rows
+    return change.append(SONGPLAYS, facts, distinct_keys=True, repetitive=REPEATED_TEXTS).rows
 
 
 def update_users(change: Transaction, plays: DataFrame) -> int:

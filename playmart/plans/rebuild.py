@@ -26,7 +26,7 @@ from playmart.scratch import materialize, scratch_scope
 from playmart.session import run_together
 from playmart.sources.tables import table_path
 from playmart.star.catalog import current_records, latest_artists
-from playmart.star.facts import Matcher, build_facts, describe_facts, match_loosely
+from playmart.star.facts import REPEATED_TEXTS, Matcher, build_facts, describe_facts, match_loosely
 from playmart.star.play_times import time_rows
 from playmart.star.users import latest_users
 from playmart.warehouse.constraints import ConstraintViolation
@@ -54,7 +54,7 @@ def log_table_writes(change: Transaction, plays: DataFrame, match: Matcher = mat
 
     def write_facts() -> int:
         facts = build_facts(plays, change.read(SONGS), change.read(ARTISTS), match=match)
-        return change.replace(SONGPLAYS, facts, distinct_keys=True).rows
+        return change.replace(SONGPLAYS, facts, distinct_keys=True, repetitive=REPEATED_TEXTS).rows
 
     return {
         SONGPLAYS.name: write_facts,

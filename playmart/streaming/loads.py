@@ -15,7 +15,7 @@ from playmart.scratch import materialize
 from playmart.session import run_together
 from playmart.sources.tables import table_path
 from playmart.star.catalog import credited_songs, first_offers
-from playmart.star.facts import build_facts
+from playmart.star.facts import REPEATED_TEXTS, build_facts
 from playmart.star.play_times import play_days
 from playmart.star.plays import valid_plays
 from playmart.star.users import user_offers
@@ -30,7 +30,7 @@ def _add_plays(change: Transaction, events: DataFrame) -> None:
     facts = build_facts(delivery.accepted, change.read(SONGS), change.read(ARTISTS), change.last_id(SONGPLAYS))
     # The facts lie in scratch by now, so their times are cheaper to read than those of the batch.
     writes = {
-        SONGPLAYS.name: lambda: change.append(SONGPLAYS, facts, distinct_keys=True),
+        SONGPLAYS.name: lambda: change.append(SONGPLAYS, facts, distinct_keys=True, repetitive=REPEATED_TEXTS),
         TIME.name: lambda: merge.add_times(change, facts, play_days(facts)),
         REJECTS.name: lambda: change.append(REJECTS, delivery.rejected.hint("rebalance")),
     }

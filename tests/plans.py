@@ -61,6 +61,14 @@ def rows_shuffled_with(column: str, frames: list[DataFrame]) -> int:
     return sum(shuffle.rows for shuffle in transfers(frames) if re.search(rf"\b{column}:", shuffle.columns))
 
 
+def bytes_shuffled(rows: DataFrame) -> int:
+    """Run a frame, and add up the sizes of its shuffles before compression."""
+    rows = rows.select("*")
+    rows.collect()
+    steps = _executed_steps(rows._jdf.queryExecution().executedPlan())
+    return sum(step.longMetric("dataSize").value() for step in steps if step.nodeName() == "Exchange")
+
+
 def rows_moved(frames: list[DataFrame], folder: str) -> tuple[int, int]:
     """Run the frames, and return the most rows that one scan of a folder read and that one shuffle wrote."""
     scanned, shuffled = [0], [0]
